@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wearline.models.model import with_input_vector
-from wearline.models.settings import COLUMNS, INPUT_VECTOR
 from wearline.operators.scaling import Scaler, collect_statistics
 from wearline.session import small_table
 
@@ -18,7 +17,8 @@ _WEIGHTS = "term string, weight double"
 def ridge_weights(rows: DataFrame, features: Sequence[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
     """The intercept and standardized weights that minimize mean squared error + ``penalty`` * sum(weight²).
 
-    The normal equations are aggregated in one pass and solved exactly. A constant feature has weight 0.
+    One pass aggregates the normal equations, one per feature, and solving them gives the exact minimum. The
+    features are centred, so the intercept is the mean life. A constant feature has weight 0.
     """
     *inputs, label = collect_statistics(rows, [*features, "rul"])
     if label.n_present == 0:
@@ -26,9 +26,19 @@ def ridge_weights(rows: DataFrame, features: Sequence[str], penalty: float = RID
 
     weights = {"intercept": label.mean_value} | dict.fromkeys(features, 0.0)
     varying = Scaler.from_statistics([column for column in inputs if not column.is_constant])
-    if varying.features and not label.is_constant:
-        # Spark divides regParam by the label's deviation, and the inputs are standardized already.
-        ridge = LinearRegression(solver="normal", regParam=penalty * label.std_value, standardization=False, **COLUMNS)
-        fitted = ridge.fit(with_input_vector(rows, varying).select(INPUT_VECTOR, "rul"))
-        weights |= dict(zip(varying.features, fitted.coefficients.toArray().tolist()))
+    if varying.features:
+        products = _mean_products(varying.standardize(rows), varying.features)
+        solution = np.linalg.solve(products[:, :-1] + penalty * np.eye(len(products)), products[:, -1])
+        weights |= dict(zip(varying.features, solution.tolist()))
     return small_table(rows.sparkSession, weights.items(), _WEIGHTS)
+
+
+def _mean_products(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Row i holds the mean product of feature i with every feature and, last, with ``rul``."""
+    factors = [*features, "rul"]
+    products = (
+        rows.selectExpr(*factors, f"posexplode(array({', '.join(features)})) AS (place, value)")
+        .groupBy("place")
+        .agg(*(F.expr(f"avg(value * {factor})") for factor in factors))
+    )
+    return np.array([row[1:] for row in sorted(products.collect())])

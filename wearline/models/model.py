@@ -44,10 +44,6 @@ def laid_out_for_training(features: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def with_input_vector(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    return rows.withColumn(INPUT_VECTOR, array_to_vector(scaler.standardized_array()))
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows with the fill values and scales learned from them, ready for any number of fits."""
@@ -64,7 +60,7 @@ class TrainingSet:
         return cls(rows, Scaler.from_statistics(inputs).repeatable(), label.mean_value)
 
     def fit(self, settings: Settings) -> "RulModel":
-        examples = with_input_vector(self.rows, self.scaler).select(INPUT_VECTOR, "rul")
+        examples = _with_input_vector(self.rows, self.scaler).select(INPUT_VECTOR, "rul")
         # Declaring the vector's length saves Spark a job to find it out.
         examples = examples.withMetadata(INPUT_VECTOR, {"ml_attr": {"num_attrs": len(self.scaler.scales)}})
         return RulModel(self.scaler, settings, settings.estimator().fit(examples))
@@ -88,7 +84,7 @@ class RulModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rul``. A null feature takes its training mean."""
-        return self.trees.transform(with_input_vector(rows, self.scaler)).drop(INPUT_VECTOR)
+        return self.trees.transform(_with_input_vector(rows, self.scaler)).drop(INPUT_VECTOR)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, highest first, ties in model order."""
@@ -125,3 +121,7 @@ class RulModel:
         settings = SETTINGS_BY_KIND[manifest["kind"]](**manifest["settings"])
         scaler = Scaler(tuple(FeatureScale(**scale) for scale in manifest["features"]))
         return cls(scaler, settings, settings.model_class.load(f"{bundle}/trees"))
+
+
+def _with_input_vector(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    return rows.withColumn(INPUT_VECTOR, array_to_vector(scaler.standardized_array()))

@@ -13,7 +13,7 @@ from pyspark.ml.regression import (
 from wearline.functions.draws import SEED
 
 INPUT_VECTOR = "_inputs"
-COLUMNS = {"featuresCol": INPUT_VECTOR, "labelCol": "rul", "predictionCol": "predicted_rul"}
+_COLUMNS = {"featuresCol": INPUT_VECTOR, "labelCol": "rul", "predictionCol": "predicted_rul"}
 
 # Beyond this depth, remembering each row's node is cheaper than walking every tree again at each level.
 _SHALLOW_DEPTH = 10
@@ -39,7 +39,7 @@ class ForestSettings:
             featureSubsetStrategy="sqrt",
             cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
             seed=self.seed,
-            **COLUMNS,
+            **_COLUMNS,
         )
 
 
@@ -62,7 +62,7 @@ class BoostingSettings:
             stepSize=self.step_size,
             lossType="squared",
             seed=self.seed,
-            **COLUMNS,
+            **_COLUMNS,
         )
 
 
@@ -73,3 +73,6 @@ FULL_FOREST = ForestSettings()
 
 # Each level of depth costs at least one pass over the data, so exploratory runs use a smaller forest.
 QUICK_FOREST = ForestSettings(trees=20, max_depth=8)
+
+# Ranking features takes up to one fit per feature, one after another, and needs less precision still.
+SCREENING_FOREST = ForestSettings(trees=12, max_depth=6)

@@ -1,7 +1,6 @@
 """Positions in a total order, without a window that would pull the whole table into one task.
 
-The rows are cut into blocks of consecutive rows and similar size. Each block is numbered on its own and
-shifted by the total of the blocks before it.
+The rows are range-partitioned. Each range is numbered on its own and shifted by the total of those before it.
 """
 
 from collections.abc import Sequence
@@ -12,41 +11,40 @@ from pyspark.sql import functions as F
 
 from wearline.workspace import materialize
 
-BLOCK = "_block"
-PLACE = "_place"
-
 # monotonically_increasing_id keeps a row's place in its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
 
-def cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``BLOCK``, which rises with ``order``, and its ``PLACE`` in that block, from 0.
-
-    There are at most as many blocks as shuffle partitions. Spark draws their boundaries anew for every
-    execution, so the result is written once and all later steps see the same blocks.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(ranged.withColumns({BLOCK: F.spark_partition_id(), PLACE: place}), "blocks")
-
-
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, counting the rows from 1 by ``order``."""
-    blocks = cut_into_blocks(rows, order)
-    position = _total_of_earlier_blocks(blocks, F.lit(1)) + F.col(PLACE) + 1
-    return blocks.withColumn(name, position).drop(BLOCK, PLACE)
+    ranges = _cut_into_ranges(rows, order)
+    position = _total_of_earlier_ranges(ranges, F.lit(1)) + F.expr("_place + 1")
+    return ranges.select(*rows.columns, position.alias(name))
 
 
 def with_total_before(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add the column ``name``: the sum of the integer column ``weight`` over all earlier rows."""
-    blocks = cut_into_blocks(rows, order)
-    so_far = F.sum(weight).over(Window.partitionBy(BLOCK).orderBy(PLACE))
-    before = _total_of_earlier_blocks(blocks, F.col(weight)) + so_far - F.col(weight)
-    return blocks.withColumn(name, before).drop(BLOCK, PLACE)
+    ranges = _cut_into_ranges(rows, order)
+    so_far = F.sum(weight).over(Window.partitionBy("_range").orderBy("_place"))
+    before = _total_of_earlier_ranges(ranges, F.col(weight)) + so_far - F.col(weight)
+    return ranges.select(*rows.columns, before.alias(name))
+
+
+def _cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``_range``, which rises with ``order``, and its ``_place`` in that range, from 0.
+
+    Spark draws range boundaries anew for every execution, so the result is written once and all later steps
+    see the same ranges.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ranged.selectExpr(
+        "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_PLACE_MASK} AS _place"
+    )
+    return materialize(placed, "ranges")
 
 
-def _total_of_earlier_blocks(blocks: DataFrame, weight: Column) -> Column:
-    """Collects one number per block, which the shuffle partition count bounds."""
-    totals = dict(blocks.groupBy(BLOCK).agg(F.sum(weight)).collect())
-    offsets = accumulate((totals.get(block, 0) for block in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{BLOCK}]")
+def _total_of_earlier_ranges(ranges: DataFrame, weight: Column) -> Column:
+    """Collects one number per range, which the shuffle partition count bounds."""
+    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
+    offsets = accumulate((totals.get(earlier, 0) for earlier in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")

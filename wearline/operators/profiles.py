@@ -22,7 +22,7 @@ def column_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     A constant column gets exactly its value as mean and exactly 0 as deviation, which sums would miss.
     """
     moments = (
-        _with_every_place(_unpivot(rows, names), names)
+        _unpivot(rows, names)
         .groupBy("place")
         .agg(
             F.expr("count(value) AS n_present"),
@@ -44,11 +44,10 @@ def sensor_profile(telemetry: DataFrame) -> DataFrame:
 def sensor_rul_correlation(telemetry: DataFrame) -> DataFrame:
     """The Pearson correlation of each channel with remaining life; null where either side is constant."""
     labelled = label_rul(telemetry.select(*READING_KEYS, *CHANNELS))
-    pairs = _unpivot(labelled, CHANNELS, "rul").where("value IS NOT NULL")
+    pairs = _unpivot(labelled, CHANNELS, "rul").withColumn("rul", F.expr("if(value IS NULL, null, rul)"))
     pearson = "try_divide(covar_pop(value, rul), stddev_pop(value) * stddev_pop(rul))"
     return (
-        _with_every_place(pairs, CHANNELS)
-        .groupBy("place")
+        pairs.groupBy("place")
         .agg(
             F.expr("count(value) AS n_pairs"),
             F.expr(f"if(min(value) < max(value) AND min(rul) < max(rul), {pearson}, null) AS r"),
@@ -61,7 +60,7 @@ def feature_drift(training: DataFrame, service: DataFrame) -> DataFrame:
     """How far each channel of the in-service fleet lies from the training fleet, and how often outside it."""
     # One row per channel, whatever the size of the fleet.
     known = F.broadcast(column_statistics(training.where(IS_USABLE), CHANNELS))
-    values = _with_every_place(_unpivot(service.where(IS_USABLE), CHANNELS), CHANNELS)
+    values = _unpivot(service.where(IS_USABLE), CHANNELS)
     return (
         values.join(known, "place")
         .groupBy("place")
@@ -90,15 +89,12 @@ def degradation_profile(telemetry: DataFrame, step: int = WEAR_CURVE_STEP) -> Da
 
 
 def _unpivot(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    values = rows.selectExpr(*keep, f"posexplode(array({', '.join(names)})) AS (place, value)")
+    """``place`` and ``value`` for each named column. One empty row is added, so that every column appears."""
+    empty_row = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    padded = rows.select(*keep, *names).unionByName(empty_row, allowMissingColumns=True)
+    values = padded.selectExpr(*keep, f"posexplode(array({', '.join(names)})) AS (place, value)")
     return values.withColumn("value", finite("value"))
 
 
-def _with_every_place(values: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add one empty row per column, so that each is reported even when there are no rows."""
-    places = values.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS place")
-    return values.unionByName(places, allowMissingColumns=True)
-
-
 def _name_at_place(names: Sequence[str]) -> str:
     return f"array({', '.join(map(repr, names))})[place] AS channel"

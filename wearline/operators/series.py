@@ -1,35 +1,39 @@
 """Windows over each engine's series that never hand a hot engine to a single task.
 
-An ordinary engine is one window partition. The rows of a hot engine are cut into blocks of consecutive rows,
-even inside one cycle, and each block becomes a partition of its own. The few earlier rows that a block's
+An ordinary engine is one window partition. The rows of a hot engine are numbered and cut into blocks of equal
+size, even inside one cycle, and each block becomes a partition of its own. The few earlier rows that a block's
 window needs are lent to it and dropped afterwards, so the result equals that of the plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.operators.ordering import BLOCK, PLACE, cut_into_blocks
+from wearline.operators.ordering import number_rows
 from wearline.operators.skew import hot_keys
 from wearline.session import small_table
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
-_LENT = "_lent"
+# Blocks are hashed to tasks, which evens out only when each task gets a good number of them.
+_BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class HotEngines:
-    """The engines too large for one task, at most ``MAX_HOT_KEYS``, each with its highest cycle."""
+    """The engines too large for one task, at most ``MAX_HOT_KEYS``: their highest cycles and total rows."""
 
     max_cycles: Mapping[int, int]
+    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "HotEngines":
         sizes = rows.groupBy("engine_id").agg(F.expr("count(*) AS n_rows"), F.expr("max(cycle) AS max_cycle"))
-        return cls({engine.engine_id: engine.max_cycle for engine in hot_keys(sizes).collect()})
+        hot = hot_keys(sizes).collect()
+        return cls({engine.engine_id: engine.max_cycle for engine in hot}, sum(engine.n_rows for engine in hot))
 
     def __bool__(self) -> bool:
         return bool(self.max_cycles)
@@ -77,16 +81,14 @@ def with_trailing(
     an engine apart. With ``sort_output`` the window's shuffle is by range, which leaves the result sorted by
     engine and ``order`` without a second shuffle.
     """
+    hot = HotEngines.of(rows) if hot is None else hot
+    if not hot:
+        return _windowed(rows, ["engine_id"], order, columns, sort_output)
 
-    def lend(blocks: DataFrame) -> DataFrame:
-        tails = last_rows(blocks, order, reach, ["engine_id", BLOCK])
-        tails = tails.groupBy("engine_id", BLOCK).agg(F.collect_list(_record(rows, order)).alias("tail"))
-        # Every block holds a row, so the rows before a block all lie in the `reach` blocks before it.
-        earlier = F.collect_list("tail").over(_block_order().rowsBetween(-reach, -1))
-        newest = F.slice(F.sort_array(F.flatten(earlier), asc=False), 1, reach)
-        return tails.select(BLOCK, newest.alias("lent")).select(BLOCK, F.inline("lent"))
-
-    return _over_series(rows, order, columns, lend, hot, sort_output)
+    blocks, size = _cut_into_blocks(rows, order, hot, smallest=reach)
+    homes = f"explode(sequence(_block, (_position + {reach}) DIV {size})) AS _home"
+    with_lent = blocks.selectExpr("*", homes).selectExpr(*rows.columns, "_home AS _block", "_home > _block AS _lent")
+    return _windowed_in_blocks(rows.where(~hot.includes()), with_lent, order, columns, sort_output)
 
 
 def with_running_max(
@@ -94,43 +96,48 @@ def with_running_max(
 ) -> DataFrame:
     """Add the column ``name``: the highest ``value`` of the engine up to and including the row."""
 
-    def lend(blocks: DataFrame) -> DataFrame:
-        peaks = blocks.groupBy("engine_id", BLOCK).agg(F.max(_record(rows, [value])).alias("peak"))
-        earlier = F.max("peak").over(_block_order().rowsBetween(Window.unboundedPreceding, -1))
-        return peaks.select(BLOCK, earlier.alias("lent")).where("lent IS NOT NULL").select(BLOCK, "lent.*")
-
     def columns(series: WindowSpec) -> dict[str, Column]:
         return {name: F.max(value).over(series.rowsBetween(Window.unboundedPreceding, 0))}
 
-    return _over_series(rows, order, columns, lend, hot, sort_output=False)
+    hot = HotEngines.of(rows) if hot is None else hot
+    if not hot:
+        return _windowed(rows, ["engine_id"], order, columns)
+
+    # Each block is lent the highest row before it. This window sees one row per block.
+    blocks, _ = _cut_into_blocks(rows, order, hot)
+    record = F.struct(value, *(other for other in rows.columns if other != value))
+    earlier = Window.partitionBy("engine_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    lent = (
+        blocks.groupBy("engine_id", "_block")
+        .agg(F.max(record).alias("peak"))
+        .select("_block", F.max("peak").over(earlier).alias("peak"))
+        .where("peak IS NOT NULL")
+        .selectExpr("peak.*", "_block", "true AS _lent")
+    )
+    with_lent = blocks.selectExpr(*rows.columns, "_block", "false AS _lent").unionByName(lent)
+    return _windowed_in_blocks(rows.where(~hot.includes()), with_lent, order, columns)
+
+
+def _cut_into_blocks(
+    rows: DataFrame, order: Sequence[str], hot: HotEngines, smallest: int = 1
+) -> tuple[DataFrame, int]:
+    """The hot rows with their ``_position`` and ``_block``, and the size of a block."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = max(smallest, math.ceil(hot.n_rows / (tasks * _BLOCKS_PER_TASK)))
+    numbered = number_rows(rows.where(hot.includes()), ["engine_id", *order], "_position")
+    return numbered.withColumn("_block", F.expr(f"_position DIV {size}")), size
+
+
+def _windowed_in_blocks(
+    ordinary: DataFrame, blocks: DataFrame, order: Sequence[str], columns: WindowColumns, sort_output: bool = False
+) -> DataFrame:
+    rows = ordinary.selectExpr("*", "0L AS _block", "false AS _lent").unionByName(blocks)
+    windowed = _windowed(rows, ["engine_id", "_block"], order, columns, sort_output)
+    return windowed.where("NOT _lent").drop("_block", "_lent")
 
 
-def _over_series(
-    rows: DataFrame,
-    order: Sequence[str],
-    columns: WindowColumns,
-    lend: Callable[[DataFrame], DataFrame],
-    hot: HotEngines | None,
-    sort_output: bool,
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: WindowColumns, sort_output: bool = False
 ) -> DataFrame:
-    hot = HotEngines.of(rows) if hot is None else hot
-    keys = ["engine_id"]
-    if hot:
-        keys.append(BLOCK)
-        blocks = cut_into_blocks(rows.where(hot.includes()), ["engine_id", *order]).drop(PLACE)
-        own = rows.where(~hot.includes()).withColumn(BLOCK, F.lit(0)).unionByName(blocks)
-        rows = own.withColumn(_LENT, F.lit(False)).unionByName(lend(blocks).withColumn(_LENT, F.lit(True)))
-    if sort_output:
-        rows = rows.repartitionByRange(*keys)
-    windowed = rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
-    return windowed.where(f"NOT {_LENT}").drop(BLOCK, _LENT) if hot else windowed
-
-
-def _block_order() -> WindowSpec:
-    """Over one row per block, so a partition is bounded by the shuffle partition count."""
-    return Window.partitionBy("engine_id").orderBy(BLOCK)
-
-
-def _record(rows: DataFrame, leading: Sequence[str]) -> Column:
-    """The whole row as a struct that compares by ``leading``."""
-    return F.struct(*leading, *(name for name in rows.columns if name not in leading))
+    placed = rows.repartitionByRange(*keys) if sort_output else rows
+    return placed.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))

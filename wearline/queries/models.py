@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.models import validation
 from wearline.models.linear import ridge_weights
 from wearline.models.model import laid_out_for_training
-from wearline.models.settings import QUICK_FOREST, BoostingSettings
+from wearline.models.settings import QUICK_FOREST, SCREENING_FOREST, BoostingSettings
 from wearline.operators.dashboard import drilldown_cards
 from wearline.plans import ingest, serving, training
 from wearline.queries.features import read_training_features
@@ -71,7 +71,7 @@ def sensor_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's error as features are dropped one by one; the smallest accurate forest is saved."""
     with scratch_scope(spark):
         features = read_training_features(spark, data_dir)
-        return training.eliminate_sensors(features, new_folder(spark, "model"), QUICK_FOREST)
+        return training.eliminate_sensors(features, new_folder(spark, "model"), SCREENING_FOREST)
 
 
 def boosted_rul_model(spark: SparkSession, data_dir: str) -> DataFrame:
