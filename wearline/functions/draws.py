@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 SEED = 42
 TEST_SHARE = 0.2
-FOLDS = 5
 
 _MANTISSA_BITS = 53
 
@@ -28,6 +27,6 @@ def split_of(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Colu
     return F.when(split_draw(key, seed) <= test_share, "test").otherwise("train")
 
 
-def fold_of(key: str, folds: int = FOLDS, seed: int = SEED) -> Column:
-    """A fold from 1 to ``folds`` for each key."""
-    return (uniform_draw(key, "fold", seed) * folds).cast("int") + 1
+def deal(key: str, piles: int, purpose: str, seed: int = SEED) -> Column:
+    """A pile from 1 to ``piles`` for each key, all equally likely."""
+    return (uniform_draw(key, purpose, seed) * piles).cast("int") + 1

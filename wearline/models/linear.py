@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.scaling import Scaler, collect_statistics
+from wearline.operators.scaling import Scaler, column_moments
 from wearline.session import small_table
 
 RIDGE_PENALTY = 0.01
@@ -20,12 +20,13 @@ def ridge_weights(rows: DataFrame, features: Sequence[str], penalty: float = RID
     One pass aggregates the normal equations, one per feature, and solving them gives the exact minimum. The
     features are centred, so the intercept is the mean life. A constant feature has weight 0.
     """
-    *inputs, label = collect_statistics(rows, [*features, "rul"])
+    inputs = column_moments(rows, [*features, "rul"])
+    label = inputs.pop("rul")
     if label.n_present == 0:
         return small_table(rows.sparkSession, [], _WEIGHTS)
 
-    weights = {"intercept": label.mean_value} | dict.fromkeys(features, 0.0)
-    varying = Scaler.from_statistics([column for column in inputs if not column.is_constant])
+    weights = {"intercept": label.mean} | dict.fromkeys(features, 0.0)
+    varying = Scaler.from_moments({name: moments for name, moments in inputs.items() if moments.variance > 0})
     if varying.features:
         products = _mean_products(varying.standardize(rows), varying.features)
         solution = np.linalg.solve(products[:, :-1] + penalty * np.eye(len(products)), products[:, -1])

@@ -1,82 +1,38 @@
 """A fitted remaining-life model together with everything needed to apply it elsewhere."""
 
 import json
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline.models.settings import INPUT_VECTOR, SETTINGS_BY_KIND, Settings
-from wearline.operators.scaling import FeatureScale, Scaler, collect_statistics
-from wearline.session import small_table
+from wearline.operators.scaling import FeatureScale, Scaler
+from wearline.session import run_together, small_table
 from wearline.sources import filesystem
 
 TOP_FEATURES = 5
 
-# Every task returns split statistics for all open nodes, so small tables are better off with few tasks.
-_SMALL_PARTITION_ROWS = 10_000
-_SMALL_TABLE_PARTITIONS = 8
-_LARGE_PARTITION_ROWS = 1_000_000
 
-
-class NoTrainingRows(ValueError):
-    """There is nothing to learn from."""
-
-
-@contextmanager
-def laid_out_for_training(features: DataFrame) -> Iterator[DataFrame]:
-    """The rows, cached in balanced partitions whose content and order depend on the rows alone.
-
-    Spark draws bootstrap samples by partition and position. With this layout the same rows give the same
-    model on any cluster, from any division into files, and after the loss of an executor.
-    """
-    n_rows = features.count()
-    waves = math.ceil(n_rows / (_LARGE_PARTITION_ROWS * _SMALL_TABLE_PARTITIONS))
-    partitions = max(1, min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), waves * _SMALL_TABLE_PARTITIONS))
-    rows = features.repartition(partitions, "reading_id").sortWithinPartitions("reading_id").persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows with the fill values and scales learned from them, ready for any number of fits."""
-
-    rows: DataFrame
-    scaler: Scaler
-    mean_rul: float
-
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        *inputs, label = collect_statistics(rows, [*features, "rul"])
-        if label.n_present == 0:
-            raise NoTrainingRows("there are no labelled rows to train on")
-        return cls(rows, Scaler.from_statistics(inputs).repeatable(), label.mean_value)
-
-    def fit(self, settings: Settings) -> "RulModel":
-        examples = _with_input_vector(self.rows, self.scaler).select(INPUT_VECTOR, "rul")
-        # Declaring the vector's length saves Spark a job to find it out.
-        examples = examples.withMetadata(INPUT_VECTOR, {"ml_attr": {"num_attrs": len(self.scaler.scales)}})
-        return RulModel(self.scaler, settings, settings.estimator().fit(examples))
+def input_vector(scaler: Scaler) -> Column:
+    """The filled and standardized features. Declaring their number saves Spark a job to find it out."""
+    metadata = {"ml_attr": {"num_attrs": len(scaler.scales)}}
+    return array_to_vector(scaler.standardized_array()).alias(INPUT_VECTOR, metadata=metadata)
 
 
 @dataclass(frozen=True)
 class RulModel:
-    """Ordered features with their fill values and scales, and the trees that were fitted on them."""
+    """Ordered features with their fill values and scales, and the trees that were fitted on them.
+
+    ``members`` holds one Spark model per shard of the training rows; a prediction is their mean.
+    """
 
     scaler: Scaler
     settings: Settings
-    trees: Model
-
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], settings: Settings) -> "RulModel":
-        return TrainingSet.of(rows, features).fit(settings)
+    members: tuple[Model, ...]
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -84,11 +40,16 @@ class RulModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rul``. A null feature takes its training mean."""
-        return self.trees.transform(_with_input_vector(rows, self.scaler)).drop(INPUT_VECTOR)
+        votes = [f"_vote_{number}" for number in range(len(self.members))]
+        scored = rows.select("*", input_vector(self.scaler))
+        for member, vote in zip(self.members, votes):
+            scored = member.transform(scored).withColumnRenamed(member.getPredictionCol(), vote)
+        return scored.select(*rows.columns, F.expr(f"({' + '.join(votes)}) / {len(votes)} AS predicted_rul"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, highest first, ties in model order."""
-        shares = zip(self.features, self.trees.featureImportances.toArray().tolist())
+        totals = sum(member.featureImportances.toArray() for member in self.members)
+        shares = zip(self.features, (totals / (totals.sum() or 1.0)).tolist())
         return dict(sorted(shares, key=lambda share: -share[1]))
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
@@ -102,13 +63,18 @@ class RulModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's model. Until it is written in full, readers get the earlier one."""
         version = max(filesystem.committed(spark, folder), default=0) + 1
-        self.trees.write().overwrite().save(f"{folder}/version={version}/trees")
+        bundle = f"{folder}/version={version}"
+        members = {f"trees_{number}": member for number, member in enumerate(self.members, start=1)}
+        run_together(
+            spark, *(partial(member.write().overwrite().save, f"{bundle}/{name}") for name, member in members.items())
+        )
         manifest = {
             "kind": self.settings.kind,
             "settings": asdict(self.settings),
+            "members": list(members),
             "features": [asdict(scale) for scale in self.scaler.scales],
         }
-        filesystem.write_text(spark, f"{folder}/version={version}/manifest.json", json.dumps(manifest, indent=2))
+        filesystem.write_text(spark, f"{bundle}/manifest.json", json.dumps(manifest, indent=2))
         filesystem.commit(spark, folder, version)
 
     @classmethod
@@ -120,8 +86,5 @@ class RulModel:
         manifest = json.loads(filesystem.read_text(spark, f"{bundle}/manifest.json"))
         settings = SETTINGS_BY_KIND[manifest["kind"]](**manifest["settings"])
         scaler = Scaler(tuple(FeatureScale(**scale) for scale in manifest["features"]))
-        return cls(scaler, settings, settings.model_class.load(f"{bundle}/trees"))
-
-
-def _with_input_vector(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    return rows.withColumn(INPUT_VECTOR, array_to_vector(scaler.standardized_array()))
+        loads = [partial(settings.model_class.load, f"{bundle}/{name}") for name in manifest["members"]]
+        return cls(scaler, settings, tuple(run_together(spark, *loads)))

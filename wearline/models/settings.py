@@ -13,7 +13,12 @@ from pyspark.ml.regression import (
 from wearline.functions.draws import SEED
 
 INPUT_VECTOR = "_inputs"
-_COLUMNS = {"featuresCol": INPUT_VECTOR, "labelCol": "rul", "predictionCol": "predicted_rul"}
+
+# Every executor holds the whole model, so a forest may not grow with its table beyond about this many leaves.
+MAX_LEAVES = 1_000_000
+
+_MAX_SHARDS = 20
+_MIN_TREES_PER_SHARD = 4
 
 # Beyond this depth, remembering each row's node is cheaper than walking every tree again at each level.
 _SHALLOW_DEPTH = 10
@@ -21,26 +26,41 @@ _SHALLOW_DEPTH = 10
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest that tries the square root of the features at each split."""
+    """A random forest that tries the square root of the features at each split.
+
+    Spark sends every row through every tree at every level, long after further rows have stopped changing a
+    tree of bounded size. A large table is therefore dealt at random into shards of at least ``min_shard_rows``,
+    and each shard grows its share of the trees. All rows are used, and the work is divided by the shard count.
+    """
 
     trees: int = 200
     max_depth: int = 20
     min_leaf_rows: int = 4
+    min_shard_rows: int = 200_000
     seed: int = SEED
 
     kind: ClassVar[str] = "forest"
     model_class: ClassVar[type] = RandomForestRegressionModel
 
-    def estimator(self) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
-            seed=self.seed,
-            **_COLUMNS,
-        )
+    def estimators(self, n_rows: int) -> list[RandomForestRegressor]:
+        """One estimator for each shard of a table with ``n_rows``; all grow equally many trees."""
+        most = max(1, min(n_rows // self.min_shard_rows, self.trees // _MIN_TREES_PER_SHARD, _MAX_SHARDS))
+        shards = max(count for count in range(1, most + 1) if self.trees % count == 0)
+        bounded_by_depth = self.trees * 2**self.max_depth <= MAX_LEAVES
+        return [
+            RandomForestRegressor(
+                featuresCol=INPUT_VECTOR,
+                labelCol="rul",
+                numTrees=self.trees // shards,
+                maxDepth=self.max_depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                minWeightFractionPerNode=0.0 if bounded_by_depth else self.trees / MAX_LEAVES,
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
+                seed=self.seed + shard * self.trees,
+            )
+            for shard in range(shards)
+        ]
 
 
 @dataclass(frozen=True)
@@ -55,15 +75,19 @@ class BoostingSettings:
     kind: ClassVar[str] = "boosting"
     model_class: ClassVar[type] = GBTRegressionModel
 
-    def estimator(self) -> GBTRegressor:
-        return GBTRegressor(
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.step_size,
-            lossType="squared",
-            seed=self.seed,
-            **_COLUMNS,
-        )
+    def estimators(self, n_rows: int) -> list[GBTRegressor]:
+        """A single estimator whatever ``n_rows`` is: each tree corrects the ones before it on the same rows."""
+        return [
+            GBTRegressor(
+                featuresCol=INPUT_VECTOR,
+                labelCol="rul",
+                maxIter=self.trees,
+                maxDepth=self.max_depth,
+                stepSize=self.step_size,
+                lossType="squared",
+                seed=self.seed,
+            )
+        ]
 
 
 Settings = ForestSettings | BoostingSettings

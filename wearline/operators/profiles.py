@@ -16,17 +16,17 @@ from wearline.schema import CHANNELS, READING_KEYS, TREND_SENSORS
 WEAR_CURVE_STEP = 10
 
 
-def column_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per named column (``place``, ``channel``): counts, range, mean and population deviation.
+def column_statistics(rows: DataFrame, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """One row per group and named column (``place``, ``channel``): counts, range, mean and population deviation.
 
     A constant column gets exactly its value as mean and exactly 0 as deviation, which sums would miss.
     """
     moments = (
-        _unpivot(rows, names)
-        .groupBy("place")
+        _unpivot(rows.withColumn("_row", F.lit(True)), names, "_row", *groups)
+        .groupBy("place", *groups)
         .agg(
             F.expr("count(value) AS n_present"),
-            F.expr("count(*) - count(value) - 1 AS n_missing"),
+            F.expr("count(_row) - count(value) AS n_missing"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
             F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean_value"),

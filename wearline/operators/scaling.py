@@ -5,7 +5,7 @@ divide by the sample deviation. This takes one pass and uses the population devi
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,6 +20,33 @@ SCALER_TABLE = "feature string, feature_no int, n_missing bigint, mean_value dou
 _REPEATABLE_DIGITS = 8
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Counts, mean and population variance of a column. Those of disjoint rows add up to those of their union."""
+
+    n_present: int = 0
+    n_missing: int = 0
+    mean: float = 0.0
+    variance: float = 0.0
+
+    def __add__(self, other: "Moments") -> "Moments":
+        n_present = self.n_present + other.n_present
+        share, step = other.n_present / max(n_present, 1), other.mean - self.mean
+        variance = (1 - share) * self.variance + share * other.variance + share * (1 - share) * step * step
+        return Moments(n_present, self.n_missing + other.n_missing, self.mean + share * step, variance)
+
+
+def column_moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
+    """The moments of each named column, in the order given."""
+    return _pooled(column_statistics(rows, names).collect(), names)
+
+
+def moments_outside(rows: DataFrame, names: Sequence[str], group: str, values: Iterable) -> list[dict[str, Moments]]:
+    """For each of the few ``values`` of the column ``group``, the moments of the other rows. Takes one pass."""
+    records = column_statistics(rows, names, [group]).collect()
+    return [_pooled((record for record in records if record[group] != value), names) for value in values]
+
+
 @dataclass(frozen=True)
 class FeatureScale:
     """A feature's fill value, None if it was never present, and its deviation after filling."""
@@ -30,12 +57,12 @@ class FeatureScale:
     scale: float
 
     @classmethod
-    def from_statistics(cls, column: Row) -> "FeatureScale":
+    def from_moments(cls, feature: str, moments: Moments) -> "FeatureScale":
         """Filled values sit on the mean, so they add rows to the variance but no deviation."""
-        if column.is_constant:
-            return cls(column.channel, column.n_missing, column.mean_value, 1.0)
-        present_share = column.n_present / (column.n_present + column.n_missing)
-        return cls(column.channel, column.n_missing, column.mean_value, column.std_value * math.sqrt(present_share) or 1.0)
+        if moments.n_present == 0:
+            return cls(feature, moments.n_missing, None, 1.0)
+        present_share = moments.n_present / (moments.n_present + moments.n_missing)
+        return cls(feature, moments.n_missing, moments.mean, math.sqrt(moments.variance * present_share) or 1.0)
 
     def repeatable(self) -> "FeatureScale":
         """Without the last digits, which depend on the order in which partial sums arrive."""
@@ -56,11 +83,11 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        return cls.from_statistics(collect_statistics(rows, features))
+        return cls.from_moments(column_moments(rows, features))
 
     @classmethod
-    def from_statistics(cls, columns: Sequence[Row]) -> "Scaler":
-        return cls(tuple(map(FeatureScale.from_statistics, columns)))
+    def from_moments(cls, moments: Mapping[str, Moments]) -> "Scaler":
+        return cls(tuple(FeatureScale.from_moments(*column) for column in moments.items()))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
@@ -100,6 +127,9 @@ class Scaler:
         return F.expr(f"array({', '.join(scale.standardized_sql() for scale in self.scales)})")
 
 
-def collect_statistics(rows: DataFrame, names: Sequence[str]) -> list[Row]:
-    """``column_statistics`` as one record per name, in the order given."""
-    return sorted(column_statistics(rows, names).collect(), key=lambda column: column.place)
+def _pooled(records: Iterable[Row], names: Sequence[str]) -> dict[str, Moments]:
+    pooled = dict.fromkeys(names, Moments())
+    for record in records:
+        mean, deviation = record.mean_value or 0.0, record.std_value or 0.0
+        pooled[record.channel] += Moments(record.n_present, record.n_missing, mean, deviation * deviation)
+    return pooled

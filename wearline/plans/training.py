@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.values import clamp_rul
 from wearline.models import validation
-from wearline.models.model import RulModel, laid_out_for_training
+from wearline.models.fitting import TrainingSet, laid_out_for_training
+from wearline.models.model import RulModel
 from wearline.models.settings import FULL_FOREST, BoostingSettings, ForestSettings, Settings
 from wearline.operators.features import feature_columns
 from wearline.operators.forecasts import risk_level_counts, with_error_and_risk
@@ -24,7 +25,7 @@ METRICS = """n_rows bigint, test_rows bigint, train_rmse double, test_rmse doubl
 def train_model(features: DataFrame, model_dir: str, settings: Settings = FULL_FOREST) -> RulModel:
     """Fit on the training share of a feature table and save the model."""
     with laid_out_for_training(features) as rows:
-        model = RulModel.fit(_side(rows, "train", settings), feature_columns(features), settings)
+        model = TrainingSet.of(_side(rows, "train", settings), feature_columns(features)).fit(settings)
     model.save(features.sparkSession, model_dir)
     return model
 
@@ -40,7 +41,7 @@ def train_and_evaluate(features: DataFrame, model_dir: str, settings: ForestSett
         train, test = _side(rows, "train", settings), _side(rows, "test", settings)
         model, folds = run_together(
             spark,
-            lambda: RulModel.fit(train, names, settings),
+            lambda: TrainingSet.of(train, names).fit(settings),
             lambda: validation.cross_validate(train, names, settings),
         )
         measures = [F.count("*").alias("n_rows"), *regression_measures()]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.models import validation
+from wearline.models.fitting import laid_out_for_training
 from wearline.models.linear import ridge_weights
-from wearline.models.model import laid_out_for_training
 from wearline.models.settings import QUICK_FOREST, SCREENING_FOREST, BoostingSettings
 from wearline.operators.dashboard import drilldown_cards
 from wearline.plans import ingest, serving, training

@@ -37,6 +37,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block. Their lineage stays, to rebuild lost parts."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that :func:`materialize` created inside it."""
