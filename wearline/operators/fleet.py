@@ -59,9 +59,10 @@ def degradation_trends(telemetry: DataFrame, lives: DataFrame | None = None) ->
     """Every reading of the short-lived engines, with four wear sensors and a health status."""
     lives = engine_lives(telemetry) if lives is None else lives
     summary = lives.select("engine_id", "max_cycle", "n_rows", "mean_countdown")
-    readings = join_own_summary(usable_readings(telemetry, TREND_SENSORS), summary, "reading_id")
+    short_lived = f"mean_countdown < {TREND_MEAN_RUL}"
     return (
-        readings.where(f"mean_countdown < {TREND_MEAN_RUL}")
+        join_own_summary(usable_readings(telemetry, TREND_SENSORS), summary, "reading_id", only=short_lived)
+        .where(short_lived)
         .selectExpr(*READING_KEYS, *TREND_SENSORS, "max_cycle - cycle AS rul")
         .withColumnsRenamed(TREND_SENSORS)
         .withColumn("health_status", HEALTH_STATUS.name_of("rul"))

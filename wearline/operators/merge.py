@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearline.operators.labels import engine_lives, label_rul, usable_readings
 from wearline.operators.series import last_rows
-from wearline.operators.skew import join_lookup
+from wearline.operators.skew import join_lookup, join_own_summary
 from wearline.schema import CHANNELS
 
 _PAIR = ("engine_id", "cycle")
@@ -21,13 +21,23 @@ def merge_delivery(table: DataFrame, delivery: DataFrame) -> DataFrame:
 
     The last delivered reading of a cycle replaces all its stored readings, so merging twice changes nothing.
     """
-    winners = last_rows(_from_origin(delivery, "update"), ["reading_id"], 1, _PAIR)
-    stored = table.drop("max_cycle", "rul")
     delivered = usable_readings(delivery)
-    kept = join_lookup(stored, delivered.groupBy(*_PAIR).count(), _PAIR, "reading_id", how="anti")
-    # A replacement keeps its cycle, so the new lives follow from the keys alone, without the join above.
-    lives = engine_lives(stored.select(*_PAIR).unionByName(delivered.select(*_PAIR)))
-    return label_rul(kept.unionByName(winners), lives)
+    winners = last_rows(_from_origin(delivery, "update"), ["reading_id"], 1, _PAIR)
+    kept = join_lookup(table, delivered.groupBy(*_PAIR).count(), _PAIR, "reading_id", how="anti")
+    merged = kept.unionByName(winners, allowMissingColumns=True)
+
+    # A replacement keeps its cycle, so the new lives follow from the keys alone. Only those of delivered engines
+    # are joined: both joins then have a side the size of the delivery, and a small one shuffles no stored row.
+    keys = table.selectExpr(*_PAIR, "false AS delivered").union(delivered.selectExpr(*_PAIR, "true"))
+    lives = engine_lives(keys, F.expr("any(delivered) AS delivered")).selectExpr(
+        "engine_id", "n_rows", "delivered", "max_cycle AS new_max_cycle"
+    )
+    return (
+        join_own_summary(merged, lives, "reading_id", only="delivered")
+        .withColumn("max_cycle", F.coalesce("new_max_cycle", "max_cycle"))
+        .withColumn("rul", F.expr("max_cycle - cycle"))
+        .select(*table.columns)
+    )
 
 
 def _from_origin(telemetry: DataFrame, origin: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Windows over each engine's series that never hand a hot engine to a single task.
 
-An ordinary engine is one window partition. The rows of a hot engine are numbered and cut into blocks of equal
-size, even inside one cycle, and each block becomes a partition of its own. The few earlier rows that a block's
-window needs are lent to it and dropped afterwards, so the result equals that of the plain window.
+An ordinary engine is one window partition. A hot engine's series is cut into blocks of about equal size, even
+inside one cycle, and each block becomes a partition of its own. The few earlier rows that a block's window
+needs are lent to it and dropped afterwards. The result equals that of the plain window and takes one shuffle.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.operators.ordering import number_rows
+from wearline.functions.draws import SEED
 from wearline.operators.skew import hot_keys
 from wearline.session import small_table
 
@@ -20,6 +19,9 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 # Blocks are hashed to tasks, which evens out only when each task gets a good number of them.
 _BLOCKS_PER_TASK = 16
+# Together these bound the keys that cut points are chosen from, and the first bounds their broadcast.
+_MAX_BLOCKS = 16_384
+_KEYS_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -85,10 +87,11 @@ def with_trailing(
     if not hot:
         return _windowed(rows, ["engine_id"], order, columns, sort_output)
 
-    blocks, size = _cut_into_blocks(rows, order, hot, smallest=reach)
-    homes = f"explode(sequence(_block, (_position + {reach}) DIV {size})) AS _home"
-    with_lent = blocks.selectExpr("*", homes).selectExpr(*rows.columns, "_home AS _block", "_home > _block AS _lent")
-    return _windowed_in_blocks(rows.where(~hot.includes()), with_lent, order, columns, sort_output)
+    copies = _in_blocks(rows, order, hot, reach).selectExpr(
+        "*", "explode(if(_near_end, array(false, true), array(false))) AS _lent"
+    )
+    with_lent = copies.selectExpr(*rows.columns, "_block + int(_lent) AS _block", "_lent")
+    return _windowed_in_blocks(with_lent, order, columns, sort_output)
 
 
 def with_running_max(
@@ -104,34 +107,60 @@ def with_running_max(
         return _windowed(rows, ["engine_id"], order, columns)
 
     # Each block is lent the highest row before it. This window sees one row per block.
-    blocks, _ = _cut_into_blocks(rows, order, hot)
     record = F.struct(value, *(other for other in rows.columns if other != value))
     earlier = Window.partitionBy("engine_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _in_blocks(rows, order, hot, reach=1)
     lent = (
-        blocks.groupBy("engine_id", "_block")
+        blocks.where(hot.includes())
+        .groupBy("engine_id", "_block")
         .agg(F.max(record).alias("peak"))
         .select("_block", F.max("peak").over(earlier).alias("peak"))
         .where("peak IS NOT NULL")
         .selectExpr("peak.*", "_block", "true AS _lent")
     )
     with_lent = blocks.selectExpr(*rows.columns, "_block", "false AS _lent").unionByName(lent)
-    return _windowed_in_blocks(rows.where(~hot.includes()), with_lent, order, columns)
+    return _windowed_in_blocks(with_lent, order, columns)
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[str], hot: HotEngines, reach: int) -> DataFrame:
+    """Add ``_block``, 0 for an ordinary engine, and ``_near_end``, true for at least the ``reach`` rows before a cut."""
+    cuts, most_cuts = _cut_points(rows, order, hot, reach)
+    placed = rows.join(F.broadcast(cuts), "engine_id", "left").withColumns({"_key": F.struct(*order), "_block": F.lit(0)})
+    # A binary search for the number of cuts at or before the row.
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        placed = placed.withColumn("_block", F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _key, {step}, 0)"))
+    return placed.selectExpr(*rows.columns, "_block", "get(_approaches, _block) <= _key AS _near_end")
 
 
-def _cut_into_blocks(
-    rows: DataFrame, order: Sequence[str], hot: HotEngines, smallest: int = 1
-) -> tuple[DataFrame, int]:
-    """The hot rows with their ``_position`` and ``_block``, and the size of a block."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = max(smallest, math.ceil(hot.n_rows / (tasks * _BLOCKS_PER_TASK)))
-    numbered = number_rows(rows.where(hot.includes()), ["engine_id", *order], "_position")
-    return numbered.withColumn("_block", F.expr(f"_position DIV {size}")), size
+def _cut_points(rows: DataFrame, order: Sequence[str], hot: HotEngines, reach: int) -> tuple[DataFrame, int]:
+    """Per hot engine, the keys at which blocks start (``_cuts``), and the most that one engine has.
+
+    Cuts are evenly spaced among randomly drawn keys. ``_approaches`` holds the drawn key ``reach`` places before
+    each cut; as drawn keys belong to real rows, at least ``reach`` rows lie between the two.
+    """
+    spark = rows.sparkSession
+    blocks = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+    n_keys = min(blocks * _KEYS_PER_BLOCK, hot.n_rows)
+    spacing = max(n_keys // blocks, reach)
+
+    def before_cuts(places: int) -> str:
+        return f"filter(keys, (key, n) -> n + {places} BETWEEN 1 AND size(keys) - 1 AND (n + {places}) % {spacing} = 0)"
+
+    cuts = (
+        rows.where(hot.includes())
+        .sample(n_keys / hot.n_rows, SEED)
+        .groupBy("engine_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
+        .selectExpr("engine_id", f"{before_cuts(0)} AS _cuts", f"{before_cuts(reach)} AS _approaches")
+    )
+    # Fixing the cuts here keeps them the same for every later action and every retried task.
+    chosen = cuts.toArrow()
+    return spark.createDataFrame(chosen), max(map(len, chosen["_cuts"]), default=0)
 
 
 def _windowed_in_blocks(
-    ordinary: DataFrame, blocks: DataFrame, order: Sequence[str], columns: WindowColumns, sort_output: bool = False
+    rows: DataFrame, order: Sequence[str], columns: WindowColumns, sort_output: bool = False
 ) -> DataFrame:
-    rows = ordinary.selectExpr("*", "0L AS _block", "false AS _lent").unionByName(blocks)
     windowed = _windowed(rows, ["engine_id", "_block"], order, columns, sort_output)
     return windowed.where("NOT _lent").drop("_block", "_lent")
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearline.functions.draws import SEED
+
 HOT_KEY_ROWS_SETTING = "spark.wearline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -19,37 +21,36 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # takes the ordinary path, with the same result.
 MAX_HOT_KEYS = 20_000
 
-
-def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+# How often a key that is just hot is expected to be drawn when sizes are only estimated.
+_DRAWS_PER_HOT_KEY = 200
 
 
 def hot_keys(sizes: DataFrame) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` rows of a per-key table whose ``n_rows`` is too much for one task."""
-    threshold = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return sizes.where(f"n_rows > {threshold}").orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)
+    return sizes.where(f"n_rows > {_hot_key_rows(sizes)}").orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)
 
 
-def join_own_summary(rows: DataFrame, summary: DataFrame, row_id: str, key: str = "engine_id") -> DataFrame:
-    """Give each row the columns of its key's summary.
+def join_own_summary(rows: DataFrame, summary: DataFrame, row_id: str, only: str = "true") -> DataFrame:
+    """Give each row the columns of its engine's summary, or nulls if that summary fails the condition ``only``.
 
-    ``summary`` is an aggregate of ``rows``: it has one row for every key, counted in ``n_rows``, so hot keys
-    are found without another pass. ``row_id`` names a bigint column that tells rows apart.
+    ``summary`` is an aggregate of ``rows``: it has one row for every engine, counted in ``n_rows``, so hot
+    engines are found without another pass. ``row_id`` names a bigint column that tells rows apart. A narrow
+    ``only`` shrinks the joined table, which can spare the rows their shuffle.
     """
-    packed = _packed(summary, [key])
-    hot = hot_keys(packed.withColumn("n_rows", F.col("_values.n_rows"))).drop("n_rows")
-    return _join_around_hot_keys(rows, packed, hot, [key], row_id).select(*rows.columns, "_values.*")
+    keys = ["engine_id"]
+    values = F.when(F.expr(only), F.struct(*summary.drop(*keys).columns)).alias("_values")
+    hot = hot_keys(summary.select(*keys, values, "n_rows")).drop("n_rows")
+    joined = _join_around_hot_keys(rows, _packed(summary.where(only), keys), hot, keys, row_id)
+    return joined.select(*rows.columns, "_values.*")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
     """An 'inner', 'left' or 'anti' join with a table of any size that has at most one row per key.
 
     The keys of ``rows`` must not be null, and the first of them, like ``row_id``, is a bigint.
     """
     packed = _packed(lookup, keys)
-    hot = hot_keys(key_sizes(rows, keys)).drop("n_rows").join(packed, list(keys), "left")
+    hot = hot_keys(_estimated_sizes(rows, keys)).drop("n_rows").join(packed, list(keys), "left")
     joined = _join_around_hot_keys(rows, packed, hot, keys, row_id)
     if how == "anti":
         return joined.where("_values IS NULL").select(*rows.columns)
@@ -60,6 +61,16 @@ def join_lookup(
     raise ValueError(f"unknown kind of join: {how!r}")
 
 
+def _hot_key_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact counts would shuffle every distinct key. An estimate only decides a key's route, never its result."""
+    share = _DRAWS_PER_HOT_KEY / max(_hot_key_rows(rows), _DRAWS_PER_HOT_KEY)
+    return rows.sample(share, SEED).groupBy(*keys).agg((F.count("*") / share).alias("n_rows"))
+
+
 def _packed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in table.columns if name not in keys]
     return table.select(*keys, F.struct(*values).alias("_values"))
