@@ -1 +1 @@
-"""Column expressions: missing values, risk bands, savings and repeatable random draws."""
+"""Column expressions: missing values, risk bands, savings, repeatable random draws and strict JSON."""

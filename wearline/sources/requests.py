@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.functions.strict_json import mark_strings, reassemble, strict_member
 from wearline.functions.values import is_finite_sql
 from wearline.schema import MODEL_FEATURES, VECTOR_FEATURES, doubles
 
@@ -16,7 +17,6 @@ ENTRY_KEYS = ("request_id", "entry_no", "engine_id", "cycle")
 # What a feature counts as when a request leaves it out.
 DEFAULT_FEATURE_VALUE = 0.0
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _TEXT_ENTRIES = "array<struct<engine_id string, cycle string, sensors string>>"
 
 
@@ -32,8 +32,12 @@ def parse_bodies(requests: DataFrame, features: Sequence[str] = MODEL_FEATURES)
     """
     declared = f"array<struct<engine_id bigint, cycle bigint, sensors struct<{doubles(features)}>>>"
     body = F.col("body")
-    # The second attempt runs only for the few bodies that fail the first.
-    typed = F.coalesce(_engines(body, declared), _engines(_without_overridden_members(body, features), declared))
+    # The second attempt runs only for the few bodies that fail the first. In a rebuilt body, "Infinity" can
+    # only stand for a number beyond the double range.
+    typed = F.coalesce(
+        strict_member(body, "engines", declared),
+        strict_member(_without_overridden_members(body, features), "engines", declared, allow_infinity=True),
+    )
     complete = "forall(_typed, e -> e.engine_id IS NOT NULL AND e.cycle IS NOT NULL AND e.sensors IS NOT NULL)"
     return (
         requests.withColumn("_typed", typed)
@@ -78,8 +82,10 @@ def with_first_missing(entries: DataFrame, features: Sequence[str] = MODEL_FEATU
 def feature_coverage(requests: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """How many entries send each sensor name, and how many leave each model feature to its default."""
     parsed = parse_bodies(requests.selectExpr("body", "body AS text"), features)
+    text = F.col("text")
     as_sent = F.coalesce(
-        _engines(F.col("text"), _TEXT_ENTRIES), F.from_json(_engines(F.col("text"), "string"), _TEXT_ENTRIES)
+        strict_member(text, "engines", _TEXT_ENTRIES),
+        F.from_json(strict_member(text, "engines", "string"), _TEXT_ENTRIES),
     )
     entries = parsed.select(F.inline(F.arrays_zip(F.col("entries").alias("typed"), as_sent.alias("sent"))))
     absent = ", ".join(f"if(typed.sensors.{name} IS NULL, '{name}', null)" for name in features)
@@ -112,10 +118,11 @@ def build_bodies(readings: DataFrame, features: Sequence[str] = MODEL_FEATURES)
 
 def check_vectors(requests: DataFrame) -> DataFrame:
     """Add ``problem``: why a positional request cannot be scored, or null."""
+    is_missing = f"({is_finite_sql('value')}) IS NOT TRUE"
     problem = f"""CASE WHEN unit_number IS NULL THEN 'no_unit'
                        WHEN features IS NULL THEN 'no_features'
                        WHEN size(features) <> {len(VECTOR_FEATURES)} THEN 'wrong_length'
-                       WHEN exists(features, value -> ({is_finite_sql("value")}) IS NOT TRUE) THEN 'missing_value' END"""
+                       WHEN exists(features, value -> {is_missing}) THEN 'missing_value' END"""
     return requests.withColumn("problem", F.expr(problem))
 
 
@@ -125,30 +132,12 @@ def name_vector_values(checked: DataFrame) -> DataFrame:
     return checked.selectExpr("request_id", "unit_number", *values, "problem")
 
 
-def _engines(body: Column, declared_type: str) -> Column:
-    """The ``engines`` member of a body that is one standard JSON object and fits the type; otherwise null.
-
-    Spark's parser stops after the first value, so the body is followed by an end mark inside an envelope:
-    trailing text then breaks the envelope instead of going unnoticed.
-    """
-    envelope = F.concat(F.lit('{"parts":['), body, F.lit(',{"end":true}]}'))
-    schema = f"parts array<struct<engines {declared_type}, end boolean>>, fault string"
-
-    def opened(parsed: Column) -> Column:
-        intact = parsed["fault"].isNull() & (F.size(parsed["parts"]) == 2) & F.get(parsed["parts"], 1)["end"]
-        return F.when(intact, F.get(parsed["parts"], 0)["engines"])
-
-    # Binding the parsed envelope to a lambda variable keeps Spark from parsing it once per use.
-    return F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON)), opened)[0]
-
-
 def _without_overridden_members(body: Column, features: Sequence[str]) -> Column:
     """The body rebuilt from the last member of each name, so that an overridden one cannot fail a type check.
 
-    Members are read as text, level by level. That drops a string's quotes, so strings that could then pass
-    for a number, list or object are marked first.
+    Members are read as text, level by level, because text takes a value of any type.
     """
-    engines = _engines(F.regexp_replace(body, r'"(?=\s*[-0-9\[{])', '"?'), "string")
+    engines = strict_member(mark_strings(body), "engines", "string")
     as_text = ", ".join(f"{name} string" for name in features)
     entries = F.transform(
         F.when(engines.startswith("["), F.from_json(engines, _TEXT_ENTRIES)),
@@ -156,4 +145,4 @@ def _without_overridden_members(body: Column, features: Sequence[str]) -> Column
             "sensors", F.when(entry["sensors"].startswith("{"), F.from_json(entry["sensors"], as_text))
         ),
     )
-    return F.regexp_replace(F.to_json(F.struct(entries.alias("engines"))), r'"(-?[0-9][^"]*)"', "$1")
+    return reassemble(F.struct(entries.alias("engines")))
