@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Streams remember every id they have seen, which would outgrow the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -37,9 +42,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once, so that one's idle cores serve another; return their results."""
-    inherit = inheritable_thread_target
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

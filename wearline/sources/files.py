@@ -49,5 +49,13 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV through which the data job hands features to the model job."""
-    return read_csv(spark, path, FEATURE_FILE)
+    """The CSV through which the data job hands features to the model job.
+
+    A file from another tool may lack ``reading_id``. A hash of the row then stands in, which keeps splits and
+    folds independent of row order and of the division into files.
+    """
+    header = spark.read.text(path).first()
+    if header is None or header.value.startswith("reading_id,"):
+        return read_csv(spark, path, FEATURE_FILE)
+    unnumbered = read_csv(spark, path, StructType.fromDDL(FEATURE_FILE)[1:])
+    return unnumbered.selectExpr("xxhash64(*) AS reading_id", "*")

@@ -20,12 +20,21 @@ SCHEMAS = {
 BATCH_BYTES = 64 * 1024**3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_parquet(spark: SparkSession, path: str, declared: str) -> DataFrame:
+    return spark.read.schema(declared).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The table's files, present and future, as a stream."""
+def stream_parquet(spark: SparkSession, path: str, declared: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files at ``path``, present and future, as a stream."""
     # A file stream refuses a plain path to a single file; a pattern matches a file and a folder alike.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
