@@ -29,7 +29,10 @@ def score_entries_strictly(model: RulModel, entries: DataFrame) -> DataFrame:
 def score_vectors(model: RulModel, checked: DataFrame) -> DataFrame:
     """One response per positional request; one with a ``problem`` is not accepted and gets no answer."""
     return model.predict(name_vector_values(checked)).selectExpr(
-        "request_id", "unit_number", "problem IS NULL AS accepted", "if(problem IS NULL, predicted_rul, null) AS predicted_rul"
+        "request_id",
+        "unit_number",
+        "problem IS NULL AS accepted",
+        "if(problem IS NULL, predicted_rul, null) AS predicted_rul",
     )
 
 

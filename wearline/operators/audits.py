@@ -4,14 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.operators.labels import engine_lives, usable_readings
-from wearline.operators.series import HotEngines, with_running_max, with_trailing
-from wearline.workspace import materialize
+from wearline.operators.series import NO_HOT_ENGINES, HotEngines, with_running_max, with_trailing
 
 
 def cycle_continuity(telemetry: DataFrame) -> DataFrame:
     """Per engine: repeated and missing cycles, the longest gap, and rows loaded after a higher cycle."""
     readings = usable_readings(telemetry)
     hot = HotEngines.of(readings)
+    if not hot:
+        return _continuity(readings, hot)
+    # Taken apart from the hot ones, ordinary engines go through all steps on one partitioning.
+    ordinary = _continuity(readings.where(~hot.includes()), NO_HOT_ENGINES)
+    return ordinary.union(_continuity(readings.where(hot.includes()), hot))
+
+
+def label_coverage(telemetry: DataFrame, labels: DataFrame) -> DataFrame:
+    """Engines without a label line or with an unreadable one, and label lines without an engine."""
+    problem = """CASE WHEN n_rows IS NULL THEN 'no_telemetry'
+                      WHEN status IS NULL THEN 'no_line'
+                      WHEN status <> 'ok' THEN 'unreadable' END"""
+    return (
+        engine_lives(telemetry)
+        .join(labels, "engine_id", "full")
+        .selectExpr("engine_id", f"{problem} AS problem", "coalesce(n_rows, 0) AS n_rows")
+        .where("problem IS NOT NULL")
+    )
+
+
+def _continuity(readings: DataFrame, hot: HotEngines) -> DataFrame:
     cycles = (
         with_running_max(readings, ["reading_id"], "cycle", "highest_so_far", hot)
         .groupBy("engine_id", "cycle")
@@ -19,8 +39,7 @@ def cycle_continuity(telemetry: DataFrame) -> DataFrame:
     )
     if hot:
         # An engine with many readings usually has few cycles, but that has to be checked.
-        cycles = materialize(cycles, "cycles")
-        hot = HotEngines.of(cycles)
+        hot = HotEngines.of(readings.select("engine_id", "cycle").distinct())
     steps = with_trailing(cycles, ["cycle"], 1, lambda series: {"previous": F.lag("cycle").over(series)}, hot)
     return (
         steps.withColumn("gap", F.expr("coalesce(cycle - previous - 1, 0)"))
@@ -35,16 +54,3 @@ def cycle_continuity(telemetry: DataFrame) -> DataFrame:
             F.expr("sum(late_rows) AS late_rows"),
         )
     )
-
-
-def label_coverage(telemetry: DataFrame, labels: DataFrame) -> DataFrame:
-    """Engines without a label line or with an unreadable one, and label lines without an engine."""
-    problem = """CASE WHEN n_rows IS NULL THEN 'no_telemetry'
-                      WHEN status IS NULL THEN 'no_line'
-                      WHEN status <> 'ok' THEN 'unreadable' END"""
-    return (
-        engine_lives(telemetry)
-        .join(labels, "engine_id", "full")
-        .selectExpr("engine_id", f"{problem} AS problem", "coalesce(n_rows, 0) AS n_rows")
-        .where("problem IS NOT NULL")
-    )

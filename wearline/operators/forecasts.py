@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.bands import HEALTH_STATUS, RISK_LEVEL
 from wearline.functions.savings import DEFAULT_SAVINGS, SavingsPlan
-from wearline.functions.values import clamp_rul, finite_columns, is_finite_sql
+from wearline.functions.values import clamp_rul, finite, is_finite_sql
 from wearline.operators import metrics
 from wearline.operators.labels import IS_USABLE, engine_lives
 from wearline.operators.skew import join_lookup, join_own_summary
@@ -20,8 +20,8 @@ _IS_ANSWERED = is_finite_sql("predicted_rul")
 
 def distinct_forecasts(forecast_log: DataFrame) -> DataFrame:
     """Each forecast that names an engine and a cycle, once; ``predicted_rul`` is null after a failed call."""
-    placed = forecast_log.where(IS_USABLE)
-    return placed.select("forecast_id", "model_version", "engine_id", "cycle", *finite_columns(["predicted_rul"])).distinct()
+    placed = forecast_log.where(IS_USABLE).withColumn("predicted_rul", finite("predicted_rul"))
+    return placed.select("forecast_id", "model_version", "engine_id", "cycle", "predicted_rul").distinct()
 
 
 def answered_forecasts(forecast_log: DataFrame) -> DataFrame:

@@ -52,6 +52,9 @@ class HotEngines:
         return joined.withColumn("max_cycle", F.coalesce("_known", "max_cycle")).drop("_known")
 
 
+NO_HOT_ENGINES = HotEngines({}, 0)
+
+
 def first_rows(
     rows: DataFrame, order: Sequence[str | Column], count: int, keys: Sequence[str] = ("engine_id",)
 ) -> DataFrame:
@@ -123,9 +126,10 @@ def with_running_max(
 
 
 def _in_blocks(rows: DataFrame, order: Sequence[str], hot: HotEngines, reach: int) -> DataFrame:
-    """Add ``_block``, 0 for an ordinary engine, and ``_near_end``, true for at least the ``reach`` rows before a cut."""
+    """Add ``_block``, 0 for an ordinary engine, and ``_near_end``, true for ``reach`` or more rows before a cut."""
     cuts, most_cuts = _cut_points(rows, order, hot, reach)
-    placed = rows.join(F.broadcast(cuts), "engine_id", "left").withColumns({"_key": F.struct(*order), "_block": F.lit(0)})
+    keyed = rows.withColumns({"_key": F.struct(*order), "_block": F.lit(0)})
+    placed = keyed.join(F.broadcast(cuts), "engine_id", "left")
     # A binary search for the number of cuts at or before the row.
     for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         placed = placed.withColumn("_block", F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _key, {step}, 0)"))

@@ -11,11 +11,17 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def long_form(table: str, names: Iterable[str]) -> str:
-    """The table once per named column, with that column's ``channel`` name, ``channel_no`` and ``value``."""
-    select = f"SELECT '{{name}}' AS channel, {{number}} AS channel_no, {{name}} AS value, * FROM {table}"
+    """The table once per named column, with that column's ``channel`` name and ``value``."""
+    select = f"SELECT '{{name}}' AS channel, {{name}} AS value, * FROM {table}"
     return f"({each(select, names, ' UNION ALL ')})"
 
 
+def listed(names: Iterable[str]) -> str:
+    """One row per name, as ``channel`` and ``channel_no``."""
+    rows = each("('{name}', {number})", names)
+    return f"(VALUES {rows}) AS channels (channel, channel_no)"
+
+
 def usable(table: str) -> str:
     channels = each("CASE WHEN isfinite({name}) THEN {name} END AS {name}", CHANNELS)
     return f"(SELECT reading_id, engine_id, cycle, {channels} FROM {table} WHERE engine_id NOTNULL AND cycle NOTNULL)"
@@ -49,11 +55,12 @@ features AS MATERIALIZED (
 
 SCALES = f"""{FEATURES},
 scales AS MATERIALIZED (
-    SELECT channel AS feature, channel_no AS feature_no, count(*) - count(value) AS n_missing,
+    SELECT channel AS feature, channel_no AS feature_no, count(reading_id) - count(value) AS n_missing,
            CASE WHEN min(value) = max(value) THEN min(value) ELSE avg(value) END AS mean_value,
            CASE WHEN min(value) < max(value) THEN stddev_pop(filled) ELSE 1 END AS scale
-    FROM (SELECT channel, channel_no, value, coalesce(value, avg(value) OVER (PARTITION BY channel)) AS filled
-          FROM {long_form("features", MODEL_FEATURES)})
+    FROM {listed(MODEL_FEATURES)} LEFT JOIN (
+        SELECT channel, reading_id, value, coalesce(value, avg(value) OVER (PARTITION BY channel)) AS filled
+        FROM {long_form("features", MODEL_FEATURES)}) USING (channel)
     GROUP BY ALL)"""
 
 LABELS = r"""

@@ -7,7 +7,7 @@ from wearline.operators.features import summarize_features, training_features, u
 from wearline.operators.labels import usable_readings
 from wearline.operators.scaling import Scaler
 from wearline.plans.ingest import write_feature_file
-from wearline.queries.definitions import FEATURES, LABELLED, SCALES, each, long_form, usable, with_features
+from wearline.queries.definitions import FEATURES, LABELLED, SCALES, each, listed, long_form, usable, with_features
 from wearline.schema import CHANNELS, MODEL_FEATURES
 from wearline.sources.files import write_json
 from wearline.sources.tables import read_table
@@ -93,14 +93,13 @@ def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.sensor_profile(read_table(spark, data_dir, "train_telemetry"))
 
 
-_CHANNEL_LIST = f"""(VALUES {each("('{name}')", CHANNELS)}) AS channels (channel)"""
 SENSOR_PROFILE_SQL = f"""
 WITH readings AS MATERIALIZED {usable("train_telemetry")}
 SELECT channel, count(value) AS n_present, count(reading_id) - count(value) AS n_missing,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
        CASE WHEN min(value) = max(value) THEN 0 ELSE stddev_pop(value) END AS std_value,
        count(DISTINCT value) < 2 AS is_constant
-FROM {_CHANNEL_LIST} LEFT JOIN {long_form("readings", CHANNELS)} USING (channel) GROUP BY channel
+FROM {listed(CHANNELS)} LEFT JOIN {long_form("readings", CHANNELS)} USING (channel) GROUP BY channel
 """
 
 
@@ -114,7 +113,7 @@ WITH {LABELLED}
 SELECT channel, count(value) AS n_pairs,
        CASE WHEN count(DISTINCT value) > 1 AND count(DISTINCT rul) FILTER (value NOTNULL) > 1
             THEN corr(value, rul) END AS correlation
-FROM {_CHANNEL_LIST} LEFT JOIN {long_form("labelled", CHANNELS)} USING (channel) GROUP BY channel
+FROM {listed(CHANNELS)} LEFT JOIN {long_form("labelled", CHANNELS)} USING (channel) GROUP BY channel
 """
 
 

@@ -60,7 +60,8 @@ FROM sent FULL JOIN defaulted USING (sensor_name)
 
 def vector_requests_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 values of each well-formed positional request by name; malformed ones are quarantined."""
-    checked = serving.admit_vector_requests(read_table(spark, data_dir, "vector_requests"), new_folder(spark, "serving"))
+    received = read_table(spark, data_dir, "vector_requests")
+    checked = serving.admit_vector_requests(received, new_folder(spark, "serving"))
     return requests.name_vector_values(checked.where("problem IS NULL")).drop("problem")
 
 

@@ -8,7 +8,7 @@ from wearline.queries.definitions import IN_SERVICE, JUDGED, LABELS, SERVICE_PRI
 from wearline.sources.files import write_parquet
 from wearline.sources.tables import read_table
 from wearline.sources.text import parse_label_lines
-from wearline.workspace import new_folder
+from wearline.workspace import materialize, new_folder
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,7 @@ UNION ALL SELECT engine_id, 'no_telemetry', 0 FROM labels ANTI JOIN engines USIN
 def label_truncated_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of labelled engines with their remaining life; those without a label are reported."""
     readings, lives = read_service_fleet(spark, data_dir)
+    lives = materialize(lives, "lives")
     report_unlabelled(lives, new_folder(spark, "labels"))
     return labelled_readings(readings, lives)
 
@@ -94,7 +95,8 @@ FROM service_summary
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: fleet size, high-risk engines, savings and forecast accuracy."""
-    return dashboard.headline_figures(read_service_summary(spark, data_dir), read_table(spark, data_dir, "forecast_log"))
+    forecast_log = read_table(spark, data_dir, "forecast_log")
+    return dashboard.headline_figures(read_service_summary(spark, data_dir), forecast_log)
 
 
 DASHBOARD_KPIS_SQL = f"""

@@ -61,8 +61,8 @@ FROM {with_features(usable("test_telemetry"))}
 def stream_score_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A current remaining-life prediction for every in-service engine as its readings arrive."""
     job = TelemetryScoring(spark, new_folder(spark, "stream"), save_forest(spark, data_dir))
-    predictions = job.catch_up(stream_table(spark, data_dir, "test_telemetry"))
-    return predictions.select("engine_id", "reading_id", "cycle", "sensor_4_rolling_mean", "predicted_rul", "risk_level")
+    current = job.catch_up(stream_table(spark, data_dir, "test_telemetry"))
+    return current.select("engine_id", "reading_id", "cycle", "sensor_4_rolling_mean", "predicted_rul", "risk_level")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ class KeyedTable:
     """A table with one current row per key, upserted batch by batch.
 
     An upsert writes only the changed rows; reading takes the newest row of each key. Every ``compact_every``
-    upserts the current rows are written as a snapshot, which bounds what a read has to combine.
+    upserts, changes that have outgrown the last snapshot are folded into a new one. That bounds what a read
+    combines, and all snapshots together stay proportional to the changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, compact_every: int = 20) -> None:
@@ -85,7 +86,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, at most one per key. A row marked ``WITHDRAWN`` removes its key."""
         self._changes.write_part(_marked(rows), batch_id)
-        if len(self._current_parts(batch_id + 1)[1]) >= self._compact_every:
+        snapshot, changes = self._current_parts(batch_id + 1)
+        due = changes and len(changes) % self._compact_every == 0
+        if due and self._changes.read_parts(changes).count() >= self._snapshots.read_parts(snapshot).count():
             self._snapshots.write_part(_marked(self.read(before=batch_id + 1)), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -34,7 +34,8 @@ class DailyRiskCounts(StreamJob):
             F.coalesce(RISK_LEVEL.name_of("predicted_rul"), without_level).alias("outcome"),
         )
         counts = [F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome.lower()}") for outcome in _OUTCOMES]
-        return first_deliveries(served, "forecast_id").groupBy("served_day").agg(F.expr("count(*) AS n_forecasts"), *counts)
+        by_day = first_deliveries(served, "forecast_id").groupBy("served_day")
+        return by_day.agg(F.expr("count(*) AS n_forecasts"), *counts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch, batch_id)

@@ -15,7 +15,7 @@ from wearline.sources.stored import KeyedTable, PartedTable
 from wearline.sources.text import parse_telemetry_lines, rejected_lines
 from wearline.streaming.job import StreamJob
 from wearline.streaming.revisions import revise_series
-from wearline.workspace import materialize
+from wearline.workspace import cached, materialize
 
 
 class LineIngest(StreamJob):
@@ -39,16 +39,16 @@ class LineIngest(StreamJob):
         return parse_telemetry_lines(stream.select("file_name", "line"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(batch, "lines")
-        tally = parsed.groupBy("file_name", "status", "engine_id").agg(
-            F.expr("count(*) AS lines"), F.expr("min(cycle) AS min_cycle"), F.expr("max(cycle) AS max_cycle")
-        )
-        run_together(
-            self.spark,
-            lambda: self.readings.write_part(parsed.where("status = 'valid'"), batch_id),
-            lambda: self.quarantine.write_part(rejected_lines(parsed), batch_id),
-            lambda: self._tallies.write_part(tally, batch_id),
-        )
+        with cached(batch) as parsed:
+            self.readings.write_part(parsed.where("status = 'valid'"), batch_id)
+            tally = parsed.groupBy("file_name", "status", "engine_id").agg(
+                F.expr("count(*) AS lines"), F.expr("min(cycle) AS min_cycle"), F.expr("max(cycle) AS max_cycle")
+            )
+            run_together(
+                self.spark,
+                lambda: self.quarantine.write_part(rejected_lines(parsed), batch_id),
+                lambda: self._tallies.write_part(tally, batch_id),
+            )
 
     def result(self) -> DataFrame:
         """The tally of each file, over however many batches its lines came in."""
