@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Applied only where spark-submit or spark-defaults.conf says nothing else.
-_SESSION_DEFAULTS = {
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Streams remember every id they have seen, which would outgrow the default store on the heap.
@@ -25,7 +25,7 @@ _SESSION_DEFAULTS = {
 def build_session(app_name: str = "wearline") -> SparkSession:
     """A session without a web UI; master, memory and checkpoint folder come from the deployment."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    defaults = dict(_SESSION_DEFAULTS)
+    defaults = dict(SESSION_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     deployed = SparkConf()

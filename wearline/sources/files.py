@@ -4,7 +4,7 @@ Every task writes its own part file. Sorted rows stay sorted when the parts are
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from wearline.schema import FEATURE_FILE
 
@@ -39,9 +39,16 @@ def write_lines(lines: DataFrame, folder: str, name: str) -> None:
     lines.write.mode("overwrite").text(f"{folder}/{name}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV whose header must name the declared columns; a wrong header or value fails the read."""
-    return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV whose header must name the declared columns; a wrong header or value fails the read.
+
+    Text may hold line breaks, so only files without text columns are split among tasks. An empty field is
+    null; naming another ``nullValue`` keeps a quoted empty text from becoming null too.
+    """
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return spark.read.csv(
+        path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=has_text, nullValue="\0"
+    )
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -54,8 +61,8 @@ def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
     A file from another tool may lack ``reading_id``. A hash of the row then stands in, which keeps splits and
     folds independent of row order and of the division into files.
     """
+    declared = StructType.fromDDL(FEATURE_FILE)
     header = spark.read.text(path).first()
     if header is None or header.value.startswith("reading_id,"):
-        return read_csv(spark, path, FEATURE_FILE)
-    unnumbered = read_csv(spark, path, StructType.fromDDL(FEATURE_FILE)[1:])
-    return unnumbered.selectExpr("xxhash64(*) AS reading_id", "*")
+        return read_csv(spark, path, declared)
+    return read_csv(spark, path, declared[1:]).selectExpr("xxhash64(*) AS reading_id", "*")
