@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.samples import SMALL_FOREST, frame, small_fleet
+from tests.support import restore_settings
 from wearline.operators.features import training_features
 from wearline.operators.skew import HOT_KEY_ROWS_SETTING
 from wearline.plans.training import train_model
@@ -37,11 +38,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield set_all
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    restore_settings(spark, earlier)
 
 
 @pytest.fixture

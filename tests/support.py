@@ -1,12 +1,14 @@
-"""Comparing Spark results with SQL and with one another."""
+"""Reading written reports, and comparing Spark results with SQL and with one another."""
 
+import csv
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wearline.sources.tables import SCHEMAS
 
@@ -17,6 +19,14 @@ def shared_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def restore_settings(spark: SparkSession, earlier: Mapping[str, str | None]) -> None:
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
@@ -27,6 +37,20 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a report's part files, taken in name order."""
+    return [text for part in sorted(folder.glob("part-*")) for text in part.read_text().splitlines()]
+
+
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    parts = sorted(folder.glob("part-*"))
+    return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
+
+
+def json_records(folder: Path) -> list[dict]:
+    return [json.loads(text) for text in written_lines(folder)]
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
