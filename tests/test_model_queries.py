@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, shared_tables, sql_rows
 from wearline.queries import models, streams
 from wearline.queries.definitions import VALID_BODIES, each
+from wearline.queries.features import ML_FEATURES_SQL
 from wearline.queries.fleet import LABEL_RUL_SQL
 from wearline.queries.requests import VECTOR_REQUESTS_TO_ROWS_SQL
 from wearline.queries.service import FLEET_SUMMARY_SQL, LABEL_TRUNCATED_RUL_SQL, LATEST_PER_ENGINE_SQL
@@ -147,6 +148,18 @@ def test_importances_favour_smoothed_wear_sensors(run):
     assert ranking.in_top_five.sum() == 5 and ranking.in_top_five.filter(like="rolling_mean").sum() >= 2
 
 
+def test_the_linear_yardstick_is_at_the_minimum_of_its_objective(run, stated):
+    weights = run(models.linear_rul_baseline).set_index("term").weight
+    table = stated(ML_FEATURES_SQL, "rul", *MODEL_FEATURES)
+    inputs = table.drop(columns="rul").loc[:, lambda columns: columns.nunique() > 1]
+    centred = (inputs - inputs.mean()).fillna(0)
+    standardized = centred / centred.std(ddof=0)
+
+    residuals = weights.intercept + standardized @ weights[inputs.columns] - table.rul
+    gradient = standardized.T @ residuals / len(table) + 0.01 * weights[inputs.columns]
+    assert len(weights) == 22 and abs(residuals.mean()) < 1e-6 and gradient.abs().max() < 1e-6
+
+
 def test_elimination_finds_fewer_features_of_equal_accuracy(spark):
     steps = models.sensor_elimination(spark, shared_tables("sf0.001")).toPandas().sort_values("step")
     [chosen] = steps[steps.is_chosen].itertuples()

@@ -99,7 +99,7 @@ def test_pooled_moments_equal_those_of_a_pass_over_the_other_rows(small_features
 
 
 def test_a_scaler_survives_its_table(spark, small_features):
-    scaler = Scaler.fit(small_features, MODEL_FEATURES)
+    scaler = Scaler.from_moments(column_moments(small_features, MODEL_FEATURES))
     assert Scaler.from_table(scaler.to_table(spark).orderBy("feature")) == scaler
 
 
@@ -151,8 +151,9 @@ def test_ridge_weights_equal_a_direct_least_squares_solution(small_features):
     target = np.concatenate([table.rul - table.rul.mean(), np.zeros(len(MODEL_FEATURES))])
     solution, *_ = np.linalg.lstsq(design, target)
 
-    weights = dict(ridge_weights(small_features, MODEL_FEATURES).collect())
+    moments = column_moments(small_features, MODEL_FEATURES)
+    weights = dict(ridge_weights(small_features, moments).collect())
 
     assert_same_rows(weights.items(), [("intercept", table.rul.mean()), *zip(MODEL_FEATURES, solution)])
     assert weights["op_setting_3"] == weights["sensor_21"] == 0
-    assert ridge_weights(small_features.where("false"), MODEL_FEATURES).isEmpty()
+    assert ridge_weights(small_features.where("false"), moments).isEmpty()

@@ -46,9 +46,11 @@ def test_labelling_broadcasts_only_the_hot_engines_of_a_large_fleet(telemetry, a
     assert plan.count("FileScan") == 2
 
 
-def test_sorted_features_of_hot_engines_take_one_scan_and_one_shuffle(telemetry, as_if_large, final_plan):
+def test_sorted_features_of_hot_engines_read_and_shuffle_the_sensors_once(telemetry, as_if_large, final_plan):
     plan = final_plan(training_features(telemetry, sort_output=True))
-    assert plan.count("FileScan") == 1 and shuffles(plan) == ["rangepartitioning"]
+    sensors, hot_engine_ends = plan.rsplit("BroadcastExchange", maxsplit=1)
+    assert sensors.count("FileScan") == 1 and shuffles(sensors) == ["rangepartitioning"]
+    assert re.findall("ReadSchema: (.*)", hot_engine_ends) == ["struct<engine_id:bigint,cycle:bigint>"]
 
 
 def test_latest_readings_are_picked_before_the_shuffle(telemetry, final_plan):

@@ -113,9 +113,11 @@ def test_a_late_reading_revises_only_the_means_that_it_enters(spark, tmp_path):
 
 def test_a_running_stream_picks_up_text_files_as_they_land(spark, tmp_path, inbox):
     job = LineIngest(spark, str(tmp_path / "job"))
+    # The broken line is made up for this test.
+    files = {"a.txt": [line(1, 1), "", "cut short"], "b.txt": [line(1, 2), line(2, 9)]}
     query = job.start(stream_lines(spark, str(inbox)), every="100 milliseconds")
     try:
-        for name, lines in {"a.txt": [line(1, 1), "", "cut short"], "b.txt": [line(1, 2), line(2, 9)]}.items():
+        for name, lines in files.items():
             write_text(tmp_path / name, lines)
             (inbox / name).hardlink_to(tmp_path / name)
             time.sleep(0.3)

@@ -1,12 +1,12 @@
 """A ridge regression of remaining life: the readable yardstick that a tree model has to beat."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.scaling import Scaler, column_moments
+from wearline.operators.scaling import Moments, Scaler
 from wearline.session import small_table
 
 RIDGE_PENALTY = 0.01
@@ -14,32 +14,31 @@ RIDGE_PENALTY = 0.01
 _WEIGHTS = "term string, weight double"
 
 
-def ridge_weights(rows: DataFrame, features: Sequence[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
+def ridge_weights(rows: DataFrame, features: Mapping[str, Moments], penalty: float = RIDGE_PENALTY) -> DataFrame:
     """The intercept and standardized weights that minimize mean squared error + ``penalty`` * sum(weight²).
 
-    One pass aggregates the normal equations, one per feature, and solving them gives the exact minimum. The
-    features are centred, so the intercept is the mean life. A constant feature has weight 0.
+    ``features`` holds each feature's moments over ``rows``. One pass aggregates the normal equations, one per
+    term, and solving them gives the exact minimum. A constant feature has weight 0.
     """
-    inputs = column_moments(rows, [*features, "rul"])
-    label = inputs.pop("rul")
-    if label.n_present == 0:
+    varying = Scaler.from_moments({name: moments for name, moments in features.items() if moments.variance > 0})
+    terms = ["intercept", *varying.features]
+    products = _summed_products(varying.standardize(rows).withColumn("intercept", F.lit(1.0)), terms)
+    if products.size == 0:
         return small_table(rows.sparkSession, [], _WEIGHTS)
 
-    weights = {"intercept": label.mean} | dict.fromkeys(features, 0.0)
-    varying = Scaler.from_moments({name: moments for name, moments in inputs.items() if moments.variance > 0})
-    if varying.features:
-        products = _mean_products(varying.standardize(rows), varying.features)
-        solution = np.linalg.solve(products[:, :-1] + penalty * np.eye(len(products)), products[:, -1])
-        weights |= dict(zip(varying.features, solution.tolist()))
-    return small_table(rows.sparkSession, weights.items(), _WEIGHTS)
+    n_rows = products[0, 0]
+    penalties = np.diag([0.0, *[penalty * n_rows] * len(varying.features)])
+    solution = dict(zip(terms, np.linalg.solve(products[:, :-1] + penalties, products[:, -1]).tolist()))
+    weights = [(term, solution.get(term, 0.0)) for term in ("intercept", *features)]
+    return small_table(rows.sparkSession, weights, _WEIGHTS)
 
 
-def _mean_products(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Row i holds the mean product of feature i with every feature and, last, with ``rul``."""
-    factors = [*features, "rul"]
+def _summed_products(rows: DataFrame, terms: Sequence[str]) -> np.ndarray:
+    """Row i holds the summed product of term i with every term and, last, with ``rul``."""
+    factors = [*terms, "rul"]
     products = (
-        rows.selectExpr(*factors, f"posexplode(array({', '.join(features)})) AS (place, value)")
+        rows.selectExpr(*factors, f"posexplode(array({', '.join(terms)})) AS (place, value)")
         .groupBy("place")
-        .agg(*(F.expr(f"avg(value * {factor})") for factor in factors))
+        .agg(*(F.expr(f"sum(value * {factor})") for factor in factors))
     )
     return np.array([row[1:] for row in sorted(products.collect())])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.operators.labels import engine_lives, usable_readings
-from wearline.operators.series import NO_HOT_ENGINES, HotEngines, with_running_max, with_trailing
+from wearline.operators.series import HotEngines, with_running_max, with_trailing
 
 
 def cycle_continuity(telemetry: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def cycle_continuity(telemetry: DataFrame) -> DataFrame:
     if not hot:
         return _continuity(readings, hot)
     # Taken apart from the hot ones, ordinary engines go through all steps on one partitioning.
-    ordinary = _continuity(readings.where(~hot.includes()), NO_HOT_ENGINES)
+    ordinary = _continuity(readings.where(~hot.includes()), HotEngines())
     return ordinary.union(_continuity(readings.where(hot.includes()), hot))
 
 

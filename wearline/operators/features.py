@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.operators.labels import usable_readings
+from wearline.operators.labels import IS_USABLE, usable_readings
+from wearline.operators.scaling import Moments, column_moments
 from wearline.operators.series import HotEngines, last_rows, with_trailing
 from wearline.schema import FEATURE_CHANNELS, READING_KEYS, ROLLING_MEANS, SERIES_ORDER
+from wearline.session import run_together
 
 ROLLING_ROWS = 5
 ROLLING_REACH = ROLLING_ROWS - 1
@@ -35,9 +37,25 @@ def training_features(telemetry: DataFrame, sort_output: bool = False) -> DataFr
     readings = usable_readings(telemetry, FEATURE_CHANNELS)
     hot = HotEngines.of(readings)
     windowed = with_trailing(readings, SERIES_ORDER, ROLLING_REACH, columns, hot, sort_output)
-    return hot.correct_max_cycle(windowed).selectExpr(
-        *READING_KEYS, *FEATURE_CHANNELS, "max_cycle - cycle AS rul", *ROLLING_MEANS.values()
+    if hot:
+        # A block sees only its own highest cycle. The broadcast has one row per hot engine.
+        ends = readings.where(hot.includes()).groupBy("engine_id").agg(F.max("cycle").alias("hot_max_cycle"))
+        joined = windowed.join(F.broadcast(ends), "engine_id", "left")
+        windowed = joined.withColumn("max_cycle", F.coalesce("hot_max_cycle", "max_cycle"))
+    return windowed.selectExpr(*READING_KEYS, *FEATURE_CHANNELS, "max_cycle - cycle AS rul", *ROLLING_MEANS.values())
+
+
+def feature_moments(telemetry: DataFrame, features: DataFrame) -> dict[str, Moments]:
+    """The moments of the model features in ``features``, a table derived from ``telemetry`` and not stored.
+
+    Plain channels are measured at the source, so only the four smoothed sensors go through the window's shuffle.
+    """
+    plain, smoothed = run_together(
+        telemetry.sparkSession,
+        lambda: column_moments(telemetry.where(IS_USABLE), FEATURE_CHANNELS),
+        lambda: column_moments(features, tuple(ROLLING_MEANS.values())),
     )
+    return plain | smoothed
 
 
 def recent_readings(telemetry: DataFrame) -> DataFrame:

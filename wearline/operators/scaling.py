@@ -81,10 +81,6 @@ class Scaler:
 
     scales: tuple[FeatureScale, ...]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        return cls.from_moments(column_moments(rows, features))
-
     @classmethod
     def from_moments(cls, moments: Mapping[str, Moments]) -> "Scaler":
         return cls(tuple(FeatureScale.from_moments(*column) for column in moments.items()))

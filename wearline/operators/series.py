@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wearline.functions.draws import SEED
 from wearline.operators.skew import hot_keys
-from wearline.session import small_table
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -26,33 +25,21 @@ _KEYS_PER_BLOCK = 64
 
 @dataclass(frozen=True)
 class HotEngines:
-    """The engines too large for one task, at most ``MAX_HOT_KEYS``: their highest cycles and total rows."""
+    """The engines too large for one task, at most ``MAX_HOT_KEYS``, and about how many rows they hold in all."""
 
-    max_cycles: Mapping[int, int]
-    n_rows: int
+    ids: tuple[int, ...] = ()
+    n_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame) -> "HotEngines":
-        sizes = rows.groupBy("engine_id").agg(F.expr("count(*) AS n_rows"), F.expr("max(cycle) AS max_cycle"))
-        hot = hot_keys(sizes).collect()
-        return cls({engine.engine_id: engine.max_cycle for engine in hot}, sum(engine.n_rows for engine in hot))
+        sizes = dict(hot_keys(rows, ["engine_id"]).collect())
+        return cls(tuple(sizes), sum(sizes.values()))
 
     def __bool__(self) -> bool:
-        return bool(self.max_cycles)
+        return bool(self.ids)
 
     def includes(self) -> Column:
-        return F.expr(f"engine_id IN ({', '.join(f'{engine}L' for engine in self.max_cycles)})")
-
-    def correct_max_cycle(self, rows: DataFrame) -> DataFrame:
-        """Replace a ``max_cycle`` that was taken over one block by that of the whole engine."""
-        if not self:
-            return rows
-        known = small_table(rows.sparkSession, self.max_cycles.items(), "engine_id bigint, _known bigint")
-        joined = rows.join(F.broadcast(known), "engine_id", "left")
-        return joined.withColumn("max_cycle", F.coalesce("_known", "max_cycle")).drop("_known")
-
-
-NO_HOT_ENGINES = HotEngines({}, 0)
+        return F.expr(f"engine_id IN ({', '.join(f'{engine}L' for engine in self.ids)})")
 
 
 def first_rows(

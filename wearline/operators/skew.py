@@ -25,9 +25,14 @@ MAX_HOT_KEYS = 20_000
 _DRAWS_PER_HOT_KEY = 200
 
 
-def hot_keys(sizes: DataFrame) -> DataFrame:
-    """The at most ``MAX_HOT_KEYS`` rows of a per-key table whose ``n_rows`` is too much for one task."""
-    return sizes.where(f"n_rows > {_hot_key_rows(sizes)}").orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The at most ``MAX_HOT_KEYS`` keys that hold too many rows for one task, with an estimate of ``n_rows``.
+
+    Exact counts would shuffle every distinct key. An estimate only decides a key's route, never its result.
+    """
+    share = _DRAWS_PER_HOT_KEY / max(_hot_key_rows(rows), _DRAWS_PER_HOT_KEY)
+    sizes = rows.sample(share, SEED).groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("n_rows"))
+    return _hottest(sizes)
 
 
 def join_own_summary(rows: DataFrame, summary: DataFrame, row_id: str, only: str = "true") -> DataFrame:
@@ -39,7 +44,7 @@ def join_own_summary(rows: DataFrame, summary: DataFrame, row_id: str, only: str
     """
     keys = ["engine_id"]
     values = F.when(F.expr(only), F.struct(*summary.drop(*keys).columns)).alias("_values")
-    hot = hot_keys(summary.select(*keys, values, "n_rows")).drop("n_rows")
+    hot = _hottest(summary.select(*keys, values, "n_rows")).drop("n_rows")
     joined = _join_around_hot_keys(rows, _packed(summary.where(only), keys), hot, keys, row_id)
     return joined.select(*rows.columns, "_values.*")
 
@@ -50,7 +55,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     The keys of ``rows`` must not be null, and the first of them, like ``row_id``, is a bigint.
     """
     packed = _packed(lookup, keys)
-    hot = hot_keys(_estimated_sizes(rows, keys)).drop("n_rows").join(packed, list(keys), "left")
+    hot = hot_keys(rows, keys).drop("n_rows").join(packed, list(keys), "left")
     joined = _join_around_hot_keys(rows, packed, hot, keys, row_id)
     if how == "anti":
         return joined.where("_values IS NULL").select(*rows.columns)
@@ -65,10 +70,8 @@ def _hot_key_rows(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact counts would shuffle every distinct key. An estimate only decides a key's route, never its result."""
-    share = _DRAWS_PER_HOT_KEY / max(_hot_key_rows(rows), _DRAWS_PER_HOT_KEY)
-    return rows.sample(share, SEED).groupBy(*keys).agg((F.count("*") / share).alias("n_rows"))
+def _hottest(sizes: DataFrame) -> DataFrame:
+    return sizes.where(f"n_rows > {_hot_key_rows(sizes)}").orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)
 
 
 def _packed(table: DataFrame, keys: Sequence[str]) -> DataFrame:

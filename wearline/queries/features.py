@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import profiles, splits
-from wearline.operators.features import summarize_features, training_features, unlabelled_features
+from wearline.operators.features import feature_moments, summarize_features, training_features, unlabelled_features
 from wearline.operators.labels import usable_readings
 from wearline.operators.scaling import Scaler
 from wearline.plans.ingest import write_feature_file
@@ -11,7 +11,7 @@ from wearline.queries.definitions import FEATURES, LABELLED, SCALES, each, liste
 from wearline.schema import CHANNELS, MODEL_FEATURES
 from wearline.sources.files import write_json
 from wearline.sources.tables import read_table
-from wearline.workspace import materialize, new_folder
+from wearline.workspace import new_folder
 
 
 def read_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ FROM features
 
 def fill_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with each missing value replaced by the mean of its column."""
-    features = materialize(read_training_features(spark, data_dir).drop("rul"), "features")
-    return Scaler.fit(features, MODEL_FEATURES).fill(features)
+    telemetry = read_table(spark, data_dir, "train_telemetry")
+    features = unlabelled_features(telemetry)
+    return Scaler.from_moments(feature_moments(telemetry, features)).fill(features)
 
 
 FILL_MEANS_SQL = f"""
@@ -56,7 +57,8 @@ FROM features AS f
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill value and scale of every model feature, saved for later scoring."""
-    scaler = Scaler.fit(read_training_features(spark, data_dir), MODEL_FEATURES)
+    telemetry = read_table(spark, data_dir, "train_telemetry")
+    scaler = Scaler.from_moments(feature_moments(telemetry, unlabelled_features(telemetry)))
     return write_json(scaler.to_table(spark), new_folder(spark, "model"), "scaler")
 
 
@@ -64,8 +66,8 @@ SCALER_STATISTICS_SQL = f"WITH {SCALES} SELECT * FROM scales"
 
 
 def standardize_service_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-service features, standardized with statistics of the run-to-failure fleet alone."""
-    scaler = Scaler.fit(read_training_features(spark, data_dir), MODEL_FEATURES)
+    """The in-service features, standardized with the saved statistics of the run-to-failure fleet alone."""
+    scaler = Scaler.from_table(scaler_statistics(spark, data_dir))
     return scaler.standardize(unlabelled_features(read_table(spark, data_dir, "test_telemetry")))
 
 

@@ -7,19 +7,19 @@ from wearline.models.fitting import laid_out_for_training
 from wearline.models.linear import ridge_weights
 from wearline.models.settings import QUICK_FOREST, SCREENING_FOREST, BoostingSettings
 from wearline.operators.dashboard import drilldown_cards
+from wearline.operators.features import feature_moments, training_features
 from wearline.plans import ingest, serving, training
 from wearline.queries.features import read_training_features
 from wearline.queries.service import read_labels, read_service_summary
 from wearline.schema import MODEL_FEATURES, READING_KEYS
 from wearline.sources.tables import read_table
-from wearline.workspace import materialize, new_folder, scratch_scope
+from wearline.workspace import new_folder
 
 
 def save_forest(spark: SparkSession, data_dir: str) -> str:
     """Fit the forest on the run-to-failure fleet and return the folder that it is saved in."""
     model_dir = new_folder(spark, "model")
-    with scratch_scope(spark):
-        training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
+    training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
     return model_dir
 
 
@@ -35,57 +35,52 @@ def train_and_score_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's accuracy, cross-validation and maintenance metrics, as published beside the model."""
     model_dir = new_folder(spark, "model")
-    with scratch_scope(spark):
-        training.train_and_evaluate(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
+    training.train_and_evaluate(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
     return training.read_metrics(spark, model_dir)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features ranked by their importance in the forest, also written as CSV."""
     model_dir = new_folder(spark, "model")
-    with scratch_scope(spark):
-        model = training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
+    model = training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
     return training.write_importances(spark, model, model_dir)
 
 
 def cross_validate_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's error on each of five folds of readings."""
-    with scratch_scope(spark), laid_out_for_training(read_training_features(spark, data_dir)) as rows:
+    with laid_out_for_training(read_training_features(spark, data_dir)) as rows:
         return validation.cross_validate(rows, MODEL_FEATURES, QUICK_FOREST)
 
 
 def cross_validate_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading predicted by a forest that never saw its engine."""
-    with scratch_scope(spark):
-        features = read_training_features(spark, data_dir)
-        return training.validate_by_engine(features, new_folder(spark, "validation"), QUICK_FOREST)
+    features = read_training_features(spark, data_dir)
+    return training.validate_by_engine(features, new_folder(spark, "validation"), QUICK_FOREST)
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six forest settings compared on held-out engines; the best forest is saved."""
-    with scratch_scope(spark):
-        return training.tune_forest(read_training_features(spark, data_dir), new_folder(spark, "model"), QUICK_FOREST)
+    return training.tune_forest(read_training_features(spark, data_dir), new_folder(spark, "model"), QUICK_FOREST)
 
 
 def sensor_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's error as features are dropped one by one; the smallest accurate forest is saved."""
-    with scratch_scope(spark):
-        features = read_training_features(spark, data_dir)
-        return training.eliminate_sensors(features, new_folder(spark, "model"), SCREENING_FOREST)
+    features = read_training_features(spark, data_dir)
+    return training.eliminate_sensors(features, new_folder(spark, "model"), SCREENING_FOREST)
 
 
 def boosted_rul_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run-to-failure reading predicted by gradient-boosted trees."""
     folder = new_folder(spark, "training")
-    with scratch_scope(spark):
-        features = read_training_features(spark, data_dir)
-        return training.train_boosted(features, f"{folder}/model", folder, BoostingSettings())
+    features = read_training_features(spark, data_dir)
+    return training.train_boosted(features, f"{folder}/model", folder, BoostingSettings())
 
 
 def linear_rul_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and standardized weights of a ridge regression of remaining life."""
-    with scratch_scope(spark):
-        return ridge_weights(materialize(read_training_features(spark, data_dir), "features"), MODEL_FEATURES)
+    telemetry = read_table(spark, data_dir, "train_telemetry")
+    features = training_features(telemetry)
+    return ridge_weights(features, feature_moments(telemetry, features))
 
 
 def score_fleet_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +119,8 @@ def live_engine_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-service reading scored by the reloaded forest, beside the prediction made before saving."""
     model_dir = new_folder(spark, "model")
-    with scratch_scope(spark):
-        unsaved = training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
-        features = serving.service_features(read_table(spark, data_dir, "test_telemetry"), read_labels(spark, data_dir))
-        compared = unsaved.predict(features).withColumnRenamed("predicted_rul", "unsaved_rul")
-        predictions = serving.score_service_history(compared, model_dir, new_folder(spark, "serving"))
+    unsaved = training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
+    features = serving.service_features(read_table(spark, data_dir, "test_telemetry"), read_labels(spark, data_dir))
+    compared = unsaved.predict(features).withColumnRenamed("predicted_rul", "unsaved_rul")
+    predictions = serving.score_service_history(compared, model_dir, new_folder(spark, "serving"))
     return predictions.select(*READING_KEYS, "rul", "predicted_rul", "unsaved_rul", "prediction_error", "risk_level")

@@ -95,8 +95,8 @@ FROM service_summary
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: fleet size, high-risk engines, savings and forecast accuracy."""
-    forecast_log = read_table(spark, data_dir, "forecast_log")
-    return dashboard.headline_figures(read_service_summary(spark, data_dir), forecast_log)
+    summary = materialize(read_service_summary(spark, data_dir), "summary")
+    return dashboard.headline_figures(summary, read_table(spark, data_dir, "forecast_log"))
 
 
 DASHBOARD_KPIS_SQL = f"""

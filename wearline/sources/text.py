@@ -22,8 +22,6 @@ _PLAIN_LINE = rf"\A{_KEY} {_KEY}(?: -?+[0-9]{{1,18}}+\.?+[0-9]{{0,18}}+){{{len(C
 _BLANK_LINE = r"\A\s*+\z"
 _LABEL_LINE = r"\A\s*+([0-9]{1,9})\s*+\z"
 
-_SPLIT = ["file_name", "_split_start"]
-
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` of all text under ``path``, with the position that :func:`number_lines` needs.
@@ -50,11 +48,13 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     Large files are read in splits by many tasks. Each split's lines are counted, and a line's number is its
     place in the split plus the lines before the split, however Spark happened to cut the files.
     """
-    lines = materialize(scanned, "lines")
-    splits = lines.groupBy(*_SPLIT).agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
-    splits = with_total_before(splits, _SPLIT, "_size", "_before")
-    splits = splits.withColumn("_before_file", F.min("_before").over(Window.partitionBy("file_name")))
-    numbered = lines.join(splits, _SPLIT, "left").withColumn("line_id", F.expr("_before + _serial - _first + 1"))
+    place = ["file_name", "_split_start"]
+    # A number in place of the file name keeps the joined table small.
+    lines = materialize(scanned.withColumn("_split", F.xxhash64(*place)), "lines")
+    splits = lines.groupBy("_split", *place).agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
+    splits = with_total_before(splits, place, "_size", "_before")
+    splits = splits.withColumn("_before_file", F.min("_before").over(Window.partitionBy("file_name"))).drop(*place)
+    numbered = lines.join(splits, "_split", "left").withColumn("line_id", F.expr("_before + _serial - _first + 1"))
     content = [name for name in scanned.columns if not name.startswith("_")]
     return numbered.selectExpr("line_id", "line_id - _before_file AS line_no", *content)
 

@@ -19,12 +19,12 @@ def revise_series(
     Series are ordered by cycle, then ``row_id``. The result holds the new rows, marked ``IS_NEW``, and the
     stored rows at most ``reach`` places after one, all with ``columns`` computed afresh.
     """
-    rows = arrivals.withColumn(IS_NEW, F.lit(True))
+    known = history.read(before=batch_id)
     if history.parts(before=batch_id):
-        known = _neighbours(history.read(before=batch_id), arrivals, row_id, reach)
-        rows = known.withColumn(IS_NEW, F.lit(False)).unionByName(rows)
-    rows = materialize(rows.groupBy(*arrivals.columns).agg(F.min(IS_NEW).alias(IS_NEW)), "revision")
-    history.write_part(rows.where(IS_NEW), batch_id)
+        known = materialize(_neighbours(known, arrivals, row_id, reach).distinct(), "neighbours")
+    history.write_part(arrivals.distinct().join(known, row_id, "left_anti"), batch_id)
+    unseen = history.read_parts([batch_id]).drop("part")
+    rows = unseen.withColumn(IS_NEW, F.lit(True)).unionByName(known.withColumn(IS_NEW, F.lit(False)))
 
     def marked(series: WindowSpec) -> dict[str, Column]:
         return {"_revised": F.max(IS_NEW).over(series.rowsBetween(-reach, 0)), **columns(series)}
