@@ -62,7 +62,10 @@ def test_training_without_rows_is_refused(small_features):
 @pytest.mark.parametrize(("n_rows", "shards"), [(0, 1), (399_999, 1), (400_000, 2), (700_000, 2), (10**12, 20)])
 def test_shards_share_out_all_trees(spark, n_rows, shards):
     estimators = settings.FULL_FOREST.estimators(n_rows)
-    assert [estimator.getNumTrees() for estimator in estimators] == [200 // shards] * shards
+    members = [estimator for shard in estimators for estimator in shard]
+    assert len(estimators) == shards
+    assert [member.getNumTrees() for member in members] == [200 / len(members)] * len(members)
+    assert len({member.getSeed() for member in members}) == len(members)
 
 
 def test_shards_use_every_row_once_and_keep_the_accuracy(small_features, monkeypatch):

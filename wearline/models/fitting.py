@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from threading import BoundedSemaphore
 
 from pyspark.ml import Estimator, Model
@@ -18,7 +19,7 @@ from wearline.session import run_together
 from wearline.workspace import cached
 
 # Every task returns split statistics for all open nodes, so small tables are better off with few tasks.
-_SMALL_PARTITION_ROWS = 10_000
+_SMALL_PARTITION_ROWS = 25_000
 _SMALL_TABLE_PARTITIONS = 8
 _LARGE_PARTITION_ROWS = 1_000_000
 
@@ -70,14 +71,18 @@ class TrainingSet:
 
     def fit_each(self, grid: Sequence[Settings]) -> list[RulModel]:
         """One model per setting. The settings have equally many shards, whose input vectors they share."""
-        shards = list(zip(*(settings.estimators(self.n_rows) for settings in grid), strict=True))
+        plans = [settings.estimators(self.n_rows) for settings in grid]
+        shards = [list(chain(*estimators)) for estimators in zip(*plans, strict=True)]
         dealt = deal("reading_id", len(shards), "shard", grid[0].seed)
         fits = [
             partial(self._fit_shard, self.rows.where(dealt == shard), estimators)
             for shard, estimators in enumerate(shards, start=1)
         ]
-        fitted = run_together(self.rows.sparkSession, *fits)
-        return [RulModel(self.scaler, settings, members) for settings, members in zip(grid, zip(*fitted))]
+        fitted = dict(zip(chain(*shards), chain(*run_together(self.rows.sparkSession, *fits))))
+        return [
+            RulModel(self.scaler, settings, tuple(fitted[estimator] for estimator in chain(*plan)))
+            for settings, plan in zip(grid, plans)
+        ]
 
     def _fit_shard(self, rows: DataFrame, estimators: Sequence[Estimator]) -> list[Model]:
         # An estimator reads its input three times before it grows the first node.

@@ -27,7 +27,7 @@ def input_vector(scaler: Scaler) -> Column:
 class RulModel:
     """Ordered features with their fill values and scales, and the trees that were fitted on them.
 
-    ``members`` holds one Spark model per shard of the training rows; a prediction is their mean.
+    The trees are spread evenly over one or more Spark models, the ``members``; a prediction is their mean.
     """
 
     scaler: Scaler

@@ -20,6 +20,9 @@ MAX_LEAVES = 1_000_000
 _MAX_SHARDS = 20
 _MIN_TREES_PER_SHARD = 4
 
+# A small table has too few partitions to keep all cores busy, so many trees are grown in concurrent groups.
+_TREES_PER_GROUP = 25
+
 # Beyond this depth, remembering each row's node is cheaper than walking every tree again at each level.
 _SHALLOW_DEPTH = 10
 
@@ -42,25 +45,28 @@ class ForestSettings:
     kind: ClassVar[str] = "forest"
     model_class: ClassVar[type] = RandomForestRegressionModel
 
-    def estimators(self, n_rows: int) -> list[RandomForestRegressor]:
-        """One estimator for each shard of a table with ``n_rows``; all grow equally many trees."""
-        most = max(1, min(n_rows // self.min_shard_rows, self.trees // _MIN_TREES_PER_SHARD, _MAX_SHARDS))
-        shards = max(count for count in range(1, most + 1) if self.trees % count == 0)
+    def estimators(self, n_rows: int) -> list[list[RandomForestRegressor]]:
+        """The estimators for each shard of a table with ``n_rows``; all grow equally many trees."""
+        most_shards = min(n_rows // self.min_shard_rows, self.trees // _MIN_TREES_PER_SHARD, _MAX_SHARDS)
+        shards = _equal_parts(self.trees, most_shards)
+        groups = _equal_parts(self.trees // shards, self.trees // shards // _TREES_PER_GROUP)
+        size = self.trees // shards // groups
+        members = [self._estimator(size, self.seed + member * self.trees) for member in range(shards * groups)]
+        return [members[shard::shards] for shard in range(shards)]
+
+    def _estimator(self, trees: int, seed: int) -> RandomForestRegressor:
         bounded_by_depth = self.trees * 2**self.max_depth <= MAX_LEAVES
-        return [
-            RandomForestRegressor(
-                featuresCol=INPUT_VECTOR,
-                labelCol="rul",
-                numTrees=self.trees // shards,
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                minWeightFractionPerNode=0.0 if bounded_by_depth else self.trees / MAX_LEAVES,
-                featureSubsetStrategy="sqrt",
-                cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
-                seed=self.seed + shard * self.trees,
-            )
-            for shard in range(shards)
-        ]
+        return RandomForestRegressor(
+            featuresCol=INPUT_VECTOR,
+            labelCol="rul",
+            numTrees=trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=0.0 if bounded_by_depth else self.trees / MAX_LEAVES,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
+            seed=seed,
+        )
 
 
 @dataclass(frozen=True)
@@ -75,19 +81,23 @@ class BoostingSettings:
     kind: ClassVar[str] = "boosting"
     model_class: ClassVar[type] = GBTRegressionModel
 
-    def estimators(self, n_rows: int) -> list[GBTRegressor]:
-        """A single estimator whatever ``n_rows`` is: each tree corrects the ones before it on the same rows."""
-        return [
-            GBTRegressor(
-                featuresCol=INPUT_VECTOR,
-                labelCol="rul",
-                maxIter=self.trees,
-                maxDepth=self.max_depth,
-                stepSize=self.step_size,
-                lossType="squared",
-                seed=self.seed,
-            )
-        ]
+    def estimators(self, n_rows: int) -> list[list[GBTRegressor]]:
+        """One shard and one estimator whatever ``n_rows`` is: each tree corrects those before it on the same rows."""
+        estimator = GBTRegressor(
+            featuresCol=INPUT_VECTOR,
+            labelCol="rul",
+            maxIter=self.trees,
+            maxDepth=self.max_depth,
+            stepSize=self.step_size,
+            lossType="squared",
+            seed=self.seed,
+        )
+        return [[estimator]]
+
+
+def _equal_parts(total: int, most: int) -> int:
+    """The largest number of equal parts, up to ``most`` but at least one, that ``total`` divides into."""
+    return max((parts for parts in range(1, most + 1) if total % parts == 0), default=1)
 
 
 Settings = ForestSettings | BoostingSettings
