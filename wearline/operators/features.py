@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wearline.functions.values import finite, finite_columns
 from wearline.operators.labels import IS_USABLE, usable_readings
 from wearline.operators.scaling import Moments, column_moments
 from wearline.operators.series import HotEngines, last_rows, with_trailing
@@ -21,7 +22,8 @@ def rolling_means(series: WindowSpec) -> dict[str, Column]:
 
 def unlabelled_features(telemetry: DataFrame) -> DataFrame:
     """The keys and model features of every usable reading."""
-    return with_trailing(usable_readings(telemetry, FEATURE_CHANNELS), SERIES_ORDER, ROLLING_REACH, rolling_means)
+    windowed = with_trailing(_window_input(telemetry), SERIES_ORDER, ROLLING_REACH, rolling_means)
+    return windowed.select(*READING_KEYS, *finite_columns(FEATURE_CHANNELS), *ROLLING_MEANS.values())
 
 
 def training_features(telemetry: DataFrame, sort_output: bool = False) -> DataFrame:
@@ -34,7 +36,7 @@ def training_features(telemetry: DataFrame, sort_output: bool = False) -> DataFr
         whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {"max_cycle": F.max("cycle").over(whole), **rolling_means(series)}
 
-    readings = usable_readings(telemetry, FEATURE_CHANNELS)
+    readings = _window_input(telemetry)
     hot = HotEngines.of(readings)
     windowed = with_trailing(readings, SERIES_ORDER, ROLLING_REACH, columns, hot, sort_output)
     if hot:
@@ -42,7 +44,8 @@ def training_features(telemetry: DataFrame, sort_output: bool = False) -> DataFr
         ends = readings.where(hot.includes()).groupBy("engine_id").agg(F.max("cycle").alias("hot_max_cycle"))
         joined = windowed.join(F.broadcast(ends), "engine_id", "left")
         windowed = joined.withColumn("max_cycle", F.coalesce("hot_max_cycle", "max_cycle"))
-    return windowed.selectExpr(*READING_KEYS, *FEATURE_CHANNELS, "max_cycle - cycle AS rul", *ROLLING_MEANS.values())
+    rul = F.expr("max_cycle - cycle AS rul")
+    return windowed.select(*READING_KEYS, *finite_columns(FEATURE_CHANNELS), rul, *ROLLING_MEANS.values())
 
 
 def feature_moments(telemetry: DataFrame, features: DataFrame) -> dict[str, Moments]:
@@ -87,3 +90,9 @@ def summarize_features(features: DataFrame) -> DataFrame:
         "coalesce(sum(gaps), 0) AS missing_values",
         "count_if(gaps > 0) AS incomplete_rows",
     )
+
+
+def _window_input(telemetry: DataFrame) -> DataFrame:
+    """Only the smoothed sensors are cleaned here. With all channels, the scan stage takes seconds longer to compile."""
+    readings = telemetry.where(IS_USABLE).select(*READING_KEYS, *FEATURE_CHANNELS)
+    return readings.withColumns({sensor: finite(sensor) for sensor in ROLLING_MEANS})
