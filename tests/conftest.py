@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.samples import SMALL_FOREST, frame, small_fleet
-from tests.support import restore_settings
+from tests.support import AS_IF_LARGE, restore_settings
 from wearline.operators.features import training_features
-from wearline.operators.skew import HOT_KEY_ROWS_SETTING
 from wearline.plans.training import train_model
 from wearline.workspace import materialize
 
@@ -43,8 +42,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Engines above 150 rows count as hot, and no table is small enough to be broadcast on its own."""
-    configure({HOT_KEY_ROWS_SETTING: "150", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

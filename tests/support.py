@@ -4,14 +4,19 @@ import csv
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.operators.skew import HOT_KEY_ROWS_SETTING
 from wearline.sources.tables import SCHEMAS
 
+# Engines above 150 rows count as hot, and no table is small enough to be broadcast on its own.
+AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "150", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR"}
 
 
@@ -27,6 +32,12 @@ def restore_settings(spark: SparkSession, earlier: Mapping[str, str | None]) ->
             spark.conf.set(key, value)
 
 
+def run_side_by_side(action: Callable, cases: Iterable) -> dict[object, Future]:
+    """The finished outcome of ``action`` for each case. A query on small tables leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

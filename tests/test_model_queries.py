@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, shared_tables, sql_rows
+from tests.support import assert_same_rows, run_side_by_side, shared_tables, sql_rows
 from wearline.queries import models, streams
 from wearline.queries.definitions import VALID_BODIES, each
 from wearline.queries.features import ML_FEATURES_SQL
@@ -16,6 +16,26 @@ from wearline.schema import MODEL_FEATURES
 
 ENTRY_KEYS = ["request_id", "entry_no"]
 
+QUERIES = [
+    models.sensor_elimination,
+    models.train_and_score_fleet,
+    models.model_metrics_report,
+    models.boosted_rul_model,
+    models.cross_validate_rul,
+    models.cross_validate_by_engine,
+    models.tune_forest,
+    models.feature_importance,
+    models.linear_rul_baseline,
+    models.score_fleet_requests,
+    models.score_requests_strict,
+    models.score_vector_requests,
+    models.score_service_fleet,
+    models.live_engine_drilldown,
+    models.rescore_with_saved_model,
+    streams.stream_score_requests,
+    streams.stream_score_telemetry,
+]
+
 
 @pytest.fixture(scope="module")
 def data_dir():
@@ -24,15 +44,9 @@ def data_dir():
 
 @pytest.fixture(scope="module")
 def run(spark, data_dir):
-    """Runs each query once for the whole module."""
-    results = {}
-
-    def result_of(query) -> pd.DataFrame:
-        if query not in results:
-            results[query] = query(spark, data_dir).toPandas()
-        return results[query]
-
-    return result_of
+    """Gives the result of a query. Each runs once for the whole module."""
+    outcomes = run_side_by_side(lambda query: query(spark, data_dir).toPandas(), QUERIES)
+    return lambda query: outcomes[query].result()
 
 
 @pytest.fixture(scope="module")
@@ -160,8 +174,8 @@ def test_the_linear_yardstick_is_at_the_minimum_of_its_objective(run, stated):
     assert len(weights) == 22 and abs(residuals.mean()) < 1e-6 and gradient.abs().max() < 1e-6
 
 
-def test_elimination_finds_fewer_features_of_equal_accuracy(spark):
-    steps = models.sensor_elimination(spark, shared_tables("sf0.001")).toPandas().sort_values("step")
+def test_elimination_finds_fewer_features_of_equal_accuracy(run):
+    steps = run(models.sensor_elimination).sort_values("step")
     [chosen] = steps[steps.is_chosen].itertuples()
     assert list(steps.n_features) == list(range(21, 21 - len(steps), -1))
     assert chosen.n_features < 21 and chosen.test_rmse <= 1.05 * steps.test_rmse.iloc[0]

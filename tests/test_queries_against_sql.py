@@ -3,7 +3,7 @@
 import pytest
 
 from tests.samples import edge_case_tables, write_tables
-from tests.support import assert_matches_sql, shared_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, run_side_by_side, shared_tables
 from wearline.queries import features, fleet, forecasts, requests, service, streams
 
 STATED = {
@@ -61,27 +61,28 @@ STATED = {
     streams.stream_risk_escalations: streams.STREAM_RISK_ESCALATIONS_SQL,
 }
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), STATED.items(), ids=[query.__name__ for query in STATED])
-
-
-@pytest.fixture(scope="module")
-def edge_cases(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("edge_cases"), edge_case_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+# Tables built by the test, or None for the shared ones, with the session settings to run under.
+SCENARIOS = {
+    "shared tables": (None, {}),
+    "edge cases": (edge_case_tables(), AS_IF_LARGE | {"spark.sql.session.timeZone": "Pacific/Auckland"}),
+    "empty tables": ({}, {}),
+}
 
 
-def test_on_the_shared_tables(spark, query, sql):
-    data_dir = shared_tables("sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark, tmp_path_factory):
+    tables, settings = SCENARIOS[request.param]
+    data_dir = shared_tables("sf0.01") if tables is None else write_tables(tmp_path_factory.mktemp("tables"), tables)
 
+    def compare(query) -> None:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, data_dir), data_dir, STATED[query])
 
-def test_on_edge_cases_with_the_plans_for_large_tables(spark, as_if_large, edge_cases, query, sql):
-    assert_matches_sql(query(spark, edge_cases), edge_cases, sql)
+    return run_side_by_side(compare, STATED)
 
 
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    assert_matches_sql(query(spark, empty_tables), empty_tables, sql)
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

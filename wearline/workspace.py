@@ -40,10 +40,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Their lineage stays, to rebuild lost parts."""
+    # Equal plans share one cache entry. A unique, always true filter keeps one job from releasing another's.
+    own = rows.where(f"'{uuid.uuid4().hex}' IS NOT NULL")
     try:
-        yield rows.persist()
+        yield own.persist()
     finally:
-        rows.unpersist()
+        own.unpersist()
 
 
 @contextmanager
