@@ -38,6 +38,7 @@ COMMANDS = {
     "stream-requests --input {data}/fleet_requests.parquet --model {model} --output {out}": "responses",
     "stream-daily-counts --input {data}/forecast_log.parquet --output {out}": "daily_risk_counts",
     "stream-escalations --input {data}/forecast_log.parquet --output {out}": "escalations",
+    "query maintenance_worklist --data {data} --output {out} --format json": "reports/maintenance_worklist",
 }
 
 

@@ -1,15 +1,18 @@
 """Engine-health analytics and remaining-life prediction on Spark. Each command runs one job."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline import schema
 from wearline.models.settings import FULL_FOREST, BoostingSettings, Settings
 from wearline.plans import chain, dashboard, ingest, serving, telemetry, training
+from wearline.queries import estimates, features, fleet, forecasts, models, requests, service, streams
 from wearline.session import build_session
 from wearline.sources.files import WRITERS, read_feature_file
 from wearline.sources.tables import read_parquet, stream_parquet
@@ -19,10 +22,11 @@ from wearline.streaming.requests import RequestScoring
 from wearline.streaming.telemetry import FleetRisk, LatestReadings, LineIngest, RollingFeatures, TelemetryScoring
 from wearline.workspace import scratch_scope
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _OPTIONS = {
     "input": {"required": True, "help": "file or folder to read"},
+    "data": {"required": True, "help": "folder of Parquet tables"},
     "output": {"required": True, "help": "folder that holds the job's tables and reports"},
     "labels": {"required": True, "help": "text file whose line n is the life left of engine n"},
     "features": {"required": True, "help": "feature CSV, as ingest-and-report writes it"},
@@ -38,14 +42,35 @@ _OPTIONS = {
 }
 _MODEL_OPTIONS = ("trees", "max-depth", "seed")
 
-_commands: dict[str, tuple[Command, str, Sequence[str]]] = {}
+# Each streaming job with the schema of its Parquet input, or None for raw text, and whether it needs a model.
+_STREAMS = {
+    "stream-lines": (LineIngest, None, False),
+    "stream-fleet-risk": (FleetRisk, schema.TELEMETRY, False),
+    "stream-latest": (LatestReadings, schema.TELEMETRY, False),
+    "stream-features": (RollingFeatures, schema.TELEMETRY, False),
+    "stream-predictions": (TelemetryScoring, schema.TELEMETRY, True),
+    "stream-requests": (RequestScoring, schema.FLEET_REQUESTS, True),
+    "stream-daily-counts": (DailyRiskCounts, schema.FORECASTS, False),
+    "stream-escalations": (RiskEscalations, schema.FORECASTS, False),
+}
+
+
+@dataclass(frozen=True)
+class Command:
+    name: str
+    summary: str
+    options: Sequence[str]
+    run: Action
+
 
+_batch_commands: list[Command] = []
 
-def command(*options: str) -> Callable[[Command], Command]:
+
+def command(*options: str) -> Callable[[Action], Action]:
     """Offer a function as the command of the same name; its docstring is the help."""
 
-    def register(run: Command) -> Command:
-        _commands[run.__name__.replace("_", "-")] = (run, run.__doc__, options)
+    def register(run: Action) -> Action:
+        _batch_commands.append(Command(run.__name__.replace("_", "-"), run.__doc__, options, run))
         return run
 
     return register
@@ -97,8 +122,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @command("features", "model", "output", *_MODEL_OPTIONS)
 def train_boosted(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save gradient-boosted trees, then predict every cycle of the feature file."""
-    features = read_feature_file(spark, args.features)
-    return training.train_boosted(features, args.model, args.output, _settings(args, BoostingSettings()))
+    rows = read_feature_file(spark, args.features)
+    return training.train_boosted(rows, args.model, args.output, _settings(args, BoostingSettings()))
 
 
 @command("input", "model", *_MODEL_OPTIONS)
@@ -136,8 +161,8 @@ def score_requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @command("input", "model", "output")
 def score_positional(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a Parquet table of positional requests, by the stand-by rule while there is no model."""
-    requests = read_parquet(spark, args.input, schema.VECTOR_REQUESTS)
-    return serving.score_vector_requests(requests, args.model, args.output)
+    received = read_parquet(spark, args.input, schema.VECTOR_REQUESTS)
+    return serving.score_vector_requests(received, args.model, args.output)
 
 
 @command("input", "labels", "model", "output")
@@ -147,29 +172,6 @@ def score_fleet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return serving.score_service_fleet(readings, read_label_text(spark, args.labels), args.model, args.output)
 
 
-def _stream_command(name: str, job_class: type, declared: str | None, needs_model: bool = False) -> None:
-    """Offer a streaming job that reads Parquet of the declared schema or, without one, raw text."""
-
-    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        job = job_class(spark, args.output, args.model) if needs_model else job_class(spark, args.output)
-        stream = stream_parquet(spark, args.input, declared) if declared else stream_lines(spark, args.input)
-        job.start(stream, args.every).awaitTermination()
-        return job.result()
-
-    options = ["input", "output", "every", *(["model"] if needs_model else [])]
-    _commands[name] = (run, job_class.__doc__.splitlines()[0], options)
-
-
-_stream_command("stream-lines", LineIngest, None)
-_stream_command("stream-fleet-risk", FleetRisk, schema.TELEMETRY)
-_stream_command("stream-latest", LatestReadings, schema.TELEMETRY)
-_stream_command("stream-features", RollingFeatures, schema.TELEMETRY)
-_stream_command("stream-predictions", TelemetryScoring, schema.TELEMETRY, needs_model=True)
-_stream_command("stream-requests", RequestScoring, schema.FLEET_REQUESTS, needs_model=True)
-_stream_command("stream-daily-counts", DailyRiskCounts, schema.FORECASTS)
-_stream_command("stream-escalations", RiskEscalations, schema.FORECASTS)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -181,15 +183,43 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wearline", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (run, summary, options) in _commands.items():
-        arguments = commands.add_parser(name, help=summary, description=summary)
-        arguments.set_defaults(run=run)
-        for option in options:
-            arguments.add_argument(f"--{option}", **_OPTIONS[option])
+    jobs = parser.add_subparsers(dest="command", required=True, metavar="command")
+    _offer(jobs.add_parser, [*_batch_commands, *_stream_commands()])
+    query = jobs.add_parser("query", help="Run a ready-made query and write its result as a report.")
+    _offer(query.add_subparsers(required=True, metavar="name").add_parser, _query_commands())
     return parser
 
 
+def _offer(add_parser: Callable[..., argparse.ArgumentParser], commands: Iterable[Command]) -> None:
+    for offered in commands:
+        arguments = add_parser(offered.name, help=offered.summary.splitlines()[0], description=offered.summary)
+        arguments.set_defaults(run=offered.run)
+        for option in offered.options:
+            arguments.add_argument(f"--{option}", **_OPTIONS[option])
+
+
+def _stream_commands() -> Iterator[Command]:
+    def run(job_class: type, declared: str | None, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        job = job_class(spark, args.output, args.model) if "model" in args else job_class(spark, args.output)
+        stream = stream_parquet(spark, args.input, declared) if declared else stream_lines(spark, args.input)
+        job.start(stream, args.every).awaitTermination()
+        return job.result()
+
+    for name, (job_class, declared, needs_model) in _STREAMS.items():
+        options = ["input", "output", "every", *(["model"] if needs_model else [])]
+        yield Command(name, job_class.__doc__, options, partial(run, job_class, declared))
+
+
+def _query_commands() -> Iterator[Command]:
+    def run(query: Callable, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return WRITERS[args.format](query(spark, args.data), f"{args.output}/reports", query.__name__)
+
+    for module in (fleet, service, features, models, requests, forecasts, estimates, streams):
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__:
+                yield Command(name, query.__doc__, ("data", "output", "format"), partial(run, query))
+
+
 def _settings(args: argparse.Namespace, defaults: Settings = FULL_FOREST) -> Settings:
     given = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.operators import sketches
 from wearline.operators.labels import engine_lives, label_rul, usable_readings
 from wearline.plans.dashboard import labelled_readings
-from wearline.queries.forecasts import read_judged_forecasts
-from wearline.queries.service import read_service_fleet
+from wearline.queries.inputs import read_judged_forecasts, read_service_fleet
 from wearline.schema import CHANNELS
 from wearline.sources.tables import read_table
 

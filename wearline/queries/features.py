@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import profiles, splits
-from wearline.operators.features import feature_moments, summarize_features, training_features, unlabelled_features
+from wearline.operators.features import feature_moments, summarize_features, unlabelled_features
 from wearline.operators.labels import usable_readings
 from wearline.operators.scaling import Scaler
 from wearline.plans.ingest import write_feature_file
@@ -14,10 +14,6 @@ from wearline.sources.tables import read_table
 from wearline.workspace import new_folder
 
 
-def read_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_features(read_table(spark, data_dir, "train_telemetry"))
-
-
 def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature table, written as CSV by engine and cycle."""
     return write_feature_file(read_table(spark, data_dir, "train_telemetry"), new_folder(spark, "features"))

@@ -5,21 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.operators import forecasts
 from wearline.operators.labels import engine_lives
 from wearline.queries.definitions import HEALTH_STATUS_CASE, JUDGED, RISK_LEVEL_CASE
+from wearline.queries.inputs import read_failures, read_judged_forecasts
 from wearline.sources.files import write_csv, write_json
 from wearline.sources.tables import read_table
 from wearline.workspace import new_folder
 
 
-def read_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.failure_cycles(read_table(spark, data_dir, "train_telemetry"))
-
-
-def read_judged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answered forecasts for engines that have since failed, with the true remaining life."""
-    answered = forecasts.answered_forecasts(read_table(spark, data_dir, "forecast_log"))
-    return forecasts.against_truth(answered, read_failures(spark, data_dir))
-
-
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast for a failed engine against the truth, written as CSV."""
     logged = forecasts.distinct_forecasts(read_table(spark, data_dir, "forecast_log"))

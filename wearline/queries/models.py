@@ -9,20 +9,12 @@ from wearline.models.settings import QUICK_FOREST, SCREENING_FOREST, BoostingSet
 from wearline.operators.dashboard import drilldown_cards
 from wearline.operators.features import feature_moments, training_features
 from wearline.plans import ingest, serving, training
-from wearline.queries.features import read_training_features
-from wearline.queries.service import read_labels, read_service_summary
+from wearline.queries.inputs import read_labels, read_service_summary, read_training_features, save_forest
 from wearline.schema import MODEL_FEATURES, READING_KEYS
 from wearline.sources.tables import read_table
 from wearline.workspace import new_folder
 
 
-def save_forest(spark: SparkSession, data_dir: str) -> str:
-    """Fit the forest on the run-to-failure fleet and return the folder that it is saved in."""
-    model_dir = new_folder(spark, "model")
-    training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
-    return model_dir
-
-
 def train_and_score_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model job on the feature file: every run-to-failure reading with its prediction."""
     folder = new_folder(spark, "training")

@@ -5,27 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.operators import audits, dashboard, labels
 from wearline.plans.dashboard import labelled_readings, report_unlabelled
 from wearline.queries.definitions import IN_SERVICE, JUDGED, LABELS, SERVICE_PRIORITY_CASE, usable
+from wearline.queries.inputs import read_labels, read_service_fleet, read_service_summary
 from wearline.sources.files import write_parquet
 from wearline.sources.tables import read_table
-from wearline.sources.text import parse_label_lines
 from wearline.workspace import materialize, new_folder
 
 
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_label_lines(read_table(spark, data_dir, "rul_lines"))
-
-
-def read_service_fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The keys of the in-service readings, and the ``service_lives`` of their engines."""
-    readings = labels.usable_readings(read_table(spark, data_dir, "test_telemetry"))
-    return readings, labels.service_lives(readings, read_labels(spark, data_dir))
-
-
-def read_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, lives = read_service_fleet(spark, data_dir)
-    return dashboard.fleet_summary(lives)
-
-
 def read_final_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyless label file as a stored table of the life each engine had left after its last cycle."""
     return write_parquet(read_labels(spark, data_dir), new_folder(spark, "labels"), "final_rul")

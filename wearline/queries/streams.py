@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.queries.definitions import JUDGED, RISK_LEVEL_CASE, checked_lines, each, usable, with_features
 from wearline.queries.fleet import FLEET_RISK_SQL
-from wearline.queries.models import save_forest
+from wearline.queries.inputs import save_forest
 from wearline.schema import CHANNELS, MODEL_FEATURES, ROLLING_MEANS
 from wearline.sources.tables import stream_table
 from wearline.streaming.forecasts import DailyRiskCounts, RiskEscalations

@@ -1,5 +1,7 @@
 """Markers and manifests on whatever file system Spark is configured for (HDFS, object stores, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -24,7 +26,10 @@ def committed(spark: SparkSession, folder: str) -> list[int]:
     system, markers = locate(spark, f"{folder}/_committed")
     if not system.exists(markers):
         return []
-    return sorted(int(status.getPath().getName()) for status in system.listStatus(markers))
+    # A long-running stream has thousands of markers, so their paths leave the JVM as one text.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(markers))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(r"/_committed/(\d+)", listing)))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
