@@ -19,6 +19,7 @@ COMMANDS = {
     "ingest-and-report --input {raw} --output {out}": "fleet_risk",
     "load --input {raw} --output {out}": "engine_telemetry",
     "merge --input {data}/telemetry_updates.parquet --output {made}": "{made}/quarantine/updates",
+    "report --output {made}": "{made}/degradation_trends",
     "sql --query 'SELECT count(*) AS n FROM engine_telemetry' --output {made} --name size": "{made}/reports/size",
     "refresh-dashboard --input {raw} --labels {labels} --output {out}": "risk_heatmap",
     f"train {FEATURES} --model {{out}}/model --output {{out}} {TINY}": "model/metrics",

@@ -29,23 +29,33 @@ def uncoalesced(configure, as_if_large):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count("rul")).collect()]
+def largest_task_share(rows, computed: str) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(computed)).collect()]
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("tasks", [1, 8])
+@pytest.mark.parametrize("threshold", ["20", "800"])
 @pytest.mark.parametrize("reach", [1, 4, 100])
-def test_trailing_windows_equal_the_plain_window(telemetry, as_if_large, configure, reach, tasks):
+def test_trailing_windows_equal_the_plain_window(telemetry, as_if_large, configure, reach, threshold):
     def columns(series):
         return {"seen": F.collect_list("reading_id").over(series.rowsBetween(-reach, 0))}
 
-    configure({"spark.sql.shuffle.partitions": str(tasks)})
+    configure({skew.HOT_KEY_ROWS_SETTING: threshold})
     rows = usable_readings(telemetry)
     plain = rows.withColumns(columns(Window.partitionBy("engine_id").orderBy(*SERIES_ORDER)))
     assert_same_rows(with_trailing(rows, SERIES_ORDER, reach, columns).collect(), plain.collect())
 
 
+def test_cuts_drawn_from_a_few_keys_lend_enough_rows(spark, uncoalesced, configure):
+    configure({skew.HOT_KEY_ROWS_SETTING: "20000"})
+    rows = spark.range(100_000).selectExpr("1L AS engine_id", "id DIV 30000 AS cycle", "id AS reading_id")
+
+    lagged = with_trailing(rows, SERIES_ORDER, 4, lambda series: {"earlier": F.lag("reading_id", 4).over(series)})
+
+    assert tuple(lagged.selectExpr("count(*)", "count_if(earlier = reading_id - 4)").first()) == (100_000, 99_996)
+    assert largest_task_share(lagged, "earlier") < 1 / 3
+
+
 def test_running_maximum_equals_the_plain_window(telemetry, as_if_large):
     rows = usable_readings(telemetry)
     plain = rows.withColumn("peak", F.max("cycle").over(Window.partitionBy("engine_id").orderBy("reading_id")))
@@ -70,7 +80,7 @@ def test_sorted_features_of_hot_engines_are_in_series_order(telemetry, uncoalesc
 @pytest.mark.parametrize("operator", [training_features, label_rul])
 def test_no_task_gets_a_hot_engine_whole(telemetry, uncoalesced, operator):
     smallest_hot_share = 900 / telemetry.count()
-    assert largest_task_share(operator(telemetry)) < smallest_hot_share
+    assert largest_task_share(operator(telemetry), "rul") < smallest_hot_share
 
 
 @pytest.mark.parametrize("threshold", ["150", "600"])

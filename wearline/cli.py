@@ -100,6 +100,12 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return telemetry.merge_updates(read_parquet(spark, args.input, schema.TELEMETRY), args.output)
 
 
+@command("output")
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the reports and the feature file from the stored table, as is due after a merge."""
+    return ingest.write_reports(telemetry.telemetry_table(spark, args.output).read(), args.output)
+
+
 @command("query", "output", "name", "format")
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query over the stored table and write its result as a report."""

@@ -15,6 +15,7 @@ from wearline.functions.draws import deal
 from wearline.models.model import RulModel, input_vector
 from wearline.models.settings import Settings
 from wearline.operators.scaling import Moments, Scaler, column_moments
+from wearline.schema import READING_KEYS
 from wearline.session import run_together
 from wearline.workspace import cached
 
@@ -41,7 +42,7 @@ def laid_out_for_training(features: DataFrame) -> AbstractContextManager[DataFra
     n_rows = features.count()
     waves = math.ceil(n_rows / (_LARGE_PARTITION_ROWS * _SMALL_TABLE_PARTITIONS))
     partitions = max(1, min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), waves * _SMALL_TABLE_PARTITIONS))
-    return cached(features.repartition(partitions, "reading_id").sortWithinPartitions("rul", "reading_id"))
+    return cached(features.repartition(partitions, "reading_id").sortWithinPartitions("rul", *READING_KEYS))
 
 
 @dataclass(frozen=True)

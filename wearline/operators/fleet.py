@@ -21,9 +21,10 @@ TREND_MEAN_RUL = 80
 
 
 def wear_profiles(telemetry: DataFrame) -> DataFrame:
-    """``engine_lives`` with the mean temperature and pressure that the risk report shows."""
+    """``engine_lives`` with the first cycle, and the mean temperature and pressure that the risk report shows."""
     return engine_lives(
         telemetry,
+        F.min("cycle").alias("min_cycle"),
         F.avg(finite("sensor_2")).alias("avg_degradation_temp"),
         F.avg(finite("sensor_4")).alias("avg_pressure"),
     )

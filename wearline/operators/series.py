@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.functions.draws import SEED
-from wearline.operators.skew import hot_keys
+from wearline.operators.skew import hot_key_rows, hot_keys
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
-# Blocks are hashed to tasks, which evens out only when each task gets a good number of them.
-_BLOCKS_PER_TASK = 16
+# An engine that is just hot is cut into this many blocks: hashing them to tasks evens out only if they are many.
+_MIN_BLOCKS = 16
+
 # Together these bound the keys that cut points are chosen from, and the first bounds their broadcast.
 _MAX_BLOCKS = 16_384
 _KEYS_PER_BLOCK = 64
@@ -129,8 +130,7 @@ def _cut_points(rows: DataFrame, order: Sequence[str], hot: HotEngines, reach: i
     Cuts are evenly spaced among randomly drawn keys. ``_approaches`` holds the drawn key ``reach`` places before
     each cut; as drawn keys belong to real rows, at least ``reach`` rows lie between the two.
     """
-    spark = rows.sparkSession
-    blocks = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+    blocks = min(_MIN_BLOCKS * hot.n_rows // hot_key_rows(rows), _MAX_BLOCKS)
     n_keys = min(blocks * _KEYS_PER_BLOCK, hot.n_rows)
     spacing = max(n_keys // blocks, reach)
 
@@ -146,7 +146,7 @@ def _cut_points(rows: DataFrame, order: Sequence[str], hot: HotEngines, reach: i
     )
     # Fixing the cuts here keeps them the same for every later action and every retried task.
     chosen = cuts.toArrow()
-    return spark.createDataFrame(chosen), max(map(len, chosen["_cuts"]), default=0)
+    return rows.sparkSession.createDataFrame(chosen), max(map(len, chosen["_cuts"]), default=0)
 
 
 def _windowed_in_blocks(

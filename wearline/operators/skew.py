@@ -25,12 +25,17 @@ MAX_HOT_KEYS = 20_000
 _DRAWS_PER_HOT_KEY = 200
 
 
+def hot_key_rows(table: DataFrame) -> int:
+    """The rows above which a key counts as hot in the table's session."""
+    return int(table.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` keys that hold too many rows for one task, with an estimate of ``n_rows``.
 
     Exact counts would shuffle every distinct key. An estimate only decides a key's route, never its result.
     """
-    share = _DRAWS_PER_HOT_KEY / max(_hot_key_rows(rows), _DRAWS_PER_HOT_KEY)
+    share = _DRAWS_PER_HOT_KEY / max(hot_key_rows(rows), _DRAWS_PER_HOT_KEY)
     sizes = rows.sample(share, SEED).groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("n_rows"))
     return _hottest(sizes)
 
@@ -66,12 +71,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     raise ValueError(f"unknown kind of join: {how!r}")
 
 
-def _hot_key_rows(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def _hottest(sizes: DataFrame) -> DataFrame:
-    return sizes.where(f"n_rows > {_hot_key_rows(sizes)}").orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)
+    return sizes.where(f"n_rows > {hot_key_rows(sizes)}").orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)
 
 
 def _packed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
