@@ -114,6 +114,7 @@ def edge_case_tables() -> dict[str, list[dict]]:
     bench = 2**40
     failed = {life: range(1, life + 1) for life in (1, 50, 51, 100, 101, 160, 161, 201)}
     failed |= {bench: [1, 2, 9, 60] * 20 + [30] * 400, -7: [-3, 0, 4, 4, None], None: [5, None], 8: [None]}
+    failed[9] = [10**18 - 3, 10**18 - 1, 10**18 + 2]
     in_service = {1: [1, 2, 61] * 70, 2: [3], 3: [3], 4: [1, 3], 5: [1], 6: range(250, 320), 7: [1], 8: [1], 9: [50]}
     in_service |= {10: [1], 11: [300, 301], 99: [1, 2], -1: [1], None: [1], 12: [None]}
     labels = ["0 ", "30", "\t070\r", "999", "1001", "5", "", "-4", "7 8", "1000", "31", "3", "1234567890", "٣"]

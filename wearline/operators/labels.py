@@ -12,6 +12,8 @@ from wearline.schema import READING_KEYS
 
 IS_USABLE = "engine_id IS NOT NULL AND cycle IS NOT NULL"
 
+_LOW_DIGITS = 10**9
+
 
 def usable_readings(telemetry: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
     """Keys and chosen channels of the readings that name an engine and a cycle; missing values are null."""
@@ -22,15 +24,20 @@ def engine_lives(telemetry: DataFrame, *measures: Column) -> DataFrame:
     """Per engine: ``max_cycle``, ``n_rows``, ``mean_countdown`` and any further aggregates.
 
     ``mean_countdown`` is the mean of ``max_cycle - cycle``. It follows from the sum of cycles, so reports need
-    one partial aggregation, in batch or on a stream, and no join back to the readings.
+    one partial aggregation, in batch or on a stream, and no join back to the readings. High and low digits are
+    summed apart, so that cycles of any size keep their differences in a double.
     """
+    high, low = (
+        f"(double(max(cycle) {digits}) * count(*) - sum(double(cycle {digits})))"
+        for digits in (f"DIV {_LOW_DIGITS}", f"% {_LOW_DIGITS}")
+    )
     return (
         telemetry.where(IS_USABLE)
         .groupBy("engine_id")
         .agg(
             F.expr("max(cycle) AS max_cycle"),
             F.expr("count(*) AS n_rows"),
-            F.expr("(double(max(cycle)) * count(*) - sum(double(cycle))) / count(*) AS mean_countdown"),
+            F.expr(f"({high} * {_LOW_DIGITS} + {low}) / count(*) AS mean_countdown"),
             *measures,
         )
     )
