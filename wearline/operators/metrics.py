@@ -1,4 +1,4 @@
-"""Aggregates that judge ``predicted_rul`` against the true ``rul``, for any grouping."""
+"""Aggregates that measure ``predicted_rul`` against the true ``rul``, for any grouping."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
