@@ -36,8 +36,8 @@ def build_session(app_name: str = "wearline") -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether every executor runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

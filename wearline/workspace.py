@@ -18,7 +18,8 @@ from wearline.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+# The tables of each open scratch scope, outermost first.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,14 +27,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/wearline-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and return them as a written table."""
+def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False) -> DataFrame:
+    """Compute ``rows`` once and return them as a written table.
+
+    The innermost :func:`scratch_scope` removes the table, unless it is that block's result and must ``outlive_scope``.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(folder)
-    scoped = _scoped_tables.get()
-    if scoped is not None:
-        scoped.append(folder)
+    owners = _scopes.get()[:-1] if outlive_scope else _scopes.get()
+    if owners:
+        owners[-1].append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -52,11 +56,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that :func:`materialize` created inside it."""
     created: list[str] = []
-    token = _scoped_tables.set(created)
+    token = _scopes.set((*_scopes.get(), created))
     try:
         yield
     finally:
-        _scoped_tables.reset(token)
+        _scopes.reset(token)
         for folder in created:
             system, path = filesystem.locate(spark, folder)
             system.delete(path, True)
