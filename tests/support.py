@@ -9,10 +9,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.skew import HOT_KEY_ROWS_SETTING
-from wearline.sources.tables import SCHEMAS
 
 # Engines above 150 rows count as hot, and no table is small enough to be broadcast on its own.
 AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "150", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -21,6 +21,8 @@ _SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR"}
 
 
 def shared_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -41,10 +43,9 @@ def run_side_by_side(action: Callable, cases: Iterable) -> dict[object, Future]:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
