@@ -5,19 +5,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tests.samples import SMALL_FOREST
+from tests.samples import SMALL_FOREST, frame, small_fleet
 from tests.support import assert_same_rows
 from wearline.models import settings, validation
-from wearline.models.fitting import NoTrainingRows, TrainingSet, laid_out_for_training
+from wearline.models.fitting import CONCURRENT_FITS_SETTING, TrainingSet, laid_out_for_training
 from wearline.models.linear import RIDGE_PENALTY, ridge_weights
-from wearline.models.model import RulModel
-from wearline.operators.metrics import rmse
+from wearline.models.model import NoTrainingRows, RulModel
+from wearline.operators.labels import usable_readings
 from wearline.operators.scaling import Scaler, column_moments, moments_outside
-from wearline.schema import MODEL_FEATURES
+from wearline.plans.training import train_vector_model
+from wearline.schema import MODEL_FEATURES, SENSORS
 
-SHARDED_FOREST = replace(SMALL_FOREST, trees=12, min_shard_rows=500)
+GROUPED_FOREST = replace(SMALL_FOREST, trees=50, max_depth=3)
 
 
 def fit(features, chosen=SMALL_FOREST) -> RulModel:
@@ -31,12 +33,12 @@ def predictions(model, features) -> dict[int, float]:
 
 def test_the_same_rows_give_the_same_forest_in_any_order(small_features):
     shuffled = small_features.orderBy(F.rand(1)).repartition(3)
-    assert predictions(fit(shuffled, SHARDED_FOREST), small_features) == predictions(
-        fit(small_features, SHARDED_FOREST), small_features
+    assert predictions(fit(shuffled, GROUPED_FOREST), small_features) == predictions(
+        fit(small_features, GROUPED_FOREST), small_features
     )
 
 
-@pytest.mark.parametrize("chosen", [SHARDED_FOREST, settings.BoostingSettings(trees=3, max_depth=2)])
+@pytest.mark.parametrize("chosen", [GROUPED_FOREST, settings.BoostingSettings(trees=3, max_depth=2)])
 def test_saving_replaces_the_older_model_and_changes_no_prediction(spark, small_features, model_dir, tmp_path, chosen):
     RulModel.load(spark, model_dir).save(spark, str(tmp_path))
     model = fit(small_features, chosen)
@@ -54,42 +56,55 @@ def test_a_half_written_model_is_not_loaded(spark, tmp_path):
         RulModel.load(spark, str(tmp_path))
 
 
-def test_training_without_rows_is_refused(small_features):
+def test_a_model_of_no_rows_predicts_nothing_and_replaces_no_other(spark, small_features, model_dir):
+    model = fit(small_features.where("false"))
+
+    assert set(predictions(model, small_features).values()) == {None}
+    assert model.importances() == dict.fromkeys(MODEL_FEATURES, 0.0)
     with pytest.raises(NoTrainingRows):
-        fit(small_features.where("false"))
+        model.save(spark, model_dir)
 
 
-@pytest.mark.parametrize(("n_rows", "shards"), [(0, 1), (399_999, 1), (400_000, 2), (700_000, 2), (10**12, 20)])
-def test_shards_share_out_all_trees(spark, n_rows, shards):
-    estimators = settings.FULL_FOREST.estimators(n_rows)
-    members = [estimator for shard in estimators for estimator in shard]
-    assert len(estimators) == shards
+def test_the_default_forest_has_the_stated_trees_and_no_other_limit(spark):
+    members = settings.FULL_FOREST.estimators()
     assert [member.getNumTrees() for member in members] == [200 / len(members)] * len(members)
     assert len({member.getSeed() for member in members}) == len(members)
+    for member in members:
+        assert (member.getMaxDepth(), member.getMinInstancesPerNode()) == (20, 4)
+        assert (member.getMinWeightFractionPerNode(), member.getSubsamplingRate()) == (0, 1)
+
+
+@pytest.fixture
+def fitted_rows(monkeypatch):
+    """The number of rows that each fit is given."""
+    counts, fit_forest = [], RandomForestRegressor.fit
+
+    def counting(estimator, examples):
+        counts.append(examples.count())
+        return fit_forest(estimator, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting)
+    return counts
 
 
-def test_shards_use_every_row_once_and_keep_the_accuracy(small_features, monkeypatch):
-    whole = fit(small_features, replace(SHARDED_FOREST, min_shard_rows=10**6))
-    seen, fit_shard = [], TrainingSet._fit_shard
+def test_every_group_of_trees_is_fitted_on_all_training_rows(small_features, fitted_rows, configure):
+    configure({CONCURRENT_FITS_SETTING: "1"})
+    model = fit(small_features, GROUPED_FOREST)
 
-    def recording(training, rows, estimators):
-        seen.extend(rows.select("reading_id").collect())
-        return fit_shard(training, rows, estimators)
+    assert fitted_rows == [small_features.count()] * 2
+    assert [member.getMinInstancesPerNode() for member in model.members] == [4, 4]
+    assert sum(model.importances().values()) == pytest.approx(1)
 
-    monkeypatch.setattr(TrainingSet, "_fit_shard", recording)
-    sharded = fit(small_features, SHARDED_FOREST)
 
-    assert (len(whole.members), len(sharded.members)) == (1, 3)
-    assert sorted(seen) == sorted(small_features.select("reading_id").collect())
-    whole_error, sharded_error = (model.predict(small_features).agg(rmse()).first()[0] for model in (whole, sharded))
-    assert sharded_error < 1.1 * whole_error
-    assert sum(sharded.importances().values()) == pytest.approx(1)
+def test_the_positional_model_and_its_fill_values_come_from_all_usable_rows(spark, tmp_path, fitted_rows):
+    telemetry = frame(spark, [*small_fleet(), {"reading_id": 0, "cycle": 1, "sensor_2": 1e9}])
 
+    model = train_vector_model(telemetry, str(tmp_path), SMALL_FOREST)
 
-def test_a_deep_forest_stays_within_its_leaf_budget(small_features, monkeypatch):
-    monkeypatch.setattr(settings, "MAX_LEAVES", 100)
-    [member] = fit(small_features, replace(SMALL_FOREST, max_depth=20)).members
-    assert 40 < (member.totalNumNodes + SMALL_FOREST.trees) / 2 <= 100
+    usable = usable_readings(telemetry, SENSORS)
+    assert fitted_rows == [usable.count()]
+    means = usable.agg(*map(F.avg, [*SENSORS, "cycle"])).first()
+    assert [scale.mean_value for scale in model.scaler.scales] == pytest.approx(list(means), rel=1e-7)
 
 
 def test_pooled_moments_equal_those_of_a_pass_over_the_other_rows(small_features):

@@ -24,7 +24,7 @@ def split_draw(key: str, seed: int = SEED) -> Column:
 
 def split_of(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """'test' for about ``test_share`` of the keys, 'train' for the others."""
-    return F.when(split_draw(key, seed) <= test_share, "test").otherwise("train")
+    return F.when(split_draw(key, seed) < test_share, "test").otherwise("train")
 
 
 def deal(key: str, piles: int, purpose: str, seed: int = SEED) -> Column:

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 STANDBY_LIFE = 100.0
 
 
+def quoted(name: str) -> str:
+    """A column name of any spelling as SQL."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def is_finite_sql(name: str) -> str:
     """SQL that is false for NaN and both infinities; Spark orders NaN above infinity."""
     return f"abs({name}) < double('Infinity')"
@@ -25,7 +30,7 @@ def finite(name: str) -> Column:
 
 def finite_columns(names: Iterable[str]) -> list[Column]:
     """:func:`finite` for each column, under its own name."""
-    return [F.expr(f"if({is_finite_sql(name)}, {name}, null) AS {name}") for name in names]
+    return [F.expr(f"if({is_finite_sql(name)}, {name}, null) AS {name}") for name in map(quoted, names)]
 
 
 def double_sql(value: float | None) -> str:

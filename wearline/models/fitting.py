@@ -1,17 +1,17 @@
 """Fitting models so that the same rows always give the same trees."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from threading import BoundedSemaphore
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from wearline.functions.draws import deal
 from wearline.models.model import RulModel, input_vector
 from wearline.models.settings import Settings
 from wearline.operators.scaling import Moments, Scaler, column_moments
@@ -24,12 +24,13 @@ _SMALL_PARTITION_ROWS = 25_000
 _SMALL_TABLE_PARTITIONS = 8
 _LARGE_PARTITION_ROWS = 1_000_000
 
-# Each running fit caches its own copy of its rows, so only this many shards are fitted at a time.
-_FIT_SLOTS = BoundedSemaphore(6)
+# Each running fit caches its own copy of its rows, so only this many run at a time.
+CONCURRENT_FITS_SETTING = "spark.wearline.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 6
 
+log = logging.getLogger(__name__)
 
-class NoTrainingRows(ValueError):
-    """There is nothing to learn from."""
+_fit_slots: dict[int, BoundedSemaphore] = {}
 
 
 def laid_out_for_training(features: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -63,29 +64,25 @@ class TrainingSet:
         """``moments`` describes ``rul`` and the features, in model order, over exactly these rows."""
         inputs = dict(moments)
         label = inputs.pop("rul")
-        if label.n_present == 0:
-            raise NoTrainingRows("there are no labelled rows to train on")
         return cls(rows, Scaler.from_moments(inputs).repeatable(), label.n_present, label.mean)
 
     def fit(self, settings: Settings) -> RulModel:
         return self.fit_each([settings])[0]
 
     def fit_each(self, grid: Sequence[Settings]) -> list[RulModel]:
-        """One model per setting. The settings have equally many shards, whose input vectors they share."""
-        plans = [settings.estimators(self.n_rows) for settings in grid]
-        shards = [list(chain(*estimators)) for estimators in zip(*plans, strict=True)]
-        dealt = deal("reading_id", len(shards), "shard", grid[0].seed)
-        fits = [
-            partial(self._fit_shard, self.rows.where(dealt == shard), estimators)
-            for shard, estimators in enumerate(shards, start=1)
-        ]
-        fitted = dict(zip(chain(*shards), chain(*run_together(self.rows.sparkSession, *fits))))
-        return [
-            RulModel(self.scaler, settings, tuple(fitted[estimator] for estimator in chain(*plan)))
-            for settings, plan in zip(grid, plans)
-        ]
-
-    def _fit_shard(self, rows: DataFrame, estimators: Sequence[Estimator]) -> list[Model]:
+        """One model per setting, each fitted on all rows. Without rows, a model has no trees."""
+        if self.n_rows == 0:
+            log.warning("there are no labelled rows to train on")
+            return [RulModel(self.scaler, settings, ()) for settings in grid]
+        plans = [settings.estimators() for settings in grid]
         # An estimator reads its input three times before it grows the first node.
-        with _FIT_SLOTS, cached(rows.select(input_vector(self.scaler), "rul")) as examples:
-            return run_together(rows.sparkSession, *(partial(estimator.fit, examples) for estimator in estimators))
+        with cached(self.rows.select(input_vector(self.scaler), "rul")) as examples:
+            fits = [partial(_fit, estimator, examples) for estimator in chain(*plans)]
+            fitted = iter(run_together(self.rows.sparkSession, *fits))
+        return [RulModel(self.scaler, chosen, tuple(islice(fitted, len(plan)))) for chosen, plan in zip(grid, plans)]
+
+
+def _fit(estimator: Estimator, examples: DataFrame) -> Model:
+    limit = int(examples.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS)))
+    with _fit_slots.setdefault(limit, BoundedSemaphore(limit)):
+        return estimator.fit(examples)

@@ -1,9 +1,10 @@
 """A fitted remaining-life model together with everything needed to apply it elsewhere."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,10 @@ from wearline.sources import filesystem
 TOP_FEATURES = 5
 
 
+class NoTrainingRows(ValueError):
+    """A model that has learned nothing was to replace a saved one."""
+
+
 def input_vector(scaler: Scaler) -> Column:
     """The filled and standardized features. Declaring their number saves Spark a job to find it out."""
     metadata = {"ml_attr": {"num_attrs": len(scaler.scales)}}
@@ -27,7 +32,8 @@ def input_vector(scaler: Scaler) -> Column:
 class RulModel:
     """Ordered features with their fill values and scales, and the trees that were fitted on them.
 
-    The trees are spread evenly over one or more Spark models, the ``members``; a prediction is their mean.
+    The trees are spread evenly over one or more Spark models, the ``members``; a prediction is their mean. A model
+    fitted on no rows has none: its predictions are null and its importances 0.
     """
 
     scaler: Scaler
@@ -43,12 +49,13 @@ class RulModel:
         votes = [f"_vote_{number}" for number in range(len(self.members))]
         scored = rows.select("*", input_vector(self.scaler))
         for member, vote in zip(self.members, votes):
-            scored = member.transform(scored).withColumnRenamed(member.getPredictionCol(), vote)
-        return scored.select(*rows.columns, F.expr(f"({' + '.join(votes)}) / {len(votes)} AS predicted_rul"))
+            scored = member.transform(scored, {member.predictionCol: vote})
+        mean = F.expr(f"({' + '.join(votes)}) / {len(votes)}" if votes else "double(null)")
+        return scored.withColumn("predicted_rul", mean).drop(INPUT_VECTOR, *votes)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, highest first, ties in model order."""
-        totals = sum(member.featureImportances.toArray() for member in self.members)
+        totals = sum((member.featureImportances.toArray() for member in self.members), np.zeros(len(self.features)))
         shares = zip(self.features, (totals / (totals.sum() or 1.0)).tolist())
         return dict(sorted(shares, key=lambda share: -share[1]))
 
@@ -63,6 +70,8 @@ class RulModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's model. Until it is written in full, readers get the earlier one."""
         version = max(filesystem.committed(spark, folder), default=0) + 1
+        if version > 1 and not self.members:
+            raise NoTrainingRows(f"there were no labelled rows to train on, so the model in {folder} stays")
         bundle = f"{folder}/version={version}"
         members = {f"trees_{number}": member for number, member in enumerate(self.members, start=1)}
         run_together(
@@ -84,7 +93,9 @@ class RulModel:
             raise FileNotFoundError(f"no model has been saved in {folder}")
         bundle = f"{folder}/version={versions[-1]}"
         manifest = json.loads(filesystem.read_text(spark, f"{bundle}/manifest.json"))
-        settings = SETTINGS_BY_KIND[manifest["kind"]](**manifest["settings"])
+        kind = SETTINGS_BY_KIND[manifest["kind"]]
+        known = {field.name for field in fields(kind)}
+        settings = kind(**{name: value for name, value in manifest["settings"].items() if name in known})
         scaler = Scaler(tuple(FeatureScale(**scale) for scale in manifest["features"]))
         loads = [partial(settings.model_class.load, f"{bundle}/{name}") for name in manifest["members"]]
         return cls(scaler, settings, tuple(run_together(spark, *loads)))

@@ -9,60 +9,62 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
+from pyspark.sql import Column
 
-from wearline.functions.draws import SEED
+from wearline.functions.draws import SEED, TEST_SHARE, split_of
 
 INPUT_VECTOR = "_inputs"
 
-# Every executor holds the whole model, so a forest may not grow with its table beyond about this many leaves.
-MAX_LEAVES = 1_000_000
-
-_MAX_SHARDS = 20
-_MIN_TREES_PER_SHARD = 4
-
-# A small table has too few partitions to keep all cores busy, so many trees are grown in concurrent groups.
+# Many trees are grown in concurrent groups, each on all training rows, so that cores stay busy between levels.
 _TREES_PER_GROUP = 25
 
 # Beyond this depth, remembering each row's node is cheaper than walking every tree again at each level.
 _SHALLOW_DEPTH = 10
 
 
+@dataclass(frozen=True, kw_only=True)
+class Holdout:
+    """The rows that a model is tested on instead of trained: a share of the readings, or of the whole engines."""
+
+    test_share: float = TEST_SHARE
+    split_by: str = "reading_id"
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.test_share < 1:
+            raise ValueError(f"the test share must be at least 0 and below 1, not {self.test_share}")
+
+    def split(self) -> Column:
+        """'train' or 'test' for each row."""
+        return split_of(self.split_by, self.test_share, self.seed)
+
+
 @dataclass(frozen=True)
-class ForestSettings:
+class ForestSettings(Holdout):
     """A random forest that tries the square root of the features at each split.
 
-    Spark sends every row through every tree at every level, long after further rows have stopped changing a
-    tree of bounded size. A large table is therefore dealt at random into shards of at least ``min_shard_rows``,
-    and each shard grows its share of the trees. All rows are used, and the work is divided by the shard count.
+    Every tree draws from all training rows. Only the three settings here bound the size of the model.
     """
 
     trees: int = 200
     max_depth: int = 20
     min_leaf_rows: int = 4
-    min_shard_rows: int = 200_000
-    seed: int = SEED
 
     kind: ClassVar[str] = "forest"
     model_class: ClassVar[type] = RandomForestRegressionModel
 
-    def estimators(self, n_rows: int) -> list[list[RandomForestRegressor]]:
-        """The estimators for each shard of a table with ``n_rows``; all grow equally many trees."""
-        most_shards = min(n_rows // self.min_shard_rows, self.trees // _MIN_TREES_PER_SHARD, _MAX_SHARDS)
-        shards = _equal_parts(self.trees, most_shards)
-        groups = _equal_parts(self.trees // shards, self.trees // shards // _TREES_PER_GROUP)
-        size = self.trees // shards // groups
-        members = [self._estimator(size, self.seed + member * self.trees) for member in range(shards * groups)]
-        return [members[shard::shards] for shard in range(shards)]
+    def estimators(self) -> list[RandomForestRegressor]:
+        """Estimators that each grow an equal share of the trees."""
+        groups = _equal_parts(self.trees, self.trees // _TREES_PER_GROUP)
+        return [self._estimator(self.trees // groups, self.seed + group * self.trees) for group in range(groups)]
 
     def _estimator(self, trees: int, seed: int) -> RandomForestRegressor:
-        bounded_by_depth = self.trees * 2**self.max_depth <= MAX_LEAVES
         return RandomForestRegressor(
             featuresCol=INPUT_VECTOR,
             labelCol="rul",
             numTrees=trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=0.0 if bounded_by_depth else self.trees / MAX_LEAVES,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
             seed=seed,
@@ -70,19 +72,18 @@ class ForestSettings:
 
 
 @dataclass(frozen=True)
-class BoostingSettings:
+class BoostingSettings(Holdout):
     """Gradient-boosted trees with squared loss."""
 
     trees: int = 12
     max_depth: int = 4
     step_size: float = 0.25
-    seed: int = SEED
 
     kind: ClassVar[str] = "boosting"
     model_class: ClassVar[type] = GBTRegressionModel
 
-    def estimators(self, n_rows: int) -> list[list[GBTRegressor]]:
-        """One shard and one estimator whatever ``n_rows`` is: each tree corrects those before it on the same rows."""
+    def estimators(self) -> list[GBTRegressor]:
+        """A single estimator, since each tree corrects those before it."""
         estimator = GBTRegressor(
             featuresCol=INPUT_VECTOR,
             labelCol="rul",
@@ -92,7 +93,7 @@ class BoostingSettings:
             lossType="squared",
             seed=self.seed,
         )
-        return [[estimator]]
+        return [estimator]
 
 
 def _equal_parts(total: int, most: int) -> int:
@@ -107,6 +108,3 @@ FULL_FOREST = ForestSettings()
 
 # Each level of depth costs at least one pass over the data, so exploratory runs use a smaller forest.
 QUICK_FOREST = ForestSettings(trees=20, max_depth=8)
-
-# Ranking features takes up to one fit per feature, one after another, and needs less precision still.
-SCREENING_FOREST = ForestSettings(trees=12, max_depth=6)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.values import finite
+from wearline.functions.values import finite, quoted
 from wearline.operators.labels import IS_USABLE, engine_lives, label_rul, usable_readings
 from wearline.schema import CHANNELS, READING_KEYS, TREND_SENSORS
 
@@ -91,6 +91,7 @@ def degradation_profile(telemetry: DataFrame, step: int = WEAR_CURVE_STEP) -> Da
 def _unpivot(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """``place`` and ``value`` for each named column. One empty row is added, so that every column appears."""
     empty_row = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    names = [quoted(name) for name in names]
     padded = rows.select(*keep, *names).unionByName(empty_row, allowMissingColumns=True)
     values = padded.selectExpr(*keep, f"posexplode(array({', '.join(names)})) AS (place, value)")
     return values.withColumn("value", finite("value"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.values import double_sql
+from wearline.functions.values import double_sql, quoted
 from wearline.operators.profiles import column_statistics
 from wearline.session import small_table
 
@@ -72,7 +72,8 @@ class FeatureScale:
         return replace(self, mean_value=mean_value, scale=scale)
 
     def standardized_sql(self) -> str:
-        return f"coalesce(({self.feature} - {double_sql(self.mean_value)}) * {double_sql(1 / self.scale)}, 0D)"
+        centred = f"{quoted(self.feature)} - {double_sql(self.mean_value)}"
+        return f"coalesce(({centred}) * {double_sql(1 / self.scale)}, 0D)"
 
 
 @dataclass(frozen=True)
@@ -127,5 +128,5 @@ def _pooled(records: Iterable[Row], names: Sequence[str]) -> dict[str, Moments]:
     pooled = dict.fromkeys(names, Moments())
     for record in records:
         mean, deviation = record.mean_value or 0.0, record.std_value or 0.0
-        pooled[record.channel] += Moments(record.n_present, record.n_missing, mean, deviation * deviation)
+        pooled[names[record.place]] += Moments(record.n_present, record.n_missing, mean, deviation * deviation)
     return pooled

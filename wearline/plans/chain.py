@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from wearline.models.settings import FULL_FOREST, ForestSettings
 from wearline.operators.metrics import rmse
 from wearline.plans import ingest, telemetry, training
 from wearline.sources import filesystem
-from wearline.sources.files import read_feature_file, write_parquet
+from wearline.sources.files import write_parquet
+from wearline.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,19 +27,20 @@ def raw_text_to_fleet_status(
     Stages hand over only through files. A rerun skips those that finished for the same input and settings.
     """
     feature_dir, model_dir = f"{output_dir}/{ingest.FEATURE_FILE_NAME}", f"{output_dir}/model"
+    features = cache(lambda: training.parse_feature_file(spark, feature_dir))
 
     def predict() -> None:
-        model = RulModel.load(spark, model_dir)
-        predictions = training.predict_fleet(read_feature_file(spark, feature_dir), model, output_dir)
+        predictions = training.predict_fleet(features(), RulModel.load(spark, model_dir), output_dir)
         write_parquet(fleet_status(predictions), output_dir, "fleet_status")
 
     stages = {
         f"load {_fingerprint(spark, input_dir)}": lambda: telemetry.load_telemetry(spark, input_dir, output_dir),
         "features": lambda: ingest.write_feature_file(telemetry.telemetry_table(spark, output_dir).read(), output_dir),
-        f"train {settings}": lambda: training.train_model(read_feature_file(spark, feature_dir), model_dir, settings),
+        f"train {settings}": lambda: training.train_model(features(), model_dir, settings),
         "predict": predict,
     }
-    _resume(spark, f"{output_dir}/_finished_stages", stages)
+    with scratch_scope(spark):
+        _resume(spark, f"{output_dir}/_finished_stages", stages)
     return spark.read.parquet(f"{output_dir}/fleet_status")
 
 

@@ -1,8 +1,12 @@
 """The model jobs: fit, evaluate and save a model, and predict every cycle of the fleet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.functions.draws import SEED, TEST_SHARE
 from wearline.functions.values import clamp_rul
 from wearline.models import validation
 from wearline.models.fitting import TrainingSet, laid_out_for_training
@@ -12,49 +16,62 @@ from wearline.operators.features import feature_columns
 from wearline.operators.forecasts import risk_level_counts, with_error_and_risk
 from wearline.operators.labels import engine_lives, label_rul, usable_readings
 from wearline.operators.metrics import maintenance_measures, regression_measures
-from wearline.operators.splits import split_rows
 from wearline.schema import READING_KEYS, SENSORS
 from wearline.session import run_together, small_table
 from wearline.sources.files import read_feature_file, read_json, write_csv, write_json, write_parquet
+from wearline.workspace import materialize
 
 METRICS = """n_rows bigint, test_rows bigint, train_rmse double, test_rmse double, test_mae double, test_r2 double,
              cv_rmse double, cv_std double, bias double, bias_pct double, early_detection_rate double,
              over_maintenance bigint, under_maintenance bigint, rows_flagged bigint, annual_savings double"""
 
 
-def train_model(features: DataFrame, model_dir: str, settings: Settings = FULL_FOREST) -> RulModel:
-    """Fit on the training share of a feature table and save the model."""
+def fit_model(features: DataFrame, settings: Settings = FULL_FOREST) -> RulModel:
+    """Fit on the rows of a feature table that the settings do not hold out."""
     with laid_out_for_training(features) as rows:
-        model = TrainingSet.of(_side(rows, "train", settings), feature_columns(features)).fit(settings)
+        return TrainingSet.of(rows.where(settings.split() == "train"), feature_columns(features)).fit(settings)
+
+
+def train_model(features: DataFrame, model_dir: str, settings: Settings = FULL_FOREST) -> RulModel:
+    """:func:`fit_model`, and save the model."""
+    model = fit_model(features, settings)
     model.save(features.sparkSession, model_dir)
     return model
 
 
-def train_and_evaluate(features: DataFrame, model_dir: str, settings: ForestSettings = FULL_FOREST) -> RulModel:
+def train_and_evaluate(
+    features: DataFrame, model_dir: str, settings: ForestSettings = FULL_FOREST, cross_validate: bool = True
+) -> RulModel:
     """:func:`train_model`, with the model's metrics and feature importances written beside it.
 
-    The final fit and the five cross-validation fits run together on one cached copy of the rows.
+    The final fit, with all that follows from it, runs beside the five cross-validation fits on one cached copy of
+    the rows. Without ``cross_validate``, the two metrics that come from those fits are null.
     """
-    spark = features.sparkSession
-    names = feature_columns(features)
+    spark, names = features.sparkSession, feature_columns(features)
     with laid_out_for_training(features) as rows:
-        train, test = _side(rows, "train", settings), _side(rows, "test", settings)
-        model, folds = run_together(
-            spark,
-            lambda: TrainingSet.of(train, names).fit(settings),
-            lambda: validation.cross_validate(train, names, settings),
-        )
-        measures = [F.count("*").alias("n_rows"), *regression_measures()]
-        fitted, held_out, *_ = run_together(
-            spark,
-            lambda: model.predict(train).agg(*measures).first(),
-            lambda: model.predict(test).agg(*measures, F.struct(*maintenance_measures()).alias("upkeep")).first(),
-            lambda: model.save(spark, model_dir),
-            lambda: write_importances(spark, model, model_dir),
-            lambda: write_csv(folds, model_dir, "cross_validation"),
-        )
+        train, test = (rows.where(settings.split() == side) for side in ("train", "test"))
+
+        def fit_and_measure() -> tuple[RulModel, Row, Row]:
+            model = TrainingSet.of(train, names).fit(settings)
+            measures = [F.count("*").alias("n_rows"), *regression_measures()]
+            fitted, held_out, *_ = run_together(
+                spark,
+                lambda: model.predict(train).agg(*measures).first(),
+                lambda: model.predict(test).agg(*measures, F.struct(*maintenance_measures()).alias("upkeep")).first(),
+                lambda: (model.save(spark, model_dir), write_importances(spark, model, model_dir)),
+            )
+            return model, fitted, held_out
+
+        def fold_errors() -> Sequence[float | None]:
+            if not cross_validate:
+                return None, None
+            folds = validation.cross_validate(train, names, settings)
+            write_csv(folds, model_dir, "cross_validation")
+            return folds.select("cv_rmse", "cv_std").first()
+
+        (model, fitted, held_out), spread = run_together(spark, fit_and_measure, fold_errors)
     sizes = (fitted.n_rows + held_out.n_rows, held_out.n_rows)
-    accuracy = (fitted.rmse, held_out.rmse, held_out.mae, held_out.r2, *folds.select("cv_rmse", "cv_std").first())
+    accuracy = (fitted.rmse, held_out.rmse, held_out.mae, held_out.r2, *spread)
     write_json(small_table(spark, [(*sizes, *accuracy, *held_out.upkeep)], METRICS), model_dir, "metrics")
     return model
 
@@ -70,26 +87,63 @@ def write_importances(spark: SparkSession, model: RulModel, model_dir: str) -> D
 
 
 def predict_fleet(features: DataFrame, model: RulModel, output_dir: str) -> DataFrame:
-    """Write every row of a feature table with its prediction, and the rows in each risk level."""
-    scored = with_error_and_risk(model.predict(split_rows(features, seed=model.settings.seed)))
-    predictions = write_csv(scored, output_dir, "fleet_predictions")
-    write_csv(risk_level_counts(predictions), output_dir, "risk_level_counts")
+    """Write every row of a feature table with its prediction, and the rows in each risk level.
+
+    The rows are scored once into a shared table, which is also what is returned; no CSV is parsed again.
+    """
+    scored = with_error_and_risk(model.predict(features.withColumn("split", model.settings.split())))
+    predictions = materialize(scored, "predictions")
+    run_together(
+        features.sparkSession,
+        lambda: write_csv(predictions, output_dir, "fleet_predictions"),
+        lambda: write_csv(risk_level_counts(predictions), output_dir, "risk_level_counts"),
+    )
     return predictions
 
 
+def parse_feature_file(spark: SparkSession, feature_dir: str) -> DataFrame:
+    """A feature file as a shared table, so that its text is parsed once however often a job reads it."""
+    return materialize(read_feature_file(spark, feature_dir), "features")
+
+
 def train_and_score_fleet(
-    spark: SparkSession, feature_dir: str, model_dir: str, output_dir: str, settings: ForestSettings = FULL_FOREST
+    spark: SparkSession,
+    feature_dir: str,
+    model_dir: str,
+    output_dir: str,
+    settings: ForestSettings = FULL_FOREST,
+    cross_validate: bool = True,
+) -> DataFrame:
+    """The whole model job on a feature file with any features. Returns the fleet predictions."""
+    features = parse_feature_file(spark, feature_dir)
+    return predict_fleet(features, train_and_evaluate(features, model_dir, settings, cross_validate), output_dir)
+
+
+def train_on_feature_file(
+    spark: SparkSession,
+    feature_dir: str,
+    model_dir: str,
+    output_dir: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    settings: ForestSettings = FULL_FOREST,
 ) -> DataFrame:
-    """The whole model job on a feature file. Returns the fleet predictions."""
-    features = read_feature_file(spark, feature_dir)
-    return predict_fleet(features, train_and_evaluate(features, model_dir, settings), output_dir)
+    """:func:`train_and_score_fleet` with a chosen test share and a single fit, to try out one's own features."""
+    chosen = replace(settings, test_share=test_share, seed=seed)
+    return train_and_score_fleet(spark, feature_dir, model_dir, output_dir, chosen, cross_validate=False)
 
 
 def train_vector_model(telemetry: DataFrame, model_dir: str, settings: Settings = FULL_FOREST) -> RulModel:
-    """Fit and save the model that positional requests address: all raw sensors, then the cycle."""
+    """Fit, on all usable readings, the model that positional requests address: all raw sensors, then the cycle.
+
+    Without such readings nothing is saved, so that requests keep getting the stand-by answer.
+    """
     labelled = label_rul(usable_readings(telemetry, SENSORS), engine_lives(telemetry))
     features = labelled.selectExpr(*READING_KEYS, "rul", *SENSORS, "double(cycle) AS time_in_cycles")
-    return train_model(features, model_dir, settings)
+    model = fit_model(features, replace(settings, test_share=0))
+    if model.members:
+        model.save(telemetry.sparkSession, model_dir)
+    return model
 
 
 def train_boosted(features: DataFrame, model_dir: str, output_dir: str, settings: BoostingSettings) -> DataFrame:
@@ -98,7 +152,7 @@ def train_boosted(features: DataFrame, model_dir: str, output_dir: str, settings
     Unlike a forest, boosting can predict a negative life, so predictions are clamped at zero.
     """
     model = train_model(features, model_dir, settings)
-    scored = model.predict(split_rows(features, seed=settings.seed))
+    scored = model.predict(features.withColumn("split", settings.split()))
     clamped = scored.select(*READING_KEYS, "rul", "split", clamp_rul(F.col("predicted_rul")).alias("predicted_rul"))
     predictions = write_parquet(clamped, output_dir, "boosted_predictions")
     write_json(predictions.where("split = 'test'").agg(*regression_measures()), model_dir, "test_accuracy")
@@ -129,7 +183,3 @@ def eliminate_sensors(features: DataFrame, model_dir: str, settings: ForestSetti
         smallest, steps = validation.eliminate_features(rows, feature_columns(features), settings)
     smallest.save(features.sparkSession, model_dir)
     return write_csv(steps, model_dir, "elimination")
-
-
-def _side(rows: DataFrame, side: str, settings: Settings) -> DataFrame:
-    return split_rows(rows, seed=settings.seed).where(f"split = '{side}'")

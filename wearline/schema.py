@@ -34,6 +34,9 @@ VECTOR_FEATURES = SENSORS + ("time_in_cycles",)
 
 READING_KEYS = ("reading_id", "engine_id", "cycle")
 
+# What training, validation and scoring add to a feature table.
+RESULT_COLUMNS = ("split", "fold", "predicted_rul", "baseline_rul", "prediction_error", "risk_level")
+
 # A cycle may be read many times, so load order completes the order of an engine's series.
 SERIES_ORDER = ("cycle", "reading_id")
 

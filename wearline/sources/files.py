@@ -3,10 +3,14 @@
 Every task writes its own part file. Sorted rows stay sorted when the parts are taken in name order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+import csv
 
-from wearline.schema import FEATURE_FILE
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+from wearline.functions.values import finite, quoted
+from wearline.schema import FEATURE_FILE, READING_KEYS, RESULT_COLUMNS
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -56,13 +60,26 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV through which the data job hands features to the model job.
+    """A CSV with a header, in which every column but the keys and the label ``rul`` is a numeric feature.
 
-    A file from another tool may lack ``reading_id``. A hash of the row then stands in, which keeps splits and
-    folds independent of row order and of the division into files.
+    Rows without a label are left out, and NaN and infinities become null. A feature named like a column that the
+    model jobs add gets the suffix ``_feature``. If the file lacks ``reading_id``, a hash of the row stands in, which
+    keeps splits and folds independent of row order and of the division into files; other keys that it lacks are null.
     """
-    declared = StructType.fromDDL(FEATURE_FILE)
-    header = spark.read.text(path).first()
-    if header is None or header.value.startswith("reading_id,"):
-        return read_csv(spark, path, declared)
-    return read_csv(spark, path, declared[1:]).selectExpr("xxhash64(*) AS reading_id", "*")
+    first_line = spark.read.text(path).first()
+    names = StructType.fromDDL(FEATURE_FILE).names if first_line is None else next(csv.reader([first_line.value]))
+    keys = {name: name.lower() for name in names if name.lower() in (*READING_KEYS, "rul")}
+    if "rul" not in keys.values() or len(keys) == len(names):
+        raise ValueError(f"the header in {path} must name rul and at least one feature")
+    declared = StructType([StructField(name, LongType() if name in keys else DoubleType()) for name in names])
+
+    def cleaned(name: str) -> Column:
+        if name in keys:
+            return F.col(name).alias(keys[name])
+        return finite(quoted(name)).alias(f"{name}_feature" if name.lower() in RESULT_COLUMNS else name)
+
+    rows = read_csv(spark, path, declared).select(*map(cleaned, names))
+    if "reading_id" not in rows.columns:
+        rows = rows.selectExpr("xxhash64(*) AS reading_id", "*")
+    absent = [f"bigint(null) AS {key}" for key in READING_KEYS if key not in rows.columns]
+    return rows.selectExpr("*", *absent).where("rul IS NOT NULL")
