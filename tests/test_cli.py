@@ -31,7 +31,7 @@ COMMANDS = {
     "score-requests --input {data}/fleet_requests.parquet --model {model} --output {out} --strict": "strict_responses",
     "score-positional --input {data}/vector_requests.parquet --model {out}/none --output {out}": "vector_responses",
     "score-fleet --input {service} --labels {labels} --model {model} --output {out}": "current_predictions",
-    "stream-lines --input {raw} --output {out}": "readings",
+    "stream-lines --input {raw} --output {out}": "engine_telemetry",
     "stream-fleet-risk --input {data}/train_telemetry.parquet --output {out}": "fleet_risk",
     "stream-latest --input {service} --output {out}": "latest_readings",
     "stream-features --input {service} --output {out}": "rolling_features",

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import ParseException
+from pyspark.sql import functions as F
 
 from tests.samples import SMALL_FOREST, edge_case_tables, frame, line, line_of, readings, small_fleet, write_text
 from tests.support import assert_same_rows, csv_records, json_records, written_lines
@@ -58,7 +59,7 @@ def test_the_data_job_writes_its_reports_and_writes_the_same_again(spark, tmp_pa
     first = [csv_records(out / name) for name in reports]
     assert ingest.ingest_and_report(spark, str(raw), str(out)).collect() == [receipt]
     assert [csv_records(out / name) for name in reports] == first
-    assert spark.sql(f"SELECT count(*) FROM {telemetry.TABLE_NAME}").first()[0] == 819
+    assert spark.sql("SELECT count(*) FROM engine_telemetry").first()[0] == 819
 
 
 @pytest.mark.parametrize("lines", [[], ["", "junk"]])
@@ -92,6 +93,19 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(spark,
     assert quarantined(spark, tmp_path, "updates", "engine_id", "cycle") == [(None, 7)]
 
 
+def test_a_one_engine_delivery_rewrites_only_its_own_range(spark, tmp_path):
+    stored = telemetry.store_telemetry(frame(spark, small_fleet()), str(tmp_path))
+    ranges = stored.groupBy(F.regexp_extract(F.input_file_name(), "range=\\d+", 0)).agg(F.collect_set("engine_id"))
+    [touched] = [name for name, engines in ranges.collect() if 12 in engines]
+
+    merged = telemetry.merge_updates(frame(spark, readings({12: [1, 500]})), str(tmp_path))
+
+    before, after = set(stored.inputFiles()), set(merged.inputFiles())
+    assert len(before & after) >= 7 and all(f"/{touched}/" in name for name in before ^ after)
+    assert_same_rows(merged.where("engine_id <> 12").collect(), stored.where("engine_id <> 12").collect())
+    assert merged.where("engine_id = 12 AND rul = 500 - cycle").count() == 100
+
+
 def test_reports_take_queries_only(spark, tmp_path):
     out = str(tmp_path)
     telemetry.store_telemetry(frame(spark, readings({1: [1, 2, 4]})), out)

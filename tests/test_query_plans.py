@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tests.support import shared_tables
-from wearline.operators import dashboard, fleet, labels
+from wearline.operators import dashboard, fleet, labels, merge
 from wearline.operators.features import training_features
 from wearline.sources.tables import read_table
+from wearline.workspace import materialize
 
 
 @pytest.fixture
@@ -53,5 +54,12 @@ def test_sorted_features_of_hot_engines_read_and_shuffle_the_sensors_once(teleme
     assert re.findall("ReadSchema: (.*)", hot_engine_ends) == ["struct<engine_id:bigint,cycle:bigint>"]
 
 
+def test_a_merge_shuffles_the_stored_readings_once(spark, telemetry, as_if_large, final_plan):
+    table = materialize(merge.labelled_table(telemetry), "table")
+    plan = final_plan(merge.merge_delivery(table, read_table(spark, shared_tables("sf0.01"), "telemetry_updates")))
+    readings, _ = plan.split("BroadcastExchange", maxsplit=1)
+    assert shuffles(readings) == ["rangepartitioning"] and readings.count("FileScan") == 2
+
+
 def test_latest_readings_are_picked_before_the_shuffle(telemetry, final_plan):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", final_plan(dashboard.latest_per_engine(telemetry)))

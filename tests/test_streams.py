@@ -1,5 +1,6 @@
 """Streams must end with the batch result whatever the order of arrival, the batch boundaries and the crashes."""
 
+import os
 import random
 import time
 
@@ -7,16 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import arrow_table, edge_case_tables, frame, line, readings, write_tables, write_text
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.samples import arrow_table, edge_case_tables, frame, line, line_of, readings, write_tables, write_text
+from tests.support import assert_matches_sql, assert_same_rows, csv_records
 from wearline.models.model import RulModel
 from wearline.models.scoring import score_latest_readings
+from wearline.plans import ingest, telemetry
 from wearline.plans.serving import score_fleet_requests
 from wearline.queries import streams as stated
 from wearline.sources import filesystem
 from wearline.sources.stored import PartedTable
 from wearline.sources.tables import SCHEMAS, read_table, stream_parquet
 from wearline.sources.text import stream_lines
+from wearline.streaming import revisions
 from wearline.streaming.forecasts import DailyRiskCounts, RiskEscalations
 from wearline.streaming.requests import RequestScoring
 from wearline.streaming.telemetry import FleetRisk, LatestReadings, LineIngest, RollingFeatures, TelemetryScoring
@@ -126,5 +129,99 @@ def test_a_running_stream_picks_up_text_files_as_they_land(spark, tmp_path, inbo
         query.stop()
 
     assert [tuple(row[1:]) for row in sorted(job.result().collect())] == [(1, 1, 1, 1, 1, 1), (2, 0, 0, 2, 2, 9)]
-    assert job.readings.read().count() == 3
+    assert job.lines.readings.read().count() == 3
     assert [row.line for row in job.quarantine.read().collect()] == ["cut short"]
+
+
+def backdate(path, days: int) -> None:
+    moment = time.time() - days * 24 * 3600
+    os.utime(path, (moment, moment))
+
+
+def test_a_parquet_file_dated_a_month_back_is_not_skipped(spark, tmp_path, inbox, data_dir):
+    schema = SCHEMAS["test_telemetry"]
+    for delivery, age in enumerate([0, 30]):
+        pq.write_table(arrow_table(TABLES["test_telemetry"][delivery::2], schema), inbox / f"{delivery}.parquet")
+        backdate(inbox / f"{delivery}.parquet", age)
+        result = LatestReadings(spark, str(tmp_path / "job")).catch_up(stream_parquet(spark, str(inbox), schema))
+    assert_matches_sql(result, data_dir, stated.STREAM_LATEST_PER_ENGINE_SQL)
+
+
+def test_streamed_text_gives_the_table_and_reports_of_one_load(spark, tmp_path, inbox, monkeypatch, configure):
+    """Files land out of name order, one dated a month back and one during a crash, and are read in several splits."""
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    streamed, loaded, commit = tmp_path / "streamed", tmp_path / "loaded", filesystem.commit
+    # The broken line is made up for this test.
+    lines = ["cut short", "", *map(line_of, readings({1: [1, 2, 3, 60] * 20, 2: range(1, 200)}))]
+
+    def commit_and_die(*arguments):
+        commit(*arguments)
+        raise OSError("simulated crash")
+
+    for delivery, (name, age) in enumerate([("b.txt", 0), ("c.txt", 0), ("a.txt", 30)]):
+        write_text(inbox / name, lines[delivery::3])
+        backdate(inbox / name, age)
+        if delivery == 1:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+                patch.setattr(filesystem, "commit", commit_and_die)
+                LineIngest(spark, str(streamed)).catch_up(stream_lines(spark, str(inbox)))
+        else:
+            LineIngest(spark, str(streamed)).catch_up(stream_lines(spark, str(inbox)))
+    telemetry.load_telemetry(spark, str(inbox), str(loaded))
+
+    def outputs(folder):
+        table = sorted(telemetry.sql_report(spark, "SELECT * FROM engine_telemetry", str(folder), "all").collect())
+        ingest.write_reports(telemetry.current_telemetry(spark, str(folder)), str(folder))
+        telemetry.merge_updates(frame(spark, readings({1: [2, 70]})), str(folder))
+        merged = sorted(telemetry.current_telemetry(spark, str(folder)).collect())
+        return table, csv_records(folder / "ml_features"), csv_records(folder / "degradation_trends"), merged
+
+    assert outputs(streamed) == outputs(loaded)
+
+
+def test_streamed_lines_continue_a_loaded_table(spark, tmp_path, inbox):
+    out = str(tmp_path / "out")
+    telemetry.store_telemetry(frame(spark, readings({1: [1], 2: [1]})), out)
+    write_text(inbox / "a.txt", [line(1, 1), line(1, 5)])
+    LineIngest(spark, out).catch_up(stream_lines(spark, str(inbox)))
+
+    current = telemetry.current_telemetry(spark, out).collect()
+
+    assert sorted((row.engine_id, row.rul) for row in current) == [(1, 0), (1, 4), (1, 4), (2, 0)]
+    assert sorted(row.reading_id for row in current) == [1, 2, 3, 4]
+    assert_same_rows(telemetry.merge_updates(frame(spark, []), out).collect(), current)
+
+
+def test_history_is_not_read_for_rows_in_order_and_once_for_late_ones(spark, tmp_path, monkeypatch, as_if_large):
+    scans, materialize, read = [], revisions.materialize, PartedTable.read
+
+    def recording(rows, purpose):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scans.extend(text for text in plan.splitlines() if "FileScan" in text and "EqualTo(engine_id,2)" in text)
+        return materialize(rows, purpose)
+
+    reads = []
+    monkeypatch.setattr(revisions, "materialize", recording)
+    monkeypatch.setattr(PartedTable, "read", lambda table, **bound: reads.append(table.folder) or read(table, **bound))
+    records = sorted(readings({1: range(1, 200), 2: range(1, 200)}), key=lambda record: record["cycle"])
+    late = records.pop(next(place for place, record in enumerate(records) if record["engine_id"] == 2))
+    job = RollingFeatures(spark, str(tmp_path / "job"))
+
+    for batch_id, batch in enumerate([records[:3], records[3:380], records[380:390]]):
+        job.store(job.prepare(frame(spark, batch)), batch_id)
+    assert reads == []
+    job.store(job.prepare(frame(spark, [late, *records[390:]])), 3)
+
+    assert reads == [str(tmp_path / "job/history")] and len(scans) == 1
+    whole = write_tables(tmp_path, {"test_telemetry": [*records, late]})
+    assert_matches_sql(job.result(), whole, stated.STREAM_ROLLING_FEATURES_SQL)
+
+
+def test_removing_redeliveries_keeps_each_id_once_and_off_the_heap(spark, tmp_path, data_dir, model_dir):
+    job = RequestScoring(spark, str(tmp_path), model_dir)
+    query = job.start(stream_parquet(spark, f"{data_dir}/fleet_requests.parquet", SCHEMAS["fleet_requests"]))
+    query.awaitTermination()
+
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == len(TABLES["fleet_requests"]) / 2
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)

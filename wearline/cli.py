@@ -31,7 +31,7 @@ _OPTIONS = {
     "labels": {"required": True, "help": "text file whose line n is the life left of engine n"},
     "features": {"required": True, "help": "feature CSV, as ingest-and-report writes it"},
     "model": {"required": True, "help": "folder of the saved model"},
-    "query": {"required": True, "help": f"SQL over the table {telemetry.TABLE_NAME}"},
+    "query": {"required": True, "help": f"SQL over the table {schema.TELEMETRY_TABLE}"},
     "name": {"default": "adhoc", "help": "name of the report (default: %(default)s)"},
     "format": {"default": "csv", "choices": list(WRITERS), "help": "format of the report (default: %(default)s)"},
     "strict": {"action": "store_true", "help": "refuse entries that lack a feature instead of counting it as 0"},
@@ -102,8 +102,8 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @command("output")
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rewrite the reports and the feature file from the stored table, as is due after a merge."""
-    return ingest.write_reports(telemetry.telemetry_table(spark, args.output).read(), args.output)
+    """Rewrite the reports and the feature file from the stored table and the lines streamed into it."""
+    return ingest.write_reports(telemetry.current_telemetry(spark, args.output), args.output)
 
 
 @command("query", "output", "name", "format")

@@ -1,19 +1,33 @@
-"""Upserting a later delivery of readings into the labelled telemetry table."""
+"""The rows of the labelled telemetry table: loading, appending and upserting a later delivery.
 
-from pyspark.sql import DataFrame
+Each takes a single shuffle, by ranges of engines, on which cycles are replaced, labels are set and the result is
+left clustered for storing. A hot engine is spread over lanes, and what its lanes must agree on is broadcast.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.operators.labels import engine_lives, label_rul, usable_readings
-from wearline.operators.series import last_rows
-from wearline.operators.skew import join_lookup, join_own_summary
-from wearline.schema import CHANNELS
+from wearline.operators.labels import usable_readings
+from wearline.operators.series import HotEngines, last_rows
+from wearline.operators.skew import hot_key_rows, hot_keys
+from wearline.schema import CHANNELS, READING_KEYS
+from wearline.workspace import materialize
+
+_PAIR = ["engine_id", "cycle"]
+_UNLABELLED = ("origin", *READING_KEYS, *CHANNELS)
 
-_PAIR = ("engine_id", "cycle")
+# Lanes per task's worth of hot rows: hashing cycles to lanes evens out only if the lanes are many.
+_LANES_PER_TASK = 16
 
 
-def labelled_table(telemetry: DataFrame, lives: DataFrame | None = None) -> DataFrame:
+def labelled_table(telemetry: DataFrame) -> DataFrame:
     """The rows of the stored table for a first load."""
-    return label_rul(_from_origin(telemetry, "stored"), lives)
+    return _relabelled(_from_origin(telemetry, "stored"))
+
+
+def append_readings(table: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """The table with further readings, which replace nothing, and every label brought up to date."""
+    return _relabelled(table.select(*_UNLABELLED).unionByName(_from_origin(telemetry, "stored")))
 
 
 def merge_delivery(table: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -21,24 +35,45 @@ def merge_delivery(table: DataFrame, delivery: DataFrame) -> DataFrame:
 
     The last delivered reading of a cycle replaces all its stored readings, so merging twice changes nothing.
     """
-    delivered = usable_readings(delivery)
-    winners = last_rows(_from_origin(delivery, "update"), ["reading_id"], 1, _PAIR)
-    kept = join_lookup(table, delivered.groupBy(*_PAIR).count(), _PAIR, "reading_id", how="anti")
-    merged = kept.unionByName(winners, allowMissingColumns=True)
-
-    # A replacement keeps its cycle, so the new lives follow from the keys alone. Only those of delivered engines
-    # are joined: both joins then have a side the size of the delivery, and a small one shuffles no stored row.
-    keys = table.selectExpr(*_PAIR, "false AS delivered").union(delivered.selectExpr(*_PAIR, "true"))
-    lives = engine_lives(keys, F.expr("any(delivered) AS delivered")).selectExpr(
-        "engine_id", "n_rows", "delivered", "max_cycle AS new_max_cycle"
-    )
-    return (
-        join_own_summary(merged, lives, "reading_id", only="delivered")
-        .withColumn("max_cycle", F.coalesce("new_max_cycle", "max_cycle"))
-        .withColumn("rul", F.expr("max_cycle - cycle"))
-        .select(*table.columns)
+    winners = materialize(last_rows(_from_origin(delivery, "update"), ["reading_id"], 1, _PAIR), "winners")
+    return _relabelled(table.select(*_UNLABELLED), winners)
+
+
+def _relabelled(kept: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    rows = kept.withColumn("_wins", F.lit(False))
+    if winners is not None:
+        rows = rows.unionByName(winners.withColumn("_wins", F.lit(True)))
+    placed = _in_lanes(rows, by_cycle=winners is not None).repartitionByRange("engine_id", "_lane")
+
+    series = Window.partitionBy("engine_id", "_lane").orderBy("cycle")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    replaced = F.lit(False) if winners is None else F.max("_wins").over(series.rangeBetween(0, 0))
+    labelled = placed.withColumns({"_replaced": replaced, "_lane_max": F.max("cycle").over(whole)})
+    return labelled.where("_wins OR NOT _replaced").selectExpr(
+        *_UNLABELLED, "coalesce(_hot_max, _lane_max) AS max_cycle", "max_cycle - cycle AS rul"
     )
 
 
+def _in_lanes(rows: DataFrame, by_cycle: bool) -> DataFrame:
+    """Add ``_lane``, 0 for an ordinary engine, and ``_hot_max``, the highest cycle of a hot one.
+
+    ``by_cycle`` keeps the readings of a cycle in one lane, to meet the one that replaces them. A cycle that is itself
+    too large for a task is replaced here instead, or else scattered.
+    """
+    hot = HotEngines.of(rows)
+    if not hot:
+        return rows.selectExpr("*", "0 AS _lane", "bigint(null) AS _hot_max")
+    ends = rows.where(hot.includes()).groupBy("engine_id").agg(F.max("cycle").alias("_hot_max"))
+    routed, route = rows.join(F.broadcast(ends), "engine_id", "left"), "reading_id"
+    if by_cycle:
+        delivered = rows.where("_wins").selectExpr(*_PAIR, "true AS _delivered")
+        crowded = hot_keys(rows.where(hot.includes()), _PAIR).join(delivered, _PAIR, "left")
+        routed = routed.join(F.broadcast(crowded), _PAIR, "left").where("_wins OR _delivered IS NULL")
+        route = "if(n_rows IS NULL, cycle, reading_id)"
+    n_lanes = _LANES_PER_TASK * hot.n_rows // hot_key_rows(rows)
+    lane = f"if(_hot_max IS NULL, 0, pmod(xxhash64({route}), {n_lanes})) AS _lane"
+    return routed.selectExpr(*rows.columns, lane, "_hot_max")
+
+
 def _from_origin(telemetry: DataFrame, origin: str) -> DataFrame:
     return usable_readings(telemetry, CHANNELS).select(F.lit(origin).alias("origin"), "*")

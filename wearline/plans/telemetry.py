@@ -4,18 +4,18 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearline.operators.labels import IS_USABLE, engine_lives
-from wearline.operators.merge import labelled_table, merge_delivery
-from wearline.schema import LABELLED_TELEMETRY
+from wearline.operators.labels import IS_USABLE
+from wearline.operators.merge import append_readings, labelled_table, merge_delivery
+from wearline.schema import LABELLED_TELEMETRY, TELEMETRY_TABLE
 from wearline.session import run_together
 from wearline.sources.files import WRITERS, write_parquet
-from wearline.sources.stored import ReplacedTable
+from wearline.sources.stored import RangedTable
+from wearline.sources.streamed import StreamedLines
 from wearline.sources.text import read_telemetry_text, rejected_lines, valid_readings
 from wearline.workspace import scratch_scope
 
-TABLE_NAME = "engine_telemetry"
-
 log = logging.getLogger(__name__)
 
 
@@ -27,8 +27,18 @@ class Load:
     rejected: DataFrame
 
 
-def telemetry_table(spark: SparkSession, output_dir: str) -> ReplacedTable:
-    return ReplacedTable(spark, f"{output_dir}/{TABLE_NAME}", LABELLED_TELEMETRY)
+def telemetry_table(spark: SparkSession, output_dir: str) -> RangedTable:
+    return RangedTable(spark, f"{output_dir}/{TELEMETRY_TABLE}", LABELLED_TELEMETRY, "engine_id")
+
+
+def current_telemetry(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored table together with the lines streamed in since it was written, all with current labels."""
+    table = telemetry_table(spark, output_dir)
+    streamed = _streamed_since(table, output_dir)
+    if streamed is None:
+        return table.read()
+    readings, _ = streamed
+    return append_readings(table.read(), readings) if table.exists() else labelled_table(readings)
 
 
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -38,9 +48,12 @@ def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return written
 
 
-def store_telemetry(telemetry: DataFrame, output_dir: str, lives: DataFrame | None = None) -> DataFrame:
-    """Replace the stored table by the labelled readings and name it for SQL."""
-    return _publish(labelled_table(telemetry, lives), output_dir)
+def store_telemetry(telemetry: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the stored table, streamed lines included, by the labelled readings and name it for SQL."""
+    spark = telemetry.sparkSession
+    last_batch = max(StreamedLines(spark, output_dir).batches(), default=-1)
+    table = telemetry_table(spark, output_dir)
+    return _named(table.replace(labelled_table(telemetry), telemetry, last_batch=last_batch))
 
 
 def load_telemetry(spark: SparkSession, input_dir: str, output_dir: str) -> Load:
@@ -49,7 +62,7 @@ def load_telemetry(spark: SparkSession, input_dir: str, output_dir: str) -> Load
         parsed = read_telemetry_text(spark, input_dir)
         table, rejected = run_together(
             spark,
-            lambda: store_telemetry(valid_readings(parsed), output_dir, engine_lives(parsed)),
+            lambda: store_telemetry(valid_readings(parsed), output_dir),
             lambda: quarantine(rejected_lines(parsed), output_dir, "lines"),
         )
     return Load(table, rejected)
@@ -58,29 +71,53 @@ def load_telemetry(spark: SparkSession, input_dir: str, output_dir: str) -> Load
 def merge_updates(delivery: DataFrame, output_dir: str) -> DataFrame:
     """Upsert a delivery into the stored table; readings without engine or cycle are quarantined.
 
-    The table changes in one step at the end, so a stopped merge can simply be run again.
+    Only the ranges of the delivered engines are read and rewritten. The table changes in one step at the end, so a
+    stopped merge can simply be run again.
     """
     spark = delivery.sparkSession
-    merged = merge_delivery(telemetry_table(spark, output_dir).read(), delivery)
-    table, _ = run_together(
-        spark,
-        lambda: _publish(merged, output_dir),
-        lambda: quarantine(delivery.where(f"NOT ({IS_USABLE})"), output_dir, "updates"),
-    )
-    return table
+    table = telemetry_table(spark, output_dir)
+    with scratch_scope(spark):
+        _store_streamed(table, output_dir)
+        merged, _ = run_together(
+            spark,
+            lambda: table.rewrite(delivery.where(IS_USABLE), lambda touched: merge_delivery(touched, delivery)),
+            lambda: quarantine(delivery.where(f"NOT ({IS_USABLE})"), output_dir, "updates"),
+        )
+    return _named(merged)
 
 
 def sql_report(spark: SparkSession, query: str, output_dir: str, name: str, file_format: str = "csv") -> DataFrame:
     """Run an analyst's query over the stored table and write its result to ``reports/<name>``."""
     if not name.replace("-", "_").isidentifier():
         raise ValueError(f"a report name is one plain word, not {name!r}")
-    telemetry_table(spark, output_dir).read().createOrReplaceTempView(TABLE_NAME)
+    _named(current_telemetry(spark, output_dir))
     # Only a query can stand in parentheses, so statements that would change anything do not parse.
     result = spark.sql(f"(\n{query.strip().rstrip(';')}\n)")
     return WRITERS[file_format](result, f"{output_dir}/reports", name)
 
 
-def _publish(rows: DataFrame, output_dir: str) -> DataFrame:
-    table = telemetry_table(rows.sparkSession, output_dir).replace(rows)
-    table.createOrReplaceTempView(TABLE_NAME)
+def _streamed_since(table: RangedTable, output_dir: str) -> tuple[DataFrame, int] | None:
+    """The streamed readings that the table's ranges lack and the last of their batches, if there are any."""
+    lines = StreamedLines(table.spark, output_dir)
+    batches = lines.batches(after=table.notes().get("last_batch", -1))
+    if not batches:
+        return None
+    last_id = table.read().where("origin = 'stored'").agg(F.max("reading_id")).first()[0] if table.exists() else None
+    return lines.as_telemetry(batches, last_id or 0), batches[-1]
+
+
+def _store_streamed(table: RangedTable, output_dir: str) -> None:
+    """Move streamed lines into the ranges, where a delivery can replace them. :func:`current_telemetry` stays equal."""
+    streamed = _streamed_since(table, output_dir)
+    if streamed is None:
+        return
+    readings, last_batch = streamed
+    if table.exists():
+        table.rewrite(readings, lambda touched: append_readings(touched, readings), last_batch=last_batch)
+    else:
+        table.replace(labelled_table(readings), readings, last_batch=last_batch)
+
+
+def _named(table: DataFrame) -> DataFrame:
+    table.createOrReplaceTempView(TELEMETRY_TABLE)
     return table

@@ -40,6 +40,8 @@ RESULT_COLUMNS = ("split", "fold", "predicted_rul", "baseline_rul", "prediction_
 # A cycle may be read many times, so load order completes the order of an engine's series.
 SERIES_ORDER = ("cycle", "reading_id")
 
+TELEMETRY_TABLE = "engine_telemetry"
+
 KEY_TYPES = "reading_id bigint, engine_id bigint, cycle bigint"
 TELEMETRY = f"{KEY_TYPES}, {doubles(CHANNELS)}, recorded_at timestamp_ntz"
 LABELLED_TELEMETRY = f"origin string, {KEY_TYPES}, {doubles(CHANNELS)}, max_cycle bigint, rul bigint"

@@ -23,13 +23,18 @@ def commit(spark: SparkSession, folder: str, number: int) -> None:
 
 def committed(spark: SparkSession, folder: str) -> list[int]:
     """The numbers committed in ``folder``, ascending."""
-    system, markers = locate(spark, f"{folder}/_committed")
-    if not system.exists(markers):
+    return numbered_children(spark, f"{folder}/_committed")
+
+
+def numbered_children(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers of the entries ``<prefix><number>`` of a folder, ascending."""
+    system, parent = locate(spark, folder)
+    if not system.exists(parent):
         return []
-    # A long-running stream has thousands of markers, so their paths leave the JVM as one text.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(markers))
+    # There may be thousands, so their paths leave the JVM as one text.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(parent))
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(map(int, re.findall(r"/_committed/(\d+)", listing)))
+    return sorted(map(int, re.findall(rf"/{re.escape(f'{parent.getName()}/{prefix}')}(\d+)[,}}]", listing)))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

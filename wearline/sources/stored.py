@@ -4,17 +4,36 @@ A table is a folder of numbered Parquet parts. A part counts once its marker exi
 never changed afterwards, so readers and a restarted writer always see whole parts. One job writes a table.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wearline.functions.values import double_sql
 from wearline.session import small_table
 from wearline.sources import filesystem
 
 WITHDRAWN = "_withdrawn"
 
+_RANGE_ROWS = 1_000_000
+_MIN_RANGES = 8
+_MAX_RANGES = 4096
+
+_MAX_LISTED_KEYS = 1000
+
+
+def scan_filter(keys: DataFrame, key: str) -> Column:
+    """A condition that holds for all bigint ``keys``, by which a scan of files sorted by key skips most of them.
+
+    Few keys are listed, and more are bounded by their range. A join must still pick the exact ones.
+    """
+    some = [value for [value] in keys.select(key).distinct().take(_MAX_LISTED_KEYS + 1)]
+    if len(some) <= _MAX_LISTED_KEYS:
+        return F.expr(f"{key} IN ({', '.join(f'{value}L' for value in some) or 'null'})")
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
 
 class PartedTable:
     """The parts of one folder. Reading gives all of them, which makes it an append-only table."""
@@ -51,21 +70,73 @@ class PartedTable:
         return f"{self.folder}/part={part}"
 
 
-class ReplacedTable:
-    """A table that each run replaces as a whole. A run may read the version that it replaces."""
+class RangedTable:
+    """A table stored in ranges of a bigint key, so that a change rewrites only the ranges that it touches.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        self._versions = PartedTable(spark, folder, schema)
+    Each part is one partitioned write. Its manifest lists the keys at which ranges start, and for each range the
+    part that holds its current rows. A run may read the rows that it replaces.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.key = key
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        self._versions.write_part(rows, max(self._versions.parts(), default=0) + 1)
-        return self.read()
+    def exists(self) -> bool:
+        return bool(filesystem.committed(self.spark, self.folder))
+
+    def notes(self) -> dict:
+        """What the writers recorded together with the current rows."""
+        return self._manifest()["notes"] if self.exists() else {}
 
     def read(self) -> DataFrame:
-        versions = self._versions.parts()
-        if not versions:
-            raise FileNotFoundError(f"no table has been stored in {self._versions.folder}")
-        return self._versions.read_parts(versions[-1:]).drop("part")
+        return self._read_ranges(self._manifest()["parts"])
+
+    def replace(self, rows: DataFrame, keys: DataFrame, **notes: object) -> DataFrame:
+        """Replace the whole table. ``keys`` has the keys of ``rows`` and is cheaper to scan; it sets the ranges."""
+        n_ranges = min(max(keys.count() // _RANGE_ROWS, _MIN_RANGES), _MAX_RANGES)
+        quantiles = keys.approxQuantile(self.key, [cut / n_ranges for cut in range(1, n_ranges)], 0.1 / n_ranges)
+        return self._commit(rows, {"cuts": sorted(set(quantiles)), "parts": [], "notes": notes})
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: object) -> DataFrame:
+        """Replace the ranges in which ``keys`` fall by the ``change`` of their rows, and leave the others alone."""
+        manifest = self._manifest()
+        touched = {number for [number] in keys.select(self._range_number(manifest["cuts"])).distinct().collect()}
+        rows = change(self._read_ranges([pair for pair in manifest["parts"] if pair[0] in touched]))
+        untouched = [pair for pair in manifest["parts"] if pair[0] not in touched]
+        return self._commit(rows, manifest | {"parts": untouched, "notes": manifest["notes"] | notes})
+
+    def _commit(self, rows: DataFrame, manifest: dict) -> DataFrame:
+        """Every task writes a file per range that it holds, so ``rows`` should come clustered by key."""
+        part = max(filesystem.committed(self.spark, self.folder), default=0) + 1
+        path = f"{self.folder}/part={part}"
+        ranged = rows.select(*StructType.fromDDL(self.schema).names, self._range_number(manifest["cuts"]))
+        ranged.sortWithinPartitions("range", self.key).write.mode("overwrite").partitionBy("range").parquet(path)
+        written = [(number, part) for number in filesystem.numbered_children(self.spark, path, "range=")]
+        manifest = manifest | {"parts": [*manifest["parts"], *written]}
+        filesystem.write_text(self.spark, f"{path}/_manifest.json", json.dumps(manifest))
+        filesystem.commit(self.spark, self.folder, part)
+        return self._read_ranges(manifest["parts"])
+
+    def _manifest(self) -> dict:
+        parts = filesystem.committed(self.spark, self.folder)
+        if not parts:
+            raise FileNotFoundError(f"no table has been stored in {self.folder}")
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/part={parts[-1]}/_manifest.json"))
+
+    def _read_ranges(self, parts: Sequence[Sequence[int]]) -> DataFrame:
+        paths = [f"{self.folder}/part={part}/range={number}" for number, part in parts]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _range_number(self, cuts: Sequence[float]) -> Column:
+        """A binary search for the number of cuts at or below the key."""
+        starts = f"cast(array({', '.join(map(double_sql, cuts))}) AS array<double>)"
+        steps = ", ".join(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
+        advance = f"(below, step) -> below + if(get({starts}, below + step - 1) <= {self.key}, step, 0)"
+        return F.expr(f"aggregate(array({steps}), 0, {advance})").alias("range")
 
 
 class KeyedTable:
@@ -85,18 +156,20 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, at most one per key. A row marked ``WITHDRAWN`` removes its key."""
-        self._changes.write_part(_marked(rows), batch_id)
+        self._changes.write_part(self._stored_form(rows), batch_id)
         snapshot, changes = self._current_parts(batch_id + 1)
         due = changes and len(changes) % self._compact_every == 0
         if due and self._changes.read_parts(changes).count() >= self._snapshots.read_parts(snapshot).count():
-            self._snapshots.write_part(_marked(self.read(before=batch_id + 1)), batch_id)
+            self._snapshots.write_part(self._stored_form(self.read(before=batch_id + 1)), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the given batch."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before the given batch; of all keys, or only of ``keys``."""
         snapshot, changes = self._current_parts(before)
         rows = self._changes.read_parts(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_parts(snapshot))
+        if keys is not None and (snapshot or changes):
+            rows = rows.where(scan_filter(keys, self._key)).join(keys.select(self._key).distinct(), self._key, "semi")
         if len(snapshot) + len(changes) > 1:
             rows = rows.groupBy(self._key).agg(F.expr("max_by(struct(*), part) AS newest")).select("newest.*")
         return rows.where(f"NOT {WITHDRAWN}").drop(WITHDRAWN, "part")
@@ -105,6 +178,6 @@ class KeyedTable:
         snapshot = self._snapshots.parts(before)[-1:]
         return snapshot, [part for part in self._changes.parts(before) if part > max(snapshot, default=-1)]
 
-
-def _marked(rows: DataFrame) -> DataFrame:
-    return rows if WITHDRAWN in rows.columns else rows.withColumn(WITHDRAWN, F.lit(False))
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        marked = rows if WITHDRAWN in rows.columns else rows.withColumn(WITHDRAWN, F.lit(False))
+        return marked.sortWithinPartitions(self._key)

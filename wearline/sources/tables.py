@@ -1,6 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (one file or a folder of files)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wearline import schema
 
@@ -19,6 +20,14 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of about this much input, so no batch outgrows the cluster.
 BATCH_BYTES = 64 * 1024**3
 
+# By default Spark skips a file dated a week before the newest it has seen, as a restored or moved backlog is.
+MAX_FILE_AGE = "36500d"
+
+
+def arriving_files(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every file, however old, in micro-batches of bounded size."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
+
 
 def read_parquet(spark: SparkSession, path: str, declared: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
@@ -28,8 +37,7 @@ def stream_parquet(spark: SparkSession, path: str, declared: str, batch_bytes: i
     """The files at ``path``, present and future, as a stream."""
     # A file stream refuses a plain path to a single file; a pattern matches a file and a folder alike.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return arriving_files(spark, batch_bytes).schema(declared).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.operators.ordering import with_total_before
 from wearline.schema import CHANNELS
-from wearline.sources.tables import BATCH_BYTES
+from wearline.sources.tables import BATCH_BYTES, arriving_files
 from wearline.workspace import materialize
 
 KEY_FIELDS = ("engine_id", "cycle")
@@ -22,24 +22,34 @@ _PLAIN_LINE = rf"\A{_KEY} {_KEY}(?: -?+[0-9]{{1,18}}+\.?+[0-9]{{0,18}}+){{{len(C
 _BLANK_LINE = r"\A\s*+\z"
 _LABEL_LINE = r"\A\s*+([0-9]{1,9})\s*+\z"
 
+_FILE_AND_SPLIT = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS _split_start")
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` of all text under ``path``, with the position that :func:`number_lines` needs.
 
     Only LF ends a line; a CR is white space.
     """
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS _split_start",
-        "monotonically_increasing_id() AS _serial",
-        "value AS line",
-    )
+    text = spark.read.text(path, lineSep="\n")
+    return text.selectExpr(*_FILE_AND_SPLIT, "monotonically_increasing_id() AS _serial", "value AS line")
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """``file_name`` and ``line`` of the text files that land in ``folder``."""
-    text = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, lineSep="\n")
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
+    """``file_name`` and ``line`` of the text files that land in ``folder``; see :func:`number_arrived_lines`."""
+    text = arriving_files(spark, batch_bytes).text(folder, lineSep="\n")
+    return text.selectExpr(*_FILE_AND_SPLIT, "value AS line")
+
+
+def number_arrived_lines(batch: DataFrame) -> DataFrame:
+    """A micro-batch of lines, computed once, each with a place in load order.
+
+    Rows of a table bring their own ``line_id``. Lines of :func:`stream_lines` get their ``line_no`` in the file,
+    since their place among all files depends on files still to come. The other of the two columns is null.
+    """
+    if "line_id" in batch.columns:
+        return materialize(batch, "lines").withColumn("line_no", F.expr("bigint(null)"))
+    numbered = number_lines(batch.withColumn("_serial", F.monotonically_increasing_id()))
+    return numbered.withColumn("line_id", F.expr("bigint(null)"))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

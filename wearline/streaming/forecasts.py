@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wearline.functions.bands import RISK_LEVEL
 from wearline.functions.values import finite
 from wearline.operators.labels import IS_USABLE
-from wearline.sources.stored import WITHDRAWN, KeyedTable, PartedTable
+from wearline.sources.stored import WITHDRAWN, KeyedTable
 from wearline.streaming.job import StreamJob, first_deliveries
-from wearline.streaming.revisions import IS_NEW, revise_series
+from wearline.streaming.revisions import IS_NEW, SeriesHistory
 
 _FORECAST_KEYS = "forecast_id bigint, engine_id bigint, cycle bigint"
 _OUTCOMES = (*RISK_LEVEL.names, "Unbanded", "Failed")
@@ -52,7 +52,7 @@ class RiskEscalations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._history = PartedTable(spark, f"{folder}/history", f"{_FORECAST_KEYS}, predicted_rul double")
+        self._history = SeriesHistory(spark, folder, f"{_FORECAST_KEYS}, predicted_rul double", "forecast_id", reach=1)
         self.escalations = KeyedTable(
             spark, f"{folder}/escalations", f"{_FORECAST_KEYS}, previous_level string, risk_level string", "forecast_id"
         )
@@ -67,7 +67,7 @@ class RiskEscalations(StreamJob):
 
         # Before its first forecast an engine counts as being at the best level.
         previous_rank = F.coalesce(RISK_LEVEL.rank_of("previous_rul"), F.lit(len(RISK_LEVEL.names)))
-        changes = revise_series(self._history, batch, batch_id, "forecast_id", 1, previous).withColumns(
+        changes = self._history.revise(batch, batch_id, previous).withColumns(
             {
                 "previous_level": RISK_LEVEL.name_of("previous_rul"),
                 "risk_level": RISK_LEVEL.name_of("predicted_rul"),

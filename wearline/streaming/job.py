@@ -1,6 +1,9 @@
 """What all streaming jobs share: saved progress, replay-safe batches and the removal of redeliveries."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearline.workspace import scratch_scope
 
+# Streams remember every id they have seen, which would outgrow the default store on the heap.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its progress in one folder.
@@ -37,14 +50,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute' or, without one, until the present input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run and return :meth:`result`."""
@@ -57,9 +71,19 @@ class StreamJob(ABC):
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on the first copy of each key, however late the others come. The state holds keys only.
-
-    Copies are first removed per input partition, so a flood of one redelivery does not reach a single task.
-    """
-    thinned = stream.withColumn("_partition", F.spark_partition_id()).dropDuplicates([key, "_partition"])
-    return thinned.drop("_partition").dropDuplicates([key])
+    """Pass on the first copy of each key, however late the others come. The state holds keys only."""
+    return stream.dropDuplicates([key])
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_STORE_DEFAULTS`` that the deployment leaves open. A query copies them as it starts."""
+    with _starting:
+        unset = {key: value for key, value in STATE_STORE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

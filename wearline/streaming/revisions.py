@@ -1,49 +1,87 @@
 """Keeping trailing windows right when rows arrive out of order, without recomputing whole series."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.operators.series import WindowColumns, first_rows, last_rows, with_trailing
-from wearline.operators.skew import join_lookup
-from wearline.sources.stored import PartedTable
+from wearline.operators.skew import join_own_summary
+from wearline.sources.stored import KeyedTable, PartedTable, scan_filter
 from wearline.workspace import materialize
 
 IS_NEW = "_is_new"
 
 
-def revise_series(
-    history: PartedTable, arrivals: DataFrame, batch_id: int, row_id: str, reach: int, columns: WindowColumns
-) -> DataFrame:
-    """Append the unseen arrivals to ``history`` and return the rows whose window they enter.
+class SeriesHistory:
+    """Every row that has arrived, of series ordered by cycle and then ``row_id``, for windows of ``reach`` rows.
 
-    Series are ordered by cycle, then ``row_id``. The result holds the new rows, marked ``IS_NEW``, and the
-    stored rows at most ``reach`` places after one, all with ``columns`` computed afresh.
+    Each engine's last rows are also kept apart, and are all that arrivals in order need. The full history, sorted
+    by engine, is read only for the engines with a late or repeated row, and then once.
     """
-    known = history.read(before=batch_id)
-    if history.parts(before=batch_id):
-        known = materialize(_neighbours(known, arrivals, row_id, reach).distinct(), "neighbours")
-    history.write_part(arrivals.distinct().join(known, row_id, "left_anti"), batch_id)
-    unseen = history.read_parts([batch_id]).drop("part")
-    rows = unseen.withColumn(IS_NEW, F.lit(True)).unionByName(known.withColumn(IS_NEW, F.lit(False)))
 
-    def marked(series: WindowSpec) -> dict[str, Column]:
-        return {"_revised": F.max(IS_NEW).over(series.rowsBetween(-reach, 0)), **columns(series)}
+    def __init__(self, spark: SparkSession, folder: str, schema: str, row_id: str, reach: int) -> None:
+        self.rows = PartedTable(spark, f"{folder}/history", schema)
+        tail_schema = f"engine_id bigint, n_rows bigint, tail array<struct<{schema}>>"
+        self._tails = KeyedTable(spark, f"{folder}/tails", tail_schema, "engine_id")
+        self._row_id = row_id
+        self._order = ["cycle", row_id]
+        self._reach = reach
 
-    return with_trailing(rows, ["cycle", row_id], reach, marked).where("_revised").drop("_revised")
+    def revise(self, arrivals: DataFrame, batch_id: int, columns: WindowColumns) -> DataFrame:
+        """Append the unseen arrivals and return the rows whose window they enter.
 
+        The result holds the new rows, marked ``IS_NEW``, and the stored rows at most ``reach`` places after one,
+        all with ``columns`` computed afresh.
+        """
+        unseen, tails = arrivals.distinct(), self._tails.read(before=batch_id)
+        known = tails.select(F.inline("tail"))
+        if self.rows.parts(before=batch_id):
+            arrivals = materialize(unseen, "arrivals")
+            tails = materialize(self._tails.read(before=batch_id, keys=arrivals), "tails")
+            known = self._neighbours(arrivals, tails, batch_id)
+            unseen = arrivals.join(known, self._row_id, "left_anti")
+        self.rows.write_part(unseen.sortWithinPartitions("engine_id", *self._order), batch_id)
+        unseen = self.rows.read_parts([batch_id]).drop("part")
+        self._tails.upsert(self._extended(tails, unseen), batch_id)
 
-def _neighbours(stored: DataFrame, arrivals: DataFrame, row_id: str, reach: int) -> DataFrame:
-    """The stored rows that may lie within ``reach`` of an arrival or be a copy of one; some appear twice.
+        def marked(series: WindowSpec) -> dict[str, Column]:
+            return {"_revised": F.max(IS_NEW).over(series.rowsBetween(-self._reach, 0)), **columns(series)}
 
-    No arrival can fall among an engine's rows below its lowest arriving cycle, nor among the rows of one
-    cycle below its lowest arriving id. Of such a run only the two ends matter, so a hot engine contributes a
-    few rows per cycle instead of its whole history.
-    """
-    order = ["cycle", row_id]
-    lowest = arrivals.groupBy("engine_id").agg(F.min("cycle").alias("_low_cycle"), F.min(row_id).alias("_low_id"))
-    touched = join_lookup(stored, lowest, ["engine_id"], row_id)
-    settled = F.expr(f"cycle < _low_cycle OR {row_id} < _low_id")
-    runs = touched.where(settled).withColumn("_run", F.expr("if(cycle < _low_cycle, null, cycle)"))
-    starts = first_rows(runs.where("_run IS NOT NULL"), order, reach, ["engine_id", "_run"])
-    ends = last_rows(runs, order, reach, ["engine_id", "_run"])
-    return starts.unionByName(ends).drop("_run").unionByName(touched.where(~settled)).select(*stored.columns)
+        rows = unseen.withColumn(IS_NEW, F.lit(True)).unionByName(known.withColumn(IS_NEW, F.lit(False)))
+        return with_trailing(rows, self._order, self._reach, marked).where("_revised").drop("_revised")
+
+    def _extended(self, tails: DataFrame, unseen: DataFrame) -> DataFrame:
+        ends = last_rows(unseen.unionByName(tails.select(F.inline("tail"))), self._order, self._reach)
+        sizes = tails.drop("tail").unionByName(unseen.selectExpr("engine_id", "1L AS n_rows"))
+        packed = ends.selectExpr("engine_id", "struct(*) AS row").unionByName(sizes, allowMissingColumns=True)
+        return packed.groupBy("engine_id").agg(F.sum("n_rows").alias("n_rows"), F.collect_list("row").alias("tail"))
+
+    def _neighbours(self, arrivals: DataFrame, tails: DataFrame, batch_id: int) -> DataFrame:
+        """The stored rows that may lie within ``reach`` of an arrival or be a copy of one."""
+        row_id, known = self._row_id, tails.select(F.inline("tail"))
+        lowest = arrivals.groupBy("engine_id").agg(
+            F.min(F.struct(*self._order)).alias("_low"), F.min(row_id).alias("_low_id")
+        )
+        late = tails.join(lowest, "engine_id").where(f"exists(tail, row -> struct(row.cycle, row.{row_id}) >= _low)")
+        late = materialize(late.selectExpr("engine_id", "n_rows", "_low.cycle AS _low_cycle", "_low_id"), "late")
+        if late.isEmpty():
+            return known
+        stored = self.rows.read(before=batch_id).where(scan_filter(late, "engine_id"))
+        return materialize(self._around_late_rows(stored, late).unionByName(known).distinct(), "neighbours")
+
+    def _around_late_rows(self, stored: DataFrame, late: DataFrame) -> DataFrame:
+        """The rows of the late engines that their arrivals may come near; some appear twice.
+
+        No arrival can fall among an engine's rows below its lowest arriving cycle, nor among the rows of one
+        cycle below its lowest arriving id. Of such a run only the two ends matter, so a hot engine contributes a
+        few rows per cycle instead of its whole history. Every other row is a run of its own.
+        """
+        row_id = self._row_id
+        touched = join_own_summary(stored, late, row_id).where("_low_id IS NOT NULL")
+        runs = touched.selectExpr(
+            *stored.columns,
+            "if(cycle < _low_cycle, null, cycle) AS _run",
+            f"if(cycle < _low_cycle OR {row_id} < _low_id, null, {row_id}) AS _alone",
+        ).selectExpr("*", "explode(if(_run IS NOT NULL AND _alone IS NULL, array(0L, -1L), array(-1L))) AS _flip")
+        # Flipping all bits reverses the order, so that one ranking finds both ends.
+        order = [F.expr(f"{name} ^ _flip") for name in self._order]
+        return first_rows(runs, order, self._reach, ["engine_id", "_run", "_alone", "_flip"]).select(*stored.columns)

@@ -12,48 +12,42 @@ from wearline.operators.labels import IS_USABLE, usable_readings
 from wearline.schema import CHANNELS, FEATURE_CHANNELS, KEY_TYPES, ROLLING_MEANS, SERIES_ORDER, doubles
 from wearline.session import run_together
 from wearline.sources.stored import KeyedTable, PartedTable
-from wearline.sources.text import parse_telemetry_lines, rejected_lines
+from wearline.sources.streamed import StreamedLines
+from wearline.sources.text import number_arrived_lines, parse_telemetry_lines, rejected_lines
 from wearline.streaming.job import StreamJob
-from wearline.streaming.revisions import revise_series
+from wearline.streaming.revisions import SeriesHistory
 from wearline.workspace import cached, materialize
 
 
 class LineIngest(StreamJob):
-    """Appends the valid lines of a stream of ``file_name`` and ``line`` to a table, and quarantines bad ones."""
+    """Appends the valid lines of a stream to the folder's telemetry table, in load order, and quarantines bad ones."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.readings = PartedTable(
-            spark, f"{folder}/readings", f"file_name string, engine_id bigint, cycle bigint, {doubles(CHANNELS)}"
-        )
-        self.quarantine = PartedTable(
-            spark, f"{folder}/quarantine", "file_name string, line string, n_fields int, reason string, bad_field int"
-        )
-        self._tallies = PartedTable(
-            spark,
-            f"{folder}/tallies",
-            "file_name string, status string, engine_id bigint, lines bigint, min_cycle bigint, max_cycle bigint",
-        )
+        self.lines = StreamedLines(spark, folder)
+        schema = """file_name string, line_id bigint, line_no bigint, line string,
+                    n_fields int, reason string, bad_field int"""
+        self.quarantine = PartedTable(spark, f"{folder}/quarantine/streamed_lines", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_telemetry_lines(stream.select("file_name", "line"))
+        return parse_telemetry_lines(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
-            self.readings.write_part(parsed.where("status = 'valid'"), batch_id)
-            tally = parsed.groupBy("file_name", "status", "engine_id").agg(
-                F.expr("count(*) AS lines"), F.expr("min(cycle) AS min_cycle"), F.expr("max(cycle) AS max_cycle")
-            )
-            run_together(
-                self.spark,
-                lambda: self.quarantine.write_part(rejected_lines(parsed), batch_id),
-                lambda: self._tallies.write_part(tally, batch_id),
-            )
+        parsed = number_arrived_lines(batch)
+        run_together(
+            self.spark,
+            lambda: self.lines.readings.write_part(parsed.where("status = 'valid'"), batch_id),
+            lambda: self.quarantine.write_part(rejected_lines(parsed), batch_id),
+        )
+        tally = parsed.groupBy("file_name", "status", "engine_id").agg(
+            F.expr("count(*) AS lines"), F.expr("min(cycle) AS min_cycle"), F.expr("max(cycle) AS max_cycle")
+        )
+        self.lines.tallies.write_part(tally, batch_id)
 
     def result(self) -> DataFrame:
         """The tally of each file, over however many batches its lines came in."""
         return (
-            self._tallies.read()
+            self.lines.tallies.read()
             .groupBy("file_name")
             .agg(
                 F.expr("sum(if(status = 'valid', lines, 0)) AS rows_loaded"),
@@ -119,7 +113,9 @@ class RollingFeatures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._history = PartedTable(spark, f"{folder}/history", f"{KEY_TYPES}, {doubles(ROLLING_MEANS)}")
+        self._history = SeriesHistory(
+            spark, folder, f"{KEY_TYPES}, {doubles(ROLLING_MEANS)}", "reading_id", ROLLING_REACH
+        )
         self.features = KeyedTable(
             spark, f"{folder}/rolling_features", f"{KEY_TYPES}, {doubles(ROLLING_MEANS.values())}", "reading_id"
         )
@@ -128,8 +124,7 @@ class RollingFeatures(StreamJob):
         return usable_readings(stream, ROLLING_MEANS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        revised = revise_series(self._history, batch, batch_id, "reading_id", ROLLING_REACH, rolling_means)
-        self.features.upsert(revised, batch_id)
+        self.features.upsert(self._history.revise(batch, batch_id, rolling_means), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()
@@ -158,9 +153,9 @@ class TelemetryScoring(StreamJob):
         return usable_readings(stream, FEATURE_CHANNELS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reporting = batch.select("engine_id").distinct()
-        remembered = self._recent.read(before=batch_id).join(reporting, "engine_id", "left_semi")
-        recent = materialize(recent_readings(remembered.select(F.inline("readings")).unionByName(batch)), "recent")
+        with cached(batch) as arrivals:
+            remembered = self._recent.read(before=batch_id, keys=arrivals).select(F.inline("readings"))
+            recent = materialize(recent_readings(remembered.unionByName(arrivals)), "recent")
         packed = recent.groupBy("engine_id").agg(F.collect_list(F.struct(*batch.columns)).alias("readings"))
         run_together(
             self.spark,
