@@ -5,7 +5,7 @@ import shlex
 import pytest
 
 from tests.samples import edge_case_tables, line_of, small_fleet, write_tables, write_text
-from tests.support import restore_settings
+from tests.support import csv_records, restore_settings
 from wearline import cli
 from wearline.models.model import RulModel
 from wearline.models.settings import ForestSettings
@@ -21,7 +21,13 @@ COMMANDS = {
     "merge --input {data}/telemetry_updates.parquet --output {made}": "{made}/quarantine/updates",
     "report --output {made}": "{made}/degradation_trends",
     "sql --query 'SELECT count(*) AS n FROM engine_telemetry' --output {made} --name size": "{made}/reports/size",
+    "refresh-after-delivery --input {data}/telemetry_updates.parquet --output {made}": "{made}/delivery_effects",
     "refresh-dashboard --input {raw} --labels {labels} --output {out}": "risk_heatmap",
+    "refresh-drilldown --input {raw} --labels {labels} --output {out} --model {model} --engine 3": "engine_curve",
+    f"train {FEATURES} --model {{made}}/by_engine --output {{out}} --single-fit --split-by engine_id {TINY}": (
+        "fleet_predictions"
+    ),
+    "retrain --input {data}/telemetry_updates.parquet --model {made}/by_engine --output {made}": "{made}/promotion",
     f"train {FEATURES} --model {{out}}/model --output {{out}} {TINY}": "model/metrics",
     f"train-boosted {FEATURES} --model {{out}}/model --output {{out}} {TINY}": "boosted_predictions",
     f"train-positional --input {{data}}/train_telemetry.parquet --model {{out}} {TINY}": "version=1",
@@ -40,6 +46,8 @@ COMMANDS = {
     "stream-daily-counts --input {data}/forecast_log.parquet --output {out}": "daily_risk_counts",
     "stream-escalations --input {data}/forecast_log.parquet --output {out}": "escalations",
     "query maintenance_worklist --data {data} --output {out} --format json": "reports/maintenance_worklist",
+    f"query feature_importance --data {{data}} --output {{out}} {TINY}": "queries/feature_importance/model",
+    "query score_fleet_requests --data {data} --output {out} --model {model}": "queries/score_fleet_requests",
 }
 
 
@@ -72,3 +80,14 @@ def test_a_command_writes_its_output_and_shows_some_rows(paths, tmp_path, capsys
 
     assert any((tmp_path / written.format(**paths)).rglob("part-*"))
     assert sum(text.startswith("|") for text in capsys.readouterr().out.splitlines()) > 1
+
+
+def test_queries_take_the_chosen_engine_bands_and_cycles(paths, tmp_path):
+    for query in ("engine_rul_trend --engine 4", "filter_fleet --bands 'High Risk' --cycles 3 5"):
+        cli.main(shlex.split(f"query {query} --data {paths['data']} --output {tmp_path}"))
+
+    def shown(name: str) -> set[tuple[str, str]]:
+        return {(record["engine_id"], record["cycle"]) for record in csv_records(tmp_path / "reports" / name)}
+
+    assert shown("engine_rul_trend") == {("4", "1"), ("4", "3")}
+    assert shown("filter_fleet") == {("2", "3")}

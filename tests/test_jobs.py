@@ -7,13 +7,25 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from tests.samples import SMALL_FOREST, edge_case_tables, frame, line, line_of, readings, small_fleet, write_text
+from tests.samples import (
+    SMALL_FOREST,
+    edge_case_tables,
+    frame,
+    line,
+    line_of,
+    readings,
+    small_fleet,
+    write_tables,
+    write_text,
+)
 from tests.support import assert_same_rows, csv_records, json_records, written_lines
 from wearline.models.model import RulModel
-from wearline.plans import chain, dashboard, ingest, serving, telemetry, training
+from wearline.plans import chain, dashboard, delivery, ingest, serving, telemetry, training
+from wearline.queries import features
 from wearline.schema import FLEET_REQUESTS, MODEL_FEATURES, VECTOR_REQUESTS
 from wearline.sources import filesystem
 from wearline.sources.files import read_feature_file, write_csv
+from wearline.sources.text import read_label_text
 
 TABLES = edge_case_tables()
 
@@ -72,14 +84,14 @@ def test_the_data_job_runs_without_valid_lines(spark, tmp_path, lines):
 def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(spark, tmp_path, monkeypatch):
     out = str(tmp_path)
     stored = telemetry.store_telemetry(frame(spark, readings({1: [1, 2, 2], 2: [1, 1, 5]})), out).collect()
-    delivery = frame(spark, readings({1: [2, 2, 4], 3: [9], None: [7]}))
+    updates = frame(spark, readings({1: [2, 2, 4], 3: [9], None: [7]}))
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(filesystem, "commit", crash)
-        telemetry.merge_updates(delivery, out)
+        telemetry.merge_updates(updates, out)
     assert_same_rows(telemetry.telemetry_table(spark, out).read().collect(), stored)
 
-    merged = telemetry.merge_updates(delivery, out).collect()
+    merged = telemetry.merge_updates(updates, out).collect()
     assert sorted((row.engine_id, row.cycle, row.origin, row.rul) for row in merged) == [
         (1, 1, "stored", 3),
         (1, 2, "update", 2),
@@ -89,7 +101,7 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(spark,
         (2, 5, "stored", 0),
         (3, 9, "update", 0),
     ]
-    assert_same_rows(telemetry.merge_updates(delivery, out).collect(), merged)
+    assert_same_rows(telemetry.merge_updates(updates, out).collect(), merged)
     assert quarantined(spark, tmp_path, "updates", "engine_id", "cycle") == [(None, 7)]
 
 
@@ -215,3 +227,86 @@ def test_positional_requests_get_the_standby_answer_while_there_is_no_model(spar
     assert answers == {-3: 103, 40: 60, 100: 0, 250: 0}
     with pytest.raises(ValueError, match="positional"):
         serving.score_vector_requests(requests, model_dir, str(tmp_path))
+
+
+def test_cards_show_the_fleet_predictions_or_else_the_mean_life(spark, model_dir, tmp_path):
+    raw, labels, out = (str(tmp_path / name) for name in ("raw", "labels.txt", "out"))
+    records = readings({1: [*range(1, 20), 19, 19], 2: range(5, 9), 3: [1], 4: [1, 2]})
+    write_text(tmp_path / "raw/a.txt", map(line_of, records))
+    write_text(tmp_path / "labels.txt", ["5", "200", "40"])
+
+    def written(name: str, *columns: str) -> list:
+        return sorted(spark.read.parquet(f"{out}/{name}").select(*columns).collect())
+
+    dashboard.refresh_dashboard(spark, raw, labels, out, model_dir, dashboard.Selection(2, ["Low"], (6, 7)))
+
+    fleet = serving.score_service_fleet(frame(spark, records), read_label_text(spark, labels), model_dir, out)
+    predicted = fleet.where("final_rul IS NOT NULL").selectExpr("engine_id", "predicted_rul", "false")
+    assert written("engine_cards", "engine_id", "shown_rul", "used_fallback") == sorted(predicted.collect())
+    assert written("engine_curve", "point_no", "rul") == [(1, 203), (2, 202), (3, 201), (4, 200)]
+    assert written("filtered_readings", "engine_id", "cycle") == [(2, 6), (2, 7)]
+
+    cards = dashboard.refresh_drilldown(spark, raw, labels, out, str(tmp_path / "no_model")).collect()
+
+    assert len(cards) == 3 and all(card.used_fallback and card.shown_rul == card.mean_rul for card in cards)
+    assert set(written("engine_curve", "engine_id")) == {(1,)}
+    assert set(written("filtered_readings", "engine_id")) == {(1,), (3,)}
+
+
+def test_a_feature_file_may_have_any_features_and_is_parsed_once(spark, small_features, tmp_path, monkeypatch):
+    names = ["fan speed", "a.b`c", "it's, \"x\"", "prediction", "split"]
+    own = small_features.select("engine_id", "cycle", "rul", *MODEL_FEATURES[3:8]).toPandas()
+    own.set_axis(["engine_id", "cycle", "RUL", *names], axis=1).to_csv(tmp_path / "own.csv", index=False)
+    parse = training.parse_feature_file
+
+    def parse_then_spoil(*arguments):
+        parsed = parse(*arguments)
+        (tmp_path / "own.csv").write_text("")
+        return parsed
+
+    monkeypatch.setattr(training, "parse_feature_file", parse_then_spoil)
+    folders = [str(tmp_path / name) for name in ("own.csv", "model", "out")]
+
+    training.train_on_feature_file(spark, *folders, test_share=0.5, seed=7, settings=SMALL_FOREST)
+
+    model, [metrics] = RulModel.load(spark, folders[1]), json_records(tmp_path / "model/metrics")
+    assert model.features == (*names[:-1], "split_feature") and model.settings.seed == 7
+    assert metrics["test_rows"] == pytest.approx(len(own) / 2, rel=0.1) and metrics["test_r2"] > 0.8
+    assert {record["feature"] for record in csv_records(tmp_path / "model/feature_importance")} == set(model.features)
+    assert len(csv_records(tmp_path / "out/fleet_predictions")) == len(own)
+
+
+def test_the_summarized_feature_file_holds_only_engine_cycle_label_and_features(spark, tmp_path):
+    [summary] = features.feature_file_summary(spark, write_tables(tmp_path, TABLES), str(tmp_path)).collect()
+    header = set(csv_records(tmp_path / "model_features")[0])
+    assert header == {"engine_id", "cycle", "rul", *MODEL_FEATURES} and summary.n_features == 21
+
+
+def test_a_stopped_refresh_still_compares_with_the_report_from_before(spark, tmp_path, monkeypatch):
+    out, updates = str(tmp_path), frame(spark, readings({1: [200], 2: [60], 3: [1]}))
+    ingest.write_reports(telemetry.store_telemetry(frame(spark, readings({1: range(1, 61), 2: [1]})), out), out)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ingest, "write_feature_file", crash)
+        delivery.refresh_after_delivery(updates, out)
+
+    effects = delivery.refresh_after_delivery(updates, out).drop("mean_rul", "avg_smoothed_pressure").collect()
+
+    high, low = "High Risk - Schedule MRO", "Low - Extend Interval"
+    assert sorted(effects) == [(1, 1, 61, 0, high, low), (2, 1, 2, 2, None, high), (3, 1, 1, 1, None, None)]
+    reports = ["fleet_risk", "fleet_roi", "degradation_trends", "ml_features"]
+    first = [csv_records(tmp_path / name) for name in reports]
+    assert all(row.old_priority == row.new_priority for row in delivery.refresh_after_delivery(updates, out).collect())
+    assert [csv_records(tmp_path / name) for name in reports] == first
+
+
+def test_only_a_strictly_better_forest_is_promoted(spark, small_features, model_dir, tmp_path):
+    out, saved, nothing = str(tmp_path), str(tmp_path / "model"), frame(spark, [])
+    telemetry.store_telemetry(frame(spark, small_fleet()), out)
+    mislabelled = small_features.withColumn("rul", F.col("rul") + 50)
+    training.train_model(mislabelled, saved, replace(SMALL_FOREST, split_by="engine_id", test_share=0.4))
+
+    for promoted in (True, False):
+        assert delivery.retrain_and_promote(nothing, out, saved).first().promoted is promoted
+        assert filesystem.committed(spark, saved) == [1, 2]
+    with pytest.raises(ValueError, match="every engine"):
+        delivery.retrain_and_promote(nothing, out, model_dir)

@@ -1,14 +1,19 @@
 """The model queries on the shared tables: exact where SQL can say, and by held-out accuracy where it cannot."""
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, run_side_by_side, shared_tables, sql_rows
+from tests.samples import write_tables
+from tests.support import assert_same_rows, json_records, run_side_by_side, shared_tables, sql_rows
+from wearline.models.model import RulModel
+from wearline.models.settings import QUICK_FOREST
 from wearline.queries import models, streams
 from wearline.queries.definitions import VALID_BODIES, each
 from wearline.queries.features import ML_FEATURES_SQL
-from wearline.queries.fleet import LABEL_RUL_SQL
+from wearline.queries.fleet import LABEL_RUL_SQL, MERGE_TELEMETRY_UPDATES_SQL
 from wearline.queries.requests import VECTOR_REQUESTS_TO_ROWS_SQL
 from wearline.queries.service import FLEET_SUMMARY_SQL, LABEL_TRUNCATED_RUL_SQL, LATEST_PER_ENGINE_SQL
 from wearline.queries.streams import STREAM_ROLLING_FEATURES_SQL
@@ -18,6 +23,7 @@ ENTRY_KEYS = ["request_id", "entry_no"]
 
 QUERIES = [
     models.sensor_elimination,
+    models.retrain_and_promote,
     models.train_and_score_fleet,
     models.model_metrics_report,
     models.boosted_rul_model,
@@ -43,9 +49,20 @@ def data_dir():
 
 
 @pytest.fixture(scope="module")
-def run(spark, data_dir):
+def outputs(tmp_path_factory):
+    """The folder in which each query writes under its own name."""
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def run(spark, data_dir, outputs):
     """Gives the result of a query. Each runs once for the whole module."""
-    outcomes = run_side_by_side(lambda query: query(spark, data_dir).toPandas(), QUERIES)
+
+    def result(query) -> pd.DataFrame:
+        writes = "output_dir" in inspect.signature(query).parameters
+        return query(spark, data_dir, *[str(outputs / query.__name__)] * writes).toPandas()
+
+    outcomes = run_side_by_side(result, QUERIES)
     return lambda query: outcomes[query].result()
 
 
@@ -241,3 +258,56 @@ def test_the_reloaded_model_scores_all_in_service_readings_as_before(run, stated
     assert_banded(scored)
     assert (scored.predicted_rul == scored.unsaved_rul).all()
     assert rank_correlation(scored, "rul") > 0.7
+
+
+def test_retraining_compares_both_forests_on_whole_unseen_engines(run, stated, outputs):
+    scored = run(models.retrain_and_promote)
+    held_out, n_engines = scored[scored.split == "test"], scored.engine_id.nunique()
+    guesses = [held_out.current_rul, held_out.candidate_rul, scored.rul[scored.split == "train"].mean()]
+    current, candidate, baseline = (np.sqrt(((guess - held_out.rul) ** 2).mean(skipna=False)) for guess in guesses)
+
+    assert_same_columns(scored, stated(MERGE_TELEMETRY_UPDATES_SQL, "origin", "reading_id", "engine_id", "cycle", "rul"))
+    assert scored.groupby("engine_id").split.nunique().max() == 1
+    assert abs(held_out.engine_id.nunique() - n_engines / 5) <= 1.6 * n_engines**0.5 + 1
+    assert max(current, candidate) <= 0.6 * baseline and set(scored.promoted) == {candidate < current}
+    [decision] = json_records(outputs / "retrain_and_promote/promotion")
+    assert list(decision.values()) == pytest.approx([len(held_out), current, candidate, bool(candidate < current)])
+
+
+def test_refused_positional_requests_are_quarantined(spark, run, outputs):
+    responses = run(models.score_vector_requests)
+    quarantined = spark.read.parquet(str(outputs / "score_vector_requests/quarantine/vector_requests")).toPandas()
+    assert sorted(quarantined.request_id) == sorted(responses.request_id[~responses.accepted]) != []
+
+
+def test_rescoring_reports_the_rows_of_each_risk_level(run, outputs):
+    counts = json_records(outputs / "rescore_with_saved_model/service_risk_level_counts")
+    expected = run(models.rescore_with_saved_model).risk_level.value_counts().to_dict()
+    assert {level["risk_level"]: level["n_rows"] for level in counts} == expected
+
+
+def test_boosting_reports_its_test_accuracy(run, outputs):
+    held_out = run(models.boosted_rul_model).query("split == 'test'")
+    error = held_out.predicted_rul - held_out.rul
+    expected = {"rmse": np.sqrt((error**2).mean()), "mae": error.abs().mean(), "r2": 1 - relative_error(held_out) ** 2}
+    assert json_records(outputs / "boosted_rul_model/model/test_accuracy") == [pytest.approx(expected)]
+
+
+def test_the_best_and_the_smallest_forest_are_the_ones_saved(spark, run, outputs):
+    [best] = run(models.tune_forest).query("is_best").itertuples()
+    [chosen] = run(models.sensor_elimination).query("is_chosen").itertuples()
+    tuned, smallest = (RulModel.load(spark, f"{outputs}/{name}/model") for name in ("tune_forest", "sensor_elimination"))
+
+    assert (tuned.settings.max_depth, tuned.settings.min_leaf_rows) == (best.max_depth, best.min_leaf_rows)
+    assert (",".join(smallest.features), smallest.settings) == (chosen.features, QUICK_FOREST)
+
+
+def test_empty_tables_give_no_predictions_and_no_importance(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {})
+    outcomes = run_side_by_side(lambda query: query(spark, data_dir).collect(), QUERIES)
+
+    sizes = {query.__name__: len(outcome.result()) for query, outcome in outcomes.items() if outcome.result()}
+
+    summaries = {"model_metrics_report": 1, "sensor_elimination": 1, "cross_validate_rul": 5, "tune_forest": 6}
+    assert sizes == summaries | {"feature_importance": 21}
+    assert {row.importance for row in outcomes[models.feature_importance].result()} == {0}

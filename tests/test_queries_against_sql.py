@@ -14,6 +14,7 @@ STATED = {
     fleet.fleet_roi: fleet.FLEET_ROI_SQL,
     fleet.load_summary: fleet.LOAD_SUMMARY_SQL,
     fleet.merge_telemetry_updates: fleet.MERGE_TELEMETRY_UPDATES_SQL,
+    fleet.refresh_after_delivery: fleet.REFRESH_AFTER_DELIVERY_SQL,
     fleet.adhoc_sql_report: fleet.ADHOC_SQL_REPORT_SQL,
     fleet.rejected_telemetry_lines: fleet.REJECTED_TELEMETRY_LINES_SQL,
     fleet.cycle_continuity_audit: fleet.CYCLE_CONTINUITY_AUDIT_SQL,

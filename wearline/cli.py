@@ -10,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline import schema
+from wearline.functions.bands import SERVICE_PRIORITY
 from wearline.models.settings import FULL_FOREST, BoostingSettings, Settings
-from wearline.plans import chain, dashboard, ingest, serving, telemetry, training
+from wearline.plans import chain, dashboard, delivery, ingest, serving, telemetry, training
 from wearline.queries import estimates, features, fleet, forecasts, models, requests, service, streams
 from wearline.session import build_session
-from wearline.sources.files import WRITERS, read_feature_file
+from wearline.sources.files import WRITERS
 from wearline.sources.tables import read_parquet, stream_parquet
 from wearline.sources.text import read_label_text, stream_lines
 from wearline.streaming.forecasts import DailyRiskCounts, RiskEscalations
@@ -29,18 +30,37 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder of Parquet tables"},
     "output": {"required": True, "help": "folder that holds the job's tables and reports"},
     "labels": {"required": True, "help": "text file whose line n is the life left of engine n"},
-    "features": {"required": True, "help": "feature CSV, as ingest-and-report writes it"},
+    "features": {"required": True, "help": "CSV with a header: the keys, rul and any numeric features"},
     "model": {"required": True, "help": "folder of the saved model"},
     "query": {"required": True, "help": f"SQL over the table {schema.TELEMETRY_TABLE}"},
     "name": {"default": "adhoc", "help": "name of the report (default: %(default)s)"},
     "format": {"default": "csv", "choices": list(WRITERS), "help": "format of the report (default: %(default)s)"},
     "strict": {"action": "store_true", "help": "refuse entries that lack a feature instead of counting it as 0"},
+    "single-fit": {"action": "store_true", "help": "skip cross-validation"},
     "every": {"help": "keep running at this interval, such as '5 minutes' (default: stop once caught up)"},
     "trees": {"type": int, "help": "number of trees"},
     "max-depth": {"type": int, "help": "greatest depth of a tree"},
+    "min-leaf-rows": {"type": int, "help": "fewest rows in a leaf of a forest"},
     "seed": {"type": int, "help": "seed of all random draws"},
+    "test-share": {"type": float, "help": f"share held out for testing (default: {FULL_FOREST.test_share})"},
+    "split-by": {"choices": ["reading_id", "engine_id"], "help": "hold out single readings (default) or whole engines"},
+    "engine": {"dest": "engine_id", "type": int, "help": "engine to show (default: the first labelled one)"},
+    "bands": {"dest": "priorities", "nargs": "+", "choices": SERVICE_PRIORITY.names, "help": "priorities to show"},
+    "cycles": {"dest": "cycle_range", "nargs": 2, "type": int, "metavar": ("FROM", "TO"), "help": "cycles to show"},
+}
+_MODEL_OPTIONS = ("trees", "max-depth", "min-leaf-rows", "seed")
+_HOLDOUT_OPTIONS = ("test-share", "split-by")
+_DRILLDOWN_OPTIONS = ("model?", "engine", "bands", "cycles")
+
+# The options that set each parameter of a ready-made query. A question mark makes a required option optional.
+_QUERY_OPTIONS = {
+    "model_dir": ("model?",),
+    "settings": _MODEL_OPTIONS,
+    "query": ("query?",),
+    "engine_id": ("engine",),
+    "priorities": ("bands",),
+    "cycle_range": ("cycles",),
 }
-_MODEL_OPTIONS = ("trees", "max-depth", "seed")
 
 # Each streaming job with the schema of its Parquet input, or None for raw text, and whether it needs a model.
 _STREAMS = {
@@ -112,23 +132,41 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return telemetry.sql_report(spark, args.query, args.output, args.name, args.format)
 
 
-@command("input", "labels", "output")
+@command("input", "output")
+def refresh_after_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a Parquet delivery, rewrite the reports and the feature file, and show how priorities changed."""
+    return delivery.refresh_after_delivery(read_parquet(spark, args.input, schema.TELEMETRY), args.output)
+
+
+@command("input", "model", "output")
+def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a Parquet delivery and replace a model trained with --split-by engine_id if a new one beats it."""
+    return delivery.retrain_and_promote(read_parquet(spark, args.input, schema.TELEMETRY), args.output, args.model)
+
+
+@command("input", "labels", "output", *_DRILLDOWN_OPTIONS)
+def refresh_drilldown(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """From raw in-service text and its label file to every engine's card, and the chosen curve and readings."""
+    return dashboard.refresh_drilldown(spark, args.input, args.labels, args.output, args.model, _selection(args))
+
+
+@command("input", "labels", "output", *_DRILLDOWN_OPTIONS)
 def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """From raw in-service text and its label file to the data behind every dashboard view."""
-    return dashboard.refresh_dashboard(spark, args.input, args.labels, args.output)
+    return dashboard.refresh_dashboard(spark, args.input, args.labels, args.output, args.model, _selection(args))
 
 
-@command("features", "model", "output", *_MODEL_OPTIONS)
+@command("features", "model", "output", "single-fit", *_MODEL_OPTIONS, *_HOLDOUT_OPTIONS)
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, cross-validate and save the forest, then predict every cycle of the feature file."""
-    training.train_and_score_fleet(spark, args.features, args.model, args.output, _settings(args))
+    training.train_and_score_fleet(spark, args.features, args.model, args.output, _settings(args), not args.single_fit)
     return training.read_metrics(spark, args.model)
 
 
-@command("features", "model", "output", *_MODEL_OPTIONS)
+@command("features", "model", "output", "trees", "max-depth", "seed", *_HOLDOUT_OPTIONS)
 def train_boosted(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save gradient-boosted trees, then predict every cycle of the feature file."""
-    rows = read_feature_file(spark, args.features)
+    rows = _features(spark, args)
     return training.train_boosted(rows, args.model, args.output, _settings(args, BoostingSettings()))
 
 
@@ -142,19 +180,19 @@ def train_positional(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 @command("features", "output", *_MODEL_OPTIONS)
 def validate_by_engine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Predict every reading with a forest that never saw its engine."""
-    return training.validate_by_engine(read_feature_file(spark, args.features), args.output, _settings(args))
+    return training.validate_by_engine(_features(spark, args), args.output, _settings(args))
 
 
 @command("features", "model", "trees", "seed")
 def tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare forest depths and leaf sizes on held-out engines and save the best forest."""
-    return training.tune_forest(read_feature_file(spark, args.features), args.model, _settings(args))
+    return training.tune_forest(_features(spark, args), args.model, _settings(args))
 
 
 @command("features", "model", *_MODEL_OPTIONS)
 def eliminate_sensors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find and save the forest with the fewest features that keeps the accuracy."""
-    return training.eliminate_sensors(read_feature_file(spark, args.features), args.model, _settings(args))
+    return training.eliminate_sensors(_features(spark, args), args.model, _settings(args))
 
 
 @command("input", "model", "output", "strict")
@@ -201,7 +239,8 @@ def _offer(add_parser: Callable[..., argparse.ArgumentParser], commands: Iterabl
         arguments = add_parser(offered.name, help=offered.summary.splitlines()[0], description=offered.summary)
         arguments.set_defaults(run=offered.run)
         for option in offered.options:
-            arguments.add_argument(f"--{option}", **_OPTIONS[option])
+            name = option.removesuffix("?")
+            arguments.add_argument(f"--{name}", **_OPTIONS[name] | ({} if name == option else {"required": False}))
 
 
 def _stream_commands() -> Iterator[Command]:
@@ -218,14 +257,34 @@ def _stream_commands() -> Iterator[Command]:
 
 def _query_commands() -> Iterator[Command]:
     def run(query: Callable, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        return WRITERS[args.format](query(spark, args.data), f"{args.output}/reports", query.__name__)
+        parameters = inspect.signature(query).parameters
+        # Each query keeps its files apart, so that none resumes another's stream or replaces a job's model.
+        folders = {"output_dir": f"{args.output}/queries/{query.__name__}", "model_dir": vars(args).get("model")}
+        given = vars(args) | folders
+        if "settings" in parameters:
+            given["settings"] = _settings(args, parameters["settings"].default)
+        chosen = {name: given[name] for name in parameters if given.get(name) is not None}
+        return WRITERS[args.format](query(spark, args.data, **chosen), f"{args.output}/reports", query.__name__)
 
     for module in (fleet, service, features, models, requests, forecasts, estimates, streams):
         for name, query in inspect.getmembers(module, inspect.isfunction):
             if query.__module__ == module.__name__:
-                yield Command(name, query.__doc__, ("data", "output", "format"), partial(run, query))
+                own = [option for key in inspect.signature(query).parameters for option in _QUERY_OPTIONS.get(key, ())]
+                yield Command(name, query.__doc__, ("data", "output", "format", *own), partial(run, query))
+
+
+def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return training.parse_feature_file(spark, args.features)
 
 
 def _settings(args: argparse.Namespace, defaults: Settings = FULL_FOREST) -> Settings:
-    given = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
-    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+    return replace(defaults, **_given_fields(args, defaults))
+
+
+def _selection(args: argparse.Namespace) -> dashboard.Selection:
+    return dashboard.Selection(**_given_fields(args, dashboard.Selection))
+
+
+def _given_fields(args: argparse.Namespace, record: object) -> dict[str, object]:
+    given = {field.name: getattr(args, field.name, None) for field in fields(record)}
+    return {name: value for name, value in given.items() if value is not None}

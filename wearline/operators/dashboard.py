@@ -24,6 +24,7 @@ DEFAULT_PRIORITIES = ("High Risk", "Medium")
 DEFAULT_CYCLE_RANGE = (0, 300)
 
 _HIGH_RISK_ENGINES = f"count_if(lean_priority = '{SERVICE_PRIORITY.names[0]}')"
+_SHOWN_LIFE = ("coalesce(predicted_rul, mean_rul) AS shown_rul", "predicted_rul IS NULL AS used_fallback")
 
 
 def fleet_summary(lives: DataFrame) -> DataFrame:
@@ -125,8 +126,23 @@ def drilldown_cards(summary: DataFrame, predictions: DataFrame) -> DataFrame:
         "total_cycles",
         "mean_rul",
         "lean_priority",
-        "coalesce(predicted_rul, mean_rul) AS shown_rul",
-        "predicted_rul IS NULL AS used_fallback",
+        *_SHOWN_LIFE,
+    )
+
+
+def live_cards(summary: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each engine's summary with the smoothed pressure and the prediction, or else its mean life, at its last reading.
+
+    ``latest`` has one row per engine with the model features and ``predicted_rul``.
+    """
+    return summary.join(latest, "engine_id").selectExpr(
+        "engine_id",
+        "total_cycles",
+        "final_rul",
+        "mean_rul",
+        "lean_priority",
+        "sensor_4_rolling_mean",
+        *_SHOWN_LIFE,
     )
 
 

@@ -1,5 +1,7 @@
 """The model's inputs: chosen channels and trailing means over each engine's series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def unlabelled_features(telemetry: DataFrame) -> DataFrame:
     return windowed.select(*READING_KEYS, *finite_columns(FEATURE_CHANNELS), *ROLLING_MEANS.values())
 
 
-def training_features(telemetry: DataFrame, sort_output: bool = False) -> DataFrame:
-    """The keys, model features and ``rul`` of every usable run-to-failure reading.
+def training_features(telemetry: DataFrame, sort_output: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """The keys, model features and ``rul`` of every usable run-to-failure reading, after any columns to ``carry``.
 
     Label, means and, if asked for, the order by engine and cycle all come from one shuffle.
     """
@@ -36,7 +38,7 @@ def training_features(telemetry: DataFrame, sort_output: bool = False) -> DataFr
         whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {"max_cycle": F.max("cycle").over(whole), **rolling_means(series)}
 
-    readings = _window_input(telemetry)
+    readings = _window_input(telemetry, carry)
     hot = HotEngines.of(readings)
     windowed = with_trailing(readings, SERIES_ORDER, ROLLING_REACH, columns, hot, sort_output)
     if hot:
@@ -45,7 +47,7 @@ def training_features(telemetry: DataFrame, sort_output: bool = False) -> DataFr
         joined = windowed.join(F.broadcast(ends), "engine_id", "left")
         windowed = joined.withColumn("max_cycle", F.coalesce("hot_max_cycle", "max_cycle"))
     rul = F.expr("max_cycle - cycle AS rul")
-    return windowed.select(*READING_KEYS, *finite_columns(FEATURE_CHANNELS), rul, *ROLLING_MEANS.values())
+    return windowed.select(*carry, *READING_KEYS, *finite_columns(FEATURE_CHANNELS), rul, *ROLLING_MEANS.values())
 
 
 def feature_moments(telemetry: DataFrame, features: DataFrame) -> dict[str, Moments]:
@@ -92,7 +94,7 @@ def summarize_features(features: DataFrame) -> DataFrame:
     )
 
 
-def _window_input(telemetry: DataFrame) -> DataFrame:
+def _window_input(telemetry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Only the smoothed sensors are cleaned here. With all channels, the scan stage takes seconds longer to compile."""
-    readings = telemetry.where(IS_USABLE).select(*READING_KEYS, *FEATURE_CHANNELS)
+    readings = telemetry.where(IS_USABLE).select(*carry, *READING_KEYS, *FEATURE_CHANNELS)
     return readings.withColumns({sensor: finite(sensor) for sensor in ROLLING_MEANS})

@@ -19,6 +19,8 @@ PROFILED_ABOVE_CYCLES = 50
 HIGH_RISK_MEAN_RUL = 50
 TREND_MEAN_RUL = 80
 
+IS_SHORT_LIVED = f"mean_countdown < {TREND_MEAN_RUL}"
+
 
 def wear_profiles(telemetry: DataFrame) -> DataFrame:
     """``engine_lives`` with the first cycle, and the mean temperature and pressure that the risk report shows."""
@@ -60,10 +62,9 @@ def degradation_trends(telemetry: DataFrame, lives: DataFrame | None = None) ->
     """Every reading of the short-lived engines, with four wear sensors and a health status."""
     lives = engine_lives(telemetry) if lives is None else lives
     summary = lives.select("engine_id", "max_cycle", "n_rows", "mean_countdown")
-    short_lived = f"mean_countdown < {TREND_MEAN_RUL}"
     return (
-        join_own_summary(usable_readings(telemetry, TREND_SENSORS), summary, "reading_id", only=short_lived)
-        .where(short_lived)
+        join_own_summary(usable_readings(telemetry, TREND_SENSORS), summary, "reading_id", only=IS_SHORT_LIVED)
+        .where(IS_SHORT_LIVED)
         .selectExpr(*READING_KEYS, *TREND_SENSORS, "max_cycle - cycle AS rul")
         .withColumnsRenamed(TREND_SENSORS)
         .withColumn("health_status", HEALTH_STATUS.name_of("rul"))

@@ -1,13 +1,18 @@
 """The dashboard job: from raw in-service text and its label file to the data behind every view."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.models.model import RulModel
 from wearline.operators import dashboard
+from wearline.operators.features import latest_features
 from wearline.operators.labels import label_in_service, service_lives
 from wearline.plans.telemetry import quarantine
 from wearline.session import run_together
+from wearline.sources import filesystem
 from wearline.sources.files import write_json, write_parquet
 from wearline.sources.text import read_label_text, read_telemetry_text, rejected_lines, valid_readings
 from wearline.workspace import materialize, scratch_scope
@@ -15,16 +20,52 @@ from wearline.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 
-def refresh_dashboard(spark: SparkSession, input_dir: str, label_path: str, output_dir: str) -> DataFrame:
-    """Replace all dashboard data in ``output_dir`` and return the engine summary."""
+@dataclass(frozen=True)
+class Selection:
+    """The engine whose curve is shown, by default the first labelled one, and the filters on the readings."""
+
+    engine_id: int | None = None
+    priorities: Sequence[str] = dashboard.DEFAULT_PRIORITIES
+    cycle_range: tuple[int, int] = dashboard.DEFAULT_CYCLE_RANGE
+
+
+def refresh_dashboard(
+    spark: SparkSession,
+    input_dir: str,
+    label_path: str,
+    output_dir: str,
+    model_dir: str | None = None,
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """Replace all dashboard data, including that of :func:`refresh_drilldown`, and return the engine summary."""
     with scratch_scope(spark):
-        parsed, labels = run_together(
-            spark, lambda: read_telemetry_text(spark, input_dir), lambda: read_label_text(spark, label_path)
-        )
-        return publish_dashboard(parsed, labels, output_dir)
+        return publish_dashboard(*_read_text(spark, input_dir, label_path), output_dir, model_dir, selection)
 
 
-def publish_dashboard(parsed: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:
+def refresh_drilldown(
+    spark: SparkSession,
+    input_dir: str,
+    label_path: str,
+    output_dir: str,
+    model_dir: str | None = None,
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """Replace and return ``engine_cards``, and replace the ``engine_curve`` and ``filtered_readings`` selected.
+
+    Every labelled engine has a card, whatever the selection. It shows the saved model's prediction for the latest
+    reading or, while there is no model, the mean remaining life.
+    """
+    with scratch_scope(spark):
+        return publish_drilldown(*_read_text(spark, input_dir, label_path), output_dir, model_dir, selection)
+
+
+def publish_dashboard(
+    parsed: DataFrame,
+    labels: DataFrame,
+    output_dir: str,
+    model_dir: str | None = None,
+    selection: Selection = Selection(),
+) -> DataFrame:
     """:func:`refresh_dashboard` for lines and labels that are parsed already."""
     readings = valid_readings(parsed)
     lives = materialize(service_lives(parsed, labels), "lives")
@@ -44,12 +85,23 @@ def publish_dashboard(parsed: DataFrame, labels: DataFrame, output_dir: str) ->
         write_readings_and_histogram,
         lambda: write_json(dashboard.service_roi(summary), output_dir, "headline"),
         lambda: write_json(dashboard.risk_heatmap(summary), output_dir, "risk_heatmap"),
-        lambda: quarantine(rejected_lines(parsed), output_dir, "service_lines"),
-        lambda: report_unlabelled(lives, output_dir),
+        lambda: _write_drilldown(parsed, lives, output_dir, model_dir, selection),
     )
     return written
 
 
+def publish_drilldown(
+    parsed: DataFrame,
+    labels: DataFrame,
+    output_dir: str,
+    model_dir: str | None = None,
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """:func:`refresh_drilldown` for lines and labels that are parsed already."""
+    lives = materialize(service_lives(parsed, labels), "lives")
+    return _write_drilldown(parsed, lives, output_dir, model_dir, selection)
+
+
 def labelled_readings(readings: DataFrame, lives: DataFrame) -> DataFrame:
     """The readings of labelled engines with ``max_cycle``, ``final_rul`` and ``rul``."""
     labelled = label_in_service(readings, lives).where("rul IS NOT NULL")
@@ -63,3 +115,36 @@ def report_unlabelled(lives: DataFrame, output_dir: str) -> int:
     engines, n_rows = written.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
     log.info("%d readings of %d engines have no label", n_rows, engines)
     return n_rows
+
+
+def _read_text(spark: SparkSession, input_dir: str, label_path: str) -> list[DataFrame]:
+    return run_together(
+        spark, lambda: read_telemetry_text(spark, input_dir), lambda: read_label_text(spark, label_path)
+    )
+
+
+def _write_drilldown(
+    parsed: DataFrame, lives: DataFrame, output_dir: str, model_dir: str | None, selection: Selection
+) -> DataFrame:
+    spark, readings, summary = parsed.sparkSession, valid_readings(parsed), dashboard.fleet_summary(lives)
+
+    def cards() -> DataFrame:
+        latest = latest_features(readings)
+        if model_dir and filesystem.committed(spark, model_dir):
+            return dashboard.live_cards(summary, RulModel.load(spark, model_dir).predict(latest))
+        log.log(logging.WARNING if model_dir else logging.INFO, "no saved model: cards show the mean remaining life")
+        return dashboard.live_cards(summary, latest.selectExpr("*", "double(null) AS predicted_rul"))
+
+    def curve() -> DataFrame:
+        return dashboard.engine_rul_trend(readings, summary, selection.engine_id)
+
+    filtered = dashboard.filter_fleet(readings, lives, selection.priorities, selection.cycle_range)
+    written, *_ = run_together(
+        spark,
+        lambda: write_parquet(cards(), output_dir, "engine_cards"),
+        lambda: write_parquet(curve(), output_dir, "engine_curve"),
+        lambda: write_parquet(filtered, output_dir, "filtered_readings"),
+        lambda: quarantine(rejected_lines(parsed), output_dir, "service_lines"),
+        lambda: report_unlabelled(lives, output_dir),
+    )
+    return written

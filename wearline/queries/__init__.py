@@ -1,7 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over the Parquet tables of one folder.
 
-A query that writes files puts them in a new folder under ``spark.checkpoint.dir``; call the job in
-``wearline.plans`` or ``wearline.streaming`` to choose the place. Queries that need a forest fit ``QUICK_FOREST``.
+A query that writes files puts them in ``output_dir`` or, without one, in a new folder under ``spark.checkpoint.dir``.
+One that fits a forest takes its ``settings``, by default ``QUICK_FOREST``, and saves it there as ``model``. One that
+only applies a forest fits none if it is given the ``model_dir`` of a saved one.
 
 Where plain SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's dialect, without
 any regard for scale. The tests compare the two.

@@ -3,28 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import profiles, splits
-from wearline.operators.features import feature_moments, summarize_features, unlabelled_features
+from wearline.operators.features import feature_moments, summarize_features, training_features, unlabelled_features
 from wearline.operators.labels import usable_readings
 from wearline.operators.scaling import Scaler
 from wearline.plans.ingest import write_feature_file
 from wearline.queries.definitions import FEATURES, LABELLED, SCALES, each, listed, long_form, usable, with_features
 from wearline.schema import CHANNELS, MODEL_FEATURES
-from wearline.sources.files import write_json
+from wearline.sources.files import write_csv, write_json
 from wearline.sources.tables import read_table
 from wearline.workspace import new_folder
 
 
-def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model's feature table, written as CSV by engine and cycle."""
-    return write_feature_file(read_table(spark, data_dir, "train_telemetry"), new_folder(spark, "features"))
+    folder = output_dir or new_folder(spark, "features")
+    return write_feature_file(read_table(spark, data_dir, "train_telemetry"), folder)
 
 
 ML_FEATURES_SQL = f"WITH {FEATURES} SELECT * FROM features"
 
 
-def feature_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_file_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size, label range and gaps of the feature file as training reads it back."""
-    return summarize_features(ml_features(spark, data_dir))
+    folder = output_dir or new_folder(spark, "features")
+    features = training_features(read_table(spark, data_dir, "train_telemetry"), sort_output=True).drop("reading_id")
+    return summarize_features(write_csv(features, folder, "model_features"))
 
 
 FEATURE_FILE_SUMMARY_SQL = f"""
@@ -51,19 +54,20 @@ FROM features AS f
 """
 
 
-def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaler_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fill value and scale of every model feature, saved for later scoring."""
+    folder = output_dir or new_folder(spark, "model")
     telemetry = read_table(spark, data_dir, "train_telemetry")
     scaler = Scaler.from_moments(feature_moments(telemetry, unlabelled_features(telemetry)))
-    return write_json(scaler.to_table(spark), new_folder(spark, "model"), "scaler")
+    return write_json(scaler.to_table(spark), folder, "scaler")
 
 
 SCALER_STATISTICS_SQL = f"WITH {SCALES} SELECT * FROM scales"
 
 
-def standardize_service_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_service_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The in-service features, standardized with the saved statistics of the run-to-failure fleet alone."""
-    scaler = Scaler.from_table(scaler_statistics(spark, data_dir))
+    scaler = Scaler.from_table(scaler_statistics(spark, data_dir, output_dir))
     return scaler.standardize(unlabelled_features(read_table(spark, data_dir, "test_telemetry")))
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import audits, fleet, labels
-from wearline.plans import ingest, telemetry
-from wearline.queries.definitions import HEALTH_STATUS_CASE, LABELLED, checked_lines, each, usable
+from wearline.plans import delivery, ingest, telemetry
+from wearline.queries.definitions import HEALTH_STATUS_CASE, LABELLED, checked_lines, each, usable, with_features
 from wearline.sources.tables import read_table
 from wearline.sources.text import parse_telemetry_lines, rejected_lines
 from wearline.workspace import new_folder
@@ -20,10 +20,11 @@ def label_rul(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_RUL_SQL = f"WITH {LABELLED} SELECT reading_id, engine_id, cycle, max_cycle, rul FROM labelled"
 
 
-def fleet_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each engine's profile and maintenance priority, written as CSV with the most urgent first."""
+    folder = output_dir or new_folder(spark, "reports")
     profiles = fleet.wear_profiles(read_table(spark, data_dir, "train_telemetry"))
-    return ingest.write_fleet_risk(profiles, new_folder(spark, "reports"))
+    return ingest.write_fleet_risk(profiles, folder)
 
 
 FLEET_RISK_SQL = f"""
@@ -50,9 +51,10 @@ LEFT JOIN ({FLEET_RISK_SQL}) USING (priority_rank) GROUP BY ALL
 """
 
 
-def degradation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def degradation_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every cycle of the short-lived engines with its wear sensors, written as CSV by engine and cycle."""
-    return ingest.write_degradation_trends(read_table(spark, data_dir, "train_telemetry"), new_folder(spark, "reports"))
+    folder = output_dir or new_folder(spark, "reports")
+    return ingest.write_degradation_trends(read_table(spark, data_dir, "train_telemetry"), folder)
 
 
 DEGRADATION_TRENDS_SQL = f"""
@@ -63,10 +65,11 @@ FROM labelled QUALIFY avg(rul) OVER (PARTITION BY engine_id) < 80
 """
 
 
-def fleet_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_roi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The yearly savings from servicing the high-risk engines in time, written as a one-row CSV."""
+    folder = output_dir or new_folder(spark, "reports")
     lives = labels.engine_lives(read_table(spark, data_dir, "train_telemetry"))
-    return ingest.write_fleet_roi(lives, new_folder(spark, "reports"))
+    return ingest.write_fleet_roi(lives, folder)
 
 
 FLEET_ROI_SQL = f"""
@@ -109,10 +112,11 @@ GROUP BY engine_id
 """
 
 
-def rejected_telemetry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_telemetry_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw lines that cannot be loaded, each with its reason. They are quarantined with their text."""
+    folder = output_dir or new_folder(spark, "load")
     rejected = rejected_lines(parse_telemetry_lines(read_table(spark, data_dir, "train_lines")))
-    written = telemetry.quarantine(rejected, new_folder(spark, "load"), "lines")
+    written = telemetry.quarantine(rejected, folder, "lines")
     return written.select("line_id", "file_name", "n_fields", "reason", "bad_field")
 
 
@@ -125,9 +129,9 @@ FROM checked_lines WHERE n_fields > 0 AND (n_fields <> 26 OR checked_lines.bad_f
 """
 
 
-def merge_telemetry_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_telemetry_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored, labelled table after a later delivery of corrected and new readings is merged into it."""
-    folder = new_folder(spark, "telemetry")
+    folder = output_dir or new_folder(spark, "telemetry")
     telemetry.store_telemetry(read_table(spark, data_dir, "train_telemetry"), folder)
     return telemetry.merge_updates(read_table(spark, data_dir, "telemetry_updates"), folder)
 
@@ -142,6 +146,29 @@ merged AS (
 SELECT *, max(cycle) OVER (PARTITION BY engine_id) AS max_cycle, max_cycle - cycle AS rul FROM merged
 """
 
+
+def refresh_after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each engine's priority before and after a delivery, once the reports and the feature file are up to date."""
+    folder = output_dir or new_folder(spark, "telemetry")
+    ingest.write_reports(telemetry.store_telemetry(read_table(spark, data_dir, "train_telemetry"), folder), folder)
+    return delivery.refresh_after_delivery(read_table(spark, data_dir, "telemetry_updates"), folder)
+
+
+_MAINTENANCE_PRIORITY = """CASE WHEN max(cycle) <= 50 THEN NULL WHEN avg(rul) < 50 THEN 'High Risk - Schedule MRO'
+    WHEN avg(rul) < 100 THEN 'Medium - Monitor' ELSE 'Low - Extend Interval' END"""
+
+REFRESH_AFTER_DELIVERY_SQL = f"""
+WITH {LABELLED},
+earlier AS (SELECT engine_id, {_MAINTENANCE_PRIORITY} AS old_priority FROM labelled GROUP BY engine_id),
+delivered AS (SELECT engine_id, count(DISTINCT cycle) AS cycles FROM telemetry_updates GROUP BY engine_id)
+SELECT engine_id, coalesce(cycles, 0) AS cycles_delivered, count(*) AS feature_rows, avg(rul) AS mean_rul,
+       avg(sensor_4_rolling_mean) AS avg_smoothed_pressure, if(mean_rul < 80, count(*), 0) AS trend_rows,
+       old_priority, {_MAINTENANCE_PRIORITY} AS new_priority
+FROM {with_features(f"({MERGE_TELEMETRY_UPDATES_SQL})")}
+LEFT JOIN earlier USING (engine_id) LEFT JOIN delivered USING (engine_id)
+GROUP BY engine_id, cycles, old_priority
+"""
+
 # An analyst's question: how far do temperature and pressure rise between an engine's youth and its end?
 WEAR_OVER_LIFE = """
 SELECT engine_id, max(max_cycle) AS life_cycles, count(*) AS readings,
@@ -153,9 +180,11 @@ ORDER BY life_cycles, engine_id
 """
 
 
-def adhoc_sql_report(spark: SparkSession, data_dir: str, query: str = WEAR_OVER_LIFE) -> DataFrame:
+def adhoc_sql_report(
+    spark: SparkSession, data_dir: str, query: str = WEAR_OVER_LIFE, output_dir: str | None = None
+) -> DataFrame:
     """The result of an analyst's SQL over the stored, labelled table, written as a CSV report."""
-    folder = new_folder(spark, "telemetry")
+    folder = output_dir or new_folder(spark, "telemetry")
     telemetry.store_telemetry(read_table(spark, data_dir, "train_telemetry"), folder)
     return telemetry.sql_report(spark, query, folder, "adhoc")
 

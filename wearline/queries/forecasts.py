@@ -11,11 +11,12 @@ from wearline.sources.tables import read_table
 from wearline.workspace import new_folder
 
 
-def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every forecast for a failed engine against the truth, written as CSV."""
+    folder = output_dir or new_folder(spark, "reports")
     logged = forecasts.distinct_forecasts(read_table(spark, data_dir, "forecast_log"))
     errors = forecasts.forecast_errors(forecasts.against_truth(logged, read_failures(spark, data_dir)))
-    return write_csv(errors, new_folder(spark, "reports"), "forecast_errors")
+    return write_csv(errors, folder, "forecast_errors")
 
 
 FORECAST_ERRORS_SQL = f"""
@@ -41,10 +42,11 @@ FROM judged GROUP BY model_version
 """
 
 
-def maintenance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintenance_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each logged model in maintenance terms, written as JSON."""
+    folder = output_dir or new_folder(spark, "reports")
     metrics = forecasts.maintenance_metrics(read_judged_forecasts(spark, data_dir))
-    return write_json(metrics, new_folder(spark, "reports"), "maintenance_metrics")
+    return write_json(metrics, folder, "maintenance_metrics")
 
 
 MAINTENANCE_METRICS_SQL = f"""

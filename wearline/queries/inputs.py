@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.models.settings import QUICK_FOREST
+from wearline.models.settings import QUICK_FOREST, ForestSettings
 from wearline.operators.dashboard import fleet_summary
 from wearline.operators.features import training_features
 from wearline.operators.forecasts import against_truth, answered_forecasts, failure_cycles
@@ -42,8 +42,10 @@ def read_judged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return against_truth(answered, read_failures(spark, data_dir))
 
 
-def save_forest(spark: SparkSession, data_dir: str) -> str:
+def save_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> str:
     """Fit the forest on the run-to-failure fleet and return the folder that it is saved in."""
-    model_dir = new_folder(spark, "model")
-    train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
+    model_dir = f"{output_dir or new_folder(spark, 'training')}/model"
+    train_model(read_training_features(spark, data_dir), model_dir, settings)
     return model_dir

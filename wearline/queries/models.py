@@ -1,71 +1,104 @@
-"""Training, validating and applying remaining-life models. Every call fits its own model from the tables."""
+"""Training, validating and applying remaining-life models. No model is shared between calls unless it is named."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.models import validation
 from wearline.models.fitting import laid_out_for_training
 from wearline.models.linear import ridge_weights
-from wearline.models.settings import QUICK_FOREST, BoostingSettings
+from wearline.models.settings import QUICK_FOREST, BoostingSettings, ForestSettings
 from wearline.operators.dashboard import drilldown_cards
 from wearline.operators.features import feature_moments, training_features
-from wearline.plans import ingest, serving, training
+from wearline.operators.labels import usable_readings
+from wearline.operators.splits import two_sided_share
+from wearline.plans import delivery, ingest, serving, training
+from wearline.plans.telemetry import store_telemetry
 from wearline.queries.inputs import read_labels, read_service_summary, read_training_features, save_forest
 from wearline.schema import MODEL_FEATURES, READING_KEYS
+from wearline.session import run_together
 from wearline.sources.tables import read_table
 from wearline.workspace import new_folder
 
 
-def train_and_score_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_score_fleet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
     """The whole model job on the feature file: every run-to-failure reading with its prediction."""
-    folder = new_folder(spark, "training")
+    folder = output_dir or new_folder(spark, "training")
     ingest.write_feature_file(read_table(spark, data_dir, "train_telemetry"), folder)
     feature_dir = f"{folder}/{ingest.FEATURE_FILE_NAME}"
-    predictions = training.train_and_score_fleet(spark, feature_dir, f"{folder}/model", folder, QUICK_FOREST)
-    return predictions.drop(*MODEL_FEATURES)
+    return training.train_and_score_fleet(spark, feature_dir, f"{folder}/model", folder, settings).drop(*MODEL_FEATURES)
 
 
-def model_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_metrics_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
     """The forest's accuracy, cross-validation and maintenance metrics, as published beside the model."""
-    model_dir = new_folder(spark, "model")
-    training.train_and_evaluate(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
-    return training.read_metrics(spark, model_dir)
+    folder = output_dir or new_folder(spark, "training")
+    training.train_and_evaluate(read_training_features(spark, data_dir), f"{folder}/model", settings)
+    return training.read_metrics(spark, f"{folder}/model")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
     """The model features ranked by their importance in the forest, also written as CSV."""
-    model_dir = new_folder(spark, "model")
-    model = training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
-    return training.write_importances(spark, model, model_dir)
+    folder = output_dir or new_folder(spark, "training")
+    model = training.train_model(read_training_features(spark, data_dir), f"{folder}/model", settings)
+    return training.write_importances(spark, model, f"{folder}/model")
 
 
-def cross_validate_rul(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_rul(spark: SparkSession, data_dir: str, settings: ForestSettings = QUICK_FOREST) -> DataFrame:
     """The forest's error on each of five folds of readings."""
     with laid_out_for_training(read_training_features(spark, data_dir)) as rows:
-        return validation.cross_validate(rows, MODEL_FEATURES, QUICK_FOREST)
+        return validation.cross_validate(rows, MODEL_FEATURES, settings)
 
 
-def cross_validate_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_by_engine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
     """Every reading predicted by a forest that never saw its engine."""
-    features = read_training_features(spark, data_dir)
-    return training.validate_by_engine(features, new_folder(spark, "validation"), QUICK_FOREST)
+    folder = output_dir or new_folder(spark, "validation")
+    return training.validate_by_engine(read_training_features(spark, data_dir), folder, settings)
 
 
-def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
     """Six forest settings compared on held-out engines; the best forest is saved."""
-    return training.tune_forest(read_training_features(spark, data_dir), new_folder(spark, "model"), QUICK_FOREST)
+    folder = output_dir or new_folder(spark, "training")
+    return training.tune_forest(read_training_features(spark, data_dir), f"{folder}/model", settings)
 
 
-def sensor_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_elimination(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
     """The forest's error as features are dropped one by one; the smallest accurate forest is saved."""
-    features = read_training_features(spark, data_dir)
-    return training.eliminate_sensors(features, new_folder(spark, "model"), QUICK_FOREST)
-
-
-def boosted_rul_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = output_dir or new_folder(spark, "training")
+    return training.eliminate_sensors(read_training_features(spark, data_dir), f"{folder}/model", settings)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
+    """Every reading after a delivery, predicted by the saved forest and by a new one that replaces it if better."""
+    folder = output_dir or new_folder(spark, "training")
+    stored, updates = (read_table(spark, data_dir, name) for name in ("train_telemetry", "telemetry_updates"))
+    test_share = two_sided_share(usable_readings(stored.union(updates)), settings.test_share, settings.seed)
+    by_engine = replace(settings, split_by="engine_id", test_share=test_share)
+    model_dir, _ = run_together(
+        spark, lambda: save_forest(spark, data_dir, folder, by_engine), lambda: store_telemetry(stored, folder)
+    )
+    return delivery.retrain_and_promote(updates, folder, model_dir)
+
+
+def boosted_rul_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Every run-to-failure reading predicted by gradient-boosted trees."""
-    folder = new_folder(spark, "training")
-    features = read_training_features(spark, data_dir)
-    return training.train_boosted(features, f"{folder}/model", folder, BoostingSettings())
+    folder = output_dir or new_folder(spark, "training")
+    return training.train_boosted(read_training_features(spark, data_dir), f"{folder}/model", folder, settings)
 
 
 def linear_rul_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,44 +108,81 @@ def linear_rul_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_weights(features, feature_moments(telemetry, features))
 
 
-def score_fleet_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_fleet_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = QUICK_FOREST,
+) -> DataFrame:
     """A remaining life and risk level for every entry of the valid JSON requests."""
+    folder = output_dir or new_folder(spark, "serving")
+    model_dir = model_dir or save_forest(spark, data_dir, folder, settings)
     requests = read_table(spark, data_dir, "fleet_requests")
-    responses = serving.score_fleet_requests(requests, save_forest(spark, data_dir), new_folder(spark, "serving"))
-    return responses.drop(*MODEL_FEATURES)
+    return serving.score_fleet_requests(requests, model_dir, folder).drop(*MODEL_FEATURES)
 
 
-def score_requests_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_strict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = QUICK_FOREST,
+) -> DataFrame:
     """A remaining life for every complete request entry; the others are told their first missing feature."""
-    requests = read_table(spark, data_dir, "fleet_requests")
-    return serving.score_requests_strictly(requests, save_forest(spark, data_dir), new_folder(spark, "serving"))
-
-
-def score_vector_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = output_dir or new_folder(spark, "serving")
+    model_dir = model_dir or save_forest(spark, data_dir, folder, settings)
+    return serving.score_requests_strictly(read_table(spark, data_dir, "fleet_requests"), model_dir, folder)
+
+
+def score_vector_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = QUICK_FOREST,
+) -> DataFrame:
     """A response to every positional request, from a saved forest of raw sensors and cycle."""
-    model_dir = new_folder(spark, "model")
-    training.train_vector_model(read_table(spark, data_dir, "train_telemetry"), model_dir, QUICK_FOREST)
-    requests = read_table(spark, data_dir, "vector_requests")
-    return serving.score_vector_requests(requests, model_dir, new_folder(spark, "serving"))
-
-
-def score_service_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = output_dir or new_folder(spark, "serving")
+    if not model_dir:
+        model_dir = f"{folder}/positional_model"
+        training.train_vector_model(read_table(spark, data_dir, "train_telemetry"), model_dir, settings)
+    return serving.score_vector_requests(read_table(spark, data_dir, "vector_requests"), model_dir, folder)
+
+
+def score_service_fleet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = QUICK_FOREST,
+) -> DataFrame:
     """The remaining life of every in-service engine, predicted from its latest reading."""
+    folder = output_dir or new_folder(spark, "serving")
+    model_dir = model_dir or save_forest(spark, data_dir, folder, settings)
     telemetry, labels = read_table(spark, data_dir, "test_telemetry"), read_labels(spark, data_dir)
-    return serving.score_service_fleet(telemetry, labels, save_forest(spark, data_dir), new_folder(spark, "serving"))
+    return serving.score_service_fleet(telemetry, labels, model_dir, folder)
 
 
-def live_engine_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_engine_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = QUICK_FOREST,
+) -> DataFrame:
     """Every labelled engine's drill-down card, with a fresh prediction instead of a logged forecast."""
-    cards = drilldown_cards(read_service_summary(spark, data_dir), score_service_fleet(spark, data_dir))
-    return cards.drop("used_fallback")
+    predictions = score_service_fleet(spark, data_dir, output_dir, model_dir, settings)
+    return drilldown_cards(read_service_summary(spark, data_dir), predictions).drop("used_fallback")
 
 
-def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = QUICK_FOREST
+) -> DataFrame:
     """Every in-service reading scored by the reloaded forest, beside the prediction made before saving."""
-    model_dir = new_folder(spark, "model")
-    unsaved = training.train_model(read_training_features(spark, data_dir), model_dir, QUICK_FOREST)
+    folder = output_dir or new_folder(spark, "serving")
+    unsaved = training.train_model(read_training_features(spark, data_dir), f"{folder}/model", settings)
     features = serving.service_features(read_table(spark, data_dir, "test_telemetry"), read_labels(spark, data_dir))
     compared = unsaved.predict(features).withColumnRenamed("predicted_rul", "unsaved_rul")
-    predictions = serving.score_service_history(compared, model_dir, new_folder(spark, "serving"))
+    predictions = serving.score_service_history(compared, f"{folder}/model", folder)
     return predictions.select(*READING_KEYS, "rul", "predicted_rul", "unsaved_rul", "prediction_error", "risk_level")

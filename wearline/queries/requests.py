@@ -11,9 +11,10 @@ from wearline.sources.tables import read_table
 from wearline.workspace import new_folder
 
 
-def validate_fleet_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_fleet_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The verdict on every JSON request; rejected ones are quarantined with their body."""
-    parsed = serving.admit_fleet_requests(read_table(spark, data_dir, "fleet_requests"), new_folder(spark, "serving"))
+    folder = output_dir or new_folder(spark, "serving")
+    parsed = serving.admit_fleet_requests(read_table(spark, data_dir, "fleet_requests"), folder)
     return requests.request_verdicts(parsed)
 
 
@@ -26,9 +27,10 @@ UNION ALL SELECT request_id, 'rejected', NULL, deliveries FROM bodies ANTI JOIN
 """
 
 
-def fleet_requests_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_requests_to_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row of model features per entry of the valid requests; rejected ones are quarantined."""
-    parsed = serving.admit_fleet_requests(read_table(spark, data_dir, "fleet_requests"), new_folder(spark, "serving"))
+    folder = output_dir or new_folder(spark, "serving")
+    parsed = serving.admit_fleet_requests(read_table(spark, data_dir, "fleet_requests"), folder)
     return requests.with_defaults(requests.request_entries(parsed)).drop("n_defaulted")
 
 
@@ -58,10 +60,11 @@ FROM sent FULL JOIN defaulted USING (sensor_name)
 """
 
 
-def vector_requests_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_requests_to_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 22 values of each well-formed positional request by name; malformed ones are quarantined."""
+    folder = output_dir or new_folder(spark, "serving")
     received = read_table(spark, data_dir, "vector_requests")
-    checked = serving.admit_vector_requests(received, new_folder(spark, "serving"))
+    checked = serving.admit_vector_requests(received, folder)
     return requests.name_vector_values(checked.where("problem IS NULL")).drop("problem")
 
 
@@ -84,6 +87,7 @@ FROM vector_requests WHERE unit_number NOTNULL AND features NOTNULL
 """
 
 
-def build_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_scoring_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The request for every in-service engine's latest reading, also written as JSON lines."""
-    return serving.write_scoring_requests(read_table(spark, data_dir, "test_telemetry"), new_folder(spark, "serving"))
+    folder = output_dir or new_folder(spark, "serving")
+    return serving.write_scoring_requests(read_table(spark, data_dir, "test_telemetry"), folder)

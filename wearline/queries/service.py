@@ -1,5 +1,7 @@
 """Labels and dashboard data of the engines still in service."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import audits, dashboard, labels
@@ -11,9 +13,10 @@ from wearline.sources.tables import read_table
 from wearline.workspace import materialize, new_folder
 
 
-def read_final_rul(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_final_rul(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The keyless label file as a stored table of the life each engine had left after its last cycle."""
-    return write_parquet(read_labels(spark, data_dir), new_folder(spark, "labels"), "final_rul")
+    folder = output_dir or new_folder(spark, "labels")
+    return write_parquet(read_labels(spark, data_dir), folder, "final_rul")
 
 
 READ_FINAL_RUL_SQL = f"WITH {LABELS} SELECT * FROM labels"
@@ -32,11 +35,12 @@ UNION ALL SELECT engine_id, 'no_telemetry', 0 FROM labels ANTI JOIN engines USIN
 """
 
 
-def label_truncated_rul(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_truncated_rul(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The readings of labelled engines with their remaining life; those without a label are reported."""
+    folder = output_dir or new_folder(spark, "labels")
     readings, lives = read_service_fleet(spark, data_dir)
     lives = materialize(lives, "lives")
-    report_unlabelled(lives, new_folder(spark, "labels"))
+    report_unlabelled(lives, folder)
     return labelled_readings(readings, lives)
 
 
@@ -134,9 +138,14 @@ FROM bins
 """
 
 
-def filter_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that pass the dashboard's default filters on priority and cycle."""
-    return dashboard.filter_fleet(*read_service_fleet(spark, data_dir))
+def filter_fleet(
+    spark: SparkSession,
+    data_dir: str,
+    priorities: Sequence[str] = dashboard.DEFAULT_PRIORITIES,
+    cycle_range: tuple[int, int] = dashboard.DEFAULT_CYCLE_RANGE,
+) -> DataFrame:
+    """The readings that pass the dashboard's filters on priority and cycle."""
+    return dashboard.filter_fleet(*read_service_fleet(spark, data_dir), priorities, cycle_range)
 
 
 FILTER_FLEET_SQL = f"""

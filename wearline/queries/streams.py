@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.models.settings import QUICK_FOREST, ForestSettings
 from wearline.queries.definitions import JUDGED, RISK_LEVEL_CASE, checked_lines, each, usable, with_features
 from wearline.queries.fleet import FLEET_RISK_SQL
 from wearline.queries.inputs import save_forest
@@ -13,9 +14,10 @@ from wearline.streaming.telemetry import FleetRisk, LatestReadings, LineIngest,
 from wearline.workspace import new_folder
 
 
-def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The tally of each raw file, after its valid lines are appended and its bad ones quarantined."""
-    return LineIngest(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "train_lines"))
+    folder = output_dir or new_folder(spark, "stream")
+    return LineIngest(spark, folder).catch_up(stream_table(spark, data_dir, "train_lines"))
 
 
 STREAM_INGEST_LINES_SQL = f"""
@@ -27,17 +29,19 @@ FROM checked_lines LEFT JOIN valid_lines USING (line_id) GROUP BY file_name
 """
 
 
-def stream_fleet_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fleet_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fleet risk report, kept current while run-to-failure readings arrive."""
-    return FleetRisk(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "train_telemetry"))
+    folder = output_dir or new_folder(spark, "stream")
+    return FleetRisk(spark, folder).catch_up(stream_table(spark, data_dir, "train_telemetry"))
 
 
 STREAM_FLEET_RISK_SQL = f"SELECT * EXCLUDE (min_rul) FROM ({FLEET_RISK_SQL})"
 
 
-def stream_latest_per_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_per_engine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each in-service engine's latest reading, kept current from the telemetry stream."""
-    return LatestReadings(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "test_telemetry"))
+    folder = output_dir or new_folder(spark, "stream")
+    return LatestReadings(spark, folder).catch_up(stream_table(spark, data_dir, "test_telemetry"))
 
 
 STREAM_LATEST_PER_ENGINE_SQL = f"""
@@ -47,9 +51,10 @@ QUALIFY row_number() OVER (PARTITION BY engine_id ORDER BY cycle DESC, reading_i
 """
 
 
-def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The four trailing means of every in-service reading, corrected when late readings arrive."""
-    return RollingFeatures(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "test_telemetry"))
+    folder = output_dir or new_folder(spark, "stream")
+    return RollingFeatures(spark, folder).catch_up(stream_table(spark, data_dir, "test_telemetry"))
 
 
 STREAM_ROLLING_FEATURES_SQL = f"""
@@ -58,22 +63,37 @@ FROM {with_features(usable("test_telemetry"))}
 """
 
 
-def stream_score_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_telemetry(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = QUICK_FOREST,
+) -> DataFrame:
     """A current remaining-life prediction for every in-service engine as its readings arrive."""
-    job = TelemetryScoring(spark, new_folder(spark, "stream"), save_forest(spark, data_dir))
+    folder = output_dir or new_folder(spark, "stream")
+    job = TelemetryScoring(spark, folder, model_dir or save_forest(spark, data_dir, folder, settings))
     current = job.catch_up(stream_table(spark, data_dir, "test_telemetry"))
     return current.select("engine_id", "reading_id", "cycle", "sensor_4_rolling_mean", "predicted_rul", "risk_level")
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = QUICK_FOREST,
+) -> DataFrame:
     """JSON requests scored as they arrive, each answered exactly once."""
-    job = RequestScoring(spark, new_folder(spark, "stream"), save_forest(spark, data_dir))
+    folder = output_dir or new_folder(spark, "stream")
+    job = RequestScoring(spark, folder, model_dir or save_forest(spark, data_dir, folder, settings))
     return job.catch_up(stream_table(spark, data_dir, "fleet_requests")).drop(*MODEL_FEATURES)
 
 
-def stream_daily_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_risk_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Served forecasts per day and risk level."""
-    return DailyRiskCounts(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "forecast_log"))
+    folder = output_dir or new_folder(spark, "stream")
+    return DailyRiskCounts(spark, folder).catch_up(stream_table(spark, data_dir, "forecast_log"))
 
 
 STREAM_DAILY_RISK_COUNTS_SQL = f"""
@@ -87,9 +107,10 @@ FROM forecasts WHERE served_at NOTNULL GROUP BY served_day
 """
 
 
-def stream_risk_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_escalations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each forecast whose risk level is worse than that of the engine's previous forecast."""
-    return RiskEscalations(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "forecast_log"))
+    folder = output_dir or new_folder(spark, "stream")
+    return RiskEscalations(spark, folder).catch_up(stream_table(spark, data_dir, "forecast_log"))
 
 
 STREAM_RISK_ESCALATIONS_SQL = f"""

@@ -13,13 +13,13 @@ from wearline.functions.values import finite, quoted
 from wearline.schema import FEATURE_FILE, READING_KEYS, RESULT_COLUMNS
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """CSV with a header in every part and nulls as empty fields."""
+def write_csv(rows: DataFrame, folder: str, name: str, one_line: bool = False) -> DataFrame:
+    """CSV with a header in every part and nulls as empty fields. For ``one_line`` see :func:`read_csv`."""
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, path, rows.schema, one_line)
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -43,15 +43,15 @@ def write_lines(lines: DataFrame, folder: str, name: str) -> None:
     lines.write.mode("overwrite").text(f"{folder}/{name}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, one_line: bool = False) -> DataFrame:
     """CSV whose header must name the declared columns; a wrong header or value fails the read.
 
-    Text may hold line breaks, so only files without text columns are split among tasks. An empty field is
-    null; naming another ``nullValue`` keeps a quoted empty text from becoming null too.
+    Text may hold line breaks, so a file with text columns is split among tasks only if every row is known to take
+    ``one_line``. An empty field is null; naming another ``nullValue`` keeps a quoted empty text from becoming null too.
     """
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    unsplit = not one_line and any(isinstance(field.dataType, StringType) for field in schema)
     return spark.read.csv(
-        path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=has_text, nullValue="\0"
+        path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=unsplit, nullValue="\0"
     )
 
 
