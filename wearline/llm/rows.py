@@ -63,9 +63,9 @@ def fetch_rows(rows: DataFrame, id_col: str, keys: DataFrame, wanted: DataFrame)
     they are first reduced to one of each, and looked up apart.
     """
     keyed = rows.select(row_key(rows, id_col), whole_row())
-    repeated = materialize(keys.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
+    repeated = materialize(keys.groupBy("key").count().where("count > 1"), "repeated-keys")
     if repeated.isEmpty():
         return keyed.join(wanted.hint("shuffle_hash"), "key")
-    unique = materialize(look_up(wanted, repeated.withColumn("found", F.lit(True)), "key", "anti"), "unique-keys")
-    specimens = materialize(keyed.join(repeated, "key", "semi").dropDuplicates(["key"]), "repeated-rows")
+    unique = materialize(look_up(wanted, repeated, "key", "anti"), "unique-keys")
+    specimens = materialize(look_up(keyed, repeated, "key").drop("count").dropDuplicates(["key"]), "repeated-rows")
     return keyed.join(unique.hint("shuffle_hash"), "key").unionByName(look_up(wanted, specimens, "key"))
