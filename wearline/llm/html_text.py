@@ -41,7 +41,8 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     Hidden are the head, scripts and the like, closed dialogs, and whatever has the ``hidden`` attribute or an inline
     style of ``display: none`` or ``visibility: hidden``. Style sheets are not read, and ``details`` count as open.
     A null page gives null, and one without visible text the empty string. Malformed, cut-off and deeply nested pages
-    are rendered whole. Each row is handled alone, so repeated rows stay repeated and no other column matters.
+    are rendered whole, at any length. Each row is handled alone, so repeated rows stay repeated, no other column
+    matters and an empty table stays empty.
     """
 
     def render_all(sources: pa.Array) -> dict:

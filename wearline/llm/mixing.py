@@ -99,7 +99,8 @@ def plan_mix(
 
     Null is a source and an id like any other. A source without a positive weight is not taken, nor is a null or
     blank text. Repeated rows count as so many documents, and repeated weights add up. The result depends on the
-    rows and the seed, not on their order or partitioning.
+    rows and the seed, not on their order or partitioning; between equal ids a hash of the whole row decides. Other
+    columns may have any names, and an empty table gives an empty mix.
     """
     sized = docs.select(
         column(source_col).alias("source"),

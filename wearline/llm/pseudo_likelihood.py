@@ -142,7 +142,8 @@ def score_documents(
     """One row per input row: ``doc_id``, ``n_tokens``, ``log_likelihood`` in nats, and ``pseudo_perplexity``.
 
     A null or blank text has no tokens, the log-likelihood 0 and a null perplexity. Rows with null or repeated ids
-    are each scored by their own text. The words that training never saw count as one more word of their symbol.
+    are each scored by their own whole text, however long. The words that training never saw count as one more word
+    of their symbol. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     lexicon = spark.sparkContext.broadcast(_most_frequent(model.word_counts, lexicon_words))

@@ -49,7 +49,8 @@ def judge_quality(docs: DataFrame, rules: RepetitionRules = RepetitionRules(), t
     - ``kept``: not ``base_failed``, and within the limits on covered fraction and longest repeat.
 
     A null or blank text measures 0 throughout and is not kept. Each row is judged alone, so repeated rows stay
-    repeated and no other column matters. A text is measured whole, in memory proportional to its length.
+    repeated, no other column matters and an empty table stays empty. A text of any length is measured whole, in
+    memory proportional to it.
     """
     min_repeat = rules.min_repeat
     measured = with_computed_columns(docs, valid_text(text_col), MEASURES, lambda texts: measure(texts, min_repeat))

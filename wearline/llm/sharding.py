@@ -23,8 +23,9 @@ def assign_shards(
     """Add to every row its ``shard``, from 0, and its ``slot`` there, gapless from 0, replacing such input columns.
 
     Shard sizes are at most one row apart; with fewer rows than shards some stay empty. Null is a source and an id
-    like any other. Equal texts and repeated rows each get a slot of their own. The result depends on the rows and
-    the seed, not on their order or partitioning.
+    like any other. Every row gets a slot of its own, be it repeated or its text null, empty, very long or equal to
+    another's. The result depends on the rows and the seed, not on their order or partitioning: equal fractions go by
+    source, and equal ids by a hash of the whole row.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")

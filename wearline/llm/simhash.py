@@ -68,6 +68,7 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits, so all null and blank texts form one group. Rows
     with a null or repeated id link by their own texts; ``component_id`` is null only if a group has no id at all.
+    Every shingle of a text counts, however long it is. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(column(id_col).alias("member"), column(text_col).alias("text"))
     members = materialize(with_fingerprints(texts, shingle_words).drop("text"), "fingerprints")
@@ -84,7 +85,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`.
 
-    The smallest id stays, null counting as the largest. Between equal ids a hash of the whole row decides.
+    The smallest id stays, null counting as the largest. Between equal ids a hash of the whole row decides, and a
+    repeated row stays once. All columns are kept, whatever their names.
     """
     member = F.struct(column(id_col).isNull().alias("lacks_id"), row_key(docs, id_col))
     texts = docs.select(member.alias("member"), column(text_col).alias("text"))

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole documents, by the transducer of :mod:`wearline.llm.transducer`.
 
-Each row is handled alone and nothing is shuffled: repeated rows stay repeated, no other column matters, and the
-added columns replace input columns of the same names.
+Each row is handled alone and nothing is shuffled: repeated rows stay repeated, no other column matters, an empty table
+stays empty, and the added columns replace input columns of the same names.
 """
 
 import re
@@ -26,7 +26,11 @@ _SEGMENTS_AT_ONCE = 1 << 18
 
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids``, without start or end marks: null for a null text, empty for an empty one."""
+    """Add ``token_ids``, without start or end marks: null for a null text, empty for an empty one.
+
+    A text of any length is encoded whole. As in SentencePiece itself, the leftmost of equally good merges comes
+    first, and of equally short paths the one with the longer last piece wins.
+    """
     codec = Codec(model)
 
     def encode_all(texts: pa.Array) -> dict:

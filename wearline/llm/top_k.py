@@ -47,7 +47,8 @@ def top_k(
 
     Ids and components are integers, and ties go to the smaller id. A row whose id, vector or any component is null
     takes no part. A shorter vector is padded with zeros. Repeated candidates each take a rank, and repeated queries
-    each get an answer. Vectors so long that a score might not fit 63 bits raise ``ValueError``.
+    each get an answer. Other columns are ignored, and if either table is empty so is the result. Components so large
+    that a score might not fit 63 bits raise ``ValueError``.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")

@@ -52,7 +52,8 @@ def judge_urls(
     The longest rule that fits gives the verdict; among equals the longer host wins, then blocking. Without one,
     ``rule`` is null and a URL is blocked if its canonical form is that of a URL in ``listed``, else allowed. A URL
     that is null or lacks ``://`` has an empty host and path. Every row returns once, however often its URL occurs
-    on either side, and null or empty entries of the list match nothing.
+    on either side and however long it is. Null or empty entries of the list match nothing, and either table may be
+    empty.
     """
     entries = listed.select(canonical_url(column(url_col)).alias("canonical_url")).dropna().distinct()
     entries = materialize(entries.withColumn("listed", F.lit(True)), "listed-urls")

@@ -38,7 +38,7 @@ def write_archives(
 ) -> int:
     """Write one record per row ``(page_id, url, html)`` into a new ``folder``, and return how many.
 
-    The payload is the html in UTF-8, empty for null. Of equal payloads of at least ``min_revisit_bytes``, the one
+    The payload is the whole html in UTF-8, empty for null. Of equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest id is a response and the others revisit it. A null id counts as the largest, and rows that
     tie for the smallest are all responses, under one record id. A null URL is written as ``about:blank``, and
     blanks and control characters in a URL are escaped. Other columns are ignored; no rows give no archive.
