@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality rules, near-duplicate removal, mixing and SentencePiece encoding.
 
 Each stage is written to the shared folder and read again by the next, so a lost executor never repeats an earlier
-one. All stages but the last return the columns that they were given; the mix repeats the documents it takes twice.
+one. All stages but the last return the columns that they were given, whatever their names. Every stage reads whole
+texts of any length, takes nulls in any column, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,23 @@ from wearline.workspace import materialize, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short or too repetitive."""
+    """Drop the documents that are null, empty, too short or too repetitive. Repeated rows share one verdict."""
     return repetition.filter_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of repeated rows and exact or near copies."""
+    """Keep one row, that with the smallest id, of each group of repeated rows and exact or near copies.
+
+    A null id counts as the largest, and all null and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take as many words as came in, with the sources, null last, weighing 1, 2, 3 in turn."""
+    """Take as many words as came in, with the sources, null last, weighing 1, 2, 3 in turn.
+
+    Each row, repeated or not, comes out as often as it is taken: up to three times, and never if it has no word.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS), with_places=False)
 
 
