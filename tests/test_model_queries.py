@@ -17,7 +17,7 @@ from wearline.queries.fleet import LABEL_RUL_SQL, MERGE_TELEMETRY_UPDATES_SQL
 from wearline.queries.requests import VECTOR_REQUESTS_TO_ROWS_SQL
 from wearline.queries.service import FLEET_SUMMARY_SQL, LABEL_TRUNCATED_RUL_SQL, LATEST_PER_ENGINE_SQL
 from wearline.queries.streams import STREAM_ROLLING_FEATURES_SQL
-from wearline.schema import MODEL_FEATURES
+from wearline.schema import MODEL_FEATURES, READING_KEYS
 
 ENTRY_KEYS = ["request_id", "entry_no"]
 
@@ -266,7 +266,7 @@ def test_retraining_compares_both_forests_on_whole_unseen_engines(run, stated, o
     guesses = [held_out.current_rul, held_out.candidate_rul, scored.rul[scored.split == "train"].mean()]
     current, candidate, baseline = (np.sqrt(((guess - held_out.rul) ** 2).mean(skipna=False)) for guess in guesses)
 
-    assert_same_columns(scored, stated(MERGE_TELEMETRY_UPDATES_SQL, "origin", "reading_id", "engine_id", "cycle", "rul"))
+    assert_same_columns(scored, stated(MERGE_TELEMETRY_UPDATES_SQL, "origin", *READING_KEYS, "rul"))
     assert scored.groupby("engine_id").split.nunique().max() == 1
     assert abs(held_out.engine_id.nunique() - n_engines / 5) <= 1.6 * n_engines**0.5 + 1
     assert max(current, candidate) <= 0.6 * baseline and set(scored.promoted) == {candidate < current}
@@ -296,7 +296,8 @@ def test_boosting_reports_its_test_accuracy(run, outputs):
 def test_the_best_and_the_smallest_forest_are_the_ones_saved(spark, run, outputs):
     [best] = run(models.tune_forest).query("is_best").itertuples()
     [chosen] = run(models.sensor_elimination).query("is_chosen").itertuples()
-    tuned, smallest = (RulModel.load(spark, f"{outputs}/{name}/model") for name in ("tune_forest", "sensor_elimination"))
+    tuned = RulModel.load(spark, f"{outputs}/tune_forest/model")
+    smallest = RulModel.load(spark, f"{outputs}/sensor_elimination/model")
 
     assert (tuned.settings.max_depth, tuned.settings.min_leaf_rows) == (best.max_depth, best.min_leaf_rows)
     assert (",".join(smallest.features), smallest.settings) == (chosen.features, QUICK_FOREST)
