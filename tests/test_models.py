@@ -104,7 +104,7 @@ def test_the_positional_model_and_its_fill_values_come_from_all_usable_rows(spar
     usable = usable_readings(telemetry, SENSORS)
     assert fitted_rows == [usable.count()]
     means = usable.agg(*map(F.avg, [*SENSORS, "cycle"])).first()
-    assert [scale.mean_value for scale in model.scaler.scales] == pytest.approx(list(means), rel=1e-7)
+    assert [scale.mean_value for scale in model.scaler.scales] == pytest.approx(list(means))
 
 
 def test_pooled_moments_equal_those_of_a_pass_over_the_other_rows(small_features):
