@@ -1,12 +1,13 @@
 """Each corpus operator applied to a whole table of a data folder, and DuckDB SQL for what SQL can state of them."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm import html_text, mixing, pseudo_likelihood, repetition, sharding, simhash, tables, tokens
-from wearline.llm.piece_model import load_piece_model
+from wearline.llm.piece_model import load_piece_model, parse_piece_model
 from wearline.llm.top_k import quantize, top_k
 from wearline.llm.warc_reader import describe_payloads, read_archives
 from wearline.llm.warc_writer import write_archives
@@ -32,10 +33,13 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def tokenized(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, round_trip)``; the model defaults to the one in the folder ``TOKENIZER_DIR``."""
-    if not model_path and "TOKENIZER_DIR" not in os.environ:
+    if model_path:
+        model = load_piece_model(docs.sparkSession, model_path)
+    elif "TOKENIZER_DIR" in os.environ:
+        model = parse_piece_model(Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes())
+    else:
         raise ValueError(f"give a model path, or set TOKENIZER_DIR to the folder that holds {PIECE_MODEL_FILE}")
-    path = model_path or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{PIECE_MODEL_FILE}"
-    encoded = tokens.encode_and_decode(docs, load_piece_model(docs.sparkSession, path))
+    encoded = tokens.encode_and_decode(docs, model)
     return encoded.selectExpr(
         "doc_id", "token_ids", "bigint(nvl(array_size(token_ids), 0)) AS n_tokens", "decoded <=> text AS round_trip"
     )
