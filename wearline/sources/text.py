@@ -64,7 +64,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     splits = lines.groupBy("_split", *place).agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
     splits = with_total_before(splits, place, "_size", "_before")
     splits = splits.withColumn("_before_file", F.min("_before").over(Window.partitionBy("file_name"))).drop(*place)
-    numbered = lines.join(splits, "_split", "left").withColumn("line_id", F.expr("_before + _serial - _first + 1"))
+    joined = lines.join(materialize(splits, "splits"), "_split", "left")
+    numbered = joined.withColumn("line_id", F.expr("_before + _serial - _first + 1"))
     content = [name for name in scanned.columns if not name.startswith("_")]
     return numbered.selectExpr("line_id", "line_id - _before_file AS line_no", *content)
 
