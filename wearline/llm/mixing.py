@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.draws import SEED
-from wearline.llm.rows import WORD, column, fetch_rows, look_up, origin, row_key, unpack
+from wearline.llm.rows import WORD, column, fetch_rows, look_up, origin, row_key, seeded_draw, unpack
 from wearline.llm.sharding import in_slot_order
 from wearline.llm.splitting_tree import split_quotas
 from wearline.operators.ordering import number_rows, with_total_before
@@ -104,13 +104,13 @@ def plan_mix(
     """
     sized = docs.select(
         column(source_col).alias("source"),
-        F.xxhash64(F.lit(f"mix:{settings.seed}"), column(id_col)).alias("draw"),
         F.coalesce(F.regexp_count(column(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         row_key(docs, id_col),
         origin(),
     )
     with scratch_scope(docs.sparkSession):
-        tape = with_total_before(materialize(sized, "sizes"), sized.columns, "size", "start")
+        drawn = materialize(sized, "sizes").select("*", seeded_draw("mix", settings.seed))
+        tape = with_total_before(drawn, ["source", "draw", "key", "origin"], "size", "start")
         tape = tape.select("source", "size", "key", "start", F.monotonically_increasing_id().alias("row_no"))
         tape = materialize(tape, "tape")
         sources = _with_targets(_weighted_sources(tape, weights), settings)

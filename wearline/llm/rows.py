@@ -44,6 +44,12 @@ def row_key(rows: DataFrame, id_col: str) -> Column:
     return F.struct(column(id_col).alias("id"), F.xxhash64(*values).alias("content")).alias("key")
 
 
+def seeded_draw(purpose: str, seed: int) -> Column:
+    """The ``draw`` that shuffles rows by their ``key``. It follows the id alone, or the content if that is null."""
+    content = F.expr("if(key.id IS NULL, key.content, null)")
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), "key.id", content).alias("draw")
+
+
 def origin() -> Column:
     """The partition a row was read in. It splits a run of equal rows, and unlike a row number survives a retry."""
     return F.spark_partition_id().cast("long").alias("origin")

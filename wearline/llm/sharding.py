@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.draws import SEED
-from wearline.llm.rows import column, fetch_rows, look_up, origin, row_key, unpack
+from wearline.llm.rows import column, fetch_rows, look_up, origin, row_key, seeded_draw, unpack
 from wearline.operators.ordering import number_rows
 from wearline.workspace import materialize, scratch_scope
 
@@ -29,11 +29,10 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")
-    draw = F.xxhash64(F.lit(f"shard:{seed}"), column(id_col)).alias("draw")
-    keys = materialize(docs.select(column(source_col).alias("source"), draw, row_key(docs, id_col), origin()), "keys")
+    keys = materialize(docs.select(column(source_col).alias("source"), row_key(docs, id_col), origin()), "keys")
     n_rows = max(keys.count(), 1)
     with scratch_scope(docs.sparkSession):
-        cut = _interleave(keys).withColumn("shard", F.expr(f"int(position * {n_shards} DIV {n_rows})"))
+        cut = _interleave(keys, seed).withColumn("shard", F.expr(f"int(position * {n_shards} DIV {n_rows})"))
         first_position = f"(bigint(shard) * {n_rows} + {n_shards - 1}) DIV {n_shards}"
         places = cut.selectExpr("key", "shard", f"position - {first_position} AS slot")
         places = materialize(places, "places", outlive_scope=True)
@@ -50,9 +49,10 @@ def write_shards(placed: DataFrame, folder: str) -> None:
     in_slot_order(placed).write.partitionBy("shard").parquet(folder)
 
 
-def _interleave(keys: DataFrame) -> DataFrame:
+def _interleave(keys: DataFrame, seed: int) -> DataFrame:
     """Each ``key`` with its ``position``, from 0, in the order of fractional ranks; ties go by source."""
-    numbered = number_rows(keys, ["source", "draw", "key", "origin"], "number").select("source", "key", "number")
+    drawn = keys.select("*", seeded_draw("shard", seed))
+    numbered = number_rows(drawn, ["source", "draw", "key", "origin"], "number").select("source", "key", "number")
     sources = numbered.groupBy("source").agg(F.min("number").alias("first_number"), F.count("*").alias("n_rows"))
     ranked = look_up(numbered, materialize(sources, "sources"), "source")
     fractions = ranked.selectExpr("key", "number", "(number - first_number + 0.5D) / n_rows AS fraction")
