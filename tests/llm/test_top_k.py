@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import table, with_extra_columns
 from tests.support import assert_matches_sql, shared_tables
 from wearline.llm import queries
-from wearline.llm.top_k import quantize, top_k
+from wearline.llm.top_k import MAX_SCORE, quantize, top_k
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -52,10 +52,10 @@ def test_without_queries_or_other_candidates_there_are_no_rows(spark):
     assert top_k(alone, alone, 5, exclude_own_id=False).collect() == [(1, 1, 1, 9)]
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    huge = table(spark, [(1, [2**32]), (2, [2**32])], VECTORS)
-    with pytest.raises(ValueError, match="63 bits"):
-        top_k(huge, huge, 1)
+def test_only_scores_beyond_the_limit_are_cut_to_it(spark):
+    huge = table(spark, [(1, [2**40]), (2, [2**41]), (3, [2**62]), (4, [2**21 + 1]), (5, [-(2**63)])], VECTORS)
+    found = top_k(huge.where("vec_id = 1"), huge, 4, bins=65_536).orderBy("rank").select("vec_id", "score").collect()
+    assert found == [(2, MAX_SCORE), (3, MAX_SCORE), (4, 2**61 + 2**40), (5, -MAX_SCORE)]
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):

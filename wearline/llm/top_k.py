@@ -21,10 +21,10 @@ from wearline.workspace import materialize, scratch_scope
 
 BLOCK_ROWS = 4096
 BINS = 1024
+MAX_SCORE = 2**62 - 1
 
 _QUERIES_AT_ONCE = 256
 _EXACT_IN_DOUBLE = 2**53
-_MAX_SCORE = 2**62 - 1
 _NO_SCORE = -(2**63)
 
 
@@ -47,8 +47,8 @@ def top_k(
 
     Ids and components are integers, and ties go to the smaller id. A row whose id, vector or any component is null
     takes no part. A shorter vector is padded with zeros. Repeated candidates each take a rank, and repeated queries
-    each get an answer. Other columns are ignored, and if either table is empty so is the result. Components so large
-    that a score might not fit 63 bits raise ``ValueError``.
+    each get an answer. Other columns are ignored, and if either table is empty so is the result. Scores are exact
+    up to ``MAX_SCORE``, about 4.6e18; one beyond it counts as that much.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")
@@ -57,9 +57,7 @@ def top_k(
             _usable(rows, id_col, vector_col) for rows in (queries, candidates)
         )
         # By the Cauchy-Schwarz inequality, with room for rounding.
-        bound = math.ceil(of_queries.max_norm * of_candidates.max_norm * (1 + 1e-9))
-        if bound > _MAX_SCORE:
-            raise ValueError(f"scores could reach {bound:.3g}, beyond 63 bits; use a smaller scale")
+        bound = min(math.ceil(of_queries.max_norm * of_candidates.max_norm * (1 + 1e-9)), MAX_SCORE)
         tiles = _Tiles(candidates, of_queries.n_rows, of_candidates.n_rows, block_rows, bound, exclude_own_id)
 
         windows = queries.selectExpr("*", f"{-bound}L AS low", f"{bound}L AS high", f"{k}L AS wanted")
@@ -83,16 +81,16 @@ class _Tiles:
     ):
         self.n_blocks = {"query_block": n_queries // block_rows + 1, "candidate_block": n_candidates // block_rows + 1}
         self.candidates = self._deal(candidates, "candidate_block", "query_block")
-        self.number_type = np.float64 if bound < _EXACT_IN_DOUBLE else np.int64
+        self.fits_double = bound < _EXACT_IN_DOUBLE
         self.exclude_own = exclude_own
 
     def apply(self, queries: DataFrame, reduce_scores: Callable, names: list[str]) -> DataFrame:
         """The integer columns that ``reduce_scores(queries, candidate ids, scores)`` returns, for all tiles."""
-        number_type, exclude_own = self.number_type, self.exclude_own
+        fits_double, exclude_own = self.fits_double, self.exclude_own
         schema = pa.schema([(name, pa.int64()) for name in names])
 
         def run_tile(query_block, candidate_block):
-            strips = _scores(query_block, candidate_block, number_type, exclude_own)
+            strips = _scores(query_block, candidate_block, fits_double, exclude_own)
             return pa.Table.from_batches([pa.record_batch(reduce_scores(*strip), schema) for strip in strips], schema)
 
         paired = self._deal(queries, "query_block", "candidate_block").cogroup(self.candidates)
@@ -126,27 +124,36 @@ def _narrow(windows: DataFrame, counts: DataFrame, bin_width: int) -> DataFrame:
 
 
 def _scores(
-    queries: pa.Table, candidates: pa.Table, number_type: type, exclude_own: bool
+    queries: pa.Table, candidates: pa.Table, fits_double: bool, exclude_own: bool
 ) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
     """A tile's score matrix in strips of queries, with the candidates in the order of their ids."""
     if not queries.num_rows or not candidates.num_rows:
         return
     candidates = candidates.sort_by("id")
     ids = candidates["id"].to_numpy()
-    left, right = _matrix(queries["vector"], number_type), _matrix(candidates["vector"], number_type)
+    left, right = _matrix(queries["vector"]), _matrix(candidates["vector"])
     shared = min(left.shape[1], right.shape[1])
     for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
         strip = slice(start, start + _QUERIES_AT_ONCE)
         fields = {name: queries[name][strip].to_numpy() for name in ("row_no", "id", "low", "high", "wanted")}
-        scores = (left[strip, :shared] @ right[:, :shared].T).astype(np.int64)
+        scores = _product(left[strip, :shared], right[:, :shared].T, fits_double)
         if exclude_own:
             scores[fields["id"][:, None] == ids] = _NO_SCORE
         yield fields, ids, scores
 
 
-def _matrix(vectors: pa.ChunkedArray, number_type: type) -> np.ndarray:
+def _product(left: np.ndarray, right: np.ndarray, fits_double: bool) -> np.ndarray:
+    """Doubles multiply far faster than integers, and show where those would overflow."""
+    rough = left.astype(np.float64) @ right.astype(np.float64)
+    if fits_double:
+        return rough.astype(np.int64)
+    limit = np.sign(rough).astype(np.int64) * MAX_SCORE
+    return np.where(np.abs(rough) < 1.5 * MAX_SCORE, (left @ right).clip(-MAX_SCORE, MAX_SCORE), limit)
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), number_type)
+    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
