@@ -31,7 +31,7 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int, sources_per_tree:
         if level and level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "tree", "low")
         nodes = _halve(nodes, n_shards, seed)
-    return nodes.selectExpr("low AS shard", "inline(ranges)").where("n_blocks > 0")
+    return nodes.selectExpr("low AS shard", "inline(ranges)")
 
 
 def hypergeometric(total: str, marked: str, draws: str, key: str) -> str:
@@ -56,7 +56,7 @@ def hypergeometric(total: str, marked: str, draws: str, key: str) -> str:
 
 
 def _halve(nodes: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """The children of each node of the shards from ``low`` to below ``high``. A leaf is its own only child."""
+    """The children that get blocks, of nodes with the shards from ``low`` to below ``high``. A leaf stays as it is."""
 
     def room_below(shard: str) -> str:
         return f"(({shard} * total + pmod(xxhash64({seed}, tree), {n_shards})) DIV {n_shards})"
@@ -75,9 +75,10 @@ def _halve(nodes: DataFrame, n_shards: int, seed: int) -> DataFrame:
     def child(low: str, high: str, first_block: str, n_blocks: str) -> str:
         part = f"""named_struct(
             'source_no', r.source_no, 'quota', r.quota, 'first_block', {first_block}, 'n_blocks', {n_blocks})"""
-        return f"named_struct('low', {low}, 'high', {high}, 'ranges', zip_with(ranges, to_left, (r, n) -> {part}))"
+        ranges = f"filter(zip_with(ranges, to_left, (r, n) -> {part}), r -> r.n_blocks > 0)"
+        return f"named_struct('low', {low}, 'high', {high}, 'ranges', {ranges})"
 
     left = child("low", "middle", "r.first_block", "n")
     right = child("middle", "high", "r.first_block + n", "r.n_blocks - n")
     drawn = nodes.selectExpr("*", "int((low + high) DIV 2) AS middle").selectExpr("*", f"{to_left} AS to_left")
-    return drawn.selectExpr("tree", "total", f"inline(array({left}, {right}))").where("low < high")
+    return drawn.selectExpr("tree", "total", f"inline(array({left}, {right}))").where("size(ranges) > 0")
