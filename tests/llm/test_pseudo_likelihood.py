@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,10 @@ def word_by_word(model: LanguageModel, counts: Counter, text: str | None) -> flo
     return score
 
 
-def random_network() -> WindowNetwork:
-    return WindowNetwork(TINY, np.random.default_rng(1).normal(size=len(WindowNetwork(TINY).weights)))
+def random_network(shape: NetworkShape = TINY) -> WindowNetwork:
+    network = WindowNetwork(shape, np.random.default_rng(1).normal(size=len(WindowNetwork(shape).weights)))
+    network.layers["hidden"][:, -1], network.layers["hidden_bias"][-1] = 0, 1
+    return network
 
 
 def test_the_probabilities_of_all_symbols_add_up_to_one():
@@ -58,16 +61,20 @@ def test_the_probabilities_of_all_symbols_add_up_to_one():
     assert np.exp(random_network().log_probabilities(windows, np.arange(TINY.n_symbols))).sum() == pytest.approx(1)
 
 
-def test_the_gradient_equals_finite_differences():
-    network, chance = random_network(), np.random.default_rng(2)
+@pytest.mark.parametrize("width", [3, 4])
+def test_the_gradient_equals_finite_differences(width):
+    network, chance = random_network(replace(TINY, width=width)), np.random.default_rng(2)
     examples = chance.integers(TINY.n_symbols + 1, size=(30, 2)), chance.integers(TINY.n_symbols, size=30)
 
     def loss(weights: np.ndarray) -> float:
-        return -WindowNetwork(TINY, weights).log_probabilities(*examples).mean()
+        return -WindowNetwork(network.shape, weights).log_probabilities(*examples).sum()
 
     steps = 1e-6 * np.eye(len(network.weights))
     slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps]
-    assert network.gradient(*examples) == pytest.approx(slopes, abs=1e-6)
+    expected = WindowNetwork(network.shape, np.array(slopes))
+    # The unit that carries the output biases is not trained.
+    expected.layers["hidden"][:, -1] = expected.layers["hidden_bias"][-1] = 0
+    assert network.gradient(*examples) == pytest.approx(expected.weights, abs=1e-6)
 
 
 def test_the_model_predicts_from_both_sides(spark, model):

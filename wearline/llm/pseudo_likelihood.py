@@ -15,7 +15,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.draws import SEED, uniform_draw
+from wearline.functions.values import quoted
 from wearline.llm.batches import chunks, list_array, split_words, string_buffers, valid_text, with_computed_columns
-from wearline.llm.rows import column, look_up
+from wearline.llm.rows import column
 from wearline.llm.window_network import NetworkShape, WindowNetwork
 from wearline.sources import filesystem
 from wearline.workspace import materialize, scratch_scope
@@ -35,7 +36,10 @@ LEXICON_WORDS = 1 << 18
 LEXICON_WORD_BYTES = 64
 
 _CHUNK_BYTES = 4 << 20
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1024
+
+# Changes are summed as whole multiples of 1/4096, so the order in which the copies arrive cannot alter the average.
+_FIXED_POINT = 4096
 
 
 @dataclass(frozen=True)
@@ -111,8 +115,8 @@ def train_language_model(
     data-parallel training, the weights depend on how the input is partitioned, but not on where or how often a
     task runs.
     """
-    texts, shape = docs.select(valid_text(text_col).alias("text")), settings.shape
-    partial_counts = texts.mapInArrow(_count_words, "word string, n long")
+    text, shape = valid_text(text_col).alias("text"), settings.shape
+    partial_counts = docs.select(text).mapInArrow(_count_words, "word string, n long")
     word_counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     symbols = Symbols(_most_frequent(word_counts, shape.n_symbols // 2)["word"].to_pylist(), shape.n_symbols)
 
@@ -120,15 +124,14 @@ def train_language_model(
     symbol_counts = _as_vector(mapped.groupBy("symbol").agg(F.sum("n")), shape.n_symbols)
 
     network = WindowNetwork.from_counts(shape, symbol_counts, settings.seed)
-    draw = uniform_draw("text", "training", settings.seed)
+    draw = uniform_draw(quoted(text_col), "training", settings.seed)
     steps = product(range(settings.epochs), pairwise((0.0, *settings.averaging_points)))
     for step, (_, (low, high)) in enumerate(steps):
         train = partial(_train_copy, start=network.weights, symbols=symbols, settings=settings, step=step)
-        changes = texts.where((draw >= low) & (draw < high)).mapInArrow(train, "place int, change float, words long")
-        # Decimal sums are exact, so the order in which the copies arrive cannot change the average.
-        mean = F.expr("double(sum(cast(double(change) * words AS decimal(28, 8)))) / sum(words)")
-        change = _as_vector(changes.groupBy("place").agg(mean), len(network.weights))
-        network = WindowNetwork(shape, (network.weights + change).astype(np.float32))
+        share = docs.where((draw >= low) & (draw < high)).select(text)
+        changes = share.mapInArrow(train, "place long, weighted long").groupBy("place").agg(F.sum("weighted"))
+        sums = _as_vector(changes, len(network.weights) + 1)
+        network = WindowNetwork(shape, (network.weights + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
     return LanguageModel(network, symbols, symbol_counts, word_counts)
 
 
@@ -153,9 +156,11 @@ def score_documents(
     def score(texts: pa.Array) -> dict:
         words, owners = split_words(texts)
         targets = symbols.of(words)
-        scores = -np.log(totals[targets])
-        for batch, windows in _batches(targets, owners, np.arange(len(words)), network.shape, _WORDS_AT_ONCE):
-            scores[batch] += network.log_probabilities(windows, targets[batch])
+        # In the order of their symbols, the words of a batch share one group and so one matrix product.
+        order = np.argsort(targets.astype(np.min_scalar_type(len(totals))), kind="stable")
+        batches = _batches(targets, owners, order, network.shape, _WORDS_AT_ONCE)
+        scores = -np.log(totals).take(targets)
+        scores[order] += np.concatenate([[], *starmap(network.log_probabilities, batches)])
         counts = lexicon.value["n"].take(pc.index_in(words, lexicon.value["word"])).combine_chunks()
         scores += np.log(counts.fill_null(1).to_numpy())
         is_rare = counts.is_null().to_numpy(zero_copy_only=False)
@@ -170,7 +175,8 @@ def score_documents(
     scored = with_computed_columns(texts, F.col("text"), schema, score, _CHUNK_BYTES).drop("text")
     with scratch_scope(spark):
         scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()), "network-scores")
-        rare = look_up(scored.select("row_no", F.explode("rare_words").alias("word")), model.word_counts, "word")
+        # The frequent words are in the lexicon. Should a long one be frequent too, adaptive execution splits its rows.
+        rare = scored.select("row_no", F.explode("rare_words").alias("word")).join(model.word_counts, "word")
         rest = rare.groupBy("row_no").agg(F.sum(F.log("n").cast("decimal(14, 12)")).cast("double").alias("rest"))
         summed = scored.join(rest, "row_no", "left").selectExpr(
             "doc_id", "n_tokens", "score + coalesce(rest, 0) AS log_likelihood"
@@ -207,21 +213,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train_copy(
     batches: Iterator[pa.RecordBatch], start: np.ndarray, symbols: Symbols, settings: TrainingSettings, step: int
 ) -> Iterator[pa.RecordBatch]:
-    """One pass of Adagrad over a partition; returns the change of each weight, and the words it was learnt from."""
+    """One pass of Adagrad over a partition. Returns each weight's change times the words read, and last those words."""
     network, random = WindowNetwork(settings.shape, start.copy()), np.random.default_rng([settings.seed, step])
     rate = settings.learning_rate / (1 + step) ** 0.5
-    squares, n_words = np.full_like(start, 1e-6), 0
+    squares, n_words = np.full_like(start, 1e-6 * settings.batch_words**2), 0
     for words, owners in _chunks_of_words(batches):
-        targets = symbols.of(words)
         n_words += len(words)
         shuffled = random.permutation(len(words))
-        for batch, windows in _batches(targets, owners, shuffled, settings.shape, settings.batch_words):
-            gradient = network.gradient(windows, targets[batch])
-            squares += gradient * gradient
-            network.weights -= rate * gradient / np.sqrt(squares)
+        for batch in _batches(symbols.of(words), owners, shuffled, settings.shape, settings.batch_words):
+            gradient = network.gradient(*batch)
+            squares += np.square(gradient)
+            gradient *= rate
+            gradient /= np.sqrt(squares)
+            network.weights -= gradient
     if n_words:
-        places, change = np.arange(len(start), dtype=np.int32), network.weights - start
-        yield pa.record_batch({"place": places, "change": change, "words": np.full(len(start), n_words)})
+        weighted = np.rint(np.r_[network.weights - start, 1].astype(np.float64) * n_words * _FIXED_POINT)
+        yield pa.record_batch({"place": np.arange(len(weighted)), "weighted": weighted.astype(np.int64)})
 
 
 def _chunks_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -229,14 +236,15 @@ def _chunks_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Arr
 
 
 def _batches(
-    targets: np.ndarray, owners: np.ndarray, order: np.ndarray, shape: NetworkShape, size: int
+    symbols: np.ndarray, owners: np.ndarray, order: np.ndarray, shape: NetworkShape, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Equal runs of ``order``, each with the windows around its words. No window holds its own word or another text."""
+    """The windows and targets of equal runs of the words in ``order``. No window holds its target or another text."""
     if not len(order):
         return
-    places = np.arange(len(targets)) + shape.reach * (owners + 1)
-    padded = np.full(places[-1] + shape.reach + 1, shape.n_symbols)
-    padded[places] = targets
-    sides = np.r_[-shape.reach : 0, 1 : shape.reach + 1]
-    for batch in np.array_split(order, -(-len(order) // size)):
-        yield batch, padded[places[batch, None] + sides]
+    starts = np.arange(len(symbols)) + shape.reach * owners
+    padded = np.full(starts[-1] + 2 * shape.reach + 1, shape.n_symbols, np.min_scalar_type(shape.n_symbols))
+    padded[starts + shape.reach] = symbols
+    starts = starts.take(order)
+    columns = [padded[place:].take(starts) for place in range(2 * shape.reach + 1)]
+    targets, n_batches = columns.pop(shape.reach), -(-len(order) // size)
+    yield from zip(np.array_split(np.stack(columns, axis=1), n_batches), np.array_split(targets, n_batches))

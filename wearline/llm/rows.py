@@ -7,6 +7,7 @@ them to the finished decisions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.functions.values import quoted
 from wearline.operators.skew import join_lookup
 from wearline.workspace import materialize
 
@@ -15,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    return F.col(quoted(name))
 
 
 def other_columns(names: list[str], replaced: list[str]) -> list[str]:

@@ -6,6 +6,8 @@ then within the group, which is exactly normalised at a twentieth of the cost of
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -28,15 +30,18 @@ class NetworkShape:
         return self.groups * self.group_size
 
     def layers(self) -> dict[str, tuple[int, ...]]:
-        """One more embedding than symbols stands for the places beyond a text's ends."""
+        """The dimensions of each layer.
+
+        One more embedding stands for the places beyond a text's ends. One more hidden unit is always 1, so the last
+        row of each output layer is its bias and costs no pass of its own.
+        """
+        units = self.hidden + 1
         return {
             "embedding": (self.n_symbols + 1, self.width),
-            "hidden": (2 * self.reach * self.width, self.hidden),
-            "hidden_bias": (self.hidden,),
-            "group": (self.hidden, self.groups),
-            "group_bias": (self.groups,),
-            "member": (self.groups, self.hidden, self.group_size),
-            "member_bias": (self.groups, self.group_size),
+            "hidden": (2 * self.reach * self.width, units),
+            "hidden_bias": (units,),
+            "group": (units, self.groups),
+            "member": (self.groups, units, self.group_size),
         }
 
 
@@ -57,40 +62,49 @@ class WindowNetwork:
         layers = network.layers
         layers["embedding"][:] = random.normal(0, 0.1, layers["embedding"].shape)
         layers["hidden"][:] = random.normal(0, math.sqrt(2 / len(layers["hidden"])), layers["hidden"].shape)
+        layers["hidden"][:, -1], layers["hidden_bias"][-1] = 0, 1
         counts = symbol_counts.reshape(shape.groups, shape.group_size) + 0.01
-        layers["group_bias"][:] = np.log(counts.sum(axis=1) / counts.sum())
-        layers["member_bias"][:] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        layers["group"][-1] = np.log(counts.sum(axis=1) / counts.sum())
+        layers["member"][:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability given its row of ``windows``."""
         sweep = _Sweep(self, windows, targets)
         result = np.empty(len(targets))
-        result[sweep.order] = np.log(sweep.of_group[sweep.group]) + np.log(sweep.of_member[sweep.member])
+        result[sweep.order] = sweep.group.log_probabilities() + sweep.member.log_probabilities()
         return result
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Of the mean negative log-probability, laid out like ``weights``."""
-        sweep, result = _Sweep(self, windows, targets), WindowNetwork(self.shape, np.zeros_like(self.weights))
-        layers, slopes = self.layers, result.layers
-        by_group, by_member = sweep.of_group, sweep.of_member
-        by_group[sweep.group] -= 1
-        by_member[sweep.member] -= 1
-
-        slopes["group"][:], slopes["group_bias"][:] = sweep.hidden.T @ by_group, _column_sums(by_group)
-        by_hidden = by_group @ layers["group"].T
-        for group, rows in enumerate(sweep.rows_of_group):
-            slopes["member"][group] = sweep.hidden[rows].T @ by_member[rows]
-            slopes["member_bias"][group] = _column_sums(by_member[rows])
-            by_hidden[rows] += by_member[rows] @ layers["member"][group].T
+        """Of the summed negative log-probability, laid out like ``weights``. The next call overwrites it."""
+        sweep, layers, slopes = _Sweep(self, windows, targets), self.layers, self._slopes.layers
+        by_group, by_member = sweep.group.slopes(), sweep.member.slopes()
+
+        np.dot(sweep.hidden.T, by_group, out=slopes["group"])
+        by_hidden = np.empty_like(sweep.hidden)
+        slopes["member"][[group for group in range(self.shape.groups) if group not in sweep.rows_of_group]] = 0
+        for group, rows in sweep.rows_of_group.items():
+            np.dot(sweep.hidden[rows].T, by_member[rows], out=slopes["member"][group])
+            np.dot(by_member[rows], layers["member"][group].T, out=by_hidden[rows])
+        by_hidden += by_group @ layers["group"].T
         by_hidden *= sweep.hidden > 0
-        slopes["hidden"][:], slopes["hidden_bias"][:] = sweep.inputs.T @ by_hidden, _column_sums(by_hidden)
+        by_hidden[:, -1] = 0
+        np.dot(sweep.inputs.T, by_hidden, out=slopes["hidden"])
+        slopes["hidden_bias"][:] = _row_sums(by_hidden.T)
+
+        by_input = np.dot(by_hidden, layers["hidden"].T, out=sweep.inputs).reshape(-1, self.shape.width)
+        places = self._embedding_places.take(sweep.windows, axis=0)
+        slopes["embedding"][:] = 0
+        np.add.at(_paired(slopes["embedding"]).ravel(), places.ravel(), _paired(by_input).ravel())
+        return self._slopes.weights
 
-        by_input = (layers["hidden"] @ by_hidden.T).reshape(2 * self.shape.reach, self.shape.width, -1)
-        symbols = sweep.windows.T.ravel()
-        for place, column in enumerate(slopes["embedding"].T):
-            column[:] = np.bincount(symbols, by_input[:, place].ravel(), len(column))
-        return result.weights / len(targets)
+    @cached_property
+    def _slopes(self) -> "WindowNetwork":
+        return WindowNetwork(self.shape, np.zeros_like(self.weights))
+
+    @cached_property
+    def _embedding_places(self) -> np.ndarray:
+        return np.arange(_paired(self.layers["embedding"]).size).reshape(self.shape.n_symbols + 1, -1)
 
 
 class _Sweep:
@@ -98,28 +112,45 @@ class _Sweep:
 
     def __init__(self, network: WindowNetwork, windows: np.ndarray, targets: np.ndarray):
         shape, layers = network.shape, network.layers
-        self.order = np.argsort(targets)
-        groups, members = np.divmod(targets[self.order], shape.group_size)
-        examples = np.arange(len(targets))
-        self.group, self.member = (examples, groups), (examples, members)
+        self.order = np.argsort(targets, kind="stable")
+        groups, members = np.divmod(targets.take(self.order), shape.group_size)
         bounds = np.searchsorted(groups, np.arange(shape.groups + 1)).tolist()
-        self.rows_of_group = list(map(slice, bounds, bounds[1:]))
+        self.rows_of_group = {group: slice(*ends) for group, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]}
 
-        self.windows = windows.take(self.order, axis=0)
+        self.windows = windows.take(self.order, axis=0).astype(np.intp)
         self.inputs = layers["embedding"].take(self.windows, axis=0).reshape(len(targets), -1)
-        self.hidden = np.maximum(self.inputs @ layers["hidden"] + layers["hidden_bias"], 0)
-        self.of_group = _softmax(self.hidden @ layers["group"] + layers["group_bias"])
-        logits = layers["member_bias"].take(groups, axis=0)
-        for group, rows in enumerate(self.rows_of_group):
-            logits[rows] += self.hidden[rows] @ layers["member"][group]
-        self.of_member = _softmax(logits)
+        self.hidden = self.inputs @ layers["hidden"]
+        self.hidden += layers["hidden_bias"]
+        self.hidden.clip(0, np.inf, out=self.hidden)
+        self.group = _Softmax(self.hidden @ layers["group"], groups)
+        logits = np.empty((len(targets), shape.group_size), self.hidden.dtype)
+        for group, rows in self.rows_of_group.items():
+            np.dot(self.hidden[rows], layers["member"][group], out=logits[rows])
+        self.member = _Softmax(logits, members)
+
+
+class _Softmax:
+    """The choice of one column in each row. It works in the memory of ``logits``."""
+
+    def __init__(self, logits: np.ndarray, choices: np.ndarray):
+        self.odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        self.totals = _row_sums(self.odds)
+        self.chosen = np.arange(0, logits.size, logits.shape[1]) + choices
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self.odds.take(self.chosen) / self.totals)
+
+    def slopes(self) -> np.ndarray:
+        """Of the choices' negative log-probabilities, by logit."""
+        self.odds /= self.totals[:, None]
+        self.odds.ravel()[self.chosen] -= 1
+        return self.odds
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    logits /= _column_sums(logits.T)[:, None]
-    return logits
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
-def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    return np.ones(len(matrix), matrix.dtype) @ matrix
+def _paired(rows: np.ndarray) -> np.ndarray:
+    """Rows of even length with each two neighbours as one complex number, which halves a scattered addition."""
+    return rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
