@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from wearline.functions.draws import SEED, TEST_SHARE, split_of
 
 INPUT_VECTOR = "_inputs"
+_VOTE = "_vote"
 
 # Many trees are grown in concurrent groups, each on all training rows, so that cores stay busy between levels.
 _TREES_PER_GROUP = 25
@@ -62,6 +63,7 @@ class ForestSettings(Holdout):
         return RandomForestRegressor(
             featuresCol=INPUT_VECTOR,
             labelCol="rul",
+            predictionCol=_VOTE,
             numTrees=trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -87,6 +89,7 @@ class BoostingSettings(Holdout):
         estimator = GBTRegressor(
             featuresCol=INPUT_VECTOR,
             labelCol="rul",
+            predictionCol=_VOTE,
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.step_size,

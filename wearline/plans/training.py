@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -40,40 +41,50 @@ def train_model(features: DataFrame, model_dir: str, settings: Settings = FULL_F
 
 
 def train_and_evaluate(
-    features: DataFrame, model_dir: str, settings: ForestSettings = FULL_FOREST, cross_validate: bool = True
-) -> RulModel:
+    features: DataFrame,
+    model_dir: str,
+    settings: ForestSettings = FULL_FOREST,
+    cross_validate: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
     """:func:`train_model`, with the model's metrics and feature importances written beside it.
 
-    The final fit, with all that follows from it, runs beside the five cross-validation fits on one cached copy of
-    the rows. Without ``cross_validate``, the two metrics that come from those fits are null.
+    Returns the predictions that the metrics describe; with an ``output_dir`` they are those of :func:`predict_fleet`,
+    so no row is scored twice. The final fit, with all that follows from it, runs beside the five cross-validation
+    fits on one cached copy of the rows. Without ``cross_validate``, the two metrics from those fits are null.
     """
     spark, names = features.sparkSession, feature_columns(features)
-    with laid_out_for_training(features) as rows:
-        train, test = (rows.where(settings.split() == side) for side in ("train", "test"))
-
-        def fit_and_measure() -> tuple[RulModel, Row, Row]:
-            model = TrainingSet.of(train, names).fit(settings)
-            measures = [F.count("*").alias("n_rows"), *regression_measures()]
-            fitted, held_out, *_ = run_together(
-                spark,
-                lambda: model.predict(train).agg(*measures).first(),
-                lambda: model.predict(test).agg(*measures, F.struct(*maintenance_measures()).alias("upkeep")).first(),
-                lambda: (model.save(spark, model_dir), write_importances(spark, model, model_dir)),
-            )
-            return model, fitted, held_out
-
-        def fold_errors() -> Sequence[float | None]:
-            if not cross_validate:
-                return None, None
-            folds = validation.cross_validate(train, names, settings)
-            write_csv(folds, model_dir, "cross_validation")
-            return folds.select("cv_rmse", "cv_std").first()
-
-        (model, fitted, held_out), spread = run_together(spark, fit_and_measure, fold_errors)
+
+    def predict_and_measure(model: RulModel, rows: DataFrame) -> tuple[DataFrame, Row, Row]:
+        scored = predict_fleet(features, model, output_dir) if output_dir else _scored(rows, model)
+        measures = [F.count("*").alias("n_rows"), *regression_measures()]
+        upkeep = F.struct(*maintenance_measures()).alias("upkeep")
+        train, test = scored.where("split = 'train'"), scored.where("split = 'test'")
+        return scored, *run_together(spark, train.agg(*measures).first, test.agg(*measures, upkeep).first)
+
+    def fit_and_publish(rows: DataFrame) -> tuple[DataFrame, Row, Row]:
+        model = TrainingSet.of(rows.where(settings.split() == "train"), names).fit(settings)
+        measured, _ = run_together(
+            spark,
+            lambda: predict_and_measure(model, rows),
+            lambda: (model.save(spark, model_dir), write_importances(spark, model, model_dir)),
+        )
+        return measured
+
+    def validate(rows: DataFrame) -> Sequence[float | None]:
+        if not cross_validate:
+            return None, None
+        folds = validation.cross_validate(rows.where(settings.split() == "train"), names, settings)
+        write_csv(folds, model_dir, "cross_validation")
+        return folds.select("cv_rmse", "cv_std").first()
+
+    with laid_out_for_training(features) as laid_out:
+        steps = partial(fit_and_publish, laid_out), partial(validate, laid_out)
+        (predictions, fitted, held_out), spread = run_together(spark, *steps)
     sizes = (fitted.n_rows + held_out.n_rows, held_out.n_rows)
     accuracy = (fitted.rmse, held_out.rmse, held_out.mae, held_out.r2, *spread)
     write_json(small_table(spark, [(*sizes, *accuracy, *held_out.upkeep)], METRICS), model_dir, "metrics")
-    return model
+    return predictions
 
 
 def read_metrics(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -91,8 +102,7 @@ def predict_fleet(features: DataFrame, model: RulModel, output_dir: str) -> Data
 
     The rows are scored once into a shared table, which is also what is returned; no CSV is parsed again.
     """
-    scored = with_error_and_risk(model.predict(features.withColumn("split", model.settings.split())))
-    predictions = materialize(scored, "predictions")
+    predictions = materialize(_scored(features, model), "predictions", measurements=True)
     run_together(
         features.sparkSession,
         lambda: write_csv(predictions, output_dir, "fleet_predictions"),
@@ -103,7 +113,7 @@ def predict_fleet(features: DataFrame, model: RulModel, output_dir: str) -> Data
 
 def parse_feature_file(spark: SparkSession, feature_dir: str) -> DataFrame:
     """A feature file as a shared table, so that its text is parsed once however often a job reads it."""
-    return materialize(read_feature_file(spark, feature_dir), "features")
+    return materialize(read_feature_file(spark, feature_dir), "features", measurements=True)
 
 
 def train_and_score_fleet(
@@ -115,8 +125,7 @@ def train_and_score_fleet(
     cross_validate: bool = True,
 ) -> DataFrame:
     """The whole model job on a feature file with any features. Returns the fleet predictions."""
-    features = parse_feature_file(spark, feature_dir)
-    return predict_fleet(features, train_and_evaluate(features, model_dir, settings, cross_validate), output_dir)
+    return train_and_evaluate(parse_feature_file(spark, feature_dir), model_dir, settings, cross_validate, output_dir)
 
 
 def train_on_feature_file(
@@ -183,3 +192,7 @@ def eliminate_sensors(features: DataFrame, model_dir: str, settings: ForestSetti
         smallest, steps = validation.eliminate_features(rows, feature_columns(features), settings)
     smallest.save(features.sparkSession, model_dir)
     return write_csv(steps, model_dir, "elimination")
+
+
+def _scored(features: DataFrame, model: RulModel) -> DataFrame:
+    return with_error_and_risk(model.predict(features.withColumn("split", model.settings.split())))

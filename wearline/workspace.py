@@ -27,14 +27,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/wearline-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False, measurements: bool = False) -> DataFrame:
     """Compute ``rows`` once and return them as a written table.
 
     The innermost :func:`scratch_scope` removes the table, unless it is that block's result and must ``outlive_scope``.
+    ``measurements`` seldom repeat, so a table of them is written without first trying a dictionary for each column.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").option("parquet.enable.dictionary", not measurements).parquet(folder)
     owners = _scopes.get()[:-1] if outlive_scope else _scopes.get()
     if owners:
         owners[-1].append(folder)
