@@ -48,7 +48,7 @@ PAGES = {
     "layout table": ("<table><tr><td><p>a<p>b<td>c</table>", "a\n\nb\n\nc"),
     "stray ends": ("<div hidden><table><td></div>a</table></div></span></td>b", "b"),
     "cut off": ("a<p>b<a href='c", "a\n\nb"),
-    "huge reference": ("a&#" + "9" * 5000 + ";b&#" + "0" * 5000 + "65;", "a\ufffdbA"),
+    "huge character number": ("a&#" + "9" * 5000 + ";b&#" + "0" * 5000 + "65;", "a\ufffdbA"),
 }
 
 
