@@ -91,7 +91,8 @@ def test_every_shard_holds_the_mixture_in_a_shuffled_order(spark):
     mixed = mix_sources(docs, weights, MixSettings(min_shards=4))
 
     assert "Python" not in plan_of(mixed)
-    mix = mixed.drop("tags").toPandas().sort_values(["shard", "slot"])
+    mix = mixed.drop("tags").toPandas()
+    assert mix.shard.is_monotonic_increasing
     assert mix.source.value_counts().to_dict() == pytest.approx({"a": 6050 / 4, "b": 6050 * 3 / 4}, abs=0.5)
     assert set(mix["size"]) == {"own size"} and not mix[mix.doc_id != 1].duplicated(["doc_id", "epoch"]).any()
     for _, shard in mix.groupby("shard"):

@@ -51,14 +51,15 @@ def test_few_or_no_rows_leave_shards_empty(spark):
         assign_shards(table(spark, []), 0)
 
 
-def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
+def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     placed = assign_shards(table(spark, ROWS[:100]), 3)
     write_shards(placed, str(tmp_path / "shards"))
 
     written = spark.read.parquet(str(tmp_path / "shards")).select(placed.columns)
     assert Counter(written.collect()) == Counter(placed.collect())
-    for file in tmp_path.glob("shards/shard=*/*.parquet"):
-        slots = pq.read_table(file)["slot"].to_pylist()
+    for shard in tmp_path.glob("shards/shard=*"):
+        slots = [slot for file in sorted(shard.glob("*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
         assert slots == list(range(len(slots)))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wearline.functions.draws import SEED
 from wearline.llm.rows import WORD, column, fetch_rows, look_up, origin, row_key, seeded_draw, unpack
-from wearline.llm.sharding import in_slot_order
 from wearline.llm.splitting_tree import split_quotas
 from wearline.operators.ordering import number_rows, with_total_before
 from wearline.workspace import materialize, scratch_scope
@@ -42,11 +41,12 @@ class MixPlan:
     """A mix without its texts.
 
     ``documents`` has a row ``(row_no, key, source, size, source_size, target)`` for every input row, and ``places``
-    a row ``(row_no, key, epoch, shard, slot)`` for every time that one is taken.
+    a row ``(row_no, key, epoch, shard, slot, shard_rows)`` for every time that one is taken.
     """
 
     documents: DataFrame
     places: DataFrame
+    n_shards: int
 
     def report(self) -> DataFrame:
         """For every input row, how many ``copies`` of it the mix holds and how many words are so ``taken``."""
@@ -74,13 +74,17 @@ def mix_sources(
     source_col: str = "source",
     with_places: bool = True,
 ) -> DataFrame:
-    """The rows of the mix that :func:`plan_mix` describes, in slot order, each as often as it is taken.
+    """The rows of the mix that :func:`plan_mix` describes, by shard and slot, each as often as it is taken.
 
     ``with_places`` adds ``epoch`` (which copy, from 0), ``shard`` and ``slot``, replacing such input columns.
     """
     plan = plan_mix(docs, weights, settings, id_col, text_col, source_col)
     taken = fetch_rows(docs, id_col, plan.documents, plan.places.drop("row_no"))
-    return unpack(in_slot_order(taken), *(("epoch", "shard", "slot") if with_places else ()))
+    # Every task gets an equal stretch of one shard. Hashing would pile up shards, and ranges cost a sampling pass.
+    tasks_per_shard = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // plan.n_shards)
+    task = F.expr(f"int(shard * {tasks_per_shard} + slot * {tasks_per_shard} DIV shard_rows)")
+    arranged = taken.repartitionById(plan.n_shards * tasks_per_shard, task).sortWithinPartitions("shard", "slot")
+    return unpack(arranged, *(("epoch", "shard", "slot") if with_places else ()))
 
 
 def plan_mix(
@@ -115,8 +119,12 @@ def plan_mix(
         tape = materialize(tape, "tape")
         sources = _with_targets(_weighted_sources(tape, weights), settings)
         documents = materialize(look_up(tape, sources, "source"), "mix-documents", outlive_scope=True)
-        places = materialize(_places(documents, sources, settings), "mix-places", outlive_scope=True)
-    return MixPlan(documents.select("row_no", "key", "source", "size", "source_size", "target"), places)
+        words = round(sources.agg(F.sum("target")).first()[0] or 0)
+        n_shards = max(settings.min_shards, -(-words // settings.shard_words))
+        block_words = max(1, words // (n_shards * settings.blocks_per_shard))
+        places = _places(documents, sources, n_shards, block_words, settings.seed)
+        places = materialize(places, "mix-places", outlive_scope=True)
+    return MixPlan(documents.select("row_no", "key", "source", "size", "source_size", "target"), places, n_shards)
 
 
 def _weighted_sources(tape: DataFrame, weights: DataFrame) -> DataFrame:
@@ -141,15 +149,11 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
         rate = raised
 
 
-def _places(documents: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
-    words = round(sources.agg(F.sum("target")).first()[0] or 0)
-    n_shards = max(settings.min_shards, -(-words // settings.shard_words))
-    block_words = max(1, words // (n_shards * settings.blocks_per_shard))
-
+def _places(documents: DataFrame, sources: DataFrame, n_shards: int, block_words: int, seed: int) -> DataFrame:
     quotas = sources.where("target > 0").selectExpr("source_no", f"ceil(target / {block_words}) AS quota")
-    permuted = f"pmod(cast(turn AS decimal(18)) * {_STRIDE} + hash({settings.seed}, source_no), quota)"
+    permuted = f"pmod(cast(turn AS decimal(18)) * {_STRIDE} + hash({seed}, source_no), quota)"
     blocks = (
-        split_quotas(quotas, n_shards, settings.seed)
+        split_quotas(quotas, n_shards, seed)
         .selectExpr("*", "explode(sequence(first_block, first_block + n_blocks - 1)) AS turn")
         .selectExpr("source_no", f"bigint({permuted}) AS block", "shard")
     )
@@ -161,8 +165,10 @@ def _places(documents: DataFrame, sources: DataFrame, settings: MixSettings) ->
         .where("middle < target")
         .withColumn("block", F.floor(F.col("middle") / block_words))
     )
-    shuffled = Window.partitionBy("shard").orderBy(
-        F.xxhash64(F.lit(settings.seed), "source_no", "middle"), "source_no", "middle"
+    shard = Window.partitionBy("shard")
+    shuffled = shard.orderBy(F.xxhash64(F.lit(seed), "source_no", "middle"), "source_no", "middle")
+    return copies.join(blocks, ["source_no", "block"]).select(
+        *("row_no", "key", "epoch", "shard"),
+        (F.row_number().over(shuffled).cast("long") - 1).alias("slot"),
+        F.count("*").over(shard).alias("shard_rows"),
     )
-    slot = F.row_number().over(shuffled).cast("long") - 1
-    return copies.join(blocks, ["source_no", "block"]).select("row_no", "key", "epoch", "shard", slot.alias("slot"))

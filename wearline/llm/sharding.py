@@ -13,9 +13,6 @@ from wearline.llm.rows import column, fetch_rows, look_up, origin, row_key, seed
 from wearline.operators.ordering import number_rows
 from wearline.workspace import materialize, scratch_scope
 
-# Consecutive slots that stay together in one task.
-RUN_ROWS = 20_000
-
 
 def assign_shards(
     docs: DataFrame, n_shards: int, seed: int = SEED, id_col: str = "doc_id", source_col: str = "source"
@@ -39,14 +36,13 @@ def assign_shards(
     return unpack(fetch_rows(docs, id_col, keys, places), "shard", "slot")
 
 
-def in_slot_order(placed: DataFrame) -> DataFrame:
-    """Bring rows that have a ``shard`` and a ``slot`` into sorted runs; a large shard takes many tasks."""
-    return placed.repartition("shard", F.expr(f"slot DIV {RUN_ROWS}")).sortWithinPartitions("shard", "slot")
-
-
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write each shard to ``shard=<n>`` in a new ``folder``, as Parquet files that are each sorted by slot."""
-    in_slot_order(placed).write.partitionBy("shard").parquet(folder)
+    """Write each shard to ``shard=<n>`` in a new ``folder``, as Parquet files that in name order follow its slots.
+
+    A large shard is written by many tasks.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
 
 
 def _interleave(keys: DataFrame, seed: int) -> DataFrame:
