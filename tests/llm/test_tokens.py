@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import table, with_extra_columns
@@ -82,6 +82,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(name, texts):
 @pytest.mark.parametrize("name", ["public", "normalising"])
 @settings(deadline=None, database=None, max_examples=200)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28705), max_size=8))
+@example(ids=[1, 330, 202, 2, 170, 202, 170])
 def test_any_ids_decode_as_in_the_library(name, ids):
     codec, library = variant(name)
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]

@@ -8,7 +8,7 @@ import re
 from array import array
 from collections import defaultdict
 from functools import cached_property
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,13 +114,19 @@ class Codec:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.model.kinds.index(UNKNOWN))
-        joined = pc.binary_join(list_array(lengths, self.surfaces.take(ids)), b"").to_pylist()
-        texts = [
-            _readable(data[self._added_blanks(ids[end - length : end]) :])
-            for data, end, length in zip(joined, np.cumsum(lengths), lengths)
-        ]
+        surfaces = self.surfaces.take(ids)
+        joined, sizes = pc.binary_join(list_array(lengths, surfaces), b""), pc.binary_length(surfaces).to_numpy()
+        ends = np.cumsum(lengths)
+        texts = list(map(self._text, joined.to_pylist(), np.split(ids, ends), np.split(sizes, ends)))
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
+    def _text(self, data: bytes, ids: np.ndarray, sizes: np.ndarray) -> str:
+        """A control id has no bytes, but no character reaches across it."""
+        start = self._added_blanks(ids)
+        controls = np.cumsum(sizes)[sizes == 0]
+        cuts = [start, *controls[controls > start], len(data)]
+        return "".join(_readable(data[low:high]) for low, high in pairwise(cuts))
+
     def _added_blanks(self, ids: np.ndarray) -> int:
         """How many leading blanks come from the normaliser rather than the text."""
         model, blanks = self.model, 0
