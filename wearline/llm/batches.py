@@ -37,6 +37,8 @@ def with_computed_columns(
                 values = compute(chunk)
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Workers are reused, and Arrow would keep what this task has freed from the next one's Python objects.
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator the function runs once; a plain projection would be repeated in every filter on its fields.
     return rows.select(*map(column, other_columns(rows.columns, declared.names)), F.inline(F.array(computed(source))))

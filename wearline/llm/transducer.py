@@ -128,7 +128,8 @@ class _State:
 
     def accept(self, piece: str, ids: tuple[int, ...], weight: float) -> None:
         self.piece, self.ids, self.weight = piece, ids, weight
-        self.weight_after: dict[_State, float] = {}
+        # By the piece before, not its state: without cycles, a task's transducer is freed as soon as the task ends.
+        self.weight_after: dict[str, float] = {}
 
 
 class Encoder:
@@ -180,7 +181,7 @@ class Encoder:
                 shortest, arrival = inf, None
                 while state is not None:
                     if state.piece:
-                        weight = state.weight_after.get(arrivals[place])
+                        weight = state.weight_after.get(arrivals[place].piece)
                         if weight is None:
                             weight = self._add_filter_arc(arrivals[place], state)
                         if distances[place] + weight <= shortest:
@@ -225,5 +226,5 @@ class Encoder:
             for final in self.finals:
                 final.weight_after.clear()
         weight = state.weight + (self.filter.weight(before.piece, state.piece) if self.filter else 0.0)
-        state.weight_after[before] = weight
+        state.weight_after[before.piece] = weight
         return weight
