@@ -26,11 +26,38 @@ PAGES = {
     "hidden": ("a<span hidden>b</span><div style='DISPLAY : none'><p>c</div><template><td>d</template>e", "ae"),
     "visibility": ("<p style='visibility:hidden'>a<b style='color:red;visibility:visible'>b</b>c", "b"),
     "display": ("<p style='display:inline'>a</p>b<span style='display:block'>c</span>", "a b\nc"),
+    "style sheet": (
+        "a <b class='x off'>b</b><i id=ad>c</i><u class=Off>d</u><s>e</s><style>.off,i#ad, S{display:none}</style>",
+        "a d",
+    ),
+    "cascade": (
+        "<style>#a{display:inline}.x{display:none}.y{display:inline}.z{display:none!important}b{display:block}</style>"
+        "<b id=a class=x>a</b><b class='y x'>b</b><b class=x style=display:inline>c</b><b class=x>d</b>"
+        "<b class=z style=display:inline>e</b>",
+        "abc",
+    ),
+    "uncertain rules hide nothing": (
+        "<style>@media print{.a{display:none}} nav .b, .c:hover, .d[e='f,.g'], :not(i,.g,u){display:none}"
+        "html{display:none}</style><style media=print>b{display:none}</style>"
+        "<template><style>b{display:none}</style></template><b class='a b c d g'>a",
+        "a",
+    ),
+    "uncertain rules may show": (
+        "<style>.a,.b,.c,.d{display:none} .open>.a, .b.on{display:block} @media (width>9px){.c{display:flex}}</style>"
+        "<p class=a>a<p class=b>b<p class=c>c<p class=d>d",
+        "a\n\nb\n\nc",
+    ),
+    "odd style sheet": (
+        "<style>}@import 'x';/* i{display:none} */b{content:'}';visibility:hidden}i{white-space:pre</style>"
+        "<b>a</b><i>b  c</i>",
+        "b  c",
+    ),
     "dialogs and drawings": ("<dialog>a</dialog><dialog open>b</dialog><svg><title/><text>c</text></svg>", "b\nc"),
     "lists": (
         "<ul><li>a<ol start=9><li>b<li hidden>x<li>c<br>d</ol><li><li><p>e<p>f</ul>g",
         "- a\n  9. b\n  10. c\n      d\n- e\n\n  f\n\ng",
     ),
+    "numbering": ("<ol reversed><li>a<li>b</ol><ol><li>c<li value=7>d<li>e</ol>", "2. a\n1. b\n\n1. c\n7. d\n8. e"),
     "definitions and quotes": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
     "options": ("a<select><option>b<option>c</select>", "a\nb\nc"),
     "table": (
@@ -79,6 +106,12 @@ def test_deep_and_wide_pages_stay_whole_and_proportional(tags):
     assert text.count("w") == 10_000 and len(text) < 600_000
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}[]();,'\"@ .#*>i", "/*", "*/", "display:none", "display:block"])).map("".join))
+def test_no_style_sheet_hides_an_element_that_it_does_not_name(sheet):
+    assert render(f"<style>{sheet}</style><p class=a>a") == "a"
+
+
 def test_odd_rows_get_defined_results(spark):
     expected = [(None, None), ("", ""), ("<p>", ""), ("<p>a", "a"), ("<p>a", "a"), ("x " * 10**6, "x " * 999_999 + "x")]
     pages = table(spark, [(None, page) for page, _ in expected], "page_id long, html string")

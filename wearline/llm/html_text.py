@@ -8,12 +8,13 @@ import re
 import unicodedata
 from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field, replace
-from itertools import count, groupby, zip_longest
+from itertools import groupby, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearline.llm.batches import valid_text, with_computed_columns
+from wearline.llm.html_style import Cascade
 from wearline.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_PARTS, Element, parse
 
 # Elements whose content a browser does not show, and blocks that it gives a margin.
@@ -32,14 +33,15 @@ MAX_COLUMN_WIDTH = 80
 MAX_COLUMNS = 64
 
 _BLANKS = re.compile("[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``text``, each page's visible text, replacing an input column of that name.
 
-    Hidden are the head, scripts and the like, closed dialogs, and whatever has the ``hidden`` attribute or an inline
-    style of ``display: none`` or ``visibility: hidden``. Style sheets are not read, and ``details`` count as open.
+    Hidden are the head, scripts and the like, closed dialogs, and whatever has the ``hidden`` attribute or a style
+    of ``display: none`` or ``visibility: hidden``, be it inline or from the page's own style sheets as
+    :mod:`wearline.llm.html_style` reads them. Linked style sheets are not fetched, and ``details`` count as open.
+
     A null page gives null, and one without visible text the empty string. Malformed, cut-off and deeply nested pages
     are rendered whole, at any length. Each row is handled alone, so repeated rows stay repeated, no other column
     matters and an empty table stays empty.
@@ -53,10 +55,10 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 def render(page: str) -> str:
     """The visible text of one page."""
-    root = parse(page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    root, sheets = parse(page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     flow = _Flow()
     # Each element hands over its children's layouts instead of calling them, so nesting cannot overflow the stack.
-    stack = [_lay_out(root, _Place(flow))]
+    stack = [_lay_out(root, _Place(flow, Cascade(sheets)))]
     while stack:
         inner = next(stack[-1], None)
         if inner is None:
@@ -157,22 +159,36 @@ class _Table:
         return result
 
 
+class _Numbering:
+    """The numbers of an ordered list's items. One with a ``value`` of its own sets the count for those after it."""
+
+    def __init__(self, ordered: Element):
+        n_items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered.children)
+        first, self.step = (n_items, -1) if "reversed" in ordered.attributes else (1, 1)
+        self.last = _number(ordered, "start", first) - self.step
+
+    def marker(self, item: Element) -> str:
+        self.last = _number(item, "value", self.last + self.step)
+        return f"{self.last}. "
+
+
 @dataclass(frozen=True)
 class _Place:
     """What an element inherits from those around it."""
 
     flow: _Flow
+    cascade: Cascade
     visible: bool = True
     keep_blanks: bool = False
     nesting: int = 0
-    numbers: Iterator[int] | None = None
+    numbers: _Numbering | None = None
     in_list: bool = False
     table: _Table | None = None
 
 
 def _lay_out(element: Element, place: _Place) -> Iterator[Iterator]:
     tag, attributes, flow = element.tag, element.attributes, place.flow
-    style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+    style = place.cascade.style_of(element)
     closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
     display = style.get("display", "none" if closed else "block" if _is_block(tag) else "inline")
     if tag in NEVER_SHOWN or display == "none":
@@ -199,10 +215,10 @@ def _lay_out_content(element: Element, place: _Place, may_nest: bool) -> Iterato
     if tag == "br":
         place.flow.break_line()
     elif tag in LISTS:
-        numbers = count(_number(element, "start")) if tag == "ol" else None
+        numbers = _Numbering(element) if tag == "ol" else None
         yield from _children(element, replace(place, numbers=numbers, in_list=True))
     elif tag in ("li", "dd", "blockquote") and may_nest:
-        marker = "  " if tag != "li" else f"{next(place.numbers)}. " if place.numbers else BULLET
+        marker = "  " if tag != "li" else place.numbers.marker(element) if place.numbers else BULLET
         lines = yield from _boxed(element, place)
         indents = zip_longest([marker], lines, fillvalue=" " * len(marker)) if lines else ()
         place.flow.add_lines([line and indent + line for indent, line in indents])
@@ -240,9 +256,9 @@ def _is_block(tag: str) -> bool:
     return tag in BLOCKS or tag in TABLE_PARTS or tag == "option"
 
 
-def _number(element: Element, attribute: str) -> int:
+def _number(element: Element, attribute: str, default: int = 1) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
-    return int(digits[1]) if digits else 1
+    return int(digits[1]) if digits else default
 
 
 def _width(line: str) -> int:

@@ -56,8 +56,8 @@ class Element:
         self.children: list[Element | str] = []
 
 
-def parse(page: str) -> Element:
-    """The root of a page's tree. Any string is a page; comments and declarations are left out."""
+def parse(page: str) -> tuple[Element, list[Element]]:
+    """The root of a page's tree, and its style sheets. Any string is a page; comments and declarations are left out."""
     builder, place = _Builder(), 0
     while markup := _MARKUP.search(page, place):
         builder.text(page[place : markup.start()])
@@ -72,7 +72,7 @@ def parse(page: str) -> Element:
                 start, place = place, end.start() if end else len(page)
                 builder.text(page[start:place], has_references=tag in ("textarea", "title"))
     builder.text(page[place:])
-    return builder.stack[0]
+    return builder.stack[0], builder.sheets
 
 
 class _Builder:
@@ -81,6 +81,7 @@ class _Builder:
     def __init__(self):
         self.stack = [Element("html", {})]
         self.depths: dict[str, list[int]] = defaultdict(list)
+        self.sheets: list[Element] = []
 
     def text(self, text: str, has_references: bool = True) -> None:
         if has_references and "&" in text:
@@ -106,6 +107,8 @@ class _Builder:
         # Of a repeated attribute the first counts.
         element = Element(tag, {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))})
         self.stack[-1].children.append(element)
+        if tag == "style" and not self.depths["template"]:
+            self.sheets.append(element)
         closes_itself = source.endswith("/") and (tag in ("svg", "math") or self._innermost(("svg", "math")))
         if tag not in VOID and not closes_itself:
             for name in _names(tag):
