@@ -60,6 +60,21 @@ def test_headers_of_other_writers_are_understood(spark, tmp_path):
     assert (row.record_type, row.page_id, row.url, row.payload) == ("response", None, None, b"hi")
 
 
+def test_bodies_sent_in_chunks_are_joined(spark, tmp_path):
+    payloads = {
+        b"3;a=b\r\n<p>\r\nA\r\n0\r\n\r\n56789\r\n0\r\nTrailer: x\r\n\r\n": b"<p>0\r\n\r\n56789",
+        b"0\r\n\r\n": b"",
+        b"2\r\nab\r\nff\r\ncut off": b"abcut off",
+        b"2\r\nab\r\nf": b"ab",
+    }
+    payloads |= {joined: joined for joined in (b"", b"<p>already joined", b"2\r\nlines of text")}
+    fields = {"WARC-Type": "response", "Content-Type": "application/http"}
+    header = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    (tmp_path / "chunks.warc").write_bytes(b"".join(serialize(fields, header + body, None) for body in payloads))
+
+    assert read(spark, tmp_path, 10**6) == [("response", payload) for payload in payloads.values()]
+
+
 @pytest.mark.parametrize("gzip_level", [None, 1])
 def test_odd_pages_return_with_repeated_payloads_stored_once(spark, tmp_path, as_if_large, gzip_level):
     hot, small, tied, nameless = "é" * 50, "s" * 99, "t" * 100, "n" * 100

@@ -59,7 +59,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
 
     Archives are plain or have one gzip member per record. Fields that a record lacks are null, and a revisit has an
     empty payload. Where a chain breaks, as in a cut-off file, one row of the type ``unreadable`` gives the offset;
-    nothing behind it is returned, since it could be the inside of a payload.
+    nothing behind it is returned, since it could be the inside of a payload. An HTTP body that was sent in chunks
+    is joined.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     n_ranges = F.ceil(F.col("length") / range_bytes)
