@@ -16,9 +16,13 @@ from hypothesis import strategies as st
 from tests.llm.corpus import table, with_extra_columns
 from tests.support import shared_tables
 from wearline.llm import queries, tables, tokens
-from wearline.llm.piece_model import BYTE, USER_DEFINED, PieceModel, load_piece_model, parse_piece_model
+from wearline.llm.piece_model import BYTE, UNUSED, USER_DEFINED, PieceModel, load_piece_model, parse_piece_model
 
-FRAGMENTS = [*"  \n\t▁aéﬁⅧ🦑=-1", "   ", "the", "ing", "aa", "日本", "<s>"]
+# Made-up user-defined pieces that nest, overlap, hold blanks and would be rewritten by a normaliser.
+SYMBOLS = ("<TURN>", "<TURN>>", "\n", "\nⅧ", "Ⅷ🦑", "🦑▁=")
+RUNS = ("\n", "\n\n", "\n\n\n")
+FRAGMENTS = [*"  \n\t▁aéﬁⅧ🦑=-1>", "   ", "the", "ing", "aa", "日本", "<s>", "<TURN>", "🦑 ="]
+VARIANTS = ["public", "unigram", "tied merges", "normalising", "no fallback"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
@@ -46,7 +50,7 @@ def serialized(model: PieceModel) -> bytes:
 
 
 @cache
-def variant(name: str) -> tuple[tokens.Codec, sentencepiece.SentencePieceProcessor]:
+def variant(name: str, symbols: tuple[str, ...] = ()) -> tuple[tokens.Codec, sentencepiece.SentencePieceProcessor]:
     content = model_file().read_bytes()
     model = parse_piece_model(content)
     if name == "unigram":
@@ -65,15 +69,23 @@ def variant(name: str) -> tuple[tokens.Codec, sentencepiece.SentencePieceProcess
         entries = [entry for entry in zip(model.pieces, model.scores, model.kinds) if entry[2] != BYTE]
         pieces, scores, kinds = zip(*entries)
         model = replace(model, pieces=pieces, scores=scores, kinds=kinds, add_dummy_prefix=False)
-    content = content if name == "public" else serialized(model)
+    model = replace(
+        model,
+        pieces=model.pieces + symbols,
+        scores=model.scores + (0.0,) * len(symbols),
+        kinds=model.kinds + (USER_DEFINED,) * len(symbols),
+    )
+    content = content if name == "public" and not symbols else serialized(model)
     return tokens.Codec(parse_piece_model(content)), sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
-@pytest.mark.parametrize("name", ["public", "unigram", "tied merges", "normalising", "no fallback"])
+@pytest.mark.parametrize("name", VARIANTS)
+@pytest.mark.parametrize("symbols", [(), SYMBOLS], ids=["plain", "user-defined"])
 @settings(deadline=None, database=None, max_examples=150)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
-def test_ids_and_decoded_texts_equal_those_of_the_library(name, texts):
-    codec, library = variant(name)
+@example(texts=["a<TURN>><TURN> the<TURN", "\n\nⅧ🦑 = 🦑 =", "\nⅧ🦑"])
+def test_ids_and_decoded_texts_equal_those_of_the_library(name, symbols, texts):
+    codec, library = variant(name, symbols)
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [library.encode(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
@@ -94,9 +106,24 @@ def test_runs_of_one_character_merge_as_in_the_library():
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_runs_of_user_defined_pieces_are_cut_from_the_left_in_bpe_and_by_the_tie_rule_in_unigram():
+    texts = ["\n" * length for length in range(1, 30)]
+    codec, library = variant("public", RUNS)
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+    codec, library = variant("unigram", RUNS)
+    for text, ids in zip(texts, codec.encode(pa.array(texts)).to_pylist()):
+        whole, rest = divmod(len(text), 3)
+        assert library.id_to_piece(ids[1:]) == ["\n" * rest] * bool(rest) + ["\n\n\n"] * whole
+        # Paths through a run weigh the same if they have as many pieces.
+        assert len(ids) == len(library.encode(text))
+
+
 def test_models_that_cannot_be_followed_are_refused():
     model = variant("public")[0].model
-    for content in (serialized(replace(model, kinds=(*model.kinds[:-1], USER_DEFINED))), b"", b"\xff" * 20):
+    unused = replace(model, kinds=(*model.kinds[:-1], UNUSED))
+    unmarked = replace(model, pieces=(*model.pieces[:-1], "a b"), kinds=(*model.kinds[:-1], USER_DEFINED))
+    for content in (serialized(unused), serialized(unmarked), b"", b"\xff" * 20):
         with pytest.raises(ValueError):
             parse_piece_model(content)
 

@@ -27,6 +27,10 @@ class PieceModel:
     remove_extra_whitespace: bool
     unknown_surface: str
 
+    def ids_of(self, kind: int) -> dict[str, int]:
+        """The id of each piece of one kind."""
+        return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
+
 
 def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
     """Read a model from any file system that Spark can reach."""
@@ -44,11 +48,12 @@ def parse_piece_model(content: bytes) -> PieceModel:
     trainer = dict(_fields(b"".join(value for number, value in sections if number == 2)))
     normaliser = dict(_fields(b"".join(value for number, value in sections if number == 3)))
     kinds = tuple(entry.get(3, NORMAL) for entry in entries)
+    symbols = [entry for entry, kind in zip(entries, kinds) if kind == USER_DEFINED]
     model_kind, marks_word_ends, escapes_blanks = trainer.get(3, UNIGRAM), trainer.get(24, 0), normaliser.get(5, 1)
     if model_kind not in (UNIGRAM, BPE) or UNKNOWN not in kinds:
         raise ValueError("not a unigram or BPE SentencePiece model")
-    if marks_word_ends or not escapes_blanks or {USER_DEFINED, UNUSED} & set(kinds):
-        raise ValueError("user-defined or unused pieces, and unmarked or trailing blanks, are not supported")
+    if marks_word_ends or not escapes_blanks or UNUSED in kinds or any(b" " in entry[1] for entry in symbols):
+        raise ValueError("unused pieces, and unmarked or trailing blanks, are not supported")
     return PieceModel(
         pieces=tuple(entry[1].decode() for entry in entries),
         scores=tuple(struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries),

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wearline.llm.batches import chunks, concatenated_ranges, list_array, slices, valid_text, with_computed_columns
-from wearline.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from wearline.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from wearline.llm.rows import column
 from wearline.llm.transducer import BLANK_MARK, Encoder
 
@@ -29,7 +29,8 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFr
     """Add ``token_ids``, without start or end marks: null for a null text, empty for an empty one.
 
     A text of any length is encoded whole. As in SentencePiece itself, the leftmost of equally good merges comes
-    first, and of equally short paths the one with the longer last piece wins.
+    first, and of equally short paths the one with the longer last piece wins. Where user-defined pieces of a unigram
+    model tie, SentencePiece leaves the choice to rounding and may take another, equally short path.
     """
     codec = Codec(model)
 
@@ -79,7 +80,7 @@ class Codec:
         """The bytes that each id stands for. The inverse of the pieces has one state, with an arc for every id."""
 
         def surface(piece: str, kind: int) -> bytes:
-            if kind == NORMAL:
+            if kind in (NORMAL, USER_DEFINED):
                 return piece.replace(BLANK_MARK, " ").encode()
             if kind == BYTE:
                 return bytes([int(piece[1:-1], 16)])

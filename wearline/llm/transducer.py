@@ -9,6 +9,9 @@ For a unigram model an arc weighs its piece's negative log-probability. The scor
 merges, and their sum would pick another segmentation than the model was trained with. But a sequence of pieces is
 the outcome of BPE exactly if each two neighbours are (Berglund and van der Merwe, 2023). The merge filter is the
 automaton of that rule: its state is the last piece, and it gives every other step infinite weight.
+
+User-defined pieces, such as the marks of a chat template, pass the normaliser unchanged. In a unigram model their arcs
+weigh less than all others. A BPE model never merges into or out of them, so each is a lattice of one arc.
 """
 
 import re
@@ -17,13 +20,17 @@ from array import array
 from collections.abc import Iterable
 from math import inf
 
-from wearline.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from wearline.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 BLANK_MARK = "▁"
 
 # What an unknown character weighs beyond the rarest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 
+# What each byte after the first weighs in a user-defined piece of a unigram model: -0.1 in single precision, whose
+# multiples add up without rounding.
+[_USER_DEFINED_BYTE_WEIGHT] = array("f", [-0.1])
+
 # Bounds the arcs of the merge filter that are kept for reuse.
 _MAX_FILTER_ARCS = 1_000_000
 
@@ -37,6 +44,7 @@ class Normaliser:
             [trie_bytes] = struct.unpack_from("<I", model.rewrite_rules)
             self.units = struct.unpack_from(f"<{trie_bytes // 4}I", model.rewrite_rules, 4)
             self.outputs = model.rewrite_rules[4 + trie_bytes :]
+            self.protected = re.compile(_longest_of(model.ids_of(USER_DEFINED)).encode())
 
     def __call__(self, text: str) -> str:
         if not text:
@@ -56,6 +64,10 @@ class Normaliser:
 
         result, start = bytearray(), 0
         while start < len(data):
+            if symbol := self.protected.match(data, start):
+                result += symbol[0]
+                start = symbol.end()
+                continue
             output, stop = data[start : start + 1], start + 1
             state = base(self.units[0])
             for place in range(start, len(data)):
@@ -137,10 +149,12 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.normalise = Normaliser(model)
-        entries = list(enumerate(zip(model.pieces, model.kinds)))
-        ids = {piece.replace(BLANK_MARK, " "): number for number, (piece, kind) in entries if kind == NORMAL}
+        ids, symbols = (
+            {piece.replace(BLANK_MARK, " "): number for piece, number in model.ids_of(kind).items()}
+            for kind in (NORMAL, USER_DEFINED)
+        )
         scores = {piece: model.scores[number] for piece, number in ids.items()}
-        self.byte_ids = {int(piece[1:-1], 16): number for number, (piece, kind) in entries if kind == BYTE}
+        self.byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(BYTE).items()}
         self.unknown_id = model.kinds.index(UNKNOWN)
         self.filter = MergeFilter(scores) if model.merges_pairs else None
         self.fallback_weight = _UNKNOWN_PENALTY - min(scores.values(), default=0.0)
@@ -149,13 +163,22 @@ class Encoder:
         self.n_filter_arcs = 0
         for piece, number in ids.items():
             self._add_path(piece, (number,), -scores[piece])
+        self.unmerged = symbols if model.merges_pairs else {}
+        self.unmerged_pattern = re.compile(f"({_longest_of(self.unmerged)})")
+        for piece in symbols.keys() - self.unmerged.keys():
+            n_bytes = len(model.pieces[symbols[piece]].encode())
+            self._add_path(piece, (symbols[piece],), (n_bytes - 1) * _USER_DEFINED_BYTE_WEIGHT)
         # Where no piece runs on into the next word, every path passes the word's start and the lattice falls apart.
-        crosses_words = any(" " in piece.lstrip(" ") for piece in ids)
+        crosses_words = any(" " in final.piece.lstrip(" ") for final in self.finals)
         self.segment_pattern = re.compile("(?s).+" if crosses_words else " *+[^ ]+| +")
 
     def segments(self, text: str) -> list[str]:
         """The normalised text, cut at states that all paths share."""
-        return self.segment_pattern.findall(self.normalise(text))
+        text, cut = self.normalise(text), self.segment_pattern.findall
+        if not self.unmerged:
+            return cut(text)
+        parts = self.unmerged_pattern.split(text)
+        return [segment for part in parts for segment in ([part] if part in self.unmerged else cut(part))]
 
     def shortest_paths(self, segments: Iterable[str]) -> tuple[array, array]:
         """The token ids of all segments in turn, and where those of each segment end.
@@ -168,6 +191,10 @@ class Encoder:
         start, previous = self.start, ""
         distances, arrivals = [0.0], [start]
         for segment in segments:
+            if segment in self.unmerged:
+                ids.append(self.unmerged[segment])
+                ends.append(len(ids))
+                continue
             shared = 0
             for one, other in zip(previous, segment):
                 if one != other:
@@ -228,3 +255,8 @@ class Encoder:
         weight = state.weight + (self.filter.weight(before.piece, state.piece) if self.filter else 0.0)
         state.weight_after[before.piece] = weight
         return weight
+
+
+def _longest_of(pieces: Iterable[str]) -> str:
+    """A pattern for the longest of these pieces at a place. Without pieces it matches nothing."""
+    return "|".join(map(re.escape, sorted(pieces, key=len, reverse=True))) or "(?!)"
