@@ -102,7 +102,8 @@ class RangedTable:
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: object) -> DataFrame:
         """Replace the ranges in which ``keys`` fall by the ``change`` of their rows, and leave the others alone."""
         manifest = self._manifest()
-        touched = {number for [number] in keys.select(self._range_number(manifest["cuts"])).distinct().collect()}
+        ranges = self._with_range(keys, manifest["cuts"]).select("range").distinct()
+        touched = {number for [number] in ranges.collect()}
         rows = change(self._read_ranges([pair for pair in manifest["parts"] if pair[0] in touched]))
         untouched = [pair for pair in manifest["parts"] if pair[0] not in touched]
         return self._commit(rows, manifest | {"parts": untouched, "notes": manifest["notes"] | notes})
@@ -111,7 +112,7 @@ class RangedTable:
         """Every task writes a file per range that it holds, so ``rows`` should come clustered by key."""
         part = max(filesystem.committed(self.spark, self.folder), default=0) + 1
         path = f"{self.folder}/part={part}"
-        ranged = rows.select(*StructType.fromDDL(self.schema).names, self._range_number(manifest["cuts"]))
+        ranged = self._with_range(rows.select(*StructType.fromDDL(self.schema).names), manifest["cuts"])
         ranged.sortWithinPartitions("range", self.key).write.mode("overwrite").partitionBy("range").parquet(path)
         written = [(number, part) for number in filesystem.numbered_children(self.spark, path, "range=")]
         manifest = manifest | {"parts": [*manifest["parts"], *written]}
@@ -131,12 +132,17 @@ class RangedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _range_number(self, cuts: Sequence[float]) -> Column:
-        """A binary search for the number of cuts at or below the key."""
-        starts = f"cast(array({', '.join(map(double_sql, cuts))}) AS array<double>)"
-        steps = ", ".join(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
-        advance = f"(below, step) -> below + if(get({starts}, below + step - 1) <= {self.key}, step, 0)"
-        return F.expr(f"aggregate(array({steps}), 0, {advance})").alias("range")
+    def _with_range(self, rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
+        """Add ``range``, the number of cuts at or below the key.
+
+        Each step of the binary search is a projection, which unlike a lambda runs in generated code.
+        """
+        starts = F.expr(f"cast(array({', '.join(map(double_sql, cuts))}) AS array<double>)")
+        ranged, below = rows.withColumn("range", F.lit(0)), F.col("range")
+        for power in reversed(range(len(cuts).bit_length())):
+            is_passed = F.get(starts, below + (2**power - 1)) <= F.col(self.key)
+            ranged = ranged.withColumn("range", below + F.when(is_passed, 2**power).otherwise(0))
+        return ranged
 
 
 class KeyedTable:
