@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tests.llm.corpus import table, with_extra_columns
 from tests.support import assert_matches_sql, shared_tables
 from wearline.llm import queries
+from wearline.llm.warc_content import MAX_INFLATED_BYTES
 from wearline.llm.warc_format import serialize
 from wearline.llm.warc_reader import UNREADABLE, describe_payloads, read_archives
 from wearline.llm.warc_writer import write_archives
@@ -75,6 +77,22 @@ def test_bodies_sent_in_chunks_are_joined(spark, tmp_path):
     assert read(spark, tmp_path, 10**6) == [("response", payload) for payload in payloads.values()]
 
 
+def test_compressed_bodies_are_inflated_on_request_or_else_keep_their_coding(spark, tmp_path):
+    page = b"<p>text" * 20
+    packed, bomb = gzip.compress(page), gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1)
+    whole = [("gzip", packed), ("deflate", zlib.compress(page)), ("deflate", zlib.compress(page, wbits=-15))]
+    left = [("br", b"unknown"), ("gzip", packed[:-9]), ("gzip", packed * 2), ("gzip", page), ("gzip", bomb)]
+    fields = {"WARC-Type": "response", "Content-Type": "application/http"}
+    header = "HTTP/2 404\r\nX-Content-Type: no\r\ncontent-type: text/html\r\nContent-Encoding: {}\r\n\r\n"
+    blocks = [header.format(coding.upper()).encode() + body for coding, body in [("identity", page), *whole, *left]]
+    (tmp_path / "coded.warc").write_bytes(b"".join(serialize(fields, block, None) for block in blocks))
+
+    for inflate, expected in [(False, whole), (True, [(None, page)] * len(whole))]:
+        rows = sorted(read_archives(spark, str(tmp_path), inflate=inflate).collect(), key=lambda row: row.offset)
+        assert [(row.content_encoding, row.payload) for row in rows] == [(None, page), *expected, *left]
+        assert {(row.http_status, row.content_type) for row in rows} == {(404, "text/html")}
+
+
 @pytest.mark.parametrize("gzip_level", [None, 1])
 def test_odd_pages_return_with_repeated_payloads_stored_once(spark, tmp_path, as_if_large, gzip_level):
     hot, small, tied, nameless = "é" * 50, "s" * 99, "t" * 100, "n" * 100

@@ -1,7 +1,6 @@
 """Single WARC records (ISO 28500), plain or each in a gzip member of its own, and the files that hold them."""
 
 import io
-import re
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -19,9 +18,6 @@ TERMINATOR = b"\r\n\r\n"
 _GZIP_FRAMING = 31
 _READ_BYTES = 1 << 14
 
-_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
-
 
 @dataclass(frozen=True)
 class Record:
@@ -31,14 +27,6 @@ class Record:
     block: bytes
     successor: int
 
-    @property
-    def payload(self) -> bytes:
-        """The block without its HTTP header and chunk framing, if it has any. A compressed body stays compressed."""
-        if not self.fields.get("content-type", "").lower().startswith("application/http"):
-            return self.block
-        header, _, body = self.block.partition(TERMINATOR)
-        return _join_chunks(body) if _CHUNKED.search(header) else body
-
 
 def serialize(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
     """A record with those ``fields`` that are not None."""
@@ -108,24 +96,6 @@ def _read_block(stream: BinaryIO, length: int, wanted: bool) -> bytes:
     return b""
 
 
-def _join_chunks(body: bytes) -> bytes:
-    """The data of a chunked body, as far as it was captured.
-
-    Some crawlers store the joined data but keep the header, so a body that is not in chunks is returned as it is.
-    """
-    chunks, place = [], 0
-    while size := _CHUNK_SIZE.match(body, place):
-        stop = size.end() + int(size[1], 16)
-        if stop == size.end():
-            return b"".join(chunks)
-        if not b"\r\n".startswith(body[stop : stop + 2]):
-            return body
-        chunks.append(body[size.end() : stop])
-        place = stop + 2
-    is_cut_off = chunks and b"\n" not in body[place:]
-    return b"".join(chunks) if is_cut_off else body
-
-
 class _GzipMember(io.RawIOBase):
     """The content of the member at a file's position. Once that is read, the file stands right after the member."""
 

@@ -8,6 +8,7 @@ and then from range to range, in a number of steps logarithmic in the file's siz
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearline.llm.rows import look_up
+from wearline.llm.warc_content import content_of
 from wearline.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, Record, open_archive, record_at
 from wearline.llm.warc_writer import PAGE_ID_FIELD
 from wearline.workspace import materialize, scratch_scope
@@ -35,6 +37,9 @@ RECORDS = pa.schema(
         "date": pa.string(),
         "url": pa.string(),
         "page_id": pa.int64(),
+        "http_status": pa.int32(),
+        "content_type": pa.string(),
+        "content_encoding": pa.string(),
         "payload": pa.binary(),
     }
 )
@@ -54,13 +59,15 @@ _RANGES = pa.schema(
 _BATCH_BYTES = 4 << 20
 
 
-def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, inflate: bool = False) -> DataFrame:
     """One row with the columns of ``RECORDS`` per record of the archives in a file, folder or pattern.
 
     Archives are plain or have one gzip member per record. Fields that a record lacks are null, and a revisit has an
     empty payload. Where a chain breaks, as in a cut-off file, one row of the type ``unreadable`` gives the offset;
-    nothing behind it is returned, since it could be the inside of a payload. An HTTP body that was sent in chunks
-    is joined.
+    nothing behind it is returned, since it could be the inside of a payload.
+
+    An HTTP body that was sent in chunks is joined. With ``inflate``, one sent with gzip or deflate is decompressed,
+    unless it is damaged, cut off or would exceed 64 MiB. ``content_encoding`` names any compression that is left.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     n_ranges = F.ceil(F.col("length") / range_bytes)
@@ -74,7 +81,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     reached = _reached_offsets(scanned, most_in_a_file)
     by_range = reached.groupBy("path", F.expr(f"offset - offset % {range_bytes}").alias("start"))
     entered = scanned.join(by_range.agg(F.min("offset").alias("entry")), ["path", "start"]).where("entry < stop")
-    return entered.repartition(n_tasks).mapInArrow(_read_records, from_arrow_schema(RECORDS))
+    return entered.repartition(n_tasks).mapInArrow(partial(_read_records, inflate=inflate), from_arrow_schema(RECORDS))
 
 
 def describe_payloads(records: DataFrame) -> DataFrame:
@@ -140,7 +147,7 @@ def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist([row | {"compressed": compressed, "candidates": candidates}], _RANGES)
 
 
-def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_records(batches: Iterator[pa.RecordBatch], inflate: bool) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         links = [(candidate["offset"], candidate["successor"]) for candidate in row["candidates"]]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
@@ -149,8 +156,8 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         with open_archive(row["path"]) as file:
             for offset in offsets[reached].tolist():
                 record = record_at(file, offset, row["compressed"], with_block=True)
-                pending.append({"path": row["path"], "offset": offset} | _columns(record))
-                pending_bytes, end = pending_bytes + len(record.block), record.successor
+                pending.append({"path": row["path"], "offset": offset} | _columns(record, inflate))
+                pending_bytes, end = pending_bytes + len(pending[-1]["payload"]), record.successor
                 if pending_bytes > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, RECORDS)
                     pending, pending_bytes = [], 0
@@ -159,7 +166,7 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(pending, RECORDS)
 
 
-def _columns(record: Record) -> dict:
+def _columns(record: Record, inflate: bool) -> dict:
     page_id = record.fields.get(PAGE_ID_FIELD.lower(), "")
     is_long = re.fullmatch("-?[0-9]{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63
     return {
@@ -169,7 +176,7 @@ def _columns(record: Record) -> dict:
         "date": record.fields.get("warc-date"),
         "url": record.fields.get("warc-target-uri"),
         "page_id": int(page_id) if is_long else None,
-        "payload": record.payload,
+        **content_of(record, inflate)._asdict(),
     }
 
 
