@@ -5,6 +5,7 @@ never changed afterwards, so readers and a restarted writer always see whole par
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.functions.values import double_sql
-from wearline.session import small_table
+from wearline.session import run_together, small_table
 from wearline.sources import filesystem
 
 WITHDRAWN = "_withdrawn"
@@ -74,14 +75,18 @@ class RangedTable:
     """A table stored in ranges of a bigint key, so that a change rewrites only the ranges that it touches.
 
     Each part is one partitioned write. Its manifest lists the keys at which ranges start, and for each range the
-    part that holds its current rows. A run may read the rows that it replaces.
+    folder that holds its current rows. A run may read the rows that it replaces.
+
+    Ranges are cut to about ``range_rows``, or larger where that would make thousands. One that has since doubled is
+    cut again, so ever higher keys do not pile up in the last.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, range_rows: int = _RANGE_ROWS) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = key
+        self.range_rows = range_rows
 
     def exists(self) -> bool:
         return bool(filesystem.committed(self.spark, self.folder))
@@ -91,22 +96,43 @@ class RangedTable:
         return self._manifest()["notes"] if self.exists() else {}
 
     def read(self) -> DataFrame:
-        return self._read_ranges(self._manifest()["parts"])
+        return self._read_ranges(self._manifest()["ranges"])
 
     def replace(self, rows: DataFrame, keys: DataFrame, **notes: object) -> DataFrame:
         """Replace the whole table. ``keys`` has the keys of ``rows`` and is cheaper to scan; it sets the ranges."""
-        n_ranges = min(max(keys.count() // _RANGE_ROWS, _MIN_RANGES), _MAX_RANGES)
-        quantiles = keys.approxQuantile(self.key, [cut / n_ranges for cut in range(1, n_ranges)], 0.1 / n_ranges)
-        return self._commit(rows, {"cuts": sorted(set(quantiles)), "parts": [], "notes": notes})
+        n_rows = keys.count()
+        range_rows = max(self.range_rows, n_rows // _MAX_RANGES)
+        cuts = self._even_cuts(keys, max(n_rows // range_rows, _MIN_RANGES))
+        return self._commit(rows, {"cuts": cuts, "range_rows": range_rows, "ranges": [], "notes": notes})
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: object) -> DataFrame:
         """Replace the ranges in which ``keys`` fall by the ``change`` of their rows, and leave the others alone."""
         manifest = self._manifest()
         ranges = self._with_range(keys, manifest["cuts"]).select("range").distinct()
         touched = {number for [number] in ranges.collect()}
-        rows = change(self._read_ranges([pair for pair in manifest["parts"] if pair[0] in touched]))
-        untouched = [pair for pair in manifest["parts"] if pair[0] not in touched]
-        return self._commit(rows, manifest | {"parts": untouched, "notes": manifest["notes"] | notes})
+        stored = self._read_ranges([pair for pair in manifest["ranges"] if pair[0] in touched])
+        all_keys = stored.select(self.key).union(keys.select(self.key))
+        rows, cuts = run_together(self.spark, lambda: change(stored), lambda: self._refined_cuts(all_keys, manifest))
+        renumbered = [0, *(bisect_right(cuts, start) for start in manifest["cuts"])]
+        untouched = [(renumbered[number], path) for number, path in manifest["ranges"] if number not in touched]
+        return self._commit(rows, manifest | {"cuts": cuts, "ranges": untouched, "notes": manifest["notes"] | notes})
+
+    def _refined_cuts(self, keys: DataFrame, manifest: dict) -> list[float]:
+        """The manifest's cuts, and further ones inside the ranges that ``keys`` fill to over twice their size."""
+        cuts = manifest["cuts"]
+        range_rows = manifest["range_rows"] * (1 + len(cuts) // _MAX_RANGES)
+        ranged = self._with_range(keys, cuts)
+        outgrown = dict(ranged.groupBy("range").count().where(F.col("count") > 2 * range_rows).collect())
+        if not outgrown:
+            return cuts
+        crowded = ranged.where(F.col("range").isin(*outgrown))
+        return sorted({*cuts, *self._even_cuts(crowded, sum(outgrown.values()) // range_rows)})
+
+    def _even_cuts(self, keys: DataFrame, n_ranges: int) -> list[float]:
+        """Some of the ``keys``, which divide them about evenly."""
+        n_ranges = min(n_ranges, _MAX_RANGES)
+        shares = [cut / n_ranges for cut in range(1, n_ranges)]
+        return sorted(set(keys.approxQuantile(self.key, shares, 0.1 / n_ranges)))
 
     def _commit(self, rows: DataFrame, manifest: dict) -> DataFrame:
         """Every task writes a file per range that it holds, so ``rows`` should come clustered by key."""
@@ -114,11 +140,12 @@ class RangedTable:
         path = f"{self.folder}/part={part}"
         ranged = self._with_range(rows.select(*StructType.fromDDL(self.schema).names), manifest["cuts"])
         ranged.sortWithinPartitions("range", self.key).write.mode("overwrite").partitionBy("range").parquet(path)
-        written = [(number, part) for number in filesystem.numbered_children(self.spark, path, "range=")]
-        manifest = manifest | {"parts": [*manifest["parts"], *written]}
+        numbers = filesystem.numbered_children(self.spark, path, "range=")
+        written = [(number, f"part={part}/range={number}") for number in numbers]
+        manifest = manifest | {"ranges": [*manifest["ranges"], *written]}
         filesystem.write_text(self.spark, f"{path}/_manifest.json", json.dumps(manifest))
         filesystem.commit(self.spark, self.folder, part)
-        return self._read_ranges(manifest["parts"])
+        return self._read_ranges(manifest["ranges"])
 
     def _manifest(self) -> dict:
         parts = filesystem.committed(self.spark, self.folder)
@@ -126,8 +153,8 @@ class RangedTable:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
         return json.loads(filesystem.read_text(self.spark, f"{self.folder}/part={parts[-1]}/_manifest.json"))
 
-    def _read_ranges(self, parts: Sequence[Sequence[int]]) -> DataFrame:
-        paths = [f"{self.folder}/part={part}/range={number}" for number, part in parts]
+    def _read_ranges(self, ranges: Sequence[tuple[int, str]]) -> DataFrame:
+        paths = [f"{self.folder}/{path}" for _, path in ranges]
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
