@@ -7,7 +7,10 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tests.samples import SMALL_FOREST
 from tests.support import assert_same_rows
+from wearline.models import validation
+from wearline.models.fitting import laid_out_for_training
 from wearline.plans import training
+from wearline.schema import MODEL_FEATURES
 
 NO_ROOM_FOR_TWO_FITS = {"spark.wearline.fitHeapShare": "1e-9"}
 
@@ -37,3 +40,18 @@ def test_folds_take_turns_when_memory_is_short_and_predict_the_same(small_featur
 
     assert max(fits_at_once[:5]) > 1 and fits_at_once[5:] == [1] * 5
     assert_same_rows(in_turns.collect(), together.collect())
+
+
+def test_cross_validation_keeps_no_table_in_memory_beside_its_fits(small_features, monkeypatch):
+    levels, persist = [], type(small_features).persist
+
+    def recording(rows, *args):
+        levels.append(persist(rows, *args).storageLevel)
+        return rows
+
+    monkeypatch.setattr(type(small_features), "persist", recording)
+    with laid_out_for_training(small_features) as rows:
+        folds = validation.cross_validate(rows, MODEL_FEATURES, SMALL_FOREST, folds=2).collect()
+
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)] * 3
+    assert sum(fold.test_rows for fold in folds) == small_features.count()
