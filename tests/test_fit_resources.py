@@ -55,3 +55,12 @@ def test_cross_validation_keeps_no_table_in_memory_beside_its_fits(small_feature
 
     assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)] * 3
     assert sum(fold.test_rows for fold in folds) == small_features.count()
+
+
+def test_the_published_forest_takes_turns_with_its_folds(spark, small_features, tmp_path, configure, fits_at_once):
+    configure(NO_ROOM_FOR_TWO_FITS)
+    training.train_and_evaluate(small_features, str(tmp_path), SMALL_FOREST)
+
+    metrics = training.read_metrics(spark, str(tmp_path)).first()
+    assert fits_at_once == [1] * 6
+    assert metrics.n_rows == small_features.count() and metrics.cv_rmse > 0
