@@ -6,11 +6,12 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.samples import SMALL_FOREST
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, csv_records
 from wearline.models import validation
 from wearline.models.fitting import laid_out_for_training
 from wearline.plans import training
 from wearline.schema import MODEL_FEATURES
+from wearline.sources.files import write_csv
 
 NO_ROOM_FOR_TWO_FITS = {"spark.wearline.fitHeapShare": "1e-9"}
 
@@ -64,3 +65,13 @@ def test_the_published_forest_takes_turns_with_its_folds(spark, small_features,
     metrics = training.read_metrics(spark, str(tmp_path)).first()
     assert fits_at_once == [1] * 6
     assert metrics.n_rows == small_features.count() and metrics.cv_rmse > 0
+
+
+def test_the_model_job_scores_every_row_when_memory_is_short(spark, small_features, tmp_path, configure, fits_at_once):
+    configure(NO_ROOM_FOR_TWO_FITS)
+    write_csv(small_features, str(tmp_path), "features")
+    folders = [str(tmp_path / name) for name in ("features", "model", "out")]
+    training.train_and_score_fleet(spark, *folders, SMALL_FOREST)
+
+    assert fits_at_once == [1] * 6
+    assert len(csv_records(tmp_path / "out/fleet_predictions")) == small_features.count()
