@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, csv_records
 from wearline.models import validation
 from wearline.models.fitting import laid_out_for_training
 from wearline.plans import training
-from wearline.schema import MODEL_FEATURES
+from wearline.schema import MODEL_FEATURES, READING_KEYS
 from wearline.sources.files import write_csv
 
 NO_ROOM_FOR_TWO_FITS = {"spark.wearline.fitHeapShare": "1e-9"}
@@ -75,3 +75,18 @@ def test_the_model_job_scores_every_row_when_memory_is_short(spark, small_featur
 
     assert fits_at_once == [1] * 6
     assert len(csv_records(tmp_path / "out/fleet_predictions")) == small_features.count()
+
+
+def test_elimination_deals_all_rows_of_a_large_table_to_more_tasks(small_features, tmp_path, monkeypatch):
+    layouts, eliminate, n_rows = [], validation.eliminate_features, small_features.count()
+
+    def recording(rows, *args):
+        layouts.append((rows.rdd.getNumPartitions(), rows.count()))
+        return eliminate(rows, *args)
+
+    monkeypatch.setattr(validation, "eliminate_features", recording)
+    monkeypatch.setattr("wearline.models.fitting._SMALL_PARTITION_ROWS", 1)
+    monkeypatch.setattr(training, "SERIAL_FIT_PARTITION_ROWS", n_rows // 12)
+    training.eliminate_sensors(small_features.select(*READING_KEYS, "rul", "sensor_2"), str(tmp_path), SMALL_FOREST)
+
+    assert layouts == [(16, n_rows)]
