@@ -1,6 +1,7 @@
 """What fitting holds in memory and how often it passes over its rows."""
 
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
@@ -8,7 +9,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from tests.samples import SMALL_FOREST
 from tests.support import assert_same_rows, csv_records
 from wearline.models import validation
-from wearline.models.fitting import laid_out_for_training
+from wearline.models.fitting import TrainingSet, laid_out_for_training
+from wearline.models.model import RulModel
+from wearline.models.pruning import pruned
 from wearline.plans import training
 from wearline.schema import MODEL_FEATURES, READING_KEYS
 from wearline.sources.files import write_csv
@@ -90,3 +93,23 @@ def test_elimination_deals_all_rows_of_a_large_table_to_more_tasks(small_feature
     training.eliminate_sensors(small_features.select(*READING_KEYS, "rul", "sensor_2"), str(tmp_path), SMALL_FOREST)
 
     assert layouts == [(16, n_rows)]
+
+
+def test_tuning_grows_one_forest_per_leaf_size(small_features, tmp_path, fits_at_once):
+    trials = training.tune_forest(small_features, str(tmp_path), SMALL_FOREST)
+    assert len(fits_at_once) == 2 and trials.where("test_rmse > 0").count() == 6
+
+
+def test_a_pruned_forest_equals_one_grown_to_that_depth(spark, small_features, tmp_path):
+    with laid_out_for_training(small_features) as rows:
+        grid = [replace(SMALL_FOREST, max_depth=depth) for depth in (2, 6, 10)]
+        *shallower, deepest = TrainingSet.of(rows, MODEL_FEATURES).fit_each(grid)
+
+    for grown in shallower:
+        pruned(spark, deepest, grown.settings.max_depth).save(spark, str(tmp_path))
+        cut = RulModel.load(spark, str(tmp_path))
+        assert cut.settings == grown.settings and cut.members[0].getMaxDepth() == grown.settings.max_depth
+        assert cut.importances() == pytest.approx(grown.importances())
+        assert cut.predict(small_features).collect() == grown.predict(small_features).collect()
+    with pytest.raises(ValueError):
+        pruned(spark, deepest, 11)
