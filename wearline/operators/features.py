@@ -28,19 +28,22 @@ def unlabelled_features(telemetry: DataFrame) -> DataFrame:
     return windowed.select(*READING_KEYS, *finite_columns(FEATURE_CHANNELS), *ROLLING_MEANS.values())
 
 
-def training_features(telemetry: DataFrame, sort_output: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+def training_features(
+    telemetry: DataFrame, sort_output: bool = False, carry: Sequence[str] = (), one_task: bool = False
+) -> DataFrame:
     """The keys, model features and ``rul`` of every usable run-to-failure reading, after any columns to ``carry``.
 
-    Label, means and, if asked for, the order by engine and cycle all come from one shuffle.
+    Label, means and, if asked for, the order by engine and cycle all come from one shuffle. Readings that are few
+    enough for ``one_task`` are only sorted.
     """
 
     def columns(series: WindowSpec) -> dict[str, Column]:
         whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {"max_cycle": F.max("cycle").over(whole), **rolling_means(series)}
 
-    readings = _window_input(telemetry, carry)
-    hot = HotEngines.of(readings)
-    windowed = with_trailing(readings, SERIES_ORDER, ROLLING_REACH, columns, hot, sort_output)
+    readings = _window_input(telemetry.coalesce(1) if one_task else telemetry, carry)
+    hot = HotEngines() if one_task else HotEngines.of(readings)
+    windowed = with_trailing(readings, SERIES_ORDER, ROLLING_REACH, columns, hot, sort_output and not one_task)
     if hot:
         # A block sees only its own highest cycle. The broadcast has one row per hot engine.
         ends = readings.where(hot.includes()).groupBy("engine_id").agg(F.max("cycle").alias("hot_max_cycle"))

@@ -1,6 +1,6 @@
 """The rows of the labelled telemetry table: loading, appending and upserting a later delivery.
 
-Each takes a single shuffle, by ranges of engines, on which cycles are replaced, labels are set and the result is
+Each takes at most one shuffle, by ranges of engines, on which cycles are replaced, labels are set and the result is
 left clustered for storing. A hot engine is spread over lanes, and what its lanes must agree on is broadcast.
 """
 
@@ -30,20 +30,25 @@ def append_readings(table: DataFrame, telemetry: DataFrame) -> DataFrame:
     return _relabelled(table.select(*_UNLABELLED).unionByName(_from_origin(telemetry, "stored")))
 
 
-def merge_delivery(table: DataFrame, delivery: DataFrame) -> DataFrame:
+def merge_delivery(table: DataFrame, delivery: DataFrame, one_task: bool = False) -> DataFrame:
     """The table with each delivered cycle replaced or inserted, and every label brought up to date.
 
     The last delivered reading of a cycle replaces all its stored readings, so merging twice changes nothing.
+    Rows that are few enough for ``one_task`` are only sorted.
     """
-    winners = materialize(last_rows(_from_origin(delivery, "update"), ["reading_id"], 1, _PAIR), "winners")
-    return _relabelled(table.select(*_UNLABELLED), winners)
+    delivered = _from_origin(delivery.coalesce(1) if one_task else delivery, "update")
+    winners = last_rows(delivered, ["reading_id"], 1, _PAIR)
+    return _relabelled(table.select(*_UNLABELLED), winners if one_task else materialize(winners, "winners"), one_task)
 
 
-def _relabelled(kept: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def _relabelled(kept: DataFrame, winners: DataFrame | None = None, one_task: bool = False) -> DataFrame:
     rows = kept.withColumn("_wins", F.lit(False))
     if winners is not None:
         rows = rows.unionByName(winners.withColumn("_wins", F.lit(True)))
-    placed = _in_lanes(rows, by_cycle=winners is not None).repartitionByRange("engine_id", "_lane")
+    if one_task:
+        placed = _in_one_lane(rows).coalesce(1)
+    else:
+        placed = _in_lanes(rows, by_cycle=winners is not None).repartitionByRange("engine_id", "_lane")
 
     series = Window.partitionBy("engine_id", "_lane").orderBy("cycle")
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,7 +67,7 @@ def _in_lanes(rows: DataFrame, by_cycle: bool) -> DataFrame:
     """
     hot = HotEngines.of(rows)
     if not hot:
-        return rows.selectExpr("*", "0 AS _lane", "bigint(null) AS _hot_max")
+        return _in_one_lane(rows)
     ends = rows.where(hot.includes()).groupBy("engine_id").agg(F.max("cycle").alias("_hot_max"))
     routed, route = rows.join(F.broadcast(ends), "engine_id", "left"), "reading_id"
     if by_cycle:
@@ -75,5 +80,9 @@ def _in_lanes(rows: DataFrame, by_cycle: bool) -> DataFrame:
     return routed.selectExpr(*rows.columns, lane, "_hot_max")
 
 
+def _in_one_lane(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "0 AS _lane", "bigint(null) AS _hot_max")
+
+
 def _from_origin(telemetry: DataFrame, origin: str) -> DataFrame:
     return usable_readings(telemetry, CHANNELS).select(F.lit(origin).alias("origin"), "*")

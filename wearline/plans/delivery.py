@@ -1,7 +1,7 @@
 """What follows a delivery of corrected and new readings: fresh reports and features, and perhaps a better model."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +75,11 @@ def retrain_and_promote(delivery: DataFrame, output_dir: str, model_dir: str) ->
     current = RulModel.load(spark, model_dir)
     if current.settings.split_by != "engine_id":
         raise ValueError(f"the model in {model_dir} has seen every engine, so none is left to compare on")
-    table = telemetry.merge_updates(delivery, output_dir)
+    telemetry.merge_updates(delivery, output_dir)
     with scratch_scope(spark):
         keys = ("origin", *READING_KEYS, "rul")
-        features = materialize(training_features(table, carry=["origin"]).select(*keys, *current.features), "features")
+        merged = telemetry.telemetry_table(spark, output_dir).map_ranges(partial(training_features, carry=["origin"]))
+        features = materialize(merged.select(*keys, *current.features), "features")
         candidate = training.fit_model(features.drop("origin"), current.settings)
         scored = candidate.predict(current.predict(features).withColumnRenamed("predicted_rul", "current_rul"))
         compared = scored.select(

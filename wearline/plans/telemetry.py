@@ -80,7 +80,7 @@ def merge_updates(delivery: DataFrame, output_dir: str) -> DataFrame:
         _store_streamed(table, output_dir)
         merged, _ = run_together(
             spark,
-            lambda: table.rewrite(delivery.where(IS_USABLE), lambda touched: merge_delivery(touched, delivery)),
+            lambda: table.merge(delivery.where(IS_USABLE), merge_delivery),
             lambda: quarantine(delivery.where(f"NOT ({IS_USABLE})"), output_dir, "updates"),
         )
     return _named(merged)

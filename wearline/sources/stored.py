@@ -6,7 +6,8 @@ never changed afterwards, so readers and a restarted writer always see whole par
 
 import json
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from wearline.functions.values import double_sql
 from wearline.session import run_together, small_table
 from wearline.sources import filesystem
+from wearline.workspace import scratch_folder, scratch_scope
 
 WITHDRAWN = "_withdrawn"
 
@@ -22,6 +24,9 @@ _RANGE_ROWS = 1_000_000
 _MIN_RANGES = 8
 _MAX_RANGES = 4096
 
+# A range that is worked on apart is a branch of the plan, which every task has to load.
+_MAX_BRANCHES = 256
+
 _MAX_LISTED_KEYS = 1000
 
 
@@ -98,6 +103,19 @@ class RangedTable:
     def read(self) -> DataFrame:
         return self._read_ranges(self._manifest()["ranges"])
 
+    def map_ranges(self, step: Callable[..., DataFrame]) -> DataFrame:
+        """The result of ``step``, which treats each key apart, range after range.
+
+        It is called as ``step(rows, one_task=...)``. Rows that are few enough for ``one_task`` need no shuffle.
+        """
+        manifest = self._manifest()
+        rows = self._read_ranges(manifest["ranges"])
+        branches = self._branches(rows, manifest["cuts"])
+        if not branches:
+            return step(rows, one_task=False)
+        results = [(step(self._read_some(manifest, numbers), one_task=small), small) for numbers, small in branches]
+        return _concatenated(results)
+
     def replace(self, rows: DataFrame, keys: DataFrame, **notes: object) -> DataFrame:
         """Replace the whole table. ``keys`` has the keys of ``rows`` and is cheaper to scan; it sets the ranges."""
         n_rows = keys.count()
@@ -110,13 +128,46 @@ class RangedTable:
         manifest = self._manifest()
         ranges = self._with_range(keys, manifest["cuts"]).select("range").distinct()
         touched = {number for [number] in ranges.collect()}
-        stored = self._read_ranges([pair for pair in manifest["ranges"] if pair[0] in touched])
+        stored = self._read_some(manifest, touched)
         all_keys = stored.select(self.key).union(keys.select(self.key))
         rows, cuts = run_together(self.spark, lambda: change(stored), lambda: self._refined_cuts(all_keys, manifest))
         renumbered = [0, *(bisect_right(cuts, start) for start in manifest["cuts"])]
         untouched = [(renumbered[number], path) for number, path in manifest["ranges"] if number not in touched]
         return self._commit(rows, manifest | {"cuts": cuts, "ranges": untouched, "notes": manifest["notes"] | notes})
 
+    def merge(self, changes: DataFrame, step: Callable[..., DataFrame]) -> DataFrame:
+        """:meth:`rewrite` by ``step(rows, their_changes, one_task=...)``, called as in :meth:`map_ranges`."""
+
+        def merged(touched: DataFrame) -> DataFrame:
+            manifest = self._manifest()
+            branches = self._branches(touched.select(self.key).union(changes.select(self.key)), manifest["cuts"])
+            if not branches:
+                return step(touched, changes, one_task=False)
+            ranged, folder = self._with_range(changes, manifest["cuts"]), scratch_folder(self.spark, "changes")
+            ranged.hint("rebalance", "range").write.partitionBy("range").parquet(folder)
+            dealt = self.spark.read.schema(ranged.schema).parquet(folder)
+            results = []
+            for numbers, small in branches:
+                own = dealt.where(F.col("range").isin(numbers)).drop("range")
+                results.append((step(self._read_some(manifest, numbers), own, one_task=small), small))
+            return _concatenated(results)
+
+        with scratch_scope(self.spark):
+            return self.rewrite(changes, merged)
+
+    def _branches(self, keys: DataFrame, cuts: Sequence[float]) -> list[tuple[list[int], bool]]:
+        """The ranges that hold ``keys``, in order: one by one where a task can sort them (true), the others in runs.
+
+        There are none if a single shuffle is cheaper, because the rows are few or the ranges very many.
+        """
+        sizes = dict(sorted(self._with_range(keys, cuts).groupBy("range").count().collect()))
+        if sum(sizes.values()) <= self.range_rows or len(sizes) > _MAX_BRANCHES:
+            return []
+        branches = []
+        for small, run in groupby(sizes, lambda number: sizes[number] <= 2 * self.range_rows):
+            branches += [([number], True) for number in run] if small else [(list(run), False)]
+        return branches
+
     def _refined_cuts(self, keys: DataFrame, manifest: dict) -> list[float]:
         """The manifest's cuts, and further ones inside the ranges that ``keys`` fill to over twice their size."""
         cuts = manifest["cuts"]
@@ -153,6 +204,9 @@ class RangedTable:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
         return json.loads(filesystem.read_text(self.spark, f"{self.folder}/part={parts[-1]}/_manifest.json"))
 
+    def _read_some(self, manifest: dict, numbers: Container[int]) -> DataFrame:
+        return self._read_ranges([pair for pair in manifest["ranges"] if pair[0] in numbers])
+
     def _read_ranges(self, ranges: Sequence[tuple[int, str]]) -> DataFrame:
         paths = [f"{self.folder}/{path}" for _, path in ranges]
         if not paths:
@@ -214,3 +268,13 @@ class KeyedTable:
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         marked = rows if WITHDRAWN in rows.columns else rows.withColumn(WITHDRAWN, F.lit(False))
         return marked.sortWithinPartitions(self._key)
+
+
+def _concatenated(results: Sequence[tuple[DataFrame, bool]]) -> DataFrame:
+    """The partitions of all results, in order. Each comes with whether it is the work of one task."""
+    if len(results) == 1:
+        rows, one_task = results[0]
+        # A union of tables that are all declared single partitions would itself run as a single task.
+        return rows.coalesce(2) if one_task else rows
+    middle = len(results) // 2
+    return _concatenated(results[:middle]).union(_concatenated(results[middle:]))
