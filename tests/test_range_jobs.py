@@ -3,10 +3,10 @@
 import pytest
 
 from tests.samples import frame, readings, small_fleet
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, csv_records
 from wearline.operators.features import training_features
 from wearline.operators.merge import merge_delivery
-from wearline.plans import telemetry
+from wearline.plans import delivery, ingest, telemetry
 from wearline.sources.stored import RangedTable
 
 RANGE_ROWS = 400
@@ -29,9 +29,9 @@ def test_merging_range_by_range_equals_one_merge(spark, table, tmp_path, monkeyp
     updates, calls = frame(spark, readings(DELIVERED)), []
     expected = merge_delivery(table.read(), updates)
 
-    def recording(rows, delivery, one_task=False):
+    def recording(rows, changes, one_task=False):
         calls.append(one_task)
-        return merge_delivery(rows, delivery, one_task)
+        return merge_delivery(rows, changes, one_task)
 
     monkeypatch.setattr(telemetry, "merge_delivery", recording)
     merged = telemetry.merge_updates(updates, str(tmp_path))
@@ -46,3 +46,20 @@ def test_features_of_ordinary_ranges_take_a_task_each_and_no_shuffle(spark, tabl
     features = table.map_ranges(training_features)
     features.explain()
     assert "Exchange" not in capsys.readouterr().out and features.rdd.getNumPartitions() == 8
+
+
+def test_a_refresh_writes_the_same_ordered_features_range_by_range(spark, table, tmp_path, monkeypatch):
+    calls = []
+
+    def recording(rows, **options):
+        calls.append(options.get("one_task"))
+        return training_features(rows, **options)
+
+    ingest.write_reports(table.read(), str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "training_features", recording)
+        delivery.refresh_after_delivery(frame(spark, readings(DELIVERED)), str(tmp_path))
+    ingest.write_feature_file(table.read(), str(tmp_path / "shuffled"))
+
+    assert calls.count(True) > 1 and calls.count(False) == 1
+    assert csv_records(tmp_path / "ml_features") == csv_records(tmp_path / "shuffled/ml_features")

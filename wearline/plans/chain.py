@@ -35,7 +35,7 @@ def raw_text_to_fleet_status(
 
     stages = {
         f"load {_fingerprint(spark, input_dir)}": lambda: telemetry.load_telemetry(spark, input_dir, output_dir),
-        "features": lambda: ingest.write_feature_file(telemetry.telemetry_table(spark, output_dir).read(), output_dir),
+        "features": lambda: ingest.write_feature_file(telemetry.telemetry_table(spark, output_dir), output_dir),
         f"train {settings}": lambda: training.train_model(features(), model_dir, settings),
         "predict": predict,
     }

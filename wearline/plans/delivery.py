@@ -39,7 +39,7 @@ def refresh_after_delivery(delivery: DataFrame, output_dir: str) -> DataFrame:
         earlier.write_part(_written_risk(spark, output_dir), number)
 
     table = telemetry.merge_updates(delivery, output_dir)
-    ingest.write_reports(table, output_dir)
+    ingest.write_reports(telemetry.telemetry_table(spark, output_dir), output_dir)
 
     features = read_csv(spark, f"{output_dir}/{ingest.FEATURE_FILE_NAME}", StructType.fromDDL(FEATURE_FILE))
     trends = read_csv(spark, f"{output_dir}/degradation_trends", fleet.degradation_trends(table).schema, one_line=True)

@@ -150,7 +150,8 @@ SELECT *, max(cycle) OVER (PARTITION BY engine_id) AS max_cycle, max_cycle - cyc
 def refresh_after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each engine's priority before and after a delivery, once the reports and the feature file are up to date."""
     folder = output_dir or new_folder(spark, "telemetry")
-    ingest.write_reports(telemetry.store_telemetry(read_table(spark, data_dir, "train_telemetry"), folder), folder)
+    telemetry.store_telemetry(read_table(spark, data_dir, "train_telemetry"), folder)
+    ingest.write_reports(telemetry.telemetry_table(spark, folder), folder)
     return delivery.refresh_after_delivery(read_table(spark, data_dir, "telemetry_updates"), folder)
 
 
