@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from threading import Event
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
@@ -14,6 +15,7 @@ from wearline.models.model import RulModel
 from wearline.models.pruning import pruned
 from wearline.plans import training
 from wearline.schema import MODEL_FEATURES, READING_KEYS
+from wearline.session import executor_heap_bytes
 from wearline.sources.files import write_csv
 
 NO_ROOM_FOR_TWO_FITS = {"spark.wearline.fitHeapShare": "1e-9"}
@@ -80,6 +82,42 @@ def test_the_model_job_scores_every_row_when_memory_is_short(spark, small_featur
     assert len(csv_records(tmp_path / "out/fleet_predictions")) == small_features.count()
 
 
+def test_fits_leave_room_for_rows_in_transit_between_executors(spark, small_features, configure, fits_at_once):
+    cached_bytes = small_features.count() * (100 + 4 * (len(MODEL_FEATURES) + SMALL_FOREST.trees))
+    configure({"spark.wearline.fitHeapShare": str(3 * cached_bytes / executor_heap_bytes(spark))})
+    with laid_out_for_training(small_features) as rows:
+        TrainingSet.of(rows, MODEL_FEATURES).fit_each([SMALL_FOREST, SMALL_FOREST])
+
+    assert fits_at_once == [1, 1]
+
+
+def test_the_fleet_is_scored_only_after_the_last_fold(small_features, tmp_path, monkeypatch):
+    steps, saved = [], Event()
+    save, cross_validate, predict_fleet = RulModel.save, validation.cross_validate, training.predict_fleet
+
+    def saving(*args):
+        save(*args)
+        saved.set()
+
+    def validating_late(*args):
+        assert saved.wait(120)
+        folds = cross_validate(*args)
+        steps.append("validated")
+        return folds
+
+    def scoring(*args):
+        steps.append("scoring")
+        return predict_fleet(*args)
+
+    monkeypatch.setattr(RulModel, "save", saving)
+    monkeypatch.setattr(validation, "cross_validate", validating_late)
+    monkeypatch.setattr(training, "predict_fleet", scoring)
+    training.train_and_evaluate(small_features, str(tmp_path / "model"), SMALL_FOREST, output_dir=str(tmp_path))
+
+    assert steps == ["validated", "scoring"]
+    assert len(csv_records(tmp_path / "fleet_predictions")) == small_features.count()
+
+
 def test_elimination_deals_all_rows_of_a_large_table_to_more_tasks(small_features, tmp_path, monkeypatch):
     layouts, eliminate, n_rows = [], validation.eliminate_features, small_features.count()
 
